@@ -1,0 +1,41 @@
+"""Adding up one NumPy vector per partition, the step that distributed trainers repeat."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+FAN_IN = 64
+_VECTOR = "vector binary"
+
+
+def sum_over_partitions(
+    rows: DataFrame, partitions: int, summarise: Callable[[Iterator[np.ndarray]], np.ndarray]
+) -> np.ndarray:
+    """Apply `summarise` to each of the `partitions` of numeric `rows` and add the vectors it returns.
+
+    `summarise` sees its partition as a stream of matrices, so no partition has to fit in memory. The
+    vectors are added in a tree: no task, and not the caller, receives more than about `FAN_IN`.
+    """
+
+    def pack(vector: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"vector": [np.asarray(vector, np.float64).tobytes()]})
+
+    def add(batches) -> np.ndarray | int:
+        return sum(np.frombuffer(packed.as_py()) for batch in batches for packed in batch["vector"])
+
+    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pack(summarise(np.column_stack([column.to_numpy() for column in b.columns]) for b in batches))
+
+    def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = add(batches)
+        if isinstance(total, np.ndarray):
+            yield pack(total)
+
+    vectors = rows.mapInArrow(summarise_partition, _VECTOR)
+    while partitions > FAN_IN:
+        partitions = math.ceil(partitions / FAN_IN)
+        vectors = vectors.repartition(partitions).mapInArrow(add_partition, _VECTOR)
+    return add(vectors.toArrow().to_batches())
