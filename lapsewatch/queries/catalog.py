@@ -29,16 +29,10 @@ def has_expected_sql(name: str) -> bool:
 
 
 def expected_sql(name: str) -> str:
-    """One DuckDB statement for `<name>.sql`. A file can select from those that it lists after '-- uses:'."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_sql_files()[step]})" for step in _with_prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The DuckDB statement in `<name>.sql`, with each `${other}` replaced by `<other>.sql` as a subquery."""
+    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{expected_sql(used[1])})", _sql_files()[name])
 
 
 @cache
 def _sql_files() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.glob("*/*.sql")}
-
-
-def _with_prerequisites(name: str) -> list[str]:
-    used = [step for line in re.findall(r"^-- uses: (.*)$", _sql_files()[name], re.MULTILINE) for step in line.split(", ")]
-    return list(dict.fromkeys([*(earlier for step in used for earlier in _with_prerequisites(step)), name]))
