@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import constant_array
+from lapsewatch.functions.arrays import GROUP, constant_array, group_key
 from lapsewatch.operators.bounded import MAX_BROADCAST_BYTES, broadcast_if_small
 from lapsewatch.operators.search import count_at_most
 
@@ -22,11 +22,11 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str], cuts: int = CUT
     about 1 / `cuts` of the positives whatever the distribution. So ROC-AUC is off by at most about
     1 / (2 * cuts), and PR-AUC by about (1 + ln(cuts)) / cuts.
     """
-    grouped = scored.withColumn("_group", F.struct(F.lit(0), *by))
+    grouped = scored.select("*", group_key(by))
     levels = constant_array([(step + 1) / (cuts + 1) for step in range(cuts)], "double")
     sketch = F.percentile_approx("y_prob", levels, cuts * SKETCH_ACCURACY_PER_CUT)
-    edges = grouped.where("y_true = 1").groupBy("_group").agg(F.array_distinct(sketch).alias("_cuts"))
-    with_edges = grouped.join(broadcast_if_small(edges, MAX_BROADCAST_BYTES // (8 * cuts)), "_group", "left")
+    edges = grouped.where("y_true = 1").groupBy(GROUP).agg(F.array_distinct(sketch).alias("_cuts"))
+    with_edges = grouped.join(broadcast_if_small(edges, MAX_BROADCAST_BYTES // (8 * cuts)), GROUP, "left")
     bins = (
         count_at_most(with_edges, "_passed", F.col("y_prob"), F.col("_cuts"), cuts)
         .groupBy(*by, "_passed", F.expr("y_prob <=> get(_cuts, _passed - 1)").alias("_on_cut"))

@@ -5,17 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.evaluation.metrics import (
-    curve_metrics,
-    in_top,
-    ranked_by_score,
-    ranked_with_catches,
-    report_on_ranked,
-    score_steps,
-)
+from lapsewatch.evaluation.metrics import TOP_PERCENT, classification_report, curve_metrics, ranked_by_score
+from lapsewatch.functions.arrays import GROUP, group_key
 from lapsewatch.functions.numbers import finite
 from lapsewatch.functions.text import category
-from lapsewatch.operators.execution import materialize
+from lapsewatch.operators.execution import concurrently, materialize
 
 SEGMENTS = ("gender", "underwriting_age", "living_place")
 
@@ -42,45 +36,53 @@ def head_to_head(
     paired = scored.groupBy(case).agg(*(of(model, "y_prob").alias(model) for model in models))
     quoted = [f"`{model}`" for model in models]
     shared_cases = materialize(paired.dropna(subset=quoted)).unpivot(case, quoted, "model_name", "y_prob")
-    ranked = materialize(ranked_with_catches(shared_cases, ["model_name", *by], keys))
-
-    gaps = (
-        report_on_ranked(ranked, ["model_name", *by])
-        .groupBy(*by)
-        .agg(
-            F.max("n").alias("n"),
-            gap("pr_auc").alias("pr_auc_gap"),
-            gap("roc_auc").alias("roc_auc_gap"),
-            gap("brier").alias("brier_gap"),
-            gap("lift_at_decile").alias("lift_gap"),
-        )
+    per_model = ["model_name", *by]
+    report, top = concurrently(
+        scored.sparkSession,
+        lambda: classification_report(shared_cases, per_model, keys),
+        lambda: ranked_by_score(shared_cases, per_model, keys, TOP_PERCENT),
+    )
+    gaps = report.groupBy(*by).agg(
+        F.max("n").alias("n"),
+        gap("pr_auc").alias("pr_auc_gap"),
+        gap("roc_auc").alias("roc_auc_gap"),
+        gap("brier").alias("brier_gap"),
+        gap("lift_at_decile").alias("lift_gap"),
     )
     overlap = (
-        ranked.where(in_top())
-        .groupBy(*by, *keys)
+        top.groupBy(*by, *keys)
         .agg(F.count("*").alias("_lists"), *(of(model, "y_true").alias(model) for model in models))
-        .groupBy(*by)
+        .groupBy(group_key(by))
         .agg(F.count_if(F.col("_lists") == 2).alias("shared_top"), *map(hits, models))
     )
-    return gaps.join(overlap, list(by))
+    return gaps.select("*", group_key(by)).join(overlap, GROUP).drop(GROUP)
 
 
 def segment_metrics(scored: DataFrame, keys: Sequence[str], segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """Fairness figures per `feature` and `category`, when the top decile of all rows is contacted."""
-    rows = materialize(scored.select(*keys, "y_true", "y_prob", *(category(name).alias(name) for name in segments)))
-    by = ["feature", "category"]
-    contacts = (
-        ranked_by_score(rows, [], keys)
-        .withColumn("contacted", in_top().cast("int"))
-        .unpivot(["y_true", "y_prob", "contacted"], list(segments), *by)
-        .groupBy(by)
-        .agg(
-            F.expr("avg(y_prob) AS mean_score"),
-            F.expr("avg(contacted) AS contact_rate"),
-            F.expr("try_divide(sum(contacted * y_true), sum(y_true)) AS capture_rate"),
-        )
+    labelled = scored.select(*keys, "y_true", "y_prob", *(category(name).alias(name) for name in segments))
+    rows, by = materialize(labelled), ["feature", "category"]
+
+    def per_segment(cases: DataFrame) -> DataFrame:
+        return cases.unpivot(["y_true", "y_prob"], list(segments), *by)
+
+    quality, contacted = concurrently(
+        scored.sparkSession,
+        lambda: curve_metrics(per_segment(rows), by),
+        lambda: ranked_by_score(rows, [], keys, TOP_PERCENT),
     )
-    quality = curve_metrics(score_steps(rows.unpivot(["y_true", "y_prob"], list(segments), *by), by), by)
-    return quality.join(contacts, by).selectExpr(
-        *by, "n", "base_rate AS event_rate", "mean_score", "roc_auc", "contact_rate", "capture_rate"
+    levels = per_segment(rows).groupBy(by).agg(F.avg("y_prob").alias("mean_score"), F.sum("y_true").alias("events"))
+    contacts = per_segment(contacted).groupBy(by).agg(F.count("*").alias("contacts"), F.sum("y_true").alias("hits"))
+    return (
+        quality.join(levels, by)
+        .join(contacts, by, "left")
+        .selectExpr(
+            *by,
+            "n",
+            "base_rate AS event_rate",
+            "mean_score",
+            "roc_auc",
+            "coalesce(contacts, 0) / n AS contact_rate",
+            "try_divide(coalesce(hits, 0), events) AS capture_rate",
+        )
     )

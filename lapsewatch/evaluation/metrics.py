@@ -1,25 +1,34 @@
 """Exact ranking and accuracy measures per group.
 
-Scores are never binned, and no group is sorted by a single task. PR-AUC is average precision, the
-step sum over distinct scores, not the trapezoid area that MLlib reports. `keys` break ties in rankings.
+Scores are never binned, and no group's rows are sorted by a single task. PR-AUC is average precision,
+the step sum over distinct scores, not the trapezoid area that MLlib reports. `keys` identify a row
+within its group and break ties in rankings.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arrays import GROUP, group_key
 from lapsewatch.functions.numbers import lift, top_count
+from lapsewatch.operators.bounded import sorted_arrays_if_few
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.ranking import running_totals, with_rank
+from lapsewatch.operators.search import count_at_most
 
 TOP_PERCENT = 10
+
+# Up to this many positives, about 20 MB of sort keys, are broadcast so that the rows need not be sorted.
+MAX_BROADCAST_POSITIVES = 500_000
+
 REPORT_SCHEMA = (
     "n bigint, base_rate double, pr_auc double, roc_auc double, brier double, "
     "precision_at_10 double, top_decile_rate double, lift_at_decile double"
 )
-HEADLINE_MEASURES = ("n", "base_rate", "pr_auc", "roc_auc", "brier", "lift_at_decile")
+CURVE_MEASURES = ("n", "base_rate", "pr_auc", "roc_auc", "brier")
+HEADLINE_MEASURES = (*CURVE_MEASURES, "lift_at_decile")
 
 
 def usable(scored: DataFrame) -> DataFrame:
@@ -32,7 +41,7 @@ def ranked_by_score(
 ) -> DataFrame:
     """Add `rank` by descending score and the group's size `rank_total`; optionally keep only the top."""
     keep = None if top_percent is None else in_top(top_percent)
-    return with_rank(scored, by, [-F.col("y_prob"), *keys], keep)
+    return with_rank(scored, by, _riskiest_first(keys), keep)
 
 
 def in_top(percent: float = TOP_PERCENT) -> Column:
@@ -40,64 +49,65 @@ def in_top(percent: float = TOP_PERCENT) -> Column:
     return F.col("rank") <= top_count(F.col("rank_total"), percent)
 
 
-def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score, numbered downwards as `step_no`, with `n` and `positives`.
+def classification_report(
+    scored: DataFrame, by: Sequence[str], keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_POSITIVES
+) -> DataFrame:
+    """Size, base rate, PR-AUC, ROC-AUC, Brier score and top-decile precision and lift per non-empty group.
 
-    `reached` and `caught` count the rows and positives that score at least as high; `reached_total`
-    and `caught_total` count those of the whole group. `scored` is read once.
+    All of them follow from where the positives stand in the ranking. While positives are few, every row
+    finds its place among them by binary search; beyond `max_broadcast`, all rows are ranked in slices.
+    Either way, a score that is computed on the fly is computed once, or for a positive at most twice.
     """
-    counts = scored.groupBy(*by, "y_prob").agg(F.count("*").alias("n"), F.sum("y_true").alias("positives"))
-    amounts = {"step_no": F.lit(1), "reached": F.col("n"), "caught": F.col("positives")}
-    return running_totals(materialize(counts), by, [-F.col("y_prob")], amounts)
-
-
-def curve_metrics(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`n`, `base_rate`, `pr_auc`, `roc_auc` and `brier` per group, from `score_steps`."""
-    return _sum_steps(steps, by).select(*by, *_curve_measures())
-
-
-def classification_report(scored: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """The curve metrics plus precision and lift in the top decile, one row per non-empty group."""
-    return report_on_ranked(ranked_with_catches(scored, by, keys), by)
-
-
-def ranked_with_catches(
-    scored: DataFrame, by: Sequence[str], keys: Sequence[str], keep: Column | None = None
-) -> DataFrame:
-    """Like `ranked_by_score`, and with the positives up to each rank as `caught`."""
-    amounts = {"rank": F.lit(1), "caught": F.col("y_true")}
-    return running_totals(scored, by, [-F.col("y_prob"), *keys], amounts, keep)
-
-
-def report_on_ranked(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The classification report of rows that `ranked_with_catches` has ranked."""
-    steps = ranked.groupBy(*by, "y_prob").agg(
-        F.count("*").alias("n"),
-        F.sum("y_true").alias("positives"),
-        F.max("rank").alias("reached"),
-        F.max("caught").alias("caught"),
-        F.count_if((F.col("y_true") == 1) & in_top()).alias("hits"),
+    rows = scored.select(*by, *keys, "y_true", "y_prob")
+    stretches = _between_positives(rows, by, keys, max_broadcast) or _ranked_in_slices(rows, by, keys)
+    leads_in_top = F.expr("reached - n") < top_count(F.col("reached_total"), TOP_PERCENT)
+    ties = stretches.groupBy(*by, "y_prob").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(positives) AS positives"),
+        F.expr("sum(squared_error) AS squared_error"),
+        F.expr("max(reached) AS reached"),
+        F.expr("max(caught) AS caught"),
+        F.sum(F.when(leads_in_top, F.col("positives")).otherwise(0)).alias("hits"),
+    )
+    # Products of counts are taken in doubles: on billions of rows they would overflow 64 bits.
+    totals = ties.groupBy(*by).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(positives) / sum(n) AS base_rate"),
+        F.expr("sum(positives * (caught / reached)) / greatest(sum(positives), 1) AS pr_auc"),
+        F.expr("sum((n - positives) * (caught - positives / 2)) AS ordered_pairs"),
+        F.expr("double(sum(positives)) * sum(n - positives) AS pairs"),
+        F.expr("sum(squared_error) / sum(n) AS brier"),
+        (F.sum("hits") / top_count(F.sum("n"), TOP_PERCENT)).alias("top_decile_rate"),
     )
-    top_rate = F.col("hits") / top_count(F.col("n"), TOP_PERCENT)
-    return _sum_steps(steps, by, F.sum("hits").alias("hits")).select(
-        *by,
-        *_curve_measures(),
-        top_rate.alias(f"precision_at_{TOP_PERCENT}"),
-        top_rate.alias("top_decile_rate"),
-        lift(top_rate, F.expr("positives / n")).alias("lift_at_decile"),
+    return (
+        totals.where("n > 0")
+        .withColumn("roc_auc", F.coalesce(F.try_divide("ordered_pairs", "pairs"), F.lit(math.nan)))
+        .select(
+            *by,
+            *CURVE_MEASURES,
+            F.col("top_decile_rate").alias(f"precision_at_{TOP_PERCENT}"),
+            "top_decile_rate",
+            lift(F.col("top_decile_rate"), F.col("base_rate")).alias("lift_at_decile"),
+        )
     )
 
 
+def curve_metrics(scored: DataFrame, by: Sequence[str], max_broadcast: int = MAX_BROADCAST_POSITIVES) -> DataFrame:
+    """The measures of `classification_report` that break no ties, and so need no keys."""
+    return classification_report(scored, by, [], max_broadcast).select(*by, *CURVE_MEASURES)
+
+
 def precision_at_k(
     scored: DataFrame, by: Sequence[str], keys: Sequence[str], percents: Sequence[float] = (1, 5, 10)
 ) -> DataFrame:
     """Precision, captured events and lift when the top `percents` of each group are contacted."""
-    top = ranked_with_catches(scored, by, keys, keep=in_top(max(percents)))
+    amounts = {"rank": F.lit(1), "hits": F.col("y_true")}
+    top = running_totals(scored, by, _riskiest_first(keys), amounts, keep=in_top(max(percents)))
     capacities = [
         F.struct(F.lit(percent).alias("k_percent"), top_count(F.col("rank_total"), percent).alias("k"))
         for percent in percents
     ]
-    precision = F.expr("caught / k")
+    precision = F.expr("hits / k")
     return (
         top.select("*", F.inline(F.array(*capacities)))
         .where("rank = k")
@@ -105,34 +115,58 @@ def precision_at_k(
             *by,
             "k_percent",
             "k",
-            F.col("caught").alias("hits"),
+            "hits",
             F.col("y_prob").alias("cutoff_score"),
             precision.alias("precision_at_k"),
-            F.try_divide("caught", "caught_total").alias("capture_rate"),
-            lift(precision, F.expr("caught_total / rank_total")).alias("lift"),
+            F.try_divide("hits", "hits_total").alias("capture_rate"),
+            lift(precision, F.expr("hits_total / rank_total")).alias("lift"),
         )
     )
 
 
-def _sum_steps(steps: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    # Products of counts are taken in doubles: on billions of rows they would overflow 64 bits.
-    totals = steps.groupBy(*by).agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(positives) AS positives"),
-        F.expr("sum(positives * (caught / reached)) AS precision_sum"),
-        F.expr("sum((n - positives) * (caught - positives / 2)) AS ordered_pairs"),
-        F.expr("sum(positives * pow(1 - y_prob, 2) + (n - positives) * pow(y_prob, 2)) AS squared_error"),
-        *more,
-    )
-    return totals.where("n > 0")
+def _riskiest_first(keys: Sequence[str]) -> list[Column | str]:
+    return [-F.col("y_prob"), *keys]
 
 
-def _curve_measures() -> list[Column]:
-    roc_auc = F.expr("try_divide(ordered_pairs, double(positives) * (n - positives))")
+def _stretch_sums() -> list[Column]:
+    """What is kept of a stretch of consecutive ranks. Unless its rows tie in full, only the first can be positive."""
     return [
-        F.col("n"),
-        F.expr("positives / n AS base_rate"),
-        F.expr("precision_sum / greatest(positives, 1) AS pr_auc"),
-        F.coalesce(roc_auc, F.lit(math.nan)).alias("roc_auc"),
-        F.expr("squared_error / n AS brier"),
+        F.expr("count(*) AS n"),
+        F.expr("sum(y_true) AS positives"),
+        F.expr("sum((y_prob - y_true) * (y_prob - y_true)) AS squared_error"),
     ]
+
+
+def _between_positives(rows: DataFrame, by: Sequence[str], keys: Sequence[str], limit: int) -> DataFrame | None:
+    """At most three stretches per positive, with running totals; None if there are too many positives."""
+    keyed = rows.select("*", group_key(by), F.struct((-F.col("y_prob")).alias("negated"), *keys).alias("_key"))
+    found = sorted_arrays_if_few(keyed.where("y_true = 1"), GROUP, "_key", "_positives", limit)
+    if found is None:
+        return None
+    positives, longest = found
+    placed = count_at_most(keyed.join(positives, GROUP, "left"), "_passed", F.col("_key"), F.col("_positives"), longest)
+    # Rows that tie with the positive before or after them stay apart from those strictly in between.
+    tied = "y_true = 1 OR -y_prob IN (get(_positives, _passed - 1).negated, get(_positives, _passed).negated)"
+    stretches = placed.groupBy(*by, "_passed", F.expr(f"IF({tied}, y_prob, NULL) AS _tied_score")).agg(
+        F.expr("max(y_prob) AS y_prob"), *_stretch_sums()
+    )
+    so_far = Window.partitionBy(*by).orderBy("_passed", F.desc("y_prob"))
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return stretches.withColumns(
+        {
+            "reached": F.sum("n").over(so_far),
+            "reached_total": F.sum("n").over(whole),
+            "caught": F.sum("positives").over(so_far),
+        }
+    )
+
+
+def _ranked_in_slices(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One stretch per row, or without keys per distinct score, with running totals."""
+    if keys:
+        stretches = materialize(rows).selectExpr(
+            "*", "1 AS n", "y_true AS positives", "(y_prob - y_true) * (y_prob - y_true) AS squared_error"
+        )
+    else:
+        stretches = materialize(rows.groupBy(*by, "y_prob").agg(*_stretch_sums()))
+    return running_totals(stretches, by, _riskiest_first(keys), {"reached": F.col("n"), "caught": F.col("positives")})

@@ -28,7 +28,7 @@ def partial_dependence(
     profiles = encoder.encode(rows).groupBy(encoder.columns).agg(F.count("*").alias("n"))
     # A fixed width, because the rows are about to multiply and be scored.
     varied = (
-        profiles.repartition(shuffle_width(rows.sparkSession), *encoder.columns)
+        profiles.repartition(shuffle_width(rows.sparkSession))
         .select("*", F.posexplode(grid).alias("_at", "_point"))
         .withColumns(
             {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import DEFAULT_SEED, DEFAULT_TARGET, PANEL_KEY
 from lapsewatch.errors import InputError
-from lapsewatch.evaluation.metrics import curve_metrics, score_steps
+from lapsewatch.evaluation.metrics import curve_metrics
 from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.operators.execution import materialize, shuffle_width
 from lapsewatch.operators.sampling import SAMPLE_ROWS, class_capped_sample, with_random_rank
@@ -44,7 +44,9 @@ def sampled_permutation_importance(
 
     Sampling raises the event rate, so the figures do not compare with those of all rows.
     """
-    sample = class_capped_sample(rows, [], keys, target, max_rows, seed)
+    needed = dict.fromkeys([*keys, *model.encoder.features, target])
+    require_columns(rows, needed, "the rows to explain")
+    sample = materialize(class_capped_sample(rows.select(*needed), [], keys, target, max_rows, seed))
     return _importance(sample, model, target, keys, repeats, seed)
 
 
@@ -55,10 +57,10 @@ def _importance(
     if repeats < 1:
         raise InputError("Permutation importance needs at least one repeat.")
     columns = model.encoder.columns
-    encoded = materialize(model.encoder.encode(rows).select(*keys, *columns, F.col(target).alias("y_true")))
+    encoded = model.encoder.encode(rows).select(*keys, *columns, F.col(target).alias("y_true"))
     variant = ["shuffled", "repeat"]
     scored = _shuffled_variants(encoded, columns, keys, repeats, seed).withColumn("y_prob", model.risk())
-    measured = curve_metrics(score_steps(scored, variant), variant)
+    measured = curve_metrics(scored, variant)
 
     # From here on there is one row per feature and repeat.
     baseline = F.max(F.when(F.col("shuffled") == _UNSHUFFLED, F.col("pr_auc"))).over(Window.partitionBy())
@@ -90,7 +92,7 @@ def _shuffled_variants(
     """
     orders = encoded.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
     seated = (
-        with_random_rank(orders, ["repeat"], keys, seed)
+        with_random_rank(orders, ["repeat"], ["repeat", *keys], seed)
         # A fixed width, because the rows are about to multiply and be scored.
         .repartition(shuffle_width(encoded.sparkSession), "rank")
         .groupBy("rank")
@@ -110,6 +112,6 @@ def _shuffled_variants(
         donated = " ".join(f"WHEN {repeat} THEN v{repeat}_{position}" for repeat in range(1, repeats + 1))
         return f"IF(shuffled = {position}, CASE repeat {donated} END, v0_{position})"
 
-    return seated.selectExpr("*", f"inline(array({variants}))").selectExpr(
+    return materialize(seated).selectExpr("*", f"inline(array({variants}))").selectExpr(
         "shuffled", "repeat", "y_true", *(f"{value_of(at)} AS `{name}`" for at, name in enumerate(columns))
     )

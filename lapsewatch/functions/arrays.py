@@ -1,4 +1,4 @@
-"""Array constants and lists of broken rules."""
+"""Array constants, lists of broken rules, and group keys."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -7,6 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+GROUP = "_group"
+
+
+def group_key(by: Sequence[str]) -> Column:
+    """The grouping columns as one join key, `GROUP`, under which nulls match and `by` may be empty."""
+    return F.struct(F.lit(0).alias("_"), *by).alias(GROUP)
+
 
 def constant_array(values: Sequence, element: DataType | str) -> Column:
     """An array literal, handed to the JVM in one call and folded to a constant by the optimiser.

@@ -49,7 +49,7 @@ def fit_competing_risks(
 
     with cached(held_out):
         epochs = train_epochs(start, train, n_rows, PANEL_KEY, weighted, settings)
-        trained = stop_early(epochs, validate, "val_log_likelihood", settings.patience)
+        trained = stop_early(train.sparkSession, epochs, validate, "val_log_likelihood", settings.patience)
 
     unweighted = _shift_outputs(trained.model, -np.log(class_weights))
     # Dropout and early stopping leave the mean probabilities a little off the training rates.

@@ -12,6 +12,7 @@ from lapsewatch.domain import CATEGORIES, DEFAULT_SEED, NUMBERS
 from lapsewatch.errors import InputError
 from lapsewatch.features.encoding import Encoder
 from lapsewatch.models.store import load_encoder, save_encoder
+from lapsewatch.operators.execution import cached
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import require_columns
 
@@ -74,7 +75,8 @@ def fit_forest(
         bootstrap=False,
         seed=seed,
     )
-    return Forest(encoder, trees.fit(_with_feature_vector(rows, encoder)))
+    with cached(_with_feature_vector(rows, encoder).select("_features", target)) as vectors:
+        return Forest(encoder, trees.fit(vectors))
 
 
 def _with_feature_vector(rows: DataFrame, encoder: Encoder) -> DataFrame:

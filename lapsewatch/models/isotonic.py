@@ -20,7 +20,8 @@ def fit_isotonic(val: DataFrame) -> DataFrame:
     Blocks have strictly rising fractions as rates, so m rows leave at most about m^(2/3) of them, and
     in practice a few dozen per range.
     """
-    counts = materialize(val.groupBy("model_name", "y_prob").agg(F.avg("y_true").alias("rate"), F.count("*").alias("n")))
+    per_score = val.groupBy("model_name", "y_prob").agg(F.avg("y_true").alias("rate"), F.count("*").alias("n"))
+    counts = materialize(per_score)
 
     def fit(model_name: str) -> dict:
         regression = IsotonicRegression(featuresCol="y_prob", labelCol="rate", weightCol="n")

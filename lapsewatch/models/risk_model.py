@@ -1,7 +1,7 @@
 """A fitted model together with its encoder: the one form in which models are scored and stored."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -168,6 +168,11 @@ class RiskModel:
         return None
 
 
+def features_of(models: Iterable[RiskModel]) -> list[str]:
+    """Every feature that one of the models needs."""
+    return list(dict.fromkeys(name for model in models for name in model.encoder.features))
+
+
 def indicator_tables(encoder: Encoder) -> list[np.ndarray]:
     """Per category, the table that maps an id to its indicators, and id 0 to none."""
     return [np.eye(cardinality)[:, 1:] for cardinality in encoder.cardinalities]

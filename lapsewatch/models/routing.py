@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import SNAPSHOT_KEY
-from lapsewatch.evaluation.metrics import curve_metrics, score_steps
+from lapsewatch.evaluation.metrics import curve_metrics
 from lapsewatch.functions.numbers import finite
 from lapsewatch.functions.text import category
 from lapsewatch.models.risk_model import RiskModel
@@ -45,7 +45,7 @@ def learn_routes(history: DataFrame, models: Sequence[RiskModel], target: str, d
     by = ["product_code", "held_out", "model_name"]
     rows = history.withColumns({"product_code": category("product_code"), "held_out": F.col("split") == "test"})
     scored = predictions(rows, {model.name: model for model in models}, target, by[:2])
-    measured = curve_metrics(score_steps(scored, by), by).withColumn("roc_auc", finite("roc_auc"))
+    measured = curve_metrics(scored, by).withColumn("roc_auc", finite("roc_auc"))
     candidates = measured.groupBy("product_code", "model_name").agg(
         F.expr("sum(IF(held_out, 0, n)) AS fit_rows"),
         F.expr("sum(IF(held_out, 0, bigint(round(n * base_rate)))) AS fit_events"),

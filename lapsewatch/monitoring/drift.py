@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES, HIGH_RISK, RUN_KEY
+from lapsewatch.evaluation.curves import score_deciles
 from lapsewatch.features.behaviour import days_past_due
 from lapsewatch.functions.numbers import finite, top_count
 from lapsewatch.functions.text import category
@@ -82,6 +83,32 @@ def category_mix_drift(rows: DataFrame, features: Sequence[str] = MIX_FEATURES)
     )
 
 
+def decile_migration(scores: DataFrame) -> DataFrame:
+    """How many policies moved from each risk decile of a model's prior run to each decile of this one.
+
+    A stable distribution can hide a reshuffled ranking, which would change the contact lists. Decile 1 is
+    the riskiest; 0 stands for not being scored in that run. `share` is of the prior decile's policies.
+    """
+    rows = materialize(scores.select(*RUN_KEY, "policy_id", F.col("lapse_risk").alias("y_prob")))
+    prior_date = F.lag("as_of_date").over(Window.partitionBy("model_name").orderBy("as_of_date"))
+    comparisons = rows.select(*RUN_KEY).distinct().withColumn("prior_date", prior_date).dropna()
+    uses = comparisons.withColumn("scored_on", F.explode(F.array("prior_date", "as_of_date")))
+    origin = [*RUN_KEY, "prior_date", "prior_decile_no"]
+    return (
+        score_deciles(rows, RUN_KEY, ["policy_id"])
+        .withColumnRenamed("as_of_date", "scored_on")
+        .join(broadcast_if_small(uses), ["model_name", "scored_on"])
+        .groupBy(*RUN_KEY, "prior_date", "policy_id")
+        .agg(
+            F.expr("max(IF(scored_on = prior_date, decile_no, 0)) AS prior_decile_no"),
+            F.expr("max(IF(scored_on = as_of_date, decile_no, 0)) AS decile_no"),
+        )
+        .groupBy(*origin, "decile_no")
+        .agg(F.count("*").alias("n"))
+        .withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(origin)))
+    )
+
+
 def approx_score_quantiles(scores: DataFrame, percentiles: Sequence[int] = SCORE_PERCENTILES) -> DataFrame:
     """Score percentiles per run from mergeable sketches, within 1 / `SKETCH_ACCURACY` in rank."""
     sketch = F.percentile_approx("lapse_risk", [pct / 100 for pct in percentiles], SKETCH_ACCURACY)

@@ -31,7 +31,11 @@ def quality_gates(snapshots: DataFrame, encoder: Encoder, tolerated_percent: flo
         snapshots.groupBy(*extract, "snapshot_id", F.isnull("policy_id").alias("unidentified"))
         .count()
         .groupBy(extract)
-        .agg(F.sum("count").alias("n_rows"), F.count("*").alias("versions"), F.count_if("unidentified").alias("missing_id"))
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("versions"),
+            F.count_if("unidentified").alias("missing_id"),
+        )
     )
     current = (
         current_snapshots(encoder.encode(snapshots).withColumns(flags))
@@ -57,7 +61,8 @@ def quality_gates(snapshots: DataFrame, encoder: Encoder, tolerated_percent: flo
 def snapshot_exceptions(snapshots: DataFrame) -> DataFrame:
     """One row per policy, run date and rule that a version broke, and whether the current one `resolved` it."""
     faults = snapshot_faults()
-    versions = snapshots.where("policy_id IS NOT NULL").withColumns(faults).select(*SNAPSHOT_KEY, *SNAPSHOT_VERSION, *faults)
+    tested = snapshots.where("policy_id IS NOT NULL").withColumns(faults)
+    versions = tested.select(*SNAPSHOT_KEY, *SNAPSHOT_VERSION, *faults)
     per_rule = [
         F.struct(
             F.lit(rule).alias("rule_name"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import CENSOR_DATE, LAPSE_TARGET, RUN_KEY, SNAPSHOT_KEY
@@ -11,6 +11,7 @@ from lapsewatch.features.outcomes import matured
 from lapsewatch.features.records import current_scores, is_in_force, is_valid_score
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame
 from lapsewatch.operators.execution import materialize
+from lapsewatch.operators.search import count_at_most
 
 AUDIT_KEY = ("run_id", "as_of_date", "model_name", "model_version", "feature_version")
 
@@ -93,13 +94,7 @@ def audit_trail(score_log: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.expr("count_if(valid) AS valid_scores"),
         )
     )
-    finishes = broadcast_if_small(logged.select("as_of_date", "finished_at").distinct())
-    inputs = (
-        snapshots.join(finishes, "as_of_date")
-        .where("extracted_at <= finished_at")
-        .groupBy("as_of_date", "finished_at")
-        .agg(F.max("extracted_at").alias("input_version"))
-    )
+    inputs = _input_versions(logged.select("as_of_date", "finished_at").distinct(), snapshots)
     extracts = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.max("extracted_at").alias("extracted_at"))
     standing = (
         current_scores(score_log)
@@ -122,3 +117,23 @@ def audit_trail(score_log: DataFrame, snapshots: DataFrame) -> DataFrame:
             "stale_scores",
         )
     )
+
+
+def _input_versions(finishes: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per run date and finishing time, the newest `extracted_at` up to that time.
+
+    An extract is counted once, towards the first run that finished after it; later runs inherit it.
+    """
+    per_date = finishes.groupBy("as_of_date").agg(F.sort_array(F.collect_list("finished_at")).alias("times"))
+    timed = snapshots.join(broadcast_if_small(per_date), "as_of_date")
+    just_before = F.expr("extracted_at - INTERVAL 1 MICROSECOND")
+    first_uses = count_at_most(timed, "earlier", just_before, F.col("times"), finishes.count()).selectExpr(
+        "as_of_date", "get(times, earlier) AS finished_at", "extracted_at"
+    )
+    so_far = Window.partitionBy("as_of_date").orderBy(F.asc_nulls_last("finished_at"))
+    return (
+        first_uses.unionByName(finishes, allowMissingColumns=True)
+        .groupBy("as_of_date", "finished_at")
+        .agg(F.max("extracted_at").alias("newest"))
+        .select("as_of_date", "finished_at", F.max("newest").over(so_far).alias("input_version"))
+    )

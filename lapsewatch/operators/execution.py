@@ -1,7 +1,7 @@
 """Reusing intermediate results and keeping the cluster busy."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -41,12 +41,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     materialized rows: counting the partitions of any other plan would run its shuffles.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a Spark action without waiting for it. The block ends when all have finished."""
     shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
+    return [future.result() for future in futures]

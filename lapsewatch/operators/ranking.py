@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import constant_array
+from lapsewatch.functions.arrays import GROUP, constant_array, group_key
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded
 from lapsewatch.operators.execution import shuffle_width
 from lapsewatch.operators.search import count_at_most
@@ -24,11 +24,12 @@ from lapsewatch.operators.search import count_at_most
 Order = Sequence[Column | str]
 
 MAX_SLICES = 2**15
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 64
+MAX_SAMPLES = 2**18
 
 
 def slice_count(rows: DataFrame) -> int:
-    return min(2 * shuffle_width(rows.sparkSession), MAX_SLICES)
+    return min(shuffle_width(rows.sparkSession), MAX_SLICES)
 
 
 def running_totals(
@@ -44,22 +45,25 @@ def running_totals(
 
     `keep` selects a leading part of each group. It may use `by` and the added columns, and must stay
     false once it has turned false; slices beyond that point are dropped before the shuffle.
-    `slice_no` spares the sampling pass where the caller can number balanced slices along `order`.
+    `slice_no` spares the sampling pass where the caller can number `slice_count` balanced slices along
+    `order`.
     """
     sliced = _with_sampled_slices(rows, order) if slice_no is None else rows.withColumn("_slice", slice_no)
     sliced = sliced.withColumns({**amounts, "_is_row": F.lit(True)})
     openings = _opening_balances(sliced, by, list(amounts))
     if keep is not None:
         openings = broadcast_if_small(openings.where(keep))
-        place = F.struct("_slice", *by).alias("_place")
-        sliced = sliced.select("*", place).join(openings.select(place), "_place", "left_semi").drop("_place")
+        place = group_key(["_slice", *by])
+        sliced = sliced.select("*", place).join(openings.select(place), GROUP, "left_semi").drop(GROUP)
 
     so_far = (
         Window.partitionBy("_slice", *by)
         .orderBy("_is_row", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = sliced.unionByName(openings, allowMissingColumns=True).withColumns(
+    # One slice per task: hashing would give some tasks several slices and others none.
+    dealt = sliced.unionByName(openings, allowMissingColumns=True).repartitionById(slice_count(rows), "_slice")
+    summed = dealt.withColumns(
         {name: F.sum(name).over(so_far) for name in amounts}
         | {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
     )
@@ -110,7 +114,8 @@ def _opening_balances(sliced: DataFrame, by: Sequence[str], names: Sequence[str]
 def _with_sampled_slices(rows: DataFrame, order: Order) -> DataFrame:
     names = [f"k{position}" for position in range(len(order))]
     keys = rows.select(*order).toDF(*names)
-    slots = slice_count(rows) * SAMPLES_PER_SLICE
+    slices = slice_count(rows)
+    slots = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
     # The key with the least hash in each hash slot: a uniform sample of fixed size, in one pass.
     sample = (
         keys.withColumn("_hash", F.xxhash64(*names))
@@ -120,6 +125,6 @@ def _with_sampled_slices(rows: DataFrame, order: Order) -> DataFrame:
         .select(F.to_json(F.struct(*names)).alias("key"))
     )
     sampled = collect_bounded(sample, "sampled sort keys", slots)
-    cuts = [json.loads(row["key"]) for row in sampled[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+    cuts = [json.loads(sampled[len(sampled) * at // slices]["key"]) for at in range(1, slices) if sampled]
     key = F.struct(*order).cast(keys.schema.toNullable())
     return count_at_most(rows, "_slice", key, constant_array(cuts, keys.schema), len(cuts))

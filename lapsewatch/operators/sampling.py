@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import DEFAULT_SEED
+from lapsewatch.functions.arrays import GROUP, group_key
 from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.ranking import slice_count, with_rank
 
@@ -19,11 +20,11 @@ SAMPLE_ROWS = 50_000
 def with_random_rank(
     rows: DataFrame, by: Sequence[str], keys: Sequence[str], seed: int | str, keep: Column | None = None
 ) -> DataFrame:
-    """Add `rank` and `rank_total` for a uniformly random order, drawn afresh for each group."""
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(str(seed)), *by, *keys))
+    """Add `rank` and `rank_total` for a uniformly random order within each group."""
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(str(seed)), *keys))
     # Hashes are uniform, so their leading bits make balanced slices.
-    leading_bits = F.shiftright("_draw", 64 - (slice_count(rows) - 1).bit_length())
-    return with_rank(drawn, by, ["_draw", *keys], keep, leading_bits).drop("_draw")
+    slice_no = F.expr(f"int((shiftright(_draw, 32) + {2**31}) * {slice_count(rows)} DIV {2**32})")
+    return with_rank(drawn, by, ["_draw", *keys], keep, slice_no).drop("_draw")
 
 
 def epoch_batches(
@@ -31,7 +32,7 @@ def epoch_batches(
 ) -> DataFrame:
     """Each row's place (`shuffle_rank`) and batch (`batch_no`) in a fresh random order per `epoch`."""
     repeated = rows.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), *keys)
-    return with_random_rank(repeated, ["epoch"], keys, seed).selectExpr(
+    return with_random_rank(repeated, ["epoch"], ["epoch", *keys], seed).selectExpr(
         "epoch", *keys, "rank AS shuffle_rank", f"(rank - 1) DIV {batch_size} + 1 AS batch_no"
     )
 
@@ -63,10 +64,11 @@ def class_capped_sample(
 ) -> DataFrame:
     """Cut each group down to `max_rows`, keeping rare positives up to half of that.
 
-    Smaller groups stay whole. Negatives fill the rest, so a sample is short if they run out.
+    Smaller groups stay whole. Negatives fill the rest, so a sample is short if they run out. A group's
+    sample is the same whether it is drawn alone or along with others.
     """
-    grouped = rows.withColumn("_group", F.struct(F.lit(0), *by))
-    sizes = grouped.groupBy("_group").agg(
+    grouped = rows.select("*", group_key(by))
+    sizes = grouped.groupBy(GROUP).agg(
         F.count("*").alias("_rows"),
         F.least(F.count_if(F.col(label) == 1), F.lit(max_rows // 2)).alias("_positives"),
     )
@@ -75,6 +77,6 @@ def class_capped_sample(
         .when(F.col(label) == 1, F.col("_positives"))
         .when(F.col(label) == 0, max_rows - F.col("_positives"))
     )
-    limited = grouped.join(broadcast_if_small(sizes), "_group").select(*rows.columns, quota.alias("_quota"))
+    limited = grouped.join(broadcast_if_small(sizes), GROUP).select(*rows.columns, quota.alias("_quota"))
     drawn = with_random_rank(limited, [*by, label, "_quota"], keys, seed, keep=F.expr("rank <= _quota"))
     return drawn.select(rows.columns)

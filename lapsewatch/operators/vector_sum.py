@@ -1,7 +1,7 @@
 """Adding up one NumPy vector per partition, the step that distributed trainers repeat."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ _VECTOR = "vector binary"
 
 
 def sum_over_partitions(
-    rows: DataFrame, partitions: int, summarise: Callable[[Iterator[np.ndarray]], np.ndarray]
+    rows: DataFrame, partitions: int, summarise: Callable[[Iterable[np.ndarray]], np.ndarray]
 ) -> np.ndarray:
     """Apply `summarise` to each of the `partitions` of numeric `rows` and add the vectors it returns.
 
@@ -20,22 +20,22 @@ def sum_over_partitions(
     vectors are added in a tree: no task, and not the caller, receives more than about `FAN_IN`.
     """
 
-    def pack(vector: np.ndarray) -> pa.RecordBatch:
+    def packed(vector: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"vector": [np.asarray(vector, np.float64).tobytes()]})
 
-    def add(batches) -> np.ndarray | int:
-        return sum(np.frombuffer(packed.as_py()) for batch in batches for packed in batch["vector"])
+    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        """A lone zero, which NumPy adds to a vector of any length, if there are none."""
+        return sum((np.frombuffer(vector.as_py()) for batch in batches for vector in batch["vector"]), np.zeros(1))
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pack(summarise(np.column_stack([column.to_numpy() for column in b.columns]) for b in batches))
+        yield packed(summarise(np.column_stack(batch.columns) for batch in batches))
 
     def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = add(batches)
-        if isinstance(total, np.ndarray):
-            yield pack(total)
+        yield packed(total(batches))
 
-    vectors = rows.mapInArrow(summarise_partition, _VECTOR)
+    plainly_named = rows.toDF(*(f"c{at}" for at in range(len(rows.columns))))
+    vectors = plainly_named.mapInArrow(summarise_partition, _VECTOR)
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
         vectors = vectors.repartition(partitions).mapInArrow(add_partition, _VECTOR)
-    return add(vectors.toArrow().to_batches())
+    return total(vectors.toArrow().to_batches())

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lapsewatch.domain import RUN_KEY
-from lapsewatch.evaluation.curves import calibration_table
-from lapsewatch.evaluation.metrics import score_steps
+from lapsewatch.evaluation.curves import calibration_table, score_steps
 from lapsewatch.features.encoding import Encoder
 from lapsewatch.features.records import current_scores, current_snapshots, standing_terminations
 from lapsewatch.monitoring import quality, runs
@@ -40,7 +39,8 @@ def write_cohort_metrics(score_log: DataFrame, notices: DataFrame, out_dir: str)
     cohorts = materialize(runs.matured_cohorts(current_scores(score_log), standing_terminations(notices)))
 
     def write_reliability() -> None:
-        write_table(calibration_table(score_steps(cohorts, RUN_KEY), RUN_KEY), table_path(out_dir, "cohort_reliability"))
+        reliability = calibration_table(score_steps(cohorts, RUN_KEY), RUN_KEY)
+        write_table(reliability, table_path(out_dir, "cohort_reliability"))
 
     return concurrently(
         score_log.sparkSession,

@@ -11,13 +11,15 @@ from lapsewatch.evaluation.metrics import HEADLINE_MEASURES, classification_repo
 from lapsewatch.features.panel import in_split
 from lapsewatch.models.logistic import fit_logistic
 from lapsewatch.operators.bounded import collect_bounded, local_frame
-from lapsewatch.operators.execution import concurrently, materialize
+from lapsewatch.operators.execution import concurrently
 from lapsewatch.plans.training import compare_by_split
 
 BACKTEST_YEARS = range(2004, 2009)
 
 
-def rolling_backtest(panel: DataFrame, years: Iterable[int] = BACKTEST_YEARS, target: str = DEFAULT_TARGET) -> DataFrame:
+def rolling_backtest(
+    panel: DataFrame, years: Iterable[int] = BACKTEST_YEARS, target: str = DEFAULT_TARGET
+) -> DataFrame:
     """For each `test_year`, the quality on that year of a baseline fitted on all earlier years.
 
     A year is left out if it has no rows, or if the years before it lack one of the classes.
@@ -43,7 +45,7 @@ def rolling_backtest(panel: DataFrame, years: Iterable[int] = BACKTEST_YEARS, ta
     )
     scored = reduce(DataFrame.union, concurrently(spark, *(partial(replay, year) for year in testable)), nothing)
     by = ["test_year", "train_rows", "train_positives"]
-    return classification_report(materialize(scored), by, PANEL_KEY).select(*by, *HEADLINE_MEASURES)
+    return classification_report(scored, by, PANEL_KEY).select(*by, *HEADLINE_MEASURES)
 
 
 def market_leakage_check(panel: DataFrame, target: str = DEFAULT_TARGET) -> DataFrame:

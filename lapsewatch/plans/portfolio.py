@@ -11,7 +11,7 @@ from lapsewatch.features.profiles import split_summary
 from lapsewatch.operators.bounded import collect_bounded
 from lapsewatch.operators.execution import concurrently, materialize, spread
 from lapsewatch.sources import files, policy_csv
-from lapsewatch.sources.policy_files import read_policies, to_raw
+from lapsewatch.sources.policy_files import read_policies, to_raw, write_raw
 from lapsewatch.sources.schemas import POLICY_FIELDS, ddl, require_columns
 from lapsewatch.sources.tables import is_parquet, read_table, write_table
 
@@ -40,12 +40,14 @@ _PANEL_TYPES = {
 def export_policies(policies: DataFrame, out_path: str, *more_paths: str) -> DataFrame:
     """Write the portfolio under raw names and fresh ids to each path, as Parquet or CSV by its suffix.
 
-    Each further export is copied from the one before. Returns the last as read back, under field names.
+    Returns the last export as read back, under the usual field names.
     """
     raw = to_raw(policies)
     for path in (out_path, *more_paths):
-        raw = write_table(raw, path, quote_all=True)
-    return raw.toDF(*POLICY_FIELDS)
+        written = write_raw(raw, path)
+        # Parquet loses nothing, so later exports copy it rather than number the rows again.
+        raw = written if is_parquet(path) else raw
+    return written.toDF(*POLICY_FIELDS)
 
 
 def ingest_policy_csv(spark: SparkSession, raw_path: str, out_dir: str) -> DataFrame:

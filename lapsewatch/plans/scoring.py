@@ -7,11 +7,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.domain import FEATURES, RUN_KEY, SNAPSHOT_KEY
+from lapsewatch.domain import RUN_KEY, SNAPSHOT_KEY
 from lapsewatch.features.records import current_snapshots, is_faulty, is_in_force, rejection_reasons
-from lapsewatch.features.term import with_product_features
 from lapsewatch.functions.arrays import constant_array
-from lapsewatch.models.risk_model import RiskModel
+from lapsewatch.models.risk_model import RiskModel, features_of
 from lapsewatch.models.routing import score_by_route
 from lapsewatch.models.scoring import score_with_each
 from lapsewatch.monitoring.drift import score_drift
@@ -38,11 +37,16 @@ def score_requests(requests: DataFrame, model: RiskModel, out_dir: str) -> DataF
     return write_tables(out_dir, scored=scored, rejected=rejected_requests(decoded))["scored"]
 
 
-def score_by_family(scorable: DataFrame, products: DataFrame, models: Mapping[str, RiskModel], out_path: str) -> DataFrame:
-    """Write one versioned score per snapshot, from the model of its product family."""
-    features = dict.fromkeys(name for model in models.values() for name in model.encoder.features)
-    with cached(with_product_features(scorable, products).select(*SNAPSHOT_KEY, "family", *features)) as rows:
-        return write_table(score_by_route(rows, "family", models), out_path)
+def write_routed_scores(rows: DataFrame, route: str, models: Mapping[str, RiskModel], out_path: str) -> DataFrame:
+    """Write one versioned score per snapshot, from the model that its `route` column picks."""
+    with cached(rows.select(*SNAPSHOT_KEY, route, *features_of(models.values()))) as routed:
+        return write_table(score_by_route(routed, route, models), out_path)
+
+
+def write_contact_lists(contacts: DataFrame, out_path: str) -> DataFrame:
+    """Write one folder per model and run date. Each list names its run, so it can be handed on by itself."""
+    folders = {"model": F.url_encode("model_name"), "run_date": F.col("as_of_date")}
+    return write_table(contacts.withColumns(folders), out_path, list(folders)).drop(*folders)
 
 
 def run_batch_scoring(
@@ -58,7 +62,7 @@ def run_batch_scoring(
     `audit`. All are partitioned by run date, and a run replaces only its own dates.
     """
     spark, snapshots = snapshots.sparkSession, conform(snapshots, "policy_snapshots")
-    features = dict.fromkeys([*FEATURES, *(name for model in models for name in model.encoder.features)])
+    features = features_of(models)
     require_columns(snapshots, features, "policy_snapshots")
     run_dates = distinct_values(snapshots, "as_of_date") if run_dates is None else sorted(run_dates)
     in_run = F.col("as_of_date").isin(run_dates)
@@ -70,7 +74,8 @@ def run_batch_scoring(
     checked = snapshots.where(in_run).withColumns({"verdict": verdict, "reasons": rejection_reasons()})
     traced = [*SNAPSHOT_KEY, "snapshot_id", "admin_system", "reasons"]
     current = materialize(current_snapshots(checked).select(*traced, "extracted_at", "verdict", *features))
-    set_aside = current.where("verdict = 'failing'").select(traced).union(checked.where("policy_id IS NULL").select(traced))
+    failing, unidentified = current.where("verdict = 'failing'"), checked.where("policy_id IS NULL")
+    set_aside = failing.select(traced).union(unidentified.select(traced))
 
     stamps = _stamps(models)
     scored = score_with_each(
@@ -101,7 +106,12 @@ def _stamps(models: Sequence[RiskModel]) -> Column:
     """An array with each model's versions and the time of this run."""
     now = datetime.now(UTC).replace(tzinfo=None).isoformat()
     records = [
-        {"model_name": model.name, "model_version": model.version, "feature_version": model.feature_version, "scored_at": now}
+        {
+            "model_name": model.name,
+            "model_version": model.version,
+            "feature_version": model.feature_version,
+            "scored_at": now,
+        }
         for model in models
     ]
     return constant_array(

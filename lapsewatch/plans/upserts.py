@@ -18,18 +18,19 @@ from lapsewatch.features.records import (
 )
 from lapsewatch.operators.execution import concurrently
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import BY_POLICY, BY_RUN_DATE, KeyedTable
+from lapsewatch.sources.keyed_table import BY_RUN_DATE, KeyedTable
 from lapsewatch.sources.schemas import TABLES, conform
 from lapsewatch.sources.tables import set_aside
 
 
 def snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(folder, "snapshots"), TABLES["policy_snapshots"], SNAPSHOT_KEY, BY_RUN_DATE)
+    path = files.join(folder, "snapshots")
+    return KeyedTable(spark, path, TABLES["policy_snapshots"], SNAPSHOT_KEY, SNAPSHOT_VERSION, BY_RUN_DATE)
 
 
 def notice_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each policy's deciding notice. A rescission stays stored, so that an older notice cannot undo it."""
-    return KeyedTable(spark, files.join(folder, "notices"), TABLES["terminations"], ["policy_id"], BY_POLICY)
+    return KeyedTable(spark, files.join(folder, "notices"), TABLES["terminations"], ["policy_id"], NOTICE_VERSION)
 
 
 def stored_terminations(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def stored_terminations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(folder, "scores"), TABLES["score_log"], SCORE_KEY, BY_RUN_DATE)
+    return KeyedTable(spark, files.join(folder, "scores"), TABLES["score_log"], SCORE_KEY, SCORE_VERSION, BY_RUN_DATE)
 
 
 def merge_snapshots(delivery: DataFrame, folder: str, name: str) -> set[str]:
@@ -46,7 +47,7 @@ def merge_snapshots(delivery: DataFrame, folder: str, name: str) -> set[str]:
     unidentified = F.isnull("policy_id")
     return concurrently(
         spark,
-        lambda: snapshot_table(spark, folder).upsert(rows.where(~unidentified), SNAPSHOT_VERSION),
+        lambda: snapshot_table(spark, folder).upsert(rows.where(~unidentified)),
         lambda: set_aside(rows.where(unidentified), files.join(folder, "unidentified_snapshots"), name),
     )[0]
 
@@ -56,7 +57,7 @@ def merge_notices(delivery: DataFrame, folder: str, name: str) -> set[str]:
     spark, rows = delivery.sparkSession, conform(delivery, "terminations")
     return concurrently(
         spark,
-        lambda: notice_table(spark, folder).upsert(rows, NOTICE_VERSION),
+        lambda: notice_table(spark, folder).upsert(rows),
         lambda: set_aside(rows.where("effective_date IS NULL"), files.join(folder, "undated_notices"), name),
     )[0]
 
@@ -66,6 +67,6 @@ def merge_scores(delivery: DataFrame, folder: str, name: str) -> set[str]:
     spark, rows = delivery.sparkSession, conform(delivery, "score_log")
     return concurrently(
         spark,
-        lambda: score_table(spark, folder).upsert(rows.where(is_valid_score()), SCORE_VERSION),
+        lambda: score_table(spark, folder).upsert(rows.where(is_valid_score())),
         lambda: set_aside(rows.where(~is_valid_score()), files.join(folder, "invalid_scores"), name),
     )[0]

@@ -1,14 +1,13 @@
 """Validating and calibrating models that are already saved."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import DEFAULT_TARGET, PANEL_KEY
-from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve
-from lapsewatch.evaluation.metrics import curve_metrics, score_steps
+from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve, score_steps
+from lapsewatch.evaluation.metrics import curve_metrics
 from lapsewatch.features.panel import in_split
 from lapsewatch.models.isotonic import apply_isotonic, fit_isotonic
 from lapsewatch.models.risk_model import RiskModel
@@ -17,8 +16,7 @@ from lapsewatch.models.store import Registry
 from lapsewatch.models.temperature import fit_temperatures, temperature_report
 from lapsewatch.operators.bounded import local_frame
 from lapsewatch.operators.execution import concurrently, materialize
-from lapsewatch.sources import files
-from lapsewatch.sources.tables import write_table, write_tables
+from lapsewatch.sources.tables import table_path, write_table, write_tables
 
 SCORE_TOLERANCE = 1e-12
 
@@ -28,27 +26,32 @@ _PUBLICATION_SCHEMA = (
 )
 
 
-def write_test_predictions(panel: DataFrame, model: RiskModel, out_path: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def write_test_predictions(
+    panel: DataFrame, model: RiskModel, out_path: str, target: str = DEFAULT_TARGET
+) -> DataFrame:
     """Write the key, outcome and score of every test row."""
     scored = predictions(in_split(panel, "test"), {model.name: model}, target, PANEL_KEY)
     return write_table(scored.drop("model_name"), out_path)
 
 
-def compare_models(panel: DataFrame, models: Sequence[RiskModel], out_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+def compare_models(
+    panel: DataFrame, models: Sequence[RiskModel], out_dir: str, target: str = DEFAULT_TARGET
+) -> DataFrame:
     """Write metrics, precision-recall curves, lift and calibration per model for 'val' and 'test'."""
     by = ["model_name", "split"]
     named = {model.name: model for model in models}
     scored = materialize(predictions(in_split(panel, "val", "test"), named, target, [*PANEL_KEY, "split"]))
-    steps, lift = concurrently(
-        panel.sparkSession, lambda: materialize(score_steps(scored, by)), partial(lift_table, scored, by, PANEL_KEY)
-    )
-    return write_tables(
-        out_dir,
-        metrics=curve_metrics(steps, by),
-        pr_curves=pr_curve(steps, by),
-        lift=lift,
-        calibration=calibration_table(steps, by),
-    )["metrics"]
+
+    def write_curves() -> None:
+        steps = materialize(score_steps(scored, by))
+        write_tables(out_dir, pr_curves=pr_curve(steps, by), calibration=calibration_table(steps, by))
+
+    return concurrently(
+        panel.sparkSession,
+        lambda: write_table(curve_metrics(scored, by), table_path(out_dir, "metrics")),
+        lambda: write_table(lift_table(scored, by, PANEL_KEY), table_path(out_dir, "lift")),
+        write_curves,
+    )[0]
 
 
 def publish_and_verify(models: Sequence[RiskModel], registry: Registry, rows: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def publish_and_verify(models: Sequence[RiskModel], registry: Registry, rows: Da
 
 def calibrate_by_temperature(scored: DataFrame, out_dir: str) -> DataFrame:
     """Save temperatures fitted on split 'val', and report what they gain on split 'test'."""
-    parameters = write_table(fit_temperatures(in_split(scored, "val")), files.join(out_dir, "temperatures.parquet"))
+    parameters = write_table(fit_temperatures(in_split(scored, "val")), table_path(out_dir, "temperatures"))
     return temperature_report(scored, parameters)
 
 
@@ -86,7 +89,7 @@ def calibrate_isotonically(scored: DataFrame, out_dir: str) -> DataFrame:
 
     Also writes its Brier scores and reliability tables, at `stage` 'before' and 'after' calibration.
     """
-    maps = write_table(fit_isotonic(in_split(scored, "val")), files.join(out_dir, "isotonic_maps.parquet"))
+    maps = write_table(fit_isotonic(in_split(scored, "val")), table_path(out_dir, "isotonic_maps"))
     calibrated = apply_isotonic(in_split(scored, "test"), maps)
     by = ["model_name", "stage"]
     staged = calibrated.selectExpr("model_name", "y_true", "y_prob AS before", "calibrated_prob AS after")

@@ -54,3 +54,9 @@ def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = records.latest_scorable_run(load(spark, data_dir, "policy_snapshots"))
     explained = shapley.shapley_attributions(rows, inputs.saved_model(spark, data_dir), SNAPSHOT_KEY)
     return explained.select("policy_id", "feature", "as_of_date", "contribution", "lapse_risk", "base_score")
+
+
+def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the riskiest tenth of the latest run, the three features that raise each policy's score most."""
+    rows = records.latest_scorable_run(load(spark, data_dir, "policy_snapshots"))
+    return shapley.reason_codes(rows, inputs.saved_model(spark, data_dir), SNAPSHOT_KEY)

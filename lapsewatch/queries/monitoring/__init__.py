@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.monitoring import drift, ledger, quality, runs
+from lapsewatch.monitoring import drift, exposure, ledger, quality, runs
 from lapsewatch.plans import controls
 from lapsewatch.queries import inputs
 from lapsewatch.sources.tables import load, table_path, write_table
@@ -52,6 +52,11 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.score_drift(inputs.current_scores(spark, data_dir))
 
 
+def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How policies moved between risk deciles from each model's prior run to the next."""
+    return drift.decile_migration(inputs.current_scores(spark, data_dir))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate score percentiles per run, for quick checks and outreach cut-offs."""
     return drift.approx_score_quantiles(inputs.current_scores(spark, data_dir))
@@ -68,6 +73,12 @@ def matured_cohort_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
     return controls.write_cohort_metrics(score_log, notices, inputs.output_folder(spark, out_dir))
 
 
+def premium_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected lapses and premium at risk per run and product from calibrated scores, against the actuals."""
+    scores, scorable = inputs.current_scores(spark, data_dir), inputs.scorable_snapshots(spark, data_dir)
+    return exposure.premium_at_risk(scores, scorable, inputs.terminations(spark, data_dir))
+
+
 def run_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The policies that each run should have scored against the scores that it delivered."""
     score_log, snapshots = load(spark, data_dir, "score_log"), load(spark, data_dir, "policy_snapshots")

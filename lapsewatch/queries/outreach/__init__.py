@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import outreach
-from lapsewatch.domain import RUN_KEY
+from lapsewatch.plans.scoring import write_contact_lists
 from lapsewatch.queries import inputs
-from lapsewatch.sources.tables import load, table_path, write_table
+from lapsewatch.sources.tables import load, table_path
 
 
 def outreach_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,4 +37,4 @@ def _valued_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_lists(contacts: DataFrame, out_dir: str | None, kind: str) -> DataFrame:
     folder = inputs.output_folder(contacts.sparkSession, out_dir)
-    return write_table(contacts, table_path(folder, f"{kind}_contacts"), partition_by=RUN_KEY)
+    return write_contact_lists(contacts, table_path(folder, f"{kind}_contacts"))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.domain import BASELINE_MODEL, DEFAULT_TARGET, NETWORK_MODEL, PANEL_KEY, TERM_MODEL
-from lapsewatch.features.term import PERMANENT, TERM
+from lapsewatch.features.records import latest_scorable_run
+from lapsewatch.features.term import PERMANENT, TERM, with_product_features
+from lapsewatch.models.routing import with_route
 from lapsewatch.models.store import Registry
-from lapsewatch.plans import scoring, validation
+from lapsewatch.plans import refresh, scoring, validation
 from lapsewatch.queries import inputs
 from lapsewatch.sources.files import join
 from lapsewatch.sources.tables import load
@@ -52,5 +54,15 @@ def routed_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Score term policies with the term model and all others with the general network."""
     models = dict(zip((TERM, PERMANENT), inputs.saved_models(spark, data_dir, TERM_MODEL, NETWORK_MODEL)))
     out_path = join(inputs.output_folder(spark, out_dir), "routed_scores.parquet")
-    scorable = inputs.scorable_snapshots(spark, data_dir)
-    return scoring.score_by_family(scorable, load(spark, data_dir, "products"), models, out_path)
+    rows = with_product_features(inputs.scorable_snapshots(spark, data_dir), load(spark, data_dir, "products"))
+    return scoring.write_routed_scores(rows, "family", models, out_path)
+
+
+def learned_route_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the latest run, each product with the saved model that has ranked it best in the past."""
+    out, products = inputs.output_folder(spark, out_dir), load(spark, data_dir, "products")
+    models = inputs.saved_models(spark, data_dir)
+    routes = refresh.train_routing(inputs.labelled_snapshots(spark, data_dir), products, models, NETWORK_MODEL, out)
+    run = with_product_features(latest_scorable_run(load(spark, data_dir, "policy_snapshots")), products)
+    routed, by_name = with_route(run, routes, NETWORK_MODEL), {model.name: model for model in models}
+    return scoring.write_routed_scores(routed, "route", by_name, join(out, "routed_scores.parquet")).drop("route")

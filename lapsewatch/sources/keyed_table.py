@@ -1,91 +1,113 @@
 """A partitioned Parquet table that takes upserts and survives a stop at any point.
 
-A merge rewrites only the partitions that a delivery touches. Overwriting them in place could lose a
-partition if the job died while committing, so each has two slots: the new rows go to the idle slot,
-and a small state file then names the live slots. Until that file is complete, readers and reruns see
-the table as it was. There must be one writer at a time.
+Overwriting a partition in place could lose it if the job died while committing. So a merge writes into
+an idle slot of each partition that it touches, and a small state file then names the live slots. Until
+that file is complete, readers and reruns see the table as it was. Slots are reused, so old files do not
+pile up. There must be one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+import itertools
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.errors import InputError
-from lapsewatch.operators.bounded import distinct_values, local_frame
+from lapsewatch.functions.arrays import constant_array
+from lapsewatch.operators.bounded import collect_bounded, local_frame
 from lapsewatch.operators.versions import latest
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import Schema, ddl
 
-# Partitionings. A partition is the unit of rewriting, not of parallelism: many tasks write each one.
+# A partition is the unit of rewriting, not of parallelism: many tasks write each one.
 BY_RUN_DATE = "string(as_of_date)"
-BY_POLICY = "string(pmod(hash(policy_id), 4))"
+UNPARTITIONED = "'all'"
+
+# A partition is rewritten once its patches would exceed this number or this share of its rows.
+MAX_PATCHES = 16
+MAX_PATCHED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per `keys`. `partitioning` is SQL over the keys that gives a short, path-safe name."""
+    """Per `keys`, the row with the greatest `version`. `partitioning` is SQL that gives a key a path-safe name."""
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str]
-    partitioning: str
+    version: Sequence[str]
+    partitioning: str = UNPARTITIONED
 
-    def partitions(self) -> set[str]:
-        return set(self._state()["live"])
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones. They stay readable through one merge."""
+        live = self._state()["live"]
+        if partitions is not None:
+            live = {name: slots for name, slots in live.items() if name in partitions}
+        patched = {name: slots for name, slots in live.items() if len(slots) > 1}
+        plain = self._scan({name: slots for name, slots in live.items() if name not in patched})
+        return plain.union(latest(self._scan(patched), self.keys, self.version)) if patched else plain
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> set[str]:
+        """Merge a delivery into all the partitions that it touches at once, and return their names.
+
+        The outcome depends neither on the order of deliveries nor on how often one is repeated. A few
+        corrections to a large partition are stored beside it as a patch, so that the work of a merge
+        follows the size of the delivery rather than that of the table.
+        """
+        state, partition = self._state(), F.expr(self.partitioning).alias("part")
+        sizes = collect_bounded(rows.groupBy(partition).count(), "partitions")
+        delivered = {size["part"]: size["count"] for size in sizes}
+        if not delivered:
+            return set()
+        rewritten, live = {}, {}
+        for name, count in delivered.items():
+            slots = state["live"].get(name, [])
+            idle = next(number for number in itertools.count() if all(slot["number"] != number for slot in slots))
+            if _takes_patch(slots, count):
+                live[name] = [*slots, {"number": idle, "rows": count}]
+            else:
+                rewritten[name] = slots
+                live[name] = [{"number": idle, "rows": count + sum(slot["rows"] for slot in slots)}]
+
+        merged = latest(self._scan(rewritten).unionByName(rows.select(*self.schema)), self.keys, self.version)
+        targets = [{"part": name, "slot": slots[-1]["number"]} for name, slots in live.items()]
+        slot_of = F.map_from_entries(constant_array(targets, "struct<part: string, slot: int>"))
+        placed = merged.select("*", partition).withColumn("slot", slot_of[F.col("part")])
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part", "slot").parquet(files.join(self.path, "data"))
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        return set(distinct_values(rows, F.expr(self.partitioning)))
+        committed = {"merges": state["merges"] + 1, "batch_id": batch_id, "live": state["live"] | live}
+        files.write_json(self.spark, self._state_path(committed["merges"] % 2), committed)
+        return set(delivered)
 
     def last_batch(self) -> int | None:
-        """The `batch_id` given to the last completed `replace`."""
+        """The `batch_id` given to the last merge that completed."""
         return self._state()["batch_id"]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones. They stay readable through one merge."""
+    def _scan(self, partitions: Mapping[str, Sequence[Mapping]]) -> DataFrame:
         folders = [
-            files.join(self.path, "data", f"part={name}", f"slot={slot}")
-            for name, slot in self._state()["live"].items()
-            if partitions is None or name in partitions
+            files.join(self.path, "data", f"part={name}", f"slot={slot['number']}")
+            for name, slots in partitions.items()
+            for slot in slots
         ]
         if not folders:
             return local_frame(self.spark, [], ddl(self.schema))
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
-    def upsert(self, rows: DataFrame, version: Sequence[str]) -> set[str]:
-        """Keep, per key, the stored or delivered row with the greatest `version`; return the partitions touched.
-
-        The outcome depends neither on the order of deliveries nor on how often one is repeated.
-        """
-        touched = self.partitions_of(rows)
-        self.replace(touched, latest(self.read(touched).unionByName(rows.select(*self.schema)), self.keys, version))
-        return touched
-
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the content of `partitions`, all at once. They must be just the partitions of `rows`."""
-        if not partitions:
-            return
-        state = self._state()
-        idle = {name: 1 - state["live"].get(name, 1) for name in partitions}
-        slot = F.col("part").isin([name for name in idle if idle[name]]).cast("int")
-        placed = rows.select(*self.schema).withColumn("part", F.expr(self.partitioning)).withColumn("slot", slot)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("part", "slot").parquet(files.join(self.path, "data"))
-        merges = state["merges"] + 1
-        committed = {**state, "merges": merges, "batch_id": batch_id, "live": state["live"] | idle}
-        files.write_json(self.spark, self._state_path(merges % 2), committed)
-
     def _state(self) -> dict[str, Any]:
-        """The newer of two state files, written in turn so that one is always complete."""
+        """The newer of two state files, which are written in turn so that one is always complete."""
         written = filter(None, (files.read_json(self.spark, self._state_path(turn)) for turn in (0, 1)))
-        empty = {"merges": 0, "batch_id": None, "partitioning": self.partitioning, "live": {}}
-        state = max(written, key=lambda candidate: candidate["merges"], default=empty)
-        if state["partitioning"] != self.partitioning:
-            raise InputError(f"{self.path} is partitioned by {state['partitioning']}, not {self.partitioning}.")
-        return state
+        return max(written, key=lambda state: state["merges"], default={"merges": 0, "batch_id": None, "live": {}})
 
     def _state_path(self, turn: int) -> str:
         return files.join(self.path, f"state-{turn}.json")
+
+
+def _takes_patch(slots: Sequence[Mapping], count: int) -> bool:
+    """Slots record how many rows were delivered into them, which is close enough to their size."""
+    if not 0 < len(slots) <= MAX_PATCHES:
+        return False
+    base, *patches = (slot["rows"] for slot in slots)
+    return sum(patches) + count <= MAX_PATCHED_SHARE * base

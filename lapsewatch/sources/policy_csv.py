@@ -78,7 +78,9 @@ def accepted_policies(parsed: DataFrame) -> DataFrame:
 def repeated_ids(policies: DataFrame) -> DataFrame:
     """Ids on more than one accepted line, with how many of these lines had their id filled in."""
     per_id = policies.groupBy("policy_id").agg(
-        F.count("*").alias("n_lines"), F.count_if("id_filled").alias("n_filled"), F.min("line_id").alias("first_line_id")
+        F.count("*").alias("n_lines"),
+        F.count_if("id_filled").alias("n_filled"),
+        F.min("line_id").alias("first_line_id"),
     )
     return per_id.where("n_lines > 1")
 

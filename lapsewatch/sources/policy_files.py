@@ -10,7 +10,7 @@ from lapsewatch.functions.text import parse_date, parse_number, parse_whole_numb
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.ranking import with_rank
 from lapsewatch.sources.schemas import POLICY_FIELDS, require_columns
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import is_parquet, read_table, write_table
 
 # The column names of raw files, in file order.
 RAW_NAMES = (
@@ -39,14 +39,19 @@ def field_name(column: str) -> str:
 
 
 def to_raw(policies: DataFrame, order: Sequence[str] = ("policy_id",)) -> DataFrame:
-    """The policy fields under their raw names, with ids 1..n along `order`.
-
-    Empty strings and non-finite numbers become null, as raw files cannot tell them from missing values.
-    """
+    """The policy fields under their raw names, with ids 1..n along `order` in place of any old ones."""
     numbered = with_rank(policies, [], order).withColumn("policy_id", F.col("rank"))
     require_columns(numbered, POLICY_FIELDS, "the policies")
+    return numbered.select(*POLICY_FIELDS).toDF(*RAW_NAMES)
+
+
+def write_raw(raw: DataFrame, path: str) -> DataFrame:
+    """Write raw policies as Parquet, or as quoted CSV in which non-finite numbers and empty text are NA."""
+    if is_parquet(path):
+        return write_table(raw, path)
     cleaners = {"double": finite, "string": lambda name: F.nullif(name, F.lit(""))}
-    return numbered.select(*(cleaners.get(kind, F.col)(name) for name, kind in POLICY_FIELDS.items())).toDF(*RAW_NAMES)
+    cleaned = raw.select(*(cleaners.get(kind, F.col)(f"`{name}`").alias(name) for name, kind in raw.dtypes))
+    return write_table(cleaned, path, quote_all=True)
 
 
 def parse_field(text: Column, kind: str) -> Column:

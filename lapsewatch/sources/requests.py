@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES
 from lapsewatch.functions.arrays import names_where
+from lapsewatch.functions.numbers import holds
 from lapsewatch.functions.text import JSON_NUMBER, parse_number, parse_whole_number
 
 # The required fields, in the order in which faults are listed.
@@ -21,25 +22,26 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     training or not. The premium must be a finite number and the tenure a whole number from 1; both may
     also come as a string that holds just such a number. Extra fields are ignored.
     """
-    # Variants keep a value's JSON type, which reading it as a string would lose.
-    fields = ", ".join(f"{name}: variant" for name in REQUEST_FIELDS)
     # Spark's parsers ignore whatever follows the first complete value. No text after a value can both
     # close an array and continue an object, so a payload that parses inside each is exactly one value.
-    in_object = F.from_json(F.concat(F.lit('{"body":'), "payload", F.lit("}")), f"body struct<{fields}>", _STRICT_JSON)
-    in_array = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<struct<>>", _STRICT_JSON)
-    parsed = requests.withColumn("_body", F.when(F.size(in_array) == 1, in_object))
-
-    tenure = parse_whole_number(_text("tenure_qtr"), JSON_NUMBER)
+    # One parse gives each field's text; the other gives variants, which keep its JSON type.
+    parsed = requests.withColumns(
+        {
+            "_texts": _parse_between("[", "]", f"array<{_fields_as('string')}>"),
+            "_variants": _parse_between('{"body":', "}", f"body {_fields_as('variant')}"),
+        }
+    )
     typed = parsed.withColumns(
         {
-            "tenure_qtr": tenure,
-            **{name: F.when(F.schema_of_variant(_variant(name)) == "STRING", _text(name)) for name in CATEGORIES},
-            "annual_premium": parse_number(_text("annual_premium"), JSON_NUMBER),
+            "tenure_qtr": parse_whole_number(_number_text("tenure_qtr"), JSON_NUMBER),
+            **{name: _string(name) for name in CATEGORIES},
+            "annual_premium": parse_number(_number_text("annual_premium"), JSON_NUMBER),
         }
     )
-    failing = {name: F.isnull(name) for name in REQUEST_FIELDS} | {"tenure_qtr": F.expr("coalesce(tenure_qtr, 0) < 1")}
-    faults = F.when(F.isnull("_body.body"), F.array(F.lit("payload"))).otherwise(names_where(failing))
-    return typed.withColumn("faults", faults).withColumn("is_valid", F.size("faults") == 0).drop("_body")
+    failing = {name: F.isnull(name) for name in REQUEST_FIELDS} | {"tenure_qtr": ~holds(F.col("tenure_qtr") >= 1)}
+    is_object = F.expr("size(_texts) = 1 AND _variants.body IS NOT NULL")
+    faults = F.when(is_object, names_where(failing)).otherwise(F.array(F.lit("payload")))
+    return typed.withColumn("faults", faults).withColumn("is_valid", F.size("faults") == 0).drop("_texts", "_variants")
 
 
 def valid_requests(decoded: DataFrame) -> DataFrame:
@@ -50,9 +52,19 @@ def rejected_requests(decoded: DataFrame) -> DataFrame:
     return decoded.where("NOT is_valid").select("request_id", "received_at", "caller", "payload", "faults")
 
 
-def _variant(name: str) -> Column:
-    return F.col(f"_body.body.{name}")
+def _fields_as(kind: str) -> str:
+    return f"struct<{', '.join(f'{name}: {kind}' for name in REQUEST_FIELDS)}>"
+
+
+def _parse_between(opening: str, closing: str, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit(opening), "payload", F.lit(closing)), schema, _STRICT_JSON)
+
+
+def _string(name: str) -> Column:
+    text, variant = f"get(_texts, 0).{name}", f"_variants.body.{name}"
+    return F.expr(f"IF(schema_of_variant({variant}) = 'STRING' AND string({variant}) = {text}, {text}, NULL)")
 
 
-def _text(name: str) -> Column:
-    return _variant(name).try_cast("string")
+def _number_text(name: str) -> Column:
+    """The digits of a JSON number or of a string. They come from the variant: the text has passed through a double."""
+    return F.when(F.get("_texts", 0)[name].rlike(JSON_NUMBER), F.col(f"_variants.body.{name}").cast("string"))

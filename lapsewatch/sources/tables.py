@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,8 @@ from lapsewatch.sources.schemas import conform
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, the reader takes the NUL character for this role and drops it from values.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": "NA",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -43,10 +46,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     if not files.exists(spark, path):
         raise InputError(f"There is no table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    if is_parquet(path):
-        return reader.parquet(path)
-    # Every file's header is checked, so a file with other columns fails instead of shifting values.
-    return reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    try:
+        if is_parquet(path):
+            return reader.parquet(path)
+        # A file with other columns, or a line that does not fit, fails rather than shifting values.
+        return reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+    except AnalysisException as error:
+        raise InputError(f"The table at {path} is empty or unreadable: {error}") from error
 
 
 def write_table(

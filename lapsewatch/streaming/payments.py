@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.features.behaviour import cash_cents
-from lapsewatch.operators.execution import cached, concurrently
+from lapsewatch.operators.execution import cached
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import BY_POLICY, KeyedTable
+from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import set_aside
 from lapsewatch.streaming.runner import Inbox, start_with_large_state
 
@@ -30,15 +30,17 @@ def start_tracking(spark: SparkSession, inbox: Inbox, out_dir: str, every: str |
     """
     table = _state_table(spark, out_dir)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        def add_entries() -> None:
-            if table.last_batch() != batch_id:
-                table.replace(touched, _advance(table.read(touched), entries), batch_id)
+    def add(entries: DataFrame, batch_id: int) -> None:
+        affected = table.read().join(entries.select("policy_id").distinct(), "policy_id", "left_semi")
+        with cached(_advance(affected, entries)) as states:
+            table.upsert(states, batch_id)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            entries, orphans = batch.where("policy_id IS NOT NULL"), batch.where("policy_id IS NULL")
-            touched = table.partitions_of(entries)
-            concurrently(spark, add_entries, lambda: set_aside(orphans, files.join(out_dir, "quarantine"), batch_id))
+            # This reads the whole batch, which the stream's own state needs even when it is a replay.
+            set_aside(batch.where("policy_id IS NULL"), files.join(out_dir, "quarantine"), batch_id)
+            if table.last_batch() != batch_id:
+                add(batch.where("policy_id IS NOT NULL"), batch_id)
 
     new_entries = inbox.stream(spark, "payments").dropDuplicates(["payment_id"])
     return start_with_large_state(spark, new_entries.writeStream.foreachBatch(update), out_dir, every)
@@ -86,4 +88,5 @@ def _advance(states: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _state_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(out_dir, "states"), _STATES, ["policy_id"], BY_POLICY)
+    """Every update adds entries, so their number also serves as a state's version."""
+    return KeyedTable(spark, files.join(out_dir, "states"), _STATES, ["policy_id"], ["entries"])

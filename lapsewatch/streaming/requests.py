@@ -76,7 +76,7 @@ def start_monitor(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed.withColumn("batch_id", F.lit(batch_id))) as rows:
-            _hour_table(spark, out_dir).upsert(rows, ["batch_id"])
+            _hour_table(spark, out_dir).upsert(rows)
 
     return start(hours.writeStream.outputMode("update").foreachBatch(store), out_dir, every)
 
@@ -96,4 +96,4 @@ def _answer_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _hour_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     by_month = "string(trunc(date(hour_start), 'month'))"
-    return KeyedTable(spark, files.join(out_dir, "hours"), _HOURS, ["hour_start", "caller"], by_month)
+    return KeyedTable(spark, files.join(out_dir, "hours"), _HOURS, ["hour_start", "caller"], ["batch_id"], by_month)

@@ -12,8 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import TABLES, ddl
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on local disk, checkpointed as changes, and without the extra lookup per row that counting it takes.
+_LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -39,13 +45,16 @@ def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> Streamin
     return writer.option("checkpointLocation", files.join(out_dir, "checkpoint")).trigger(**trigger).start()
 
 
-def start_with_large_state(spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
-    """Like `start`, but keeps state in RocksDB rather than on the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return start(writer, out_dir, every)
+def start_with_large_state(
+    spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None
+) -> StreamingQuery:
+    """Like `start`, but keeps state in RocksDB rather than on the heap, unless the session says otherwise."""
+    defaults = {name: value for name, value in _LARGE_STATE_CONF.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings as it starts.
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
     try:
         return start(writer, out_dir, every)
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in defaults:
+            spark.conf.unset(name)

@@ -1,51 +1,54 @@
 """Keeping score distributions and outcome labels current as scores, reruns and notices arrive.
 
-Each batch is upserted, and what depends on the partitions it touched is derived again from the stored
+Each batch is upserted, and what depends on the runs or policies in it is derived again from the stored
 winners. A replaced score is thus withdrawn, and a replayed batch changes nothing.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.domain import CENSOR_DATE, RUN_KEY
 from lapsewatch.features.outcomes import with_outcome
-from lapsewatch.features.records import NOTICE_VERSION, SCORE_KEY, SCORE_VERSION, is_valid_score, standing
-from lapsewatch.operators.execution import cached, concurrently
+from lapsewatch.features.records import SCORE_KEY, SCORE_VERSION, is_valid_score, standing
+from lapsewatch.operators.execution import cached
 from lapsewatch.operators.versions import latest
 from lapsewatch.plans.upserts import merge_scores, notice_table, score_table
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import BY_POLICY, BY_RUN_DATE, KeyedTable
+from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.schemas import TABLES
 from lapsewatch.streaming.runner import Inbox, start
 
 BANDS = 10
 
-_DISTRIBUTION = {
+# A run's bands are one row, so a band that reruns have emptied vanishes with the row's next version.
+_DISTRIBUTIONS = {
     "model_name": "string",
     "as_of_date": "date",
-    "band": "int",
-    "n": "bigint",
-    "mean_score": "double",
-    "share": "double",
+    "bands": "array<struct<band: int, n: bigint, mean_score: double>>",
+    "total": "bigint",
+    "batch_id": "bigint",
 }
+_LABELS = {**TABLES["score_log"], "outcome": "string", "batch_id": "bigint"}
 
 
 def start_distributions(spark: SparkSession, inbox: Inbox, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the number, mean and share of each run's current scores per tenth of the score range."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = merge_scores(batch, out_dir, str(batch_id))
-        _distribution_table(spark, out_dir).replace(touched, _bands(score_table(spark, out_dir).read(touched)))
+        run_dates = merge_scores(batch, out_dir, str(batch_id))
+        runs = _distributions(score_table(spark, out_dir).read(run_dates))
+        with cached(runs.withColumn("batch_id", F.lit(batch_id))) as rows:
+            _distribution_table(spark, out_dir).upsert(rows)
 
     return start(inbox.stream(spark, "score_log").writeStream.foreachBatch(update), out_dir, every)
 
 
 def distributions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _distribution_table(spark, out_dir).read()
+    bands = _distribution_table(spark, out_dir).read().select(*RUN_KEY, F.inline("bands"), "total")
+    return bands.withColumn("share", F.expr("n / total")).drop("total")
 
 
 def start_labelling(
@@ -59,23 +62,22 @@ def start_labelling(
     """Keep the outcome of every current score, revising it when a notice arrives, is corrected or rescinded.
 
     A stream-stream join could not take back a label that it has emitted, so both feeds go through one
-    query into tables that are partitioned alike.
+    query into stored tables.
     """
     label_table, notices_seen = _label_table(spark, out_dir), notice_table(spark, out_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            new_scores = batch.where(is_valid_score()).select(*TABLES["score_log"])
-            scored, notified = concurrently(
-                spark,
-                lambda: label_table.partitions_of(new_scores),
-                lambda: notices_seen.upsert(batch.where("notice_id IS NOT NULL"), NOTICE_VERSION),
-            )
-            touched = scored | (notified & label_table.partitions())
-            current = latest(label_table.read(touched).drop("outcome").unionByName(new_scores), SCORE_KEY, SCORE_VERSION)
-            label_table.replace(touched, with_outcome(current, standing(notices_seen.read(touched)), observed_until))
-
-    feeds = scores.stream(spark, "score_log").unionByName(notices.stream(spark, "terminations"), allowMissingColumns=True)
+        notices_seen.upsert(batch.where("notice_id IS NOT NULL"))
+        policies = batch.select("policy_id").distinct()
+        stored = label_table.read().join(policies, "policy_id", "left_semi").select(*TABLES["score_log"])
+        current = latest(stored.union(batch.where(is_valid_score()).select(stored.columns)), SCORE_KEY, SCORE_VERSION)
+        terminations = standing(notices_seen.read().join(policies, "policy_id", "left_semi"))
+        relabelled = with_outcome(current, terminations, observed_until)
+        with cached(relabelled.withColumn("batch_id", F.lit(batch_id))) as rows:
+            label_table.upsert(rows)
+
+    score_feed, notice_feed = scores.stream(spark, "score_log"), notices.stream(spark, "terminations")
+    feeds = score_feed.unionByName(notice_feed, allowMissingColumns=True)
     return start(feeds.writeStream.foreachBatch(update), out_dir, every)
 
 
@@ -83,16 +85,19 @@ def labels(spark: SparkSession, out_dir: str) -> DataFrame:
     return _label_table(spark, out_dir).read().select(*SCORE_KEY, "lapse_risk", "outcome")
 
 
-def _bands(scores: DataFrame) -> DataFrame:
+def _distributions(scores: DataFrame) -> DataFrame:
     band = F.least(F.floor(F.col("lapse_risk") * BANDS), F.lit(BANDS - 1)).cast("int")
-    counts = scores.groupBy(*RUN_KEY, band.alias("band")).agg(F.count("*").alias("n"), F.avg("lapse_risk").alias("mean_score"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*RUN_KEY)))
+    return (
+        scores.groupBy(*RUN_KEY, band.alias("band"))
+        .agg(F.count("*").alias("n"), F.avg("lapse_risk").alias("mean_score"))
+        .groupBy(*RUN_KEY)
+        .agg(F.collect_list(F.struct("band", "n", "mean_score")).alias("bands"), F.sum("n").alias("total"))
+    )
 
 
 def _distribution_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(out_dir, "distributions"), _DISTRIBUTION, [*RUN_KEY, "band"], BY_RUN_DATE)
+    return KeyedTable(spark, files.join(out_dir, "distributions"), _DISTRIBUTIONS, RUN_KEY, ["batch_id"])
 
 
 def _label_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    schema = {**TABLES["score_log"], "outcome": "string"}
-    return KeyedTable(spark, files.join(out_dir, "labels"), schema, SCORE_KEY, BY_POLICY)
+    return KeyedTable(spark, files.join(out_dir, "labels"), _LABELS, SCORE_KEY, ["batch_id"])

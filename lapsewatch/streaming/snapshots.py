@@ -9,7 +9,7 @@ from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.operators.execution import cached, concurrently
 from lapsewatch.operators.versions import latest
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import BY_POLICY, KeyedTable
+from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import set_aside
 from lapsewatch.streaming.runner import Inbox, start
 
@@ -33,18 +33,18 @@ def start_scoring(
     so that an older one arriving later cannot bring the risk back.
     """
 
+    def store_risks(batch: DataFrame) -> None:
+        newest = latest(batch.where("policy_id IS NOT NULL"), ["policy_id"], _DECIDING)
+        risks = model.score(newest, "lapse_risk").withColumns(
+            {"lapse_risk": F.when(is_scorable(), F.col("lapse_risk")), "model_version": F.lit(model.version)}
+        )
+        with cached(risks.select(*_RISKS)) as rows:
+            _risk_table(spark, out_dir).upsert(rows)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            newest = latest(batch.where("policy_id IS NOT NULL"), ["policy_id"], _DECIDING)
-            risks = model.score(newest, "lapse_risk").withColumns(
-                {"lapse_risk": F.when(is_scorable(), F.col("lapse_risk")), "model_version": F.lit(model.version)}
-            )
-            faulty = batch.where(F.isnull("policy_id") | is_faulty()).withColumn("reasons", rejection_reasons())
-            concurrently(
-                spark,
-                lambda: _risk_table(spark, out_dir).upsert(risks, _DECIDING),
-                lambda: set_aside(faulty, files.join(out_dir, "quarantine"), batch_id),
-            )
+        faulty = batch.where(F.isnull("policy_id") | is_faulty()).withColumn("reasons", rejection_reasons())
+        quarantine = files.join(out_dir, "quarantine")
+        concurrently(spark, lambda: store_risks(batch), lambda: set_aside(faulty, quarantine, batch_id))
 
     return start(inbox.stream(spark, "policy_snapshots").writeStream.foreachBatch(update), out_dir, every)
 
@@ -54,4 +54,4 @@ def latest_risks(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _risk_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(out_dir, "risks"), _RISKS, ["policy_id"], BY_POLICY)
+    return KeyedTable(spark, files.join(out_dir, "risks"), _RISKS, ["policy_id"], _DECIDING)

@@ -24,6 +24,7 @@ RUN_DATES += [date(2008, 10, 1), date(2008, 12, 31)]
 ODD_TEXTS = [None, "", " Male", "male", "NA", "__NA__", "__UNK__", "Caña", "Caña", 'a,"b"', "～"]
 ODD_TEXTS += ["\U0001f30a", "two\nlines", "back\\slash\\", "cr\r\nlf"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf]
+HORIZON_EDGES = [-365, -364, 0, 1, 90, 92, 93]
 PRODUCT_CODES = ["WL", "UL", "T1", "T5", "T10", "TX", "t5", "GONE", None]
 
 
@@ -53,7 +54,7 @@ class _Tables(random.Random):
                 **self.features(),
                 "djia": self.mostly(self.gauss(), ODD_NUMBERS),
                 "termination_cause": self.choice([None, "surrender", "death", ""]),
-                **{flag: self.choice([1, 1, 1, 0, None, 2]) for flag in flags},
+                **{flag: self.mostly(1, [0, None, 2], 0.25) for flag in flags},
                 "product_code": self.choice(PRODUCT_CODES),
                 "agent_id": self.choice([None, 1, 1, 2, 3]),
                 "channel": self.choice([None, "bank", "broker", "__NA__"]),
@@ -130,7 +131,7 @@ class _Tables(random.Random):
                 "notice_id": notice_id,
                 "policy_id": self.policy_id(),
                 "cause": self.choice(["lapse", "lapse", "surrender", "death", "rescinded", "Lapse", None]),
-                "effective_date": self.mostly(day + timedelta(self.choice([-365, -364, 0, 1, 90, 92, 93])), [None], 0.1),
+                "effective_date": self.mostly(day + timedelta(self.choice(HORIZON_EDGES)), [None], 0.1),
                 "reported_at": self.moment_after(day, [-30, 0, 0, 1]),
             }
             for notice_id, day in enumerate(self.choices(RUN_DATES, k=220))
@@ -203,7 +204,8 @@ class _Tables(random.Random):
         releases = sorted({(self.choice(quarters), day) for day in published})
         figures = list(TABLES["macro_releases"])[2:]
         return [
-            {"quarter_end": quarter, "published_on": day, **{name: self.mostly(self.gauss(), ODD_NUMBERS) for name in figures}}
+            {"quarter_end": quarter, "published_on": day}
+            | {name: self.mostly(self.gauss(), ODD_NUMBERS) for name in figures}
             for quarter, day in releases
         ]
 

@@ -1,13 +1,17 @@
 """Comparing Spark results with DuckDB's and with each other, ignoring row order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row
 
 from lapsewatch.queries.catalog import expected_sql
 
@@ -32,7 +36,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def by_key(rows: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     collected = rows.collect()
-    keyed = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in collected}
+    keyed = {itemgetter(*keys)(row): row for row in collected}
     assert len(keyed) == len(collected)
     return keyed
 
@@ -43,6 +47,37 @@ def tuples(rows: DataFrame, *columns: str) -> Sequence[tuple]:
     return [tuple(row) for row in selected.orderBy(selected.columns).collect()]
 
 
+def records(rows: DataFrame, *order: str) -> list[dict]:
+    """The rows as dicts, sorted by the given columns."""
+    return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()
+
+
+def grouped(rows: Iterable[Mapping], *keys: str) -> dict:
+    """Lists of rows by key, each in the order given."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(itemgetter(*keys)(row), []).append(row)
+    return groups
+
+
+def assert_measures(row: Row, expected: Mapping[str, float], tolerance: float = 1e-9) -> None:
+    """Every measure in a row of a report has its expected value."""
+    found = {name: row[name] for name in expected if name in row}
+    assert len(found) >= 5
+    assert found == pytest.approx({name: expected[name] for name in found}, rel=0, abs=tolerance, nan_ok=True)
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def file_times(folder: str) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
