@@ -13,6 +13,9 @@ from lapsewatch.operators.search import count_at_most
 CUTS = 4095
 SKETCH_ACCURACY_PER_CUT = 12
 
+# The limits are widened by this much, so that they hold despite rounding in the sums.
+ROUNDING = 1e-13
+
 
 def approx_ranking_metrics(scored: DataFrame, by: Sequence[str], cuts: int = CUTS) -> DataFrame:
     """Estimates of both areas, with limits that enclose the exact ROC-AUC.
@@ -49,15 +52,19 @@ def approx_ranking_metrics(scored: DataFrame, by: Sequence[str], cuts: int = CUT
         F.expr("sum(IF(tied, 0, (n - positives) * (positives / 2))) AS doubt"),
     )
 
-    def share_of_pairs(pairs: str) -> Column:
-        return F.coalesce(F.expr(f"try_divide({pairs}, double(positives) * (n - positives))"), F.lit(math.nan))
-
-    return totals.where("n > 0").select(
-        *by,
-        "n",
-        "positives",
-        F.expr("precision_sum / greatest(positives, 1) AS pr_auc"),
-        share_of_pairs("ordered_pairs").alias("roc_auc"),
-        share_of_pairs("ordered_pairs - doubt").alias("roc_auc_low"),
-        share_of_pairs("ordered_pairs + doubt").alias("roc_auc_high"),
+    def share_of_pairs(count: str) -> Column:
+        return F.coalesce(F.expr(f"try_divide({count}, pairs)"), F.lit(math.nan))
+
+    return (
+        totals.where("n > 0")
+        .withColumn("pairs", F.expr("double(positives) * (n - positives)"))
+        .select(
+            *by,
+            "n",
+            "positives",
+            F.expr("precision_sum / greatest(positives, 1) AS pr_auc"),
+            share_of_pairs("ordered_pairs").alias("roc_auc"),
+            share_of_pairs(f"greatest(ordered_pairs - doubt - {ROUNDING} * pairs, 0)").alias("roc_auc_low"),
+            share_of_pairs(f"least(ordered_pairs + doubt + {ROUNDING} * pairs, pairs)").alias("roc_auc_high"),
+        )
     )

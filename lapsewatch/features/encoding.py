@@ -189,13 +189,12 @@ class Encoder:
 
     def indicator_vector(self) -> Column:
         """On encoded rows: one 0/1 indicator per known value, then the standardised numbers."""
-        indicators = [
-            f"IF(`{encoded_name(name)}` = {value_id}, 1D, 0D)"
-            for name, cardinality in zip(self.cat_cols, self.cardinalities)
-            for value_id in range(1, cardinality)
+        # Each block is a window onto a row of zeros with a single 1, moved so that the 1 stands at the id.
+        blocks = [
+            F.slice(constant_array([0] * size + [1] + [0] * size, "double"), size + 2 - F.col(encoded_name(name)), size)
+            for name, size in zip(self.cat_cols, map(len, self.cat_values))
         ]
-        numbers = [f"`{encoded_name(name)}`" for name in self.num_cols]
-        return F.expr(f"array({', '.join(indicators + numbers)})")
+        return F.concat(*blocks, self.number_vector())
 
 
 def encoded_name(feature: str) -> str:

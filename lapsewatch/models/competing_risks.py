@@ -23,9 +23,10 @@ def fit_competing_risks(
 ) -> TrainedNetwork:
     """Fit next-quarter probabilities of each cause and of staying, which add up to 1.
 
-    Rare causes are weighted up in training so that they shape the shared layers. A class weight only
-    shifts that outcome's logit by its logarithm, so taking it off the output biases again gives real
-    probabilities. Training stops by the class-balanced likelihood of `val`.
+    Rare causes are weighted up by the root of their rarity: enough to shape the shared layers, without
+    the noise that full balancing adds. A class weight only shifts that outcome's logit by its logarithm,
+    so taking it off the output biases again gives real probabilities. Training stops by the weighted
+    likelihood of `val`.
     """
     shares = _outcome_shares()
     n_rows, *counts = train.agg(F.count("*"), *map(F.sum, shares)).first()
@@ -33,12 +34,13 @@ def fit_competing_risks(
         raise InputError("Training a network needs both training and validation rows.")
     # Half an event keeps the logarithms finite for a cause that never occurs.
     rates = np.maximum(counts, 0.5) / n_rows
-    class_weights = 1 / (len(OUTCOMES) * rates)
+    class_weights = 1 / np.sqrt(rates)
     weighted = [share * weight for share, weight in zip(shares, class_weights.tolist())]
 
     encoder = Encoder.for_embeddings(train)
     parameters = initial_parameters(encoder, settings, len(OUTCOMES))
-    start = RiskModel(encoder, parameters, name="competing_risks", outcomes=OUTCOMES)
+    untrained = RiskModel(encoder, parameters, name="competing_risks", outcomes=OUTCOMES)
+    start = _shift_outputs(untrained, np.log(class_weights * rates))
     held_out = encoder.encode(val).withColumns(dict(zip(OUTCOMES, weighted))).select(*encoder.columns, *OUTCOMES)
 
     def validate(model: RiskModel) -> dict[str, Any]:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +80,11 @@ def fit_forest(
 
 
 def _with_feature_vector(rows: DataFrame, encoder: Encoder) -> DataFrame:
-    encoded = encoder.encode(rows)
     # Marked as nominal, ids are split as unordered sets and not as numbers.
-    for name, cardinality in zip(encoder.columns, encoder.cardinalities):
-        encoded = encoded.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": cardinality}})
-    return VectorAssembler(inputCols=encoder.columns, outputCol="_features").transform(encoded)
+    nominal = [{"idx": at, "num_vals": cardinality} for at, cardinality in enumerate(encoder.cardinalities)]
+    numeric = [{"idx": at} for at in range(len(nominal), len(encoder.features))]
+    kinds = {kind: slots for kind, slots in (("nominal", nominal), ("numeric", numeric)) if slots}
+    attributes = {"num_attrs": len(encoder.features), "attrs": kinds}
+    # Unlike VectorAssembler, this lets later filters move ahead of the scoring.
+    vector = array_to_vector(F.array(*encoder.columns))
+    return encoder.encode(rows).select("*", vector.alias("_features", metadata={"ml_attr": attributes}))

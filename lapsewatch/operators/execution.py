@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources.files import shared_folder
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -30,8 +31,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a wide stage can keep busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to give a stage that adaptive execution cannot resize.
+
+    On one machine, Spark's default of 200 shuffle partitions says nothing about the data or the cores.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_SETTING, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(SHUFFLE_SETTING)), context.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

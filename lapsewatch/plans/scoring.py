@@ -15,7 +15,7 @@ from lapsewatch.models.routing import score_by_route
 from lapsewatch.models.scoring import score_with_each
 from lapsewatch.monitoring.drift import score_drift
 from lapsewatch.operators.bounded import collect_bounded, distinct_values
-from lapsewatch.operators.execution import cached, concurrently, materialize, spread
+from lapsewatch.operators.execution import concurrently, materialize, spread
 from lapsewatch.outreach import TOP_K, riskiest
 from lapsewatch.sources import files
 from lapsewatch.sources.requests import decode_requests, rejected_requests, valid_requests
@@ -39,8 +39,8 @@ def score_requests(requests: DataFrame, model: RiskModel, out_dir: str) -> DataF
 
 def write_routed_scores(rows: DataFrame, route: str, models: Mapping[str, RiskModel], out_path: str) -> DataFrame:
     """Write one versioned score per snapshot, from the model that its `route` column picks."""
-    with cached(rows.select(*SNAPSHOT_KEY, route, *features_of(models.values()))) as routed:
-        return write_table(score_by_route(routed, route, models), out_path)
+    routed = materialize(rows.select(*SNAPSHOT_KEY, route, *features_of(models.values())))
+    return write_table(score_by_route(routed, route, models), out_path)
 
 
 def write_contact_lists(contacts: DataFrame, out_path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lapsewatch.sources.tables import load
 
 def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic baseline to convergence and name every coefficient."""
-    model = fit_logistic(in_split(inputs.panel(spark, data_dir), "train"), DEFAULT_TARGET)
+    model = fit_logistic(in_split(inputs.panel(spark, data_dir), "train"), DEFAULT_TARGET, max_iterations=10_000)
     return coefficients.coefficient_table(spark, model)
 
 

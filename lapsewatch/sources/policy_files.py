@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.errors import InputError
 from lapsewatch.functions.numbers import finite
 from lapsewatch.functions.text import parse_date, parse_number, parse_whole_number
 from lapsewatch.operators.execution import materialize
@@ -66,8 +67,8 @@ def parse_field(text: Column, kind: str) -> Column:
 def read_policies(spark: SparkSession, path: str) -> DataFrame:
     """The policy fields of a Parquet or CSV table, renamed and typed; other columns are dropped.
 
-    A missing id becomes the row's position in the files. A value that does not fit its type fails the
-    job; `policy_csv.parse_lines` sets such lines aside instead.
+    A missing id becomes the row's position in the files. The job fails if that number is taken, or if a
+    value does not fit its type; `policy_csv` reports both instead.
     """
     raw = read_table(spark, path)
     found = {field_name(column): (F.col(f"`{column}`"), kind) for column, kind in raw.dtypes}
@@ -76,8 +77,14 @@ def read_policies(spark: SparkSession, path: str) -> DataFrame:
     require_columns(policies, ["policy_id"], path)
     if policies.where("policy_id IS NULL").isEmpty():
         return policies
-    numbered = in_file_order(raw, fields)
-    return numbered.withColumn("policy_id", F.coalesce("policy_id", "position")).select(policies.columns)
+    filled = in_file_order(raw, fields).withColumns(
+        {"id_filled": F.isnull("policy_id"), "policy_id": F.coalesce("policy_id", "position")}
+    )
+    per_id = filled.groupBy("policy_id").agg(F.expr("bool_or(id_filled) AND count(*) > 1 AS clashes"))
+    clash = per_id.where("clashes").first()
+    if clash:
+        raise InputError(f"Row {clash.policy_id} of {path} has no id, and another policy already has that number.")
+    return filled.select(policies.columns)
 
 
 def in_file_order(scan: DataFrame, columns: Sequence[Column | str]) -> DataFrame:

@@ -15,6 +15,8 @@ from lapsewatch.operators.execution import concurrently
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import conform
 
+SUCCESS_MARKER = "_SUCCESS"
+
 # The CSV dialect of all files: a header, doubled inner quotes, NA for null, outer spaces kept.
 CSV_DIALECT = {
     "header": True,
@@ -42,7 +44,10 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read Parquet or CSV by suffix. Without a schema, CSV columns come as text."""
+    """Read Parquet or CSV by suffix. Without a schema, CSV columns come as text.
+
+    A CSV value may hold line breaks, so each CSV file is read by one task; large tables need many files.
+    """
     if not files.exists(spark, path):
         raise InputError(f"There is no table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -59,6 +64,7 @@ def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), quote_all: bool = False
 ) -> DataFrame:
     """Write Parquet or CSV by suffix, replacing an earlier table, and return it as read back."""
+    _refuse_foreign_files(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -79,7 +85,7 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a plain file, or a folder that Spark has finished writing."""
-    return files.is_file(spark, path) or files.exists(spark, files.join(path, "_SUCCESS"))
+    return files.is_file(spark, path) or files.exists(spark, files.join(path, SUCCESS_MARKER))
 
 
 def set_aside(rows: DataFrame, folder: str, delivery: str | int) -> None:
@@ -102,3 +108,11 @@ def replace_run_dates(rows: DataFrame, path: str, run_dates: Collection[date]) -
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("as_of_date").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Overwriting clears the whole path, so it may hold nothing but a table that Spark wrote or began to write."""
+    if files.exists(spark, files.join(path, SUCCESS_MARKER)):
+        return
+    if not all(name.startswith(("part-", "_", ".")) or "=" in name for name in files.list_names(spark, path)):
+        raise InputError(f"{path} holds files that are not an earlier output; choose another path.")

@@ -9,7 +9,7 @@ from lapsewatch.operators.execution import cached
 from lapsewatch.sources import files
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import set_aside
-from lapsewatch.streaming.runner import Inbox, start_with_large_state
+from lapsewatch.streaming.runner import LARGE_STATE, Inbox, start
 
 # A late payment can settle only some of the misses, so the open ones are kept as a count per day.
 _STATES = {
@@ -28,22 +28,21 @@ def start_tracking(spark: SparkSession, inbox: Inbox, out_dir: str, every: str |
     much of the ledger. The table records the last batch that it took in, and skips that batch if a
     restart replays it.
     """
-    table = _state_table(spark, out_dir)
-
-    def add(entries: DataFrame, batch_id: int) -> None:
-        affected = table.read().join(entries.select("policy_id").distinct(), "policy_id", "left_semi")
-        with cached(_advance(affected, entries)) as states:
-            table.upsert(states, batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        table = _state_table(batch.sparkSession, out_dir)
         with cached(batch):
             # This reads the whole batch, which the stream's own state needs even when it is a replay.
             set_aside(batch.where("policy_id IS NULL"), files.join(out_dir, "quarantine"), batch_id)
-            if table.last_batch() != batch_id:
-                add(batch.where("policy_id IS NOT NULL"), batch_id)
+            if table.last_batch() == batch_id:
+                return
+            entries = batch.where("policy_id IS NOT NULL")
+            affected = table.read().join(entries.select("policy_id").distinct(), "policy_id", "left_semi")
+            with cached(_advance(affected, entries)) as states:
+                table.upsert(states, batch_id)
 
     new_entries = inbox.stream(spark, "payments").dropDuplicates(["payment_id"])
-    return start_with_large_state(spark, new_entries.writeStream.foreachBatch(update), out_dir, every)
+    return start(spark, new_entries.writeStream.foreachBatch(update), out_dir, every, LARGE_STATE)
 
 
 def payment_states(spark: SparkSession, out_dir: str) -> DataFrame:

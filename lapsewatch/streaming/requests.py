@@ -46,7 +46,7 @@ def start_answering(
         F.expr("IF(is_valid, 'accepted', 'rejected') AS verdict"),
     )
     writer = log.writeStream.format("parquet").partitionBy("verdict").option("path", files.join(out_dir, "answers"))
-    return start(writer, out_dir, every)
+    return start(spark, writer, out_dir, every)
 
 
 def answers(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,9 +76,9 @@ def start_monitor(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed.withColumn("batch_id", F.lit(batch_id))) as rows:
-            _hour_table(spark, out_dir).upsert(rows)
+            _hour_table(rows.sparkSession, out_dir).upsert(rows)
 
-    return start(hours.writeStream.outputMode("update").foreachBatch(store), out_dir, every)
+    return start(spark, hours.writeStream.outputMode("update").foreachBatch(store), out_dir, every)
 
 
 def hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -4,16 +4,18 @@ Every job keeps its progress in `<out_dir>/checkpoint` and resumes from there. N
 corrections and repeats come months late and must still count.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lapsewatch.operators.execution import SHUFFLE_SETTING, shuffle_width
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import TABLES, ddl
 
 # State on local disk, checkpointed as changes, and without the extra lookup per row that counting it takes.
-_LARGE_STATE_CONF = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,22 +41,25 @@ class Inbox:
         return reader.parquet(self.folder)
 
 
-def start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
-    """Start a job that polls `every` interval, such as '1 minute', or else stops once it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", files.join(out_dir, "checkpoint")).trigger(**trigger).start()
-
-
-def start_with_large_state(
-    spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    out_dir: str,
+    every: str | None,
+    conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Like `start`, but keeps state in RocksDB rather than on the heap, unless the session says otherwise."""
-    defaults = {name: value for name, value in _LARGE_STATE_CONF.items() if spark.conf.get(name, None) is None}
+    """Start a job that polls `every` interval, such as '1 minute', or else stops once it has caught up.
+
+    `conf` applies to this job alone, and only where the session has no setting of its own.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    wanted = {SHUFFLE_SETTING: str(shuffle_width(spark)), **(conf or {})}
+    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings as it starts.
-    for name, value in defaults.items():
+    for name, value in unset.items():
         spark.conf.set(name, value)
     try:
-        return start(writer, out_dir, every)
+        return writer.option("checkpointLocation", files.join(out_dir, "checkpoint")).trigger(**trigger).start()
     finally:
-        for name in defaults:
+        for name in unset:
             spark.conf.unset(name)

@@ -39,11 +39,11 @@ def start_distributions(spark: SparkSession, inbox: Inbox, out_dir: str, every:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         run_dates = merge_scores(batch, out_dir, str(batch_id))
-        runs = _distributions(score_table(spark, out_dir).read(run_dates))
+        runs = _distributions(score_table(batch.sparkSession, out_dir).read(run_dates))
         with cached(runs.withColumn("batch_id", F.lit(batch_id))) as rows:
-            _distribution_table(spark, out_dir).upsert(rows)
+            _distribution_table(rows.sparkSession, out_dir).upsert(rows)
 
-    return start(inbox.stream(spark, "score_log").writeStream.foreachBatch(update), out_dir, every)
+    return start(spark, inbox.stream(spark, "score_log").writeStream.foreachBatch(update), out_dir, every)
 
 
 def distributions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ def start_labelling(
     A stream-stream join could not take back a label that it has emitted, so both feeds go through one
     query into stored tables.
     """
-    label_table, notices_seen = _label_table(spark, out_dir), notice_table(spark, out_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        label_table, notices_seen = _label_table(batch.sparkSession, out_dir), notice_table(batch.sparkSession, out_dir)
         notices_seen.upsert(batch.where("notice_id IS NOT NULL"))
         policies = batch.select("policy_id").distinct()
         stored = label_table.read().join(policies, "policy_id", "left_semi").select(*TABLES["score_log"])
@@ -78,7 +78,7 @@ def start_labelling(
 
     score_feed, notice_feed = scores.stream(spark, "score_log"), notices.stream(spark, "terminations")
     feeds = score_feed.unionByName(notice_feed, allowMissingColumns=True)
-    return start(feeds.writeStream.foreachBatch(update), out_dir, every)
+    return start(spark, feeds.writeStream.foreachBatch(update), out_dir, every)
 
 
 def labels(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -39,14 +39,14 @@ def start_scoring(
             {"lapse_risk": F.when(is_scorable(), F.col("lapse_risk")), "model_version": F.lit(model.version)}
         )
         with cached(risks.select(*_RISKS)) as rows:
-            _risk_table(spark, out_dir).upsert(rows)
+            _risk_table(rows.sparkSession, out_dir).upsert(rows)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         faulty = batch.where(F.isnull("policy_id") | is_faulty()).withColumn("reasons", rejection_reasons())
         quarantine = files.join(out_dir, "quarantine")
         concurrently(spark, lambda: store_risks(batch), lambda: set_aside(faulty, quarantine, batch_id))
 
-    return start(inbox.stream(spark, "policy_snapshots").writeStream.foreachBatch(update), out_dir, every)
+    return start(spark, inbox.stream(spark, "policy_snapshots").writeStream.foreachBatch(update), out_dir, every)
 
 
 def latest_risks(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

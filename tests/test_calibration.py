@@ -106,3 +106,8 @@ def test_a_single_score_maps_everything_and_a_model_without_a_map_has_no_rows(sp
     maps = fit_isotonic(frame(spark, SCORES, [("a", "val", 0, 0.5), ("a", "val", 1, 0.5)]))
     test = frame(spark, SCORES, [(model, "test", 0, score) for model in "ab" for score in (0.0, 0.5, 1.0)])
     assert tuples(apply_isotonic(test, maps), "model_name", "calibrated_prob") == [("a", 0.5)] * 3
+
+
+def test_scores_that_differ_in_the_last_digit_are_not_pooled(spark):
+    rows = frame(spark, SCORES, [("a", "val", 0, 0.5), ("a", "val", 1, float(np.nextafter(0.5, 1)))])
+    assert tuples(apply_isotonic(rows, fit_isotonic(rows)), "y_true", "calibrated_prob") == [(0, 0), (1, 1)]

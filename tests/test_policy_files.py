@@ -135,3 +135,19 @@ def test_input_tables_may_have_narrower_types_but_no_others(spark):
     assert conform(narrower, "payments").dtypes == payments.dtypes
     with pytest.raises(InputError, match="amount_cents is string, not bigint"):
         conform(payments.withColumn("amount_cents", payments.amount_cents.cast("string")), "payments")
+
+
+def test_a_filled_id_may_not_clash_with_a_given_one(spark, tmp_path):
+    path = write_file(tmp_path / "p.parquet", "policies", [{"policy_id": 2}, {"policy_id": None}])
+    with pytest.raises(InputError, match="Row 2"):
+        read_policies(spark, path)
+
+
+def test_an_export_replaces_a_half_written_one_but_nobody_elses_files(spark, tmp_path):
+    (tmp_path / "stopped.csv" / "_temporary").mkdir(parents=True)
+    assert export_policies(table(spark, "policies", {}), str(tmp_path / "stopped.csv")).count() == 1
+    (tmp_path / "notes.csv").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(InputError, match="not an earlier output"):
+            export_policies(table(spark, "policies", {}), str(path))
+    assert (tmp_path / "notes.csv").read_text() == "keep me"
