@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.domain import CATEGORIES, MISSING, NUMBERS, UNKNOWN
 from lapsewatch.errors import InputError
 from lapsewatch.functions.arrays import constant_array
-from lapsewatch.functions.numbers import finite
+from lapsewatch.functions.numbers import finite, is_finite
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame
 from lapsewatch.operators.execution import concurrently, materialize
 from lapsewatch.operators.ranking import with_rank
@@ -176,7 +176,8 @@ class Encoder:
             null_id = values.index(self.null_as) + 1 if self.null_as in values else 0
             encoded[encoded_name(name)] = F.when(text.isNull(), null_id).otherwise(position)
         for name, mean, deviation in zip(self.num_cols, self.num_mean, self.num_std):
-            encoded[encoded_name(name)] = F.coalesce((finite(name) - mean) / deviation, F.lit(0.0))
+            number = F.col(name).try_cast("double")
+            encoded[encoded_name(name)] = F.when(is_finite(number), (number - mean) / deviation).otherwise(0.0)
         return rows.withColumns(encoded)
 
     def id_vector(self) -> Column:

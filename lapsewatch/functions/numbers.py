@@ -7,11 +7,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_finite(number: Column) -> Column:
+    """Spark orders NaN above infinity, so one comparison rules out both."""
+    return F.abs(number) < math.inf
+
+
 def finite(value: Column | str) -> Column:
     """The value as a double; null if it is null, NaN, infinite or not a number."""
     number = (F.col(value) if isinstance(value, str) else value).try_cast("double")
-    # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(number) < math.inf, number)
+    return F.when(is_finite(number), number)
 
 
 def is_probability(name: str) -> Column:

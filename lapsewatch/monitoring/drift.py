@@ -11,7 +11,7 @@ from lapsewatch.evaluation.curves import score_deciles
 from lapsewatch.features.behaviour import days_past_due
 from lapsewatch.functions.numbers import finite, top_count
 from lapsewatch.functions.text import category
-from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame
+from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame, local_summary
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.ranking import value_at, value_steps
 
@@ -32,25 +32,25 @@ def feature_psi(scorable: DataFrame) -> DataFrame:
         "days_past_due": finite(days_past_due()),
     }
     values = scorable.withColumns(features).unpivot("as_of_date", list(features), "feature", "value")
-    steps = _distribution(values, "feature")
-    stability = _stability(steps, _summaries(steps, "feature"), "feature")
+    histogram = _histogram(values, "feature")
+    stability = _stability(histogram, _summaries(histogram, "feature"), "feature")
     return stability.select("as_of_date", "feature", "prior_date", "n", "prior_n", "psi")
 
 
 def score_drift(scores: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
     """Per model and run date: the score distribution, and its stability against the model's prior run."""
-    steps = _distribution(scores.withColumnRenamed("lapse_risk", "value"), "model_name")
+    histogram = _histogram(scores.withColumnRenamed("lapse_risk", "value"), "model_name")
     top = top_count(F.col("total"), 10)
     rows_in_top = F.least("n", F.greatest(F.col("upto") - F.col("total") + top, F.lit(0)))
     summaries = _summaries(
-        steps,
+        histogram,
         "model_name",
         F.expr("sum(n * value) / sum(n) AS mean_score"),
         ((value_at("(total - 1) DIV 2") + value_at("total DIV 2")) / 2).alias("median_score"),
         (F.sum(rows_in_top * F.col("value")) / F.sum(rows_in_top)).alias("top_decile_mean"),
         (F.sum(F.when(F.col("value") > threshold, F.col("n")).otherwise(0)) / F.sum("n")).alias("share_above"),
     )
-    stability = _stability(steps, summaries, "model_name").selectExpr(*RUN_KEY, "prior_date", "psi AS score_psi")
+    stability = _stability(histogram, summaries, "model_name").selectExpr(*RUN_KEY, "prior_date", "psi AS score_psi")
     return summaries.drop("edges").join(stability, list(RUN_KEY), "left")
 
 
@@ -120,21 +120,22 @@ def approx_score_quantiles(scores: DataFrame, percentiles: Sequence[int] = SCORE
     )
 
 
-def _distribution(values: DataFrame, series: str) -> DataFrame:
-    """The `value_steps` of each series and date. Nulls are placed apart, so they shift no position."""
-    by = [series, "as_of_date", "is_missing"]
-    counts = values.withColumn("is_missing", F.isnull("value")).groupBy(*by, "value").agg(F.count("*").alias("n"))
-    return materialize(value_steps(materialize(counts), by))
+def _histogram(values: DataFrame, series: str) -> DataFrame:
+    """How often each value occurs per series and date."""
+    cells = values.groupBy(series, "as_of_date", F.isnull("value").alias("is_missing"), "value")
+    return materialize(cells.agg(F.count("*").alias("n")))
 
 
-def _summaries(steps: DataFrame, series: str, *measures: Column) -> DataFrame:
+def _summaries(histogram: DataFrame, series: str, *measures: Column) -> DataFrame:
     """One row per series and date with its size `n`, the inner `edges` of its bins, and `measures`."""
-    edges = [value_at(f"(total - 1) * {j} DIV {PSI_BINS}") for j in range(1, PSI_BINS)]
-    per_date = steps.groupBy(series, "as_of_date").agg(F.sum("n").alias("n"), F.array(*edges).alias("edges"), *measures)
-    return local_frame(steps.sparkSession, collect_bounded(per_date, "monitored runs"), per_date.schema)
+    # Nulls are placed apart, so they shift no position.
+    steps = value_steps(histogram, [series, "as_of_date", "is_missing"])
+    edges = F.array(*(value_at(f"(total - 1) * {j} DIV {PSI_BINS}") for j in range(1, PSI_BINS)))
+    per_date = steps.groupBy(series, "as_of_date").agg(F.sum("n").alias("n"), edges.alias("edges"), *measures)
+    return local_summary(per_date, "monitored runs")
 
 
-def _stability(steps: DataFrame, summaries: DataFrame, series: str) -> DataFrame:
+def _stability(histogram: DataFrame, summaries: DataFrame, series: str) -> DataFrame:
     """`psi` of each date but the first, with both dates binned at the prior date's edges."""
     timeline = Window.partitionBy(series).orderBy("as_of_date")
     comparisons = summaries.select(
@@ -149,7 +150,7 @@ def _stability(steps: DataFrame, summaries: DataFrame, series: str) -> DataFrame
     comparison = [series, "as_of_date", "prior_date", "n", "prior_n"]
     edges_below = " + ".join(f"IF(edges[{at}] < value, 1, 0)" for at in range(PSI_BINS - 1))
     return (
-        steps.selectExpr(series, "as_of_date AS counted_on", "is_missing", "value", "n AS count")
+        histogram.selectExpr(series, "as_of_date AS counted_on", "is_missing", "value", "n AS count")
         .join(broadcast_if_small(uses), [series, "counted_on"])
         .groupBy(*comparison, "is_missing", F.expr(edges_below))
         .agg(

@@ -18,6 +18,7 @@ from lapsewatch.features.records import (
 from lapsewatch.functions.arrays import names_where
 from lapsewatch.monitoring.drift import feature_psi, score_drift
 from lapsewatch.monitoring.runs import due_runs, matured_cohorts, reconcile, run_completeness
+from lapsewatch.operators.bounded import local_summary
 from lapsewatch.operators.execution import concurrently, materialize
 
 _SNAPSHOT_COLUMNS = (
@@ -57,10 +58,10 @@ def monitoring_report(
     cohorts = matured_cohorts(scores, standing_terminations(notices), observed_until)
     drift, stability, completeness, quality = concurrently(
         spark,
-        lambda: materialize(score_drift(scores)),
-        lambda: materialize(feature_psi(current.where(is_scorable()))),
-        lambda: materialize(run_completeness(reconcile(scores, current, due), due)),
-        lambda: materialize(classification_report(materialize(cohorts), RUN_KEY, ["policy_id"])),
+        lambda: local_summary(score_drift(scores), "runs"),
+        lambda: local_summary(feature_psi(current.where(is_scorable())), "runs"),
+        lambda: local_summary(run_completeness(reconcile(scores, current, due), due), "runs"),
+        lambda: local_summary(classification_report(materialize(cohorts), RUN_KEY, ["policy_id"]), "runs"),
     )
     # An exception is open exactly while the current snapshot breaks its rule.
     open_exceptions = F.sum(F.size(names_where(snapshot_faults()))).alias("open_exceptions")

@@ -9,8 +9,7 @@ from lapsewatch.domain import CENSOR_DATE, LAPSE_TARGET, RUN_KEY, SNAPSHOT_KEY
 from lapsewatch.evaluation.metrics import HEADLINE_MEASURES, classification_report
 from lapsewatch.features.outcomes import matured
 from lapsewatch.features.records import current_scores, is_in_force, is_valid_score
-from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame
-from lapsewatch.operators.execution import materialize
+from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame, local_summary
 from lapsewatch.operators.search import count_at_most
 
 AUDIT_KEY = ("run_id", "as_of_date", "model_name", "model_version", "feature_version")
@@ -83,7 +82,7 @@ def audit_trail(score_log: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     `input_version` is the newest extract of the run date that existed when the run finished.
     """
-    logged = materialize(
+    per_run = (
         score_log.groupBy(*AUDIT_KEY, "policy_id", "scored_at", is_valid_score().alias("valid"))
         .count()
         .groupBy(*AUDIT_KEY)
@@ -94,6 +93,7 @@ def audit_trail(score_log: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.expr("count_if(valid) AS valid_scores"),
         )
     )
+    logged = local_summary(per_run, "scoring runs")
     inputs = _input_versions(logged.select("as_of_date", "finished_at").distinct(), snapshots)
     extracts = snapshots.groupBy(*SNAPSHOT_KEY).agg(F.max("extracted_at").alias("extracted_at"))
     standing = (

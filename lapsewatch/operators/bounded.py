@@ -24,21 +24,32 @@ def collect_bounded(rows: DataFrame, what: str, max_rows: int = MAX_LOCAL_ROWS)
     return table.to_pylist()
 
 
+def local_summary(rows: DataFrame, what: str) -> DataFrame:
+    """A summary computed once and kept in the plan, so that using it again starts no scan."""
+    return local_frame(rows.sparkSession, collect_bounded(rows, what), rows.schema)
+
+
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
     """The sorted non-null values of a column that has few, such as run dates or model names."""
     values = rows.select(column).toDF("value").dropna().distinct()
     return sorted(row["value"] for row in collect_bounded(values, f"values of {column}"))
 
 
+def local_if_small(rows: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame | None:
+    """The rows computed once and kept in the plan; None if they are too many or too wide to broadcast."""
+    table = rows.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows or table.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(table, rows.schema)
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
-    """A join side that is computed once and broadcast if it proves small.
+    """A join side that is broadcast if it proves small.
 
     A larger one comes back as it is, for a shuffle join whose hot keys adaptive execution splits.
     """
-    table = rows.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows or table.nbytes > MAX_BROADCAST_BYTES:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    local = local_if_small(rows, max_rows)
+    return rows if local is None else F.broadcast(local)
 
 
 def sorted_arrays_if_few(

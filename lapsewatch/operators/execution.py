@@ -8,16 +8,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.sources.files import shared_folder
+from lapsewatch.sources.files import fresh_folder, shared_folder
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared checkpoint folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into a table in the shared checkpoint folder, where they outlive any executor.
+
+    Unlike `DataFrame.checkpoint`, Parquet is compact and lets each reader skip columns and rows.
+    """
+    path = fresh_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -54,6 +58,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """A function that starts a Spark action without waiting for it. The block ends when all have finished."""
+    # Settled first, so that threads do not each pick a folder of their own.
     shared_folder(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)

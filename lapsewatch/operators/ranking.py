@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import GROUP, constant_array, group_key
-from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded
+from lapsewatch.operators.bounded import collect_bounded, local_if_small
 from lapsewatch.operators.execution import shuffle_width
 from lapsewatch.operators.search import count_at_most
 
@@ -52,9 +52,7 @@ def running_totals(
     sliced = sliced.withColumns({**amounts, "_is_row": F.lit(True)})
     openings = _opening_balances(sliced, by, list(amounts))
     if keep is not None:
-        openings = broadcast_if_small(openings.where(keep))
-        place = group_key(["_slice", *by])
-        sliced = sliced.select("*", place).join(openings.select(place), GROUP, "left_semi").drop(GROUP)
+        sliced, openings = _leading_slices(sliced, openings.where(keep), by)
 
     so_far = (
         Window.partitionBy("_slice", *by)
@@ -111,6 +109,14 @@ def _opening_balances(sliced: DataFrame, by: Sequence[str], names: Sequence[str]
     )
 
 
+def _leading_slices(sliced: DataFrame, openings: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of just those slices that `openings` has left, and `openings` ready for reuse."""
+    local = local_if_small(openings)
+    place = group_key(["_slice", *by])
+    places = openings.select(place) if local is None else F.broadcast(local.select(place))
+    return sliced.select("*", place).join(places, GROUP, "left_semi").drop(GROUP), local or openings
+
+
 def _with_sampled_slices(rows: DataFrame, order: Order) -> DataFrame:
     names = [f"k{position}" for position in range(len(order))]
     keys = rows.select(*order).toDF(*names)

@@ -18,9 +18,11 @@ _ECONOMICS = ("margin_saved", "save_rate", "contact_cost")
 
 
 def riskiest(scores: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The `k` highest scores of each run with their `contact_rank`; ties go to the lower policy id."""
-    rows = materialize(scores.select(*RUN_KEY, "policy_id", "lapse_risk"))
-    top = with_rank(rows, RUN_KEY, [-F.col("lapse_risk"), "policy_id"], keep=F.col("rank") <= k)
+    """The `k` highest scores of each run with their `contact_rank`; ties go to the lower policy id.
+
+    `scores` is read three times, so it should be a stored or materialized table.
+    """
+    top = with_rank(scores, RUN_KEY, [-F.col("lapse_risk"), "policy_id"], keep=F.col("rank") <= k)
     return top.selectExpr(*RUN_KEY, "rank AS contact_rank", "policy_id", "lapse_risk")
 
 

@@ -14,7 +14,7 @@ from lapsewatch.models.risk_model import RiskModel, features_of
 from lapsewatch.models.routing import score_by_route
 from lapsewatch.models.scoring import score_with_each
 from lapsewatch.monitoring.drift import score_drift
-from lapsewatch.operators.bounded import collect_bounded, distinct_values
+from lapsewatch.operators.bounded import collect_bounded, distinct_values, local_summary
 from lapsewatch.operators.execution import concurrently, materialize, spread
 from lapsewatch.outreach import TOP_K, riskiest
 from lapsewatch.sources import files
@@ -87,7 +87,7 @@ def run_batch_scoring(
     scores = history.where(in_run)
 
     def publish_drift() -> None:
-        drift = materialize(score_drift(_with_prior_runs(history, run_dates)))
+        drift = local_summary(score_drift(_with_prior_runs(history, run_dates)), "scoring runs")
         publish("distribution", drift.drop("prior_date", "score_psi"))
         publish("drift", drift.select(*RUN_KEY, "prior_date", "score_psi"))
 

@@ -36,11 +36,9 @@ def test_values_are_gathered_per_key_only_while_few(spark):
 
 
 def test_materialized_rows_lie_in_the_configured_folder(spark):
-    folder = spark.sparkContext.getCheckpointDir()
-    before = set(files.list_names(spark, folder))
     rows = materialize(spark.range(3))
-    assert spark.conf.get("spark.checkpoint.dir") in folder
-    assert set(files.list_names(spark, folder)) - before
+    assert rows.inputFiles()
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in rows.inputFiles())
     assert rows.count() == 3
 
 
