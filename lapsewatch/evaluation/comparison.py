@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.evaluation.metrics import TOP_PERCENT, classification_report, curve_metrics, ranked_by_score
+from lapsewatch.evaluation.metrics import classification_report, curve_metrics, top_by_score
 from lapsewatch.functions.arrays import GROUP, group_key
 from lapsewatch.functions.numbers import finite
 from lapsewatch.functions.text import category
@@ -40,7 +40,7 @@ def head_to_head(
     report, top = concurrently(
         scored.sparkSession,
         lambda: classification_report(shared_cases, per_model, keys),
-        lambda: ranked_by_score(shared_cases, per_model, keys, TOP_PERCENT),
+        lambda: top_by_score(shared_cases, per_model, keys),
     )
     gaps = report.groupBy(*by).agg(
         F.max("n").alias("n"),
@@ -69,7 +69,7 @@ def segment_metrics(scored: DataFrame, keys: Sequence[str], segments: Sequence[s
     quality, contacted = concurrently(
         scored.sparkSession,
         lambda: curve_metrics(per_segment(rows), by),
-        lambda: ranked_by_score(rows, [], keys, TOP_PERCENT),
+        lambda: top_by_score(rows, [], keys),
     )
     levels = per_segment(rows).groupBy(by).agg(F.avg("y_prob").alias("mean_score"), F.sum("y_true").alias("events"))
     contacts = per_segment(contacted).groupBy(by).agg(F.count("*").alias("contacts"), F.sum("y_true").alias("hits"))

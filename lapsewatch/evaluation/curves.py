@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.evaluation.metrics import TOP_PERCENT, ranked_by_score
+from lapsewatch.evaluation.metrics import TOP_PERCENT, ranked_by_score, top_by_score
 from lapsewatch.functions.numbers import lift, quantile_bucket
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.ranking import running_totals
+from lapsewatch.operators.selection import quantile_positions, stretches
 
 DECILES = 10
 
@@ -17,7 +18,7 @@ def top_fraction(
     scored: DataFrame, by: Sequence[str], keys: Sequence[str], percent: float = TOP_PERCENT
 ) -> DataFrame:
     """The highest-scoring `percent` of each group, however many rows that is."""
-    top = ranked_by_score(scored, by, keys, percent)
+    top = top_by_score(scored, by, keys, percent)
     return top.select(*by, *keys, F.col("rank").alias("score_rank"), "y_prob", "y_true")
 
 
@@ -34,10 +35,9 @@ def score_deciles(scored: DataFrame, by: Sequence[str], keys: Sequence[str], buc
 
 def lift_table(scored: DataFrame, by: Sequence[str], keys: Sequence[str], buckets: int = DECILES) -> DataFrame:
     """Event rate and lift in each non-empty score bucket. Nothing is cumulative."""
-    counts = (
-        score_deciles(scored, by, keys, buckets)
-        .groupBy(*by, "decile_no")
-        .agg(F.count("*").alias("n_rows"), F.sum("y_true").alias("positives"))
+    ordered = stretches(scored, by, -F.col("y_prob"), quantile_positions(buckets), keys, {"positives": F.col("y_true")})
+    counts = ordered.groupBy(*by, _bucket_of_stretch(buckets).alias("decile_no")).agg(
+        F.sum("n").alias("n_rows"), F.sum("positives").alias("positives")
     )
     group = Window.partitionBy(*by)
     event_rate = F.expr("positives / n_rows")
@@ -52,19 +52,11 @@ def lift_table(scored: DataFrame, by: Sequence[str], keys: Sequence[str], bucket
     )
 
 
-def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score, numbered downwards as `step_no`, with `n` and `positives`.
-
-    `reached` and `caught` count the rows and positives that score at least as high; `reached_total`
-    and `caught_total` count those of the whole group. `scored` is read once.
-    """
+def pr_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Precision and recall at every distinct score, numbered downwards after an end point numbered 0."""
     counts = scored.groupBy(*by, "y_prob").agg(F.count("*").alias("n"), F.sum("y_true").alias("positives"))
     amounts = {"step_no": F.lit(1), "reached": F.col("n"), "caught": F.col("positives")}
-    return running_totals(materialize(counts), by, [-F.col("y_prob")], amounts)
-
-
-def pr_curve(steps: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Precision and recall at every distinct score of `score_steps`, after an end point numbered 0."""
+    steps = running_totals(materialize(counts), by, [-F.col("y_prob")], amounts)
     point = F.expr(
         "struct(step_no AS point_no, y_prob AS threshold, caught / reached AS precision_at,"
         " coalesce(try_divide(caught, caught_total), 1D) AS recall_at)"
@@ -74,21 +66,25 @@ def pr_curve(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     return steps.select(*by, F.inline(points))
 
 
-def calibration_table(steps: DataFrame, by: Sequence[str], bins: int = DECILES) -> DataFrame:
-    """Mean score and event rate in score-quantile bins, from `score_steps`.
+def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = DECILES) -> DataFrame:
+    """Mean score and event rate in score-quantile bins.
 
     Edge j is the score at ascending position floor((n - 1) * j / bins), and a score's `bin_no` is the
     number of edges strictly below it, so ties stay together and empty bins have no row. That number
     follows from how many rows score lower; the edges themselves are never looked up.
     """
-    lowest_position = F.expr("reached_total - reached + 1")
-    bin_no = quantile_bucket(lowest_position, F.col("reached_total"), bins) - 1
-    return steps.groupBy(*by, bin_no.alias("bin_no")).agg(
+    amounts = {"positives": F.col("y_true"), "score_sum": F.col("y_prob")}
+    ordered = stretches(scored, by, F.col("y_prob"), quantile_positions(bins), amounts=amounts)
+    return ordered.groupBy(*by, (_bucket_of_stretch(bins) - 1).alias("bin_no")).agg(
         F.expr("sum(n) AS n_rows"),
-        F.expr("sum(n * y_prob) / sum(n) AS mean_score"),
+        F.expr("sum(score_sum) / sum(n) AS mean_score"),
         F.expr("sum(positives) / sum(n) AS event_rate"),
     )
 
 
+def _bucket_of_stretch(buckets: int) -> Column:
+    return quantile_bucket(F.col("below") + 1, F.col("total"), buckets)
+
+
 def _decile_label() -> Column:
     return F.concat(F.lit("D"), F.col("decile_no"))

@@ -17,6 +17,7 @@ from lapsewatch.operators.bounded import sorted_arrays_if_few
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.ranking import running_totals, with_rank
 from lapsewatch.operators.search import count_at_most
+from lapsewatch.operators.selection import stretches, top_rows, value_at
 
 TOP_PERCENT = 10
 
@@ -36,17 +37,14 @@ def usable(scored: DataFrame) -> DataFrame:
     return scored.where("y_true IN (0, 1) AND y_prob >= 0 AND y_prob <= 1")
 
 
-def ranked_by_score(
-    scored: DataFrame, by: Sequence[str], keys: Sequence[str], top_percent: float | None = None
-) -> DataFrame:
-    """Add `rank` by descending score and the group's size `rank_total`; optionally keep only the top."""
-    keep = None if top_percent is None else in_top(top_percent)
-    return with_rank(scored, by, _riskiest_first(keys), keep)
+def ranked_by_score(scored: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add `rank` by descending score, and the group's size as `rank_total`."""
+    return with_rank(scored, by, _riskiest_first(keys))
 
 
-def in_top(percent: float = TOP_PERCENT) -> Column:
-    """On ranked rows: whether the row is among the top `percent` of its group."""
-    return F.col("rank") <= top_count(F.col("rank_total"), percent)
+def top_by_score(scored: DataFrame, by: Sequence[str], keys: Sequence[str], percent: float = TOP_PERCENT) -> DataFrame:
+    """The highest-scoring `percent` of each group with their `rank`, however many rows that is."""
+    return top_rows(scored, by, -F.col("y_prob"), keys, top_count(F.col("total"), percent))
 
 
 def classification_report(
@@ -59,9 +57,11 @@ def classification_report(
     Either way, a score that is computed on the fly is computed once, or for a positive at most twice.
     """
     rows = scored.select(*by, *keys, "y_true", "y_prob")
-    stretches = _between_positives(rows, by, keys, max_broadcast) or _ranked_in_slices(rows, by, keys)
+    ordered = _between_positives(rows, by, keys, max_broadcast)
+    if ordered is None:
+        ordered = _ranked_in_slices(rows, by, keys)
     leads_in_top = F.expr("reached - n") < top_count(F.col("reached_total"), TOP_PERCENT)
-    ties = stretches.groupBy(*by, "y_prob").agg(
+    ties = ordered.groupBy(*by, "y_prob").agg(
         F.expr("sum(n) AS n"),
         F.expr("sum(positives) AS positives"),
         F.expr("sum(squared_error) AS squared_error"),
@@ -101,25 +101,28 @@ def precision_at_k(
     scored: DataFrame, by: Sequence[str], keys: Sequence[str], percents: Sequence[float] = (1, 5, 10)
 ) -> DataFrame:
     """Precision, captured events and lift when the top `percents` of each group are contacted."""
-    amounts = {"rank": F.lit(1), "hits": F.col("y_true")}
-    top = running_totals(scored, by, _riskiest_first(keys), amounts, keep=in_top(max(percents)))
-    capacities = [
-        F.struct(F.lit(percent).alias("k_percent"), top_count(F.col("rank_total"), percent).alias("k"))
-        for percent in percents
-    ]
+    sizes = {percent: top_count(F.col("total"), percent) for percent in percents}
+    last_contacted = [size - 1 for size in sizes.values()]
+    ordered = stretches(scored, by, -F.col("y_prob"), last_contacted, keys, {"positives": F.col("y_true")})
+    capacities = (F.struct(F.lit(percent).alias("k_percent"), size.alias("k")) for percent, size in sizes.items())
     precision = F.expr("hits / k")
     return (
-        top.select("*", F.inline(F.array(*capacities)))
-        .where("rank = k")
+        ordered.select("*", F.inline(F.array(*capacities)))
+        .groupBy(*by, "total", "k_percent", "k")
+        .agg(
+            F.expr("sum(IF(upto <= k, positives, 0)) AS hits"),
+            F.expr("sum(positives) AS positives"),
+            (-value_at(F.col("k") - 1)).alias("cutoff_score"),
+        )
         .select(
             *by,
             "k_percent",
             "k",
             "hits",
-            F.col("y_prob").alias("cutoff_score"),
+            "cutoff_score",
             precision.alias("precision_at_k"),
-            F.try_divide("hits", "hits_total").alias("capture_rate"),
-            lift(precision, F.expr("hits_total / rank_total")).alias("lift"),
+            F.try_divide("hits", "positives").alias("capture_rate"),
+            lift(precision, F.expr("positives / total")).alias("lift"),
         )
     )
 
@@ -147,12 +150,12 @@ def _between_positives(rows: DataFrame, by: Sequence[str], keys: Sequence[str],
     placed = count_at_most(keyed.join(positives, GROUP, "left"), "_passed", F.col("_key"), F.col("_positives"), longest)
     # Rows that tie with the positive before or after them stay apart from those strictly in between.
     tied = "y_true = 1 OR -y_prob IN (get(_positives, _passed - 1).negated, get(_positives, _passed).negated)"
-    stretches = placed.groupBy(*by, "_passed", F.expr(f"IF({tied}, y_prob, NULL) AS _tied_score")).agg(
+    sums = placed.groupBy(*by, "_passed", F.expr(f"IF({tied}, y_prob, NULL) AS _tied_score")).agg(
         F.expr("max(y_prob) AS y_prob"), *_stretch_sums()
     )
     so_far = Window.partitionBy(*by).orderBy("_passed", F.desc("y_prob"))
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return stretches.withColumns(
+    return sums.withColumns(
         {
             "reached": F.sum("n").over(so_far),
             "reached_total": F.sum("n").over(whole),
@@ -164,9 +167,9 @@ def _between_positives(rows: DataFrame, by: Sequence[str], keys: Sequence[str],
 def _ranked_in_slices(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One stretch per row, or without keys per distinct score, with running totals."""
     if keys:
-        stretches = materialize(rows).selectExpr(
+        sums = materialize(rows).selectExpr(
             "*", "1 AS n", "y_true AS positives", "(y_prob - y_true) * (y_prob - y_true) AS squared_error"
         )
     else:
-        stretches = materialize(rows.groupBy(*by, "y_prob").agg(*_stretch_sums()))
-    return running_totals(stretches, by, _riskiest_first(keys), {"reached": F.col("n"), "caught": F.col("positives")})
+        sums = materialize(rows.groupBy(*by, "y_prob").agg(*_stretch_sums()))
+    return running_totals(sums, by, _riskiest_first(keys), {"reached": F.col("n"), "caught": F.col("positives")})

@@ -14,7 +14,7 @@ from lapsewatch.domain import CATEGORIES, CAUSES, CENSOR_DATE, MARKET_CHANGE, TR
 from lapsewatch.errors import InputError
 from lapsewatch.functions.dates import quarters_crossed, time_split
 from lapsewatch.functions.numbers import finite, holds, indicator
-from lapsewatch.operators.ranking import value_at, value_steps
+from lapsewatch.operators.selection import stretches, value_at
 from lapsewatch.sources.schemas import require_columns
 
 # Some exports give durations in hundredths. They show by a 99th percentile below five.
@@ -79,10 +79,10 @@ def detect_duration_scale(policies: DataFrame) -> int:
 
 def duration_percentile(policies: DataFrame) -> float | None:
     """The exact, linearly interpolated percentile of the finite durations that decides their unit."""
-    durations = policies.select(finite("duration").alias("value")).dropna()
-    steps = value_steps(durations.groupBy("value").agg(F.count("*").alias("n")), [])
-    position = f"(total - 1) * {UNIT_PERCENTILE} DIV 100"
-    n, lower, upper = steps.agg(F.sum("n"), value_at(position), value_at(f"{position} + 1")).first()
+    durations = policies.select(finite("duration").alias("duration")).dropna()
+    position = F.expr(f"(total - 1) * {UNIT_PERCENTILE} DIV 100")
+    ordered = stretches(durations, [], F.col("duration"), [position, position + 1])
+    n, lower, upper = ordered.agg(F.sum("n"), value_at(position), value_at(position + 1)).first()
     return _interpolate(n, lower, upper) if n else None
 
 

@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import CAUSES, PANEL_KEY
-from lapsewatch.errors import InputError
 from lapsewatch.features.encoding import Encoder
-from lapsewatch.models.network import NetworkSettings, TrainedNetwork, initial_parameters, stop_early, train_epochs
+from lapsewatch.models.network import (
+    NetworkSettings,
+    TrainedNetwork,
+    initial_parameters,
+    require_both_periods,
+    stop_early,
+    train_epochs,
+)
 from lapsewatch.models.risk_model import RiskModel
-from lapsewatch.operators.execution import cached
+from lapsewatch.operators.execution import cached, concurrently
 
 OUTCOMES = (*CAUSES, "stay")
 
@@ -29,15 +35,17 @@ def fit_competing_risks(
     likelihood of `val`.
     """
     shares = _outcome_shares()
-    n_rows, *counts = train.agg(F.count("*"), *map(F.sum, shares)).first()
-    if n_rows == 0 or val.isEmpty():
-        raise InputError("Training a network needs both training and validation rows.")
+    _, (n_rows, *counts), encoder = concurrently(
+        train.sparkSession,
+        lambda: require_both_periods(train, val),
+        train.agg(F.count("*"), *map(F.sum, shares)).first,
+        lambda: Encoder.for_embeddings(train),
+    )
     # Half an event keeps the logarithms finite for a cause that never occurs.
     rates = np.maximum(counts, 0.5) / n_rows
     class_weights = 1 / np.sqrt(rates)
     weighted = [share * weight for share, weight in zip(shares, class_weights.tolist())]
 
-    encoder = Encoder.for_embeddings(train)
     parameters = initial_parameters(encoder, settings, len(OUTCOMES))
     untrained = RiskModel(encoder, parameters, name="competing_risks", outcomes=OUTCOMES)
     start = _shift_outputs(untrained, np.log(class_weights * rates))

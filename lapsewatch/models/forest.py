@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES, DEFAULT_SEED, NUMBERS
-from lapsewatch.errors import InputError
 from lapsewatch.features.encoding import Encoder
+from lapsewatch.models.logistic import require_both_classes
 from lapsewatch.models.store import load_encoder, save_encoder
-from lapsewatch.operators.execution import cached
+from lapsewatch.operators.execution import cached, concurrently
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import require_columns
 
@@ -59,10 +59,12 @@ def fit_forest(
     """
     require_columns(train, [*categories, *numbers, target], "the training rows")
     rows = train.where(F.col(target).isin(0, 1)).select(*categories, *numbers, target)
-    event_rate = rows.agg(F.avg(target)).first()[0]
-    if event_rate in (None, 0, 1):
-        raise InputError(f"The training rows must hold both classes of {target}.")
-    encoder = Encoder.for_indicators(rows, categories, numbers)
+    (negatives, positives), encoder = concurrently(
+        train.sparkSession,
+        lambda: require_both_classes(rows, target),
+        lambda: Encoder.for_indicators(rows, categories, numbers),
+    )
+    event_rate = positives / (negatives + positives)
     trees = RandomForestRegressor(
         featuresCol="_features",
         labelCol=target,

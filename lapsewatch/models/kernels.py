@@ -96,10 +96,13 @@ def loss_gradient(
     """
     signals, gates = [dense_inputs(parameters.tables, encoded)], []
     for weights, biases in zip(parameters.weights[:-1], parameters.biases):
-        hidden = signals[-1] @ weights.T + biases
-        kept = random.integers(2**16, size=hidden.shape, dtype=np.uint16) >= round(dropout * 2**16)
-        gates.append(((hidden > 0) & kept).astype(hidden.dtype) * (1 / (1 - dropout)))
-        signals.append(hidden * gates[-1])
+        hidden = signals[-1] @ weights.T
+        hidden += biases
+        gate = ((hidden > 0) & _kept_units(hidden.shape, dropout, random)).astype(hidden.dtype)
+        gate *= 1 / (1 - dropout)
+        hidden *= gate
+        gates.append(gate)
+        signals.append(hidden)
     predicted = probabilities(signals[-1] @ parameters.weights[-1].T + parameters.biases[-1])
     expected = outcome_weights[:, : predicted.shape[1]]
     error = (predicted * outcome_weights.sum(axis=1, keepdims=True) - expected) / len(encoded)
@@ -108,7 +111,7 @@ def loss_gradient(
     for weights in reversed(parameters.weights):
         slopes.weights.insert(0, error.T @ signals.pop())
         slopes.biases.insert(0, error.sum(axis=0))
-        error = error @ weights
+        error = error.dot(weights)
         if gates:
             error *= gates.pop()
     for column, table in enumerate(parameters.tables):
@@ -119,6 +122,43 @@ def loss_gradient(
     return slopes.flat()
 
 
+def _kept_units(shape: tuple[int, int], dropout: float, random: np.random.Generator) -> np.ndarray:
+    """A dropout mask. Each 64-bit draw decides four units."""
+    size = shape[0] * shape[1]
+    draws = random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)
+    return draws[:size].reshape(shape) >= round(dropout * 2**16)
+
+
+def logistic_terms(
+    point: np.ndarray, cardinalities: Sequence[int], encoded: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """A batch's weighted log loss, its gradient, and the upper triangle of its Hessian.
+
+    `point` has a coefficient per id of each category, then one per number, then the intercept. A product
+    with an indicator is a sum per id, so the work per row does not grow with the number of ids.
+    """
+    ids = encoded[:, : len(cardinalities)].T.astype(np.intp)
+    numbers = np.vstack([encoded[:, len(cardinalities) :].T, np.ones(len(encoded))])
+    starts = np.cumsum([0, *cardinalities])
+    *blocks, tail = (slice(start, end) for start, end in zip(starts, [*starts[1:], None]))
+
+    logits = point[tail] @ numbers + sum(point[block].take(own) for block, own in zip(blocks, ids))
+    risks = sigmoid(logits)
+    misses, curvatures = weights * (risks - labels), weights * risks * (1 - risks)
+    curved_numbers = numbers * curvatures
+    gradient, hessian = np.zeros(len(point)), np.zeros((len(point), len(point)))
+    gradient[tail], hessian[tail, tail] = numbers @ misses, np.triu(curved_numbers @ numbers.T)
+    for first, (block, size) in enumerate(zip(blocks, cardinalities)):
+        gradient[block] = np.bincount(ids[first], misses, size)
+        hessian[block, tail] = np.transpose([np.bincount(ids[first], curved, size) for curved in curved_numbers])
+        hessian[block, block] = np.diag(hessian[block, -1])
+        for second in range(first + 1, len(blocks)):
+            pairs = ids[first] * cardinalities[second] + ids[second]
+            hessian[block, blocks[second]].flat = np.bincount(pairs, curvatures, size * cardinalities[second])
+    losses = np.maximum(logits, 0) - np.log(np.maximum(risks, 1 - risks)) - labels * logits
+    return weights @ losses, gradient, hessian
+
+
 def in_batches(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """Recut a stream of matrices into batches of `size` rows; only the last can be shorter."""
     rest = None

@@ -1,6 +1,6 @@
 """How features, category mix and scores move from one run date to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES, HIGH_RISK, RUN_KEY
 from lapsewatch.evaluation.curves import score_deciles
+from lapsewatch.evaluation.metrics import TOP_PERCENT
 from lapsewatch.features.behaviour import days_past_due
-from lapsewatch.functions.numbers import finite, top_count
+from lapsewatch.functions.numbers import finite, indicator, top_count
 from lapsewatch.functions.text import category
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame, local_summary
 from lapsewatch.operators.execution import materialize
-from lapsewatch.operators.ranking import value_at, value_steps
+from lapsewatch.operators.selection import quantile_positions, stretches, value_at
 
 PSI_BINS = 10
 PSI_SHARE_FLOOR = 0.0001
@@ -32,25 +33,34 @@ def feature_psi(scorable: DataFrame) -> DataFrame:
         "days_past_due": finite(days_past_due()),
     }
     values = scorable.withColumns(features).unpivot("as_of_date", list(features), "feature", "value")
-    histogram = _histogram(values, "feature")
+    # These features repeat their values many times over, so the later scans read just the counts.
+    histogram = materialize(values.groupBy(values.columns).agg(F.count("*").alias("n")))
     stability = _stability(histogram, _summaries(histogram, "feature"), "feature")
     return stability.select("as_of_date", "feature", "prior_date", "n", "prior_n", "psi")
 
 
 def score_drift(scores: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
-    """Per model and run date: the score distribution, and its stability against the model's prior run."""
-    histogram = _histogram(scores.withColumnRenamed("lapse_risk", "value"), "model_name")
-    top = top_count(F.col("total"), 10)
-    rows_in_top = F.least("n", F.greatest(F.col("upto") - F.col("total") + top, F.lit(0)))
+    """Per model and run date: the score distribution, and its stability against the model's prior run.
+
+    `scores` is read three times and never shuffled whole, so it should be a stored or materialized table.
+    """
+    values = scores.selectExpr(*RUN_KEY, "lapse_risk AS value", "1 AS n")
+    lower_middle, upper_middle = F.expr("(total - 1) DIV 2"), F.expr("total DIV 2")
+    first_of_top = F.col("total") - top_count(F.col("total"), TOP_PERCENT)
+    rows_in_top = F.least("n", F.greatest(F.col("upto") - first_of_top, F.lit(0)))
     summaries = _summaries(
-        histogram,
+        values,
         "model_name",
-        F.expr("sum(n * value) / sum(n) AS mean_score"),
-        ((value_at("(total - 1) DIV 2") + value_at("total DIV 2")) / 2).alias("median_score"),
-        (F.sum(rows_in_top * F.col("value")) / F.sum(rows_in_top)).alias("top_decile_mean"),
-        (F.sum(F.when(F.col("value") > threshold, F.col("n")).otherwise(0)) / F.sum("n")).alias("share_above"),
+        positions=[lower_middle, upper_middle, first_of_top],
+        amounts={"score_sum": F.col("value"), "n_above": indicator(F.col("value") > threshold)},
+        measures=[
+            F.expr("sum(score_sum) / sum(n) AS mean_score"),
+            ((value_at(lower_middle) + value_at(upper_middle)) / 2).alias("median_score"),
+            (F.sum(rows_in_top * F.expr("score_sum / n")) / F.sum(rows_in_top)).alias("top_decile_mean"),
+            F.expr("sum(n_above) / sum(n) AS share_above"),
+        ],
     )
-    stability = _stability(histogram, summaries, "model_name").selectExpr(*RUN_KEY, "prior_date", "psi AS score_psi")
+    stability = _stability(values, summaries, "model_name").selectExpr(*RUN_KEY, "prior_date", "psi AS score_psi")
     return summaries.drop("edges").join(stability, list(RUN_KEY), "left")
 
 
@@ -120,22 +130,33 @@ def approx_score_quantiles(scores: DataFrame, percentiles: Sequence[int] = SCORE
     )
 
 
-def _histogram(values: DataFrame, series: str) -> DataFrame:
-    """How often each value occurs per series and date."""
-    cells = values.groupBy(series, "as_of_date", F.isnull("value").alias("is_missing"), "value")
-    return materialize(cells.agg(F.count("*").alias("n")))
+def _summaries(
+    values: DataFrame,
+    series: str,
+    positions: Sequence[Column] = (),
+    amounts: Mapping[str, Column] | None = None,
+    measures: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per series and date with its size `n`, the inner `edges` of its bins, and further `measures`.
 
-
-def _summaries(histogram: DataFrame, series: str, *measures: Column) -> DataFrame:
-    """One row per series and date with its size `n`, the inner `edges` of its bins, and `measures`."""
-    # Nulls are placed apart, so they shift no position.
-    steps = value_steps(histogram, [series, "as_of_date", "is_missing"])
-    edges = F.array(*(value_at(f"(total - 1) * {j} DIV {PSI_BINS}") for j in range(1, PSI_BINS)))
-    per_date = steps.groupBy(series, "as_of_date").agg(F.sum("n").alias("n"), edges.alias("edges"), *measures)
+    Each row of `values` stands for `n` occurrences of its `value`. The measures aggregate over stretches
+    that are also cut at `positions` and carry `amounts`.
+    """
+    edge_positions = quantile_positions(PSI_BINS)
+    # Nulls form a group of their own, so they shift no position.
+    ordered = stretches(
+        values.withColumn("is_missing", F.isnull("value")),
+        [series, "as_of_date", "is_missing"],
+        F.coalesce("value", F.lit(0.0)),
+        [*edge_positions, *positions],
+        amounts={"n": F.col("n"), **(amounts or {})},
+    ).withColumn("value", F.expr("IF(is_missing, NULL, value)"))
+    edges = F.array(*map(value_at, edge_positions))
+    per_date = ordered.groupBy(series, "as_of_date").agg(F.sum("n").alias("n"), edges.alias("edges"), *measures)
     return local_summary(per_date, "monitored runs")
 
 
-def _stability(histogram: DataFrame, summaries: DataFrame, series: str) -> DataFrame:
+def _stability(values: DataFrame, summaries: DataFrame, series: str) -> DataFrame:
     """`psi` of each date but the first, with both dates binned at the prior date's edges."""
     timeline = Window.partitionBy(series).orderBy("as_of_date")
     comparisons = summaries.select(
@@ -150,9 +171,9 @@ def _stability(histogram: DataFrame, summaries: DataFrame, series: str) -> DataF
     comparison = [series, "as_of_date", "prior_date", "n", "prior_n"]
     edges_below = " + ".join(f"IF(edges[{at}] < value, 1, 0)" for at in range(PSI_BINS - 1))
     return (
-        histogram.selectExpr(series, "as_of_date AS counted_on", "is_missing", "value", "n AS count")
+        values.selectExpr(series, "as_of_date AS counted_on", "value", "n AS count")
         .join(broadcast_if_small(uses), [series, "counted_on"])
-        .groupBy(*comparison, "is_missing", F.expr(edges_below))
+        .groupBy(*comparison, F.isnull("value"), F.expr(edges_below))
         .agg(
             F.expr(f"greatest(sum(IF(counted_on = as_of_date, count, 0)) / n, {PSI_SHARE_FLOOR}) AS actual"),
             F.expr(f"greatest(sum(IF(counted_on = prior_date, count, 0)) / prior_n, {PSI_SHARE_FLOOR}) AS expected"),

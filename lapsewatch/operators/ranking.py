@@ -80,20 +80,6 @@ def with_rank(
     return running_totals(rows, by, order, {"rank": F.lit(1)}, keep, slice_no)
 
 
-def value_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Place a histogram of `value` and `n` in ascending order.
-
-    A value occupies the zero-based positions from `below` up to but excluding `upto`, out of `total`.
-    """
-    steps = running_totals(counts, by, ["value"], {"upto": F.col("n")})
-    return steps.withColumnRenamed("upto_total", "total").withColumn("below", F.expr("upto - n"))
-
-
-def value_at(position: str) -> Column:
-    """Aggregate over `value_steps`: the exact order statistic at a position, given as SQL."""
-    return F.expr(f"max(IF({position} BETWEEN below AND upto - 1, value, NULL))")
-
-
 def _opening_balances(sliced: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per group and slice that sorts first in it and carries in the sums of earlier slices."""
     in_order = Window.partitionBy(*by).orderBy("_slice")

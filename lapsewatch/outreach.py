@@ -8,8 +8,9 @@ from lapsewatch.functions.arrays import constant_array
 from lapsewatch.functions.numbers import finite
 from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.execution import materialize
-from lapsewatch.operators.ranking import running_totals, with_rank
+from lapsewatch.operators.ranking import running_totals
 from lapsewatch.operators.search import count_at_most
+from lapsewatch.operators.selection import top_rows
 
 TOP_K = 1_000
 DOLLARS_PER_SCORE = 1.0
@@ -20,9 +21,9 @@ _ECONOMICS = ("margin_saved", "save_rate", "contact_cost")
 def riskiest(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     """The `k` highest scores of each run with their `contact_rank`; ties go to the lower policy id.
 
-    `scores` is read three times, so it should be a stored or materialized table.
+    `scores` is read twice, so it should be a stored or materialized table.
     """
-    top = with_rank(scores, RUN_KEY, [-F.col("lapse_risk"), "policy_id"], keep=F.col("rank") <= k)
+    top = top_rows(scores, RUN_KEY, -F.col("lapse_risk"), ["policy_id"], F.lit(k))
     return top.selectExpr(*RUN_KEY, "rank AS contact_rank", "policy_id", "lapse_risk")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lapsewatch.domain import RUN_KEY
-from lapsewatch.evaluation.curves import calibration_table, score_steps
+from lapsewatch.evaluation.curves import calibration_table
 from lapsewatch.features.encoding import Encoder
 from lapsewatch.features.records import current_scores, current_snapshots, standing_terminations
 from lapsewatch.monitoring import quality, runs
@@ -37,15 +37,10 @@ def check_completeness(score_log: DataFrame, snapshots: DataFrame, out_dir: str)
 def write_cohort_metrics(score_log: DataFrame, notices: DataFrame, out_dir: str) -> DataFrame:
     """Write the quality and the reliability table of every run whose outcomes are known."""
     cohorts = materialize(runs.matured_cohorts(current_scores(score_log), standing_terminations(notices)))
-
-    def write_reliability() -> None:
-        reliability = calibration_table(score_steps(cohorts, RUN_KEY), RUN_KEY)
-        write_table(reliability, table_path(out_dir, "cohort_reliability"))
-
     return concurrently(
         score_log.sparkSession,
         lambda: write_table(runs.cohort_metrics(cohorts), table_path(out_dir, "cohort_metrics")),
-        write_reliability,
+        lambda: write_table(calibration_table(cohorts, RUN_KEY), table_path(out_dir, "cohort_reliability")),
     )[0]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import DEFAULT_TARGET, PANEL_KEY
-from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve, score_steps
+from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve
 from lapsewatch.evaluation.metrics import curve_metrics
 from lapsewatch.features.panel import in_split
 from lapsewatch.models.isotonic import apply_isotonic, fit_isotonic
@@ -41,16 +41,12 @@ def compare_models(
     by = ["model_name", "split"]
     named = {model.name: model for model in models}
     scored = materialize(predictions(in_split(panel, "val", "test"), named, target, [*PANEL_KEY, "split"]))
-
-    def write_curves() -> None:
-        steps = materialize(score_steps(scored, by))
-        write_tables(out_dir, pr_curves=pr_curve(steps, by), calibration=calibration_table(steps, by))
-
     return concurrently(
         panel.sparkSession,
         lambda: write_table(curve_metrics(scored, by), table_path(out_dir, "metrics")),
         lambda: write_table(lift_table(scored, by, PANEL_KEY), table_path(out_dir, "lift")),
-        write_curves,
+        lambda: write_table(pr_curve(scored, by), table_path(out_dir, "pr_curves")),
+        lambda: write_table(calibration_table(scored, by), table_path(out_dir, "calibration")),
     )[0]
 
 
@@ -95,5 +91,5 @@ def calibrate_isotonically(scored: DataFrame, out_dir: str) -> DataFrame:
     staged = calibrated.selectExpr("model_name", "y_true", "y_prob AS before", "calibrated_prob AS after")
     both = staged.unpivot(["model_name", "y_true"], ["before", "after"], "stage", "y_prob")
     brier = both.groupBy(by).agg(F.expr("avg(pow(y_prob - y_true, 2)) AS brier"))
-    write_tables(out_dir, brier=brier, reliability=calibration_table(score_steps(both, by), by))
+    write_tables(out_dir, brier=brier, reliability=calibration_table(both, by))
     return calibrated

@@ -39,12 +39,12 @@ def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every distinct score per model and split."""
-    return curves.pr_curve(curves.score_steps(inputs.holdout(spark, data_dir), _GROUP), _GROUP)
+    return curves.pr_curve(inputs.holdout(spark, data_dir), _GROUP)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score against observed event rate in ten score-quantile bins per model and split."""
-    return curves.calibration_table(curves.score_steps(inputs.holdout(spark, data_dir), _GROUP), _GROUP)
+    return curves.calibration_table(inputs.holdout(spark, data_dir), _GROUP)
 
 
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:

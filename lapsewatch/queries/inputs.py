@@ -11,7 +11,7 @@ from lapsewatch.features.outcomes import labelled_history
 from lapsewatch.features.panel import PanelSettings, build_panel
 from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.models.store import models_from_table
-from lapsewatch.operators.execution import spread
+from lapsewatch.operators.execution import materialize, spread
 from lapsewatch.sources.files import fresh_folder
 from lapsewatch.sources.tables import load, read_table, table_path
 
@@ -50,6 +50,11 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.current_scores(load(spark, data_dir, "score_log"))
 
 
+def current_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the key and `lapse_risk` of the current scores, materialized for jobs that read them repeatedly."""
+    return materialize(current_scores(spark, data_dir).select(*records.SCORE_KEY, "lapse_risk"))
+
+
 def terminations(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.standing_terminations(load(spark, data_dir, "terminations"))
 

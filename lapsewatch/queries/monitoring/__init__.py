@@ -49,7 +49,7 @@ def category_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's score distribution and its stability against the model's prior run."""
-    return drift.score_drift(inputs.current_scores(spark, data_dir))
+    return drift.score_drift(inputs.current_risks(spark, data_dir))
 
 
 def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import outreach
-from lapsewatch.features.records import SCORE_KEY
-from lapsewatch.operators.execution import materialize
 from lapsewatch.plans.scoring import write_contact_lists
 from lapsewatch.queries import inputs
 from lapsewatch.sources.tables import load, table_path
@@ -12,8 +10,7 @@ from lapsewatch.sources.tables import load, table_path
 
 def outreach_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's list of its thousand riskiest policies, with agent and channel."""
-    scores = materialize(inputs.current_scores(spark, data_dir).select(*SCORE_KEY, "lapse_risk"))
-    contacts = outreach.riskiest(scores)
+    contacts = outreach.riskiest(inputs.current_risks(spark, data_dir))
     return _write_lists(outreach.with_contact_route(contacts, load(spark, data_dir, "policies")), out_dir, "top_k")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lapsewatch.evaluation.approximate import approx_ranking_metrics
-from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve, score_steps, top_fraction
+from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve, top_fraction
 from lapsewatch.evaluation.metrics import MAX_BROADCAST_POSITIVES, classification_report, curve_metrics, precision_at_k
 from lapsewatch.queries import evaluation
 from tests import brute_force
@@ -67,9 +67,9 @@ def test_deciles_spread_the_remainder_evenly(spark):
 
 
 def test_calibration_bins_and_the_area_under_the_curve(example):
-    steps = score_steps(example, [])
-    np.testing.assert_allclose(tuples(calibration_table(steps, [], bins=2)), [(0, 5, 0.28, 0.2), (1, 5, 0.72, 0.4)])
-    _, precision, recall = np.array(tuples(pr_curve(steps, []), "point_no", "precision_at", "recall_at")).T
+    bins = tuples(calibration_table(example, [], bins=2))
+    np.testing.assert_allclose(bins, [(0, 5, 0.28, 0.2), (1, 5, 0.72, 0.4)])
+    _, precision, recall = np.array(tuples(pr_curve(example, []), "point_no", "precision_at", "recall_at")).T
     assert np.diff(recall) @ precision[1:] == pytest.approx(44 / 63)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import InputError, TooLargeError
-from lapsewatch.operators import vector_sum
+from lapsewatch.operators import blocks
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, sorted_arrays_if_few
 from lapsewatch.operators.execution import cached, concurrently, materialize, spread
 from lapsewatch.operators.point_in_time import with_totals_as_of
@@ -68,9 +68,10 @@ def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
 
 
 def test_vectors_add_up_through_several_levels_and_empty_partitions(spark, monkeypatch):
-    monkeypatch.setattr(vector_sum, "FAN_IN", 2)
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
     rows = spark.range(90, numPartitions=9).where("id >= 20").selectExpr("id", "1D")
-    total = vector_sum.sum_over_partitions(rows, 9, lambda parts: np.vstack([np.zeros(2), *parts]).sum(axis=0))
+    with blocks.cached_blocks(rows, 9) as packed:
+        total = packed.total(lambda parts: np.vstack([np.zeros(2), *parts]).sum(axis=0))
     assert list(total) == [sum(range(20, 90)), 70]
 
 
