@@ -10,9 +10,13 @@ from lapsewatch.functions.arrays import GROUP, group_key
 from lapsewatch.functions.numbers import finite
 from lapsewatch.functions.text import category
 from lapsewatch.operators.execution import concurrently, materialize
+from lapsewatch.operators.ranking import running_totals
 
 SEGMENTS = ("gender", "underwriting_age", "living_place")
 
+# Standard errors on either side of an estimate that make a 95% interval.
+Z_95 = 1.959964
+
 
 def head_to_head(
     scored: DataFrame, by: Sequence[str], keys: Sequence[str], baseline: str, challenger: str
@@ -23,19 +27,14 @@ def head_to_head(
     A gap is null where either measure is undefined.
     """
 
-    def of(model: str, value: str) -> Column:
-        return F.max(F.when(F.col("model_name") == model, F.col(value)))
-
     def gap(measure: str) -> Column:
-        return finite(of(challenger, measure) - of(baseline, measure))
+        return finite(_of_model(challenger, measure) - _of_model(baseline, measure))
 
     def hits(model: str) -> Column:
         return F.coalesce(F.sum(f"`{model}`"), F.lit(0)).alias(f"{model}_hits")
 
-    models, case = (baseline, challenger), [*by, *keys, "y_true"]
-    paired = scored.groupBy(case).agg(*(of(model, "y_prob").alias(model) for model in models))
-    quoted = [f"`{model}`" for model in models]
-    shared_cases = materialize(paired.dropna(subset=quoted)).unpivot(case, quoted, "model_name", "y_prob")
+    models = (baseline, challenger)
+    shared_cases = _shared_cases(scored, [*by, *keys], models)
     per_model = ["model_name", *by]
     report, top = concurrently(
         scored.sparkSession,
@@ -51,13 +50,49 @@ def head_to_head(
     )
     overlap = (
         top.groupBy(*by, *keys)
-        .agg(F.count("*").alias("_lists"), *(of(model, "y_true").alias(model) for model in models))
+        .agg(F.count("*").alias("_lists"), *(_of_model(model, "y_true").alias(model) for model in models))
         .groupBy(group_key(by))
         .agg(F.count_if(F.col("_lists") == 2).alias("shared_top"), *map(hits, models))
     )
     return gaps.select("*", group_key(by)).join(overlap, GROUP).drop(GROUP)
 
 
+def roc_auc_gap_interval(
+    scored: DataFrame, by: Sequence[str], keys: Sequence[str], baseline: str, challenger: str
+) -> DataFrame:
+    """The challenger's lead in ROC-AUC on the cases that both scored, with its standard error and 95% interval.
+
+    Events are rare, so a small lead may be chance. This is the paired test of DeLong et al. (1988): the
+    variance follows from how differently the two models place each case among the other class. It takes
+    the cases as independent. A group needs two cases of each class to have a row.
+    """
+    placed = _with_placements(_shared_cases(scored, [*by, *keys], (baseline, challenger)), ["model_name", *by], keys)
+    lead = _of_model(challenger, "placement") - _of_model(baseline, "placement")
+    return (
+        placed.groupBy(*by, *keys, "y_true")
+        .agg(lead.alias("lead"))
+        .groupBy(*by)
+        .agg(
+            F.expr("count_if(y_true = 1) AS positives"),
+            F.expr("count_if(y_true = 0) AS negatives"),
+            F.expr("avg(lead) FILTER (WHERE y_true = 1) AS roc_auc_gap"),
+            F.expr("var_samp(lead) FILTER (WHERE y_true = 1) AS among_positives"),
+            F.expr("var_samp(lead) FILTER (WHERE y_true = 0) AS among_negatives"),
+        )
+        .where("positives > 1 AND negatives > 1")
+        .withColumn("std_error", F.expr("sqrt(among_positives / positives + among_negatives / negatives)"))
+        .selectExpr(
+            *by,
+            "positives",
+            "negatives",
+            "roc_auc_gap",
+            "std_error",
+            f"roc_auc_gap - {Z_95} * std_error AS gap_low",
+            f"roc_auc_gap + {Z_95} * std_error AS gap_high",
+        )
+    )
+
+
 def segment_metrics(scored: DataFrame, keys: Sequence[str], segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """Fairness figures per `feature` and `category`, when the top decile of all rows is contacted."""
     labelled = scored.select(*keys, "y_true", "y_prob", *(category(name).alias(name) for name in segments))
@@ -86,3 +121,34 @@ def segment_metrics(scored: DataFrame, keys: Sequence[str], segments: Sequence[s
             "try_divide(coalesce(hits, 0), events) AS capture_rate",
         )
     )
+
+
+def _of_model(model: str, value: str) -> Column:
+    """Aggregate over one row per model: that model's `value`."""
+    return F.max(F.when(F.col("model_name") == model, F.col(value)))
+
+
+def _shared_cases(scored: DataFrame, case_key: Sequence[str], models: Sequence[str]) -> DataFrame:
+    """The scores of `models` for the cases that all of them scored with the same outcome, ready for reuse."""
+    case, quoted = [*case_key, "y_true"], [f"`{model}`" for model in models]
+    paired = scored.groupBy(case).agg(*(_of_model(model, "y_prob").alias(model) for model in models))
+    return materialize(paired.dropna(subset=quoted)).unpivot(case, quoted, "model_name", "y_prob")
+
+
+def _with_placements(scored: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add `placement`: the share of the other class against which a case is ordered rightly, ties counting half.
+
+    Each score's class counts enter the running totals half before and half after its cases. Joining
+    the totals back on the score instead would send a heavy tie to one task.
+    """
+    halves = (
+        scored.groupBy(*by, "y_prob")
+        .agg(F.expr("count_if(y_true = 1) / 2 AS half_positives"), F.expr("count_if(y_true = 0) / 2 AS half_negatives"))
+        .transform(materialize)
+        .withColumn("side", F.explode(F.lit([-1, 1])))
+    )
+    entries = scored.withColumn("side", F.lit(0)).unionByName(halves, allowMissingColumns=True)
+    amounts = {name: F.coalesce(f"half_{name}", F.lit(0.0)) for name in ("positives", "negatives")}
+    below = running_totals(entries, by, ["y_prob", "side", *keys], amounts).where("side = 0")
+    share = "IF(y_true = 1, try_divide(negatives, negatives_total), 1 - try_divide(positives, positives_total))"
+    return below.select(*scored.columns, F.expr(share).alias("placement"))

@@ -1,4 +1,4 @@
-"""How features, category mix and scores move from one run date to the next."""
+"""How features, category mix and scores move from one run date to the next, and away from training."""
 
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
@@ -10,9 +10,17 @@ from lapsewatch.domain import CATEGORIES, HIGH_RISK, RUN_KEY
 from lapsewatch.evaluation.curves import score_deciles
 from lapsewatch.evaluation.metrics import TOP_PERCENT
 from lapsewatch.features.behaviour import days_past_due
+from lapsewatch.features.encoding import Encoder, encoded_name
+from lapsewatch.functions.arrays import constant_array
 from lapsewatch.functions.numbers import finite, indicator, top_count
 from lapsewatch.functions.text import category
-from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame, local_summary
+from lapsewatch.operators.bounded import (
+    broadcast_if_small,
+    collect_bounded,
+    distinct_values,
+    local_frame,
+    local_summary,
+)
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.selection import quantile_positions, stretches, value_at
 
@@ -35,10 +43,36 @@ def feature_psi(scorable: DataFrame) -> DataFrame:
     values = scorable.withColumns(features).unpivot("as_of_date", list(features), "feature", "value")
     # These features repeat their values many times over, so the later scans read just the counts.
     histogram = materialize(values.groupBy(values.columns).agg(F.count("*").alias("n")))
-    stability = _stability(histogram, _summaries(histogram, "feature"), "feature")
+    stability = _stability(histogram, _summaries(histogram, ["feature", "as_of_date"]), "feature")
     return stability.select("as_of_date", "feature", "prior_date", "n", "prior_n", "psi")
 
 
+def training_drift(train: DataFrame, scorable: DataFrame, encoder: Encoder) -> DataFrame:
+    """Per run date and feature of `encoder`, the population stability index against the training rows.
+
+    A book can look stable from each run to the next and still creep far from what a model has learned.
+    A category is binned by its id, and a number at its training deciles, with missing values apart.
+    """
+    numbers = {name: finite(name) for name in encoder.num_cols}
+    values = train.withColumns(numbers).unpivot([], list(numbers), "feature", "value")
+    histogram = materialize(values.groupBy(values.columns).agg(F.count("*").alias("n")))
+    bins = {name: F.col(encoded_name(name)) for name in encoder.cat_cols} | {
+        row["feature"]: _bin_of(numbers[row["feature"]], constant_array(row["edges"], "double"))
+        for row in collect_bounded(_summaries(histogram, ["feature"]), "features")
+    }
+
+    def shares(rows: DataFrame, by: Sequence[str], output: str) -> DataFrame:
+        binned = encoder.encode(rows).withColumns(bins).unpivot(list(by), list(bins), "feature", "bin")
+        total = F.sum("count").over(Window.partitionBy(*by, "feature"))
+        return binned.groupBy(binned.columns).count().select(*binned.columns, (F.col("count") / total).alias(output))
+
+    actual = materialize(shares(scorable, ["as_of_date"], "actual"))
+    run_dates = constant_array(distinct_values(actual, "as_of_date"), "date")
+    expected = shares(train, [], "expected").withColumn("as_of_date", F.explode(run_dates))
+    both = actual.join(expected, ["as_of_date", "feature", "bin"], "full")
+    return both.groupBy("as_of_date", "feature").agg(_psi())
+
+
 def score_drift(scores: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
     """Per model and run date: the score distribution, and its stability against the model's prior run.
 
@@ -50,7 +84,7 @@ def score_drift(scores: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
     rows_in_top = F.least("n", F.greatest(F.col("upto") - first_of_top, F.lit(0)))
     summaries = _summaries(
         values,
-        "model_name",
+        RUN_KEY,
         positions=[lower_middle, upper_middle, first_of_top],
         amounts={"score_sum": F.col("value"), "n_above": indicator(F.col("value") > threshold)},
         measures=[
@@ -132,12 +166,12 @@ def approx_score_quantiles(scores: DataFrame, percentiles: Sequence[int] = SCORE
 
 def _summaries(
     values: DataFrame,
-    series: str,
+    by: Sequence[str],
     positions: Sequence[Column] = (),
     amounts: Mapping[str, Column] | None = None,
     measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per series and date with its size `n`, the inner `edges` of its bins, and further `measures`.
+    """One row per group with its size `n`, the inner `edges` of its bins, and further `measures`.
 
     Each row of `values` stands for `n` occurrences of its `value`. The measures aggregate over stretches
     that are also cut at `positions` and carry `amounts`.
@@ -146,14 +180,14 @@ def _summaries(
     # Nulls form a group of their own, so they shift no position.
     ordered = stretches(
         values.withColumn("is_missing", F.isnull("value")),
-        [series, "as_of_date", "is_missing"],
+        [*by, "is_missing"],
         F.coalesce("value", F.lit(0.0)),
         [*edge_positions, *positions],
         amounts={"n": F.col("n"), **(amounts or {})},
     ).withColumn("value", F.expr("IF(is_missing, NULL, value)"))
     edges = F.array(*map(value_at, edge_positions))
-    per_date = ordered.groupBy(series, "as_of_date").agg(F.sum("n").alias("n"), edges.alias("edges"), *measures)
-    return local_summary(per_date, "monitored runs")
+    per_group = ordered.groupBy(*by).agg(F.sum("n").alias("n"), edges.alias("edges"), *measures)
+    return local_summary(per_group, "monitored distributions")
 
 
 def _stability(values: DataFrame, summaries: DataFrame, series: str) -> DataFrame:
@@ -169,15 +203,25 @@ def _stability(values: DataFrame, summaries: DataFrame, series: str) -> DataFram
     ).where("prior_date IS NOT NULL")
     uses = comparisons.withColumn("counted_on", F.explode(F.array("prior_date", "as_of_date")))
     comparison = [series, "as_of_date", "prior_date", "n", "prior_n"]
-    edges_below = " + ".join(f"IF(edges[{at}] < value, 1, 0)" for at in range(PSI_BINS - 1))
     return (
         values.selectExpr(series, "as_of_date AS counted_on", "value", "n AS count")
         .join(broadcast_if_small(uses), [series, "counted_on"])
-        .groupBy(*comparison, F.isnull("value"), F.expr(edges_below))
+        .groupBy(*comparison, _bin_of(F.col("value"), F.col("edges")))
         .agg(
-            F.expr(f"greatest(sum(IF(counted_on = as_of_date, count, 0)) / n, {PSI_SHARE_FLOOR}) AS actual"),
-            F.expr(f"greatest(sum(IF(counted_on = prior_date, count, 0)) / prior_n, {PSI_SHARE_FLOOR}) AS expected"),
+            F.expr("sum(IF(counted_on = as_of_date, count, 0)) / n AS actual"),
+            F.expr("sum(IF(counted_on = prior_date, count, 0)) / prior_n AS expected"),
         )
         .groupBy(comparison)
-        .agg(F.expr("sum((actual - expected) * ln(actual / expected)) AS psi"))
+        .agg(_psi())
     )
+
+
+def _bin_of(value: Column, edges: Column) -> Column:
+    """The number of edges strictly below a value; -1 for a missing one."""
+    return F.when(value.isNull(), -1).otherwise(sum(indicator(edges[at] < value) for at in range(PSI_BINS - 1)))
+
+
+def _psi() -> Column:
+    """Aggregate over bins with their `actual` and `expected` shares, which are null or 0 for an empty bin."""
+    actual, expected = (F.greatest(share, F.lit(PSI_SHARE_FLOOR)) for share in ("actual", "expected"))
+    return F.sum((actual - expected) * F.ln(actual / expected)).alias("psi")

@@ -1,5 +1,6 @@
 """Whether scoring runs delivered what they should have, and what became of their scores."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,8 @@ from lapsewatch.operators.search import count_at_most
 
 AUDIT_KEY = ("run_id", "as_of_date", "model_name", "model_version", "feature_version")
 
+WAITING_DAYS = (0, 30, 60, 90, 180, 365)
+
 
 def due_runs(score_log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per run date, the models that were `due`: those logged on that date or before."""
@@ -77,6 +80,25 @@ def cohort_metrics(cohorts: DataFrame) -> DataFrame:
     return levels.join(report, list(RUN_KEY))
 
 
+def reporting_lag(terminations: DataFrame, waiting_days: Sequence[int] = WAITING_DAYS) -> DataFrame:
+    """Per quarter, the share of its standing lapses that had been reported some `days_waited` after its end.
+
+    Notices come late, so a cohort measured too early shows too few lapses. The older quarters tell how long
+    to wait; the latest ones look more complete than they are, as their late notices have yet to come.
+    """
+    quarter_end = F.last_day(F.add_months(F.trunc("effective_date", "quarter"), 2))
+    lags = terminations.where("is_lapse").groupBy(
+        quarter_end.alias("quarter_end"), F.datediff("reported_at", quarter_end).alias("lag")
+    )
+    return (
+        lags.count()
+        .withColumn("days_waited", F.explode(F.lit(list(waiting_days))))
+        .groupBy("quarter_end", "days_waited")
+        .agg(F.expr("sum(count) AS lapses"), F.expr("sum(IF(lag <= days_waited, count, 0)) AS reported"))
+        .withColumn("reported_share", F.expr("reported / lapses"))
+    )
+
+
 def audit_trail(score_log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per run: what it wrote, what still stands, and what rests on a snapshot corrected since.
 

@@ -1,10 +1,16 @@
 """From current scores to contact lists, per model and run date."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.domain import HIGH_RISK, RUN_KEY
+from lapsewatch.domain import CENSOR_DATE, HIGH_RISK, RUN_KEY
+from lapsewatch.features.outcomes import with_outcome
+from lapsewatch.features.records import SCORE_KEY
 from lapsewatch.functions.arrays import constant_array
+from lapsewatch.functions.dates import horizon_end
 from lapsewatch.functions.numbers import finite
 from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.execution import materialize
@@ -112,3 +118,32 @@ def expected_value_curve(valued: DataFrame) -> DataFrame:
     )
     best_first = run.orderBy(F.desc("total_value"), F.desc("threshold_percent"))
     return curve.withColumn("is_best", F.row_number().over(best_first) == 1)
+
+
+def backtest_rules(valued: DataFrame, terminations: DataFrame, observed_until: date = CENSOR_DATE) -> DataFrame:
+    """What each contact `rule` would have reached and earned in the runs whose outcomes are known.
+
+    The rules are 'top_k', 'threshold' and 'budget' with their defaults, and 'everyone' as a yardstick.
+    `expected_value` is what the scores promised; `realised_value` counts a saved margin only where the
+    policy did lapse. Contacts without a price count in neither. A rule that contacts nobody has no row.
+    """
+    past = valued.where(horizon_end("as_of_date") <= observed_until)
+    needed = past.select(*SCORE_KEY, "lapse_risk", "model_version", "expected_value", *_ECONOMICS)
+    rows = materialize(with_outcome(needed, terminations, observed_until))
+    lists = {"top_k": riskiest(rows), "threshold": above_threshold(rows), "budget": within_budget(rows)}
+    picks = (contacts.select(*SCORE_KEY, F.lit(rule).alias("rule")) for rule, contacts in lists.items())
+    all_lapses = F.max("lapses_reached").over(Window.partitionBy(*RUN_KEY))
+    return (
+        rows.join(reduce(DataFrame.union, picks), list(SCORE_KEY))
+        .unionByName(rows.withColumn("rule", F.lit("everyone")))
+        .groupBy(*RUN_KEY, "rule")
+        .agg(
+            F.expr("count(*) AS contacts"),
+            F.expr("count_if(outcome = 'lapsed') AS lapses_reached"),
+            F.expr("sum(contact_cost) AS total_cost"),
+            F.expr("sum(expected_value) AS expected_value"),
+            F.expr("sum(IF(outcome = 'lapsed', margin_saved * save_rate, 0) - contact_cost) AS realised_value"),
+        )
+        .fillna(0)
+        .withColumn("capture_rate", F.try_divide("lapses_reached", all_lapses))
+    )

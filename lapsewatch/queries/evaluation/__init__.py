@@ -52,6 +52,11 @@ def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.head_to_head(inputs.holdout(spark, data_dir), ["split"], _CASE, "logreg", "network")
 
 
+def roc_auc_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the network's lead over the baseline is more than chance: the ROC-AUC gap with its 95% interval."""
+    return comparison.roc_auc_gap_interval(inputs.holdout(spark, data_dir), ["split"], _CASE, "logreg", "network")
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """PR-AUC and ROC-AUC within known limits, without ranking the cases."""
     return approximate.approx_ranking_metrics(inputs.holdout(spark, data_dir), _GROUP)

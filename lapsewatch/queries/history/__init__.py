@@ -28,6 +28,11 @@ def agent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.agent_features(inputs.current_snapshots(spark, data_dir), policies, notices)
 
 
+def premium_change_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each policy's premium and billing frequency have changed since its previous snapshot."""
+    return behaviour.premium_change_features(inputs.scorable_snapshots(spark, data_dir))
+
+
 def term_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each term policy is from renewal, the end of level premiums and its next repricing."""
     return term.term_features(inputs.scorable_snapshots(spark, data_dir), load(spark, data_dir, "products"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.features.panel import in_split
 from lapsewatch.monitoring import drift, exposure, ledger, quality, runs
 from lapsewatch.plans import controls
 from lapsewatch.queries import inputs
@@ -41,6 +42,12 @@ def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_psi(inputs.scorable_snapshots(spark, data_dir))
 
 
+def training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the saved network's features has moved from the training period on each run date."""
+    train, encoder = in_split(inputs.panel(spark, data_dir), "train"), inputs.saved_model(spark, data_dir).encoder
+    return drift.training_drift(train, inputs.scorable_snapshots(spark, data_dir), encoder)
+
+
 def category_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts in product, channel and policyholder mix from one run date to the next."""
     channels = load(spark, data_dir, "policies").select("policy_id", "channel")
@@ -73,6 +80,11 @@ def matured_cohort_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
     return controls.write_cohort_metrics(score_log, notices, inputs.output_folder(spark, out_dir))
 
 
+def lapse_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after each quarter its lapses were known, and so how long to wait before measuring a run."""
+    return runs.reporting_lag(inputs.terminations(spark, data_dir))
+
+
 def premium_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected lapses and premium at risk per run and product from calibrated scores, against the actuals."""
     scores, scorable = inputs.current_scores(spark, data_dir), inputs.scorable_snapshots(spark, data_dir)

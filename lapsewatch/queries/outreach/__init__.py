@@ -30,6 +30,11 @@ def expected_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return outreach.expected_value_curve(_valued_scores(spark, data_dir))
 
 
+def outreach_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lapses that each contact rule would have reached in past runs, and its promised and realised value."""
+    return outreach.backtest_rules(_valued_scores(spark, data_dir), inputs.terminations(spark, data_dir))
+
+
 def _valued_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     policies, products = load(spark, data_dir, "policies"), load(spark, data_dir, "products")
     return outreach.with_expected_value(inputs.current_scores(spark, data_dir), policies, products)

@@ -17,7 +17,6 @@ from lapsewatch.sources.tables import is_parquet, read_table
 # A field is quoted with inner quotes doubled, or has neither quotes nor commas. The quantifiers are
 # possessive, so matching never backtracks or recurses, however long the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
 # Ways to write a missing value.
@@ -49,7 +48,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     misfits = names_where({name: F.expr(f"{name} IS NULL AND {name}_text IS NOT NULL") for name in POLICY_FIELDS})
     reason = (
         F.when(F.col("header_lacks") != "", F.concat(F.lit("header lacks "), "header_lacks"))
-        .when(F.col("fields").isNull(), "broken quoting")
+        .when(~_is_well_quoted("line_text", "fields"), "broken quoting")
         .when(F.size("fields") != F.col("width"), F.format_string("%d fields, not %d", F.size("fields"), "width"))
         .when(F.size(misfits) > 0, F.concat(F.lit("bad value for "), F.array_join(misfits, ", ")))
     )
@@ -90,9 +89,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     first = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
     )
-    names = F.transform(_fields(F.translate(F.lower("header"), ".", "_")), _value)
+    split = first.withColumn("fields", _fields(F.col("header")))
+    names = F.transform("fields", lambda field: _value(F.translate(F.lower(field), ".", "_")))
     wanted = F.lit(list(POLICY_FIELDS))
-    return first.withColumn("names", F.coalesce(names, F.array())).select(
+    return split.withColumn("names", F.when(_is_well_quoted("header", "fields"), names).otherwise(F.array())).select(
         "file_name",
         "header_id",
         F.size("names").alias("width"),
@@ -102,8 +102,12 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if its quoting is broken."""
-    return F.when(line.rlike(_WELL_QUOTED), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1))
+    """A line's fields, still quoted, up to the first one whose quoting is broken."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+
+
+def _is_well_quoted(line: str, fields: str) -> Column:
+    return F.array_join(fields, ",") == F.col(line)
 
 
 def _value(field: Column) -> Column:

@@ -13,6 +13,16 @@ REQUEST_FIELDS = ("tenure_qtr", *CATEGORIES, "annual_premium")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The usual payload: only known fields, in any order, each with a short number or an unescaped string as it should be.
+_SPACE = r"[ \t\r\n]*+"
+_PLAIN_VALUES = {
+    "|".join(CATEGORIES): r'"[^"\\\x00-\x1f]*+"',
+    "tenure_qtr": r"[1-9]\d{0,17}+",
+    "annual_premium": r"-?(?:0|[1-9]\d{0,17}+)(?:\.\d{1,20}+)?",
+}
+_PLAIN_MEMBER = "|".join(f'"(?:{names})"{_SPACE}:{_SPACE}{value}{_SPACE}' for names, value in _PLAIN_VALUES.items())
+_PLAIN_OBJECT = rf"\A\{{{_SPACE}(?:{_PLAIN_MEMBER})(?:,{_SPACE}(?:{_PLAIN_MEMBER}))*+\}}\z"
+
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Add the typed features, the list of `faults` and `is_valid` to a table or stream of requests.
@@ -24,11 +34,13 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """
     # Spark's parsers ignore whatever follows the first complete value. No text after a value can both
     # close an array and continue an object, so a payload that parses inside each is exactly one value.
-    # One parse gives each field's text; the other gives variants, which keep its JSON type.
-    parsed = requests.withColumns(
+    # One parse gives each field's text; the other gives variants, which keep its JSON type. A plain
+    # payload's shape and types are already known, which spares it the second and dearer parse.
+    unless_plain = F.expr("IF(_is_plain, NULL, payload)")
+    parsed = requests.withColumn("_is_plain", F.col("payload").rlike(_PLAIN_OBJECT)).withColumns(
         {
-            "_texts": _parse_between("[", "]", f"array<{_fields_as('string')}>"),
-            "_variants": _parse_between('{"body":', "}", f"body {_fields_as('variant')}"),
+            "_texts": _parse_between("[", F.col("payload"), "]", f"array<{_fields_as('string')}>"),
+            "_variants": _parse_between('{"body":', unless_plain, "}", f"body {_fields_as('variant')}"),
         }
     )
     typed = parsed.withColumns(
@@ -39,9 +51,10 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         }
     )
     failing = {name: F.isnull(name) for name in REQUEST_FIELDS} | {"tenure_qtr": ~holds(F.col("tenure_qtr") >= 1)}
-    is_object = F.expr("size(_texts) = 1 AND _variants.body IS NOT NULL")
+    is_object = F.expr("_is_plain OR (size(_texts) = 1 AND _variants.body IS NOT NULL)")
     faults = F.when(is_object, names_where(failing)).otherwise(F.array(F.lit("payload")))
-    return typed.withColumn("faults", faults).withColumn("is_valid", F.size("faults") == 0).drop("_texts", "_variants")
+    checked = typed.withColumn("faults", faults).withColumn("is_valid", F.size("faults") == 0)
+    return checked.drop("_is_plain", "_texts", "_variants")
 
 
 def valid_requests(decoded: DataFrame) -> DataFrame:
@@ -56,15 +69,17 @@ def _fields_as(kind: str) -> str:
     return f"struct<{', '.join(f'{name}: {kind}' for name in REQUEST_FIELDS)}>"
 
 
-def _parse_between(opening: str, closing: str, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit(opening), "payload", F.lit(closing)), schema, _STRICT_JSON)
+def _parse_between(opening: str, payload: Column, closing: str, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit(opening), payload, F.lit(closing)), schema, _STRICT_JSON)
 
 
 def _string(name: str) -> Column:
     text, variant = f"get(_texts, 0).{name}", f"_variants.body.{name}"
-    return F.expr(f"IF(schema_of_variant({variant}) = 'STRING' AND string({variant}) = {text}, {text}, NULL)")
+    is_string = f"schema_of_variant({variant}) = 'STRING' AND string({variant}) = {text}"
+    return F.expr(f"IF(_is_plain OR ({is_string}), {text}, NULL)")
 
 
 def _number_text(name: str) -> Column:
-    """The digits of a JSON number or of a string. They come from the variant: the text has passed through a double."""
-    return F.when(F.get("_texts", 0)[name].rlike(JSON_NUMBER), F.col(f"_variants.body.{name}").cast("string"))
+    """The digits of a JSON number or string. Unusual ones come from the variant, as the text has been a double."""
+    text, variant = F.get("_texts", 0)[name], F.col(f"_variants.body.{name}")
+    return F.when(F.col("_is_plain"), text).when(text.rlike(JSON_NUMBER), variant.cast("string"))

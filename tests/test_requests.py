@@ -73,6 +73,15 @@ def test_values_that_a_field_takes(spark, field, accepted, refused):
     assert [row["faults"] for row in rows[len(accepted) :]] == [[field]] * len(refused)
 
 
+def test_plain_payloads_decode_like_the_same_values_beside_an_extra_field(spark):
+    members = ['"annual_premium": 0.00001', '"annual_premium": -123456789012345678', '"gender": "{a}, é: [1"']
+    members += ['"annual_premium": 0.12345678901234567891', '"tenure_qtr" :\n999999999999999999']
+    plain = [*map(ending_with, members), '{"gender":"Male"}']
+    extended = [f'{payload[:-1]}, "extra": 1}}' for payload in plain]
+    values = [{**row, "request_id": None, "payload": None} for row in decoded(spark, plain + extended)]
+    assert values[: len(plain)] == values[len(plain) :]
+
+
 def test_faults_are_listed_in_field_order(spark):
     assert decoded(spark, ["{}"])[0]["faults"] == list(REQUEST_FIELDS)
 
