@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.domain import BASELINE_MODEL, DEFAULT_SEED, DEFAULT_TARGET, NETWORK_MODEL
+from lapsewatch.domain import BASELINE_MODEL, CENSOR_DATE, DEFAULT_SEED, DEFAULT_TARGET, HIGH_RISK, NETWORK_MODEL
 from lapsewatch.errors import InputError, ModelError, TooLargeError
 from lapsewatch.explain.coefficients import TOP_COEFFICIENTS
 from lapsewatch.explain.importance import REPEATS
@@ -18,8 +18,9 @@ from lapsewatch.models.network import NetworkSettings
 from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.models.store import load_model, models_from_table
 from lapsewatch.monitoring.report import AlertThresholds
-from lapsewatch.outreach import TOP_K
+from lapsewatch.outreach import DOLLARS_PER_SCORE, TOP_K
 from lapsewatch.plans import (
+    contacts,
     controls,
     end_to_end,
     explanations,
@@ -114,6 +115,16 @@ def score_snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.run_batch_scoring(load(spark, args.data, "policy_snapshots"), models, args.out, args.dates, args.top)
 
 
+def contact_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a contact list per scoring run: the riskiest, all above a threshold, or what a budget pays for."""
+    if args.rule == "budget":
+        return contacts.write_budgeted(inputs.valued_scores(spark, args.data), args.out, args.dollars_per_score)
+    current, policies = inputs.current_scores(spark, args.data), load(spark, args.data, "policies")
+    if args.rule == "threshold":
+        return contacts.write_high_risk(current, policies, args.out, args.threshold)
+    return contacts.write_top_k(current, policies, args.out, args.top)
+
+
 def feature_view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the production feature view and its feature contract."""
     scorable, sources = inputs.scorable_snapshots(spark, args.data), inputs.view_sources(spark, args.data)
@@ -123,7 +134,7 @@ def feature_view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the monitoring report and the escalation list."""
     sources = (load(spark, args.data, table) for table in ("score_log", "policy_snapshots", "terminations"))
-    return controls.write_monitoring_report(*sources, args.out, _settings(AlertThresholds, args))
+    return controls.write_monitoring_report(*sources, args.out, _settings(AlertThresholds, args), args.observed_until)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,7 +151,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         query = _SCORING_STREAMS[args.job](spark, inbox, _model(spark, args.model), args.out, args.every)
     elif args.job == "labels" and args.notices:
         notices = Inbox(args.notices, args.files_per_batch)
-        query = scores.start_labelling(spark, inbox, notices, args.out, every=args.every)
+        query = scores.start_labelling(spark, inbox, notices, args.out, args.observed_until, args.every)
     else:
         raise InputError(f"The {args.job} stream needs {'--notices' if args.job == 'labels' else '--model'}.")
     query.awaitTermination()
@@ -188,7 +199,14 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--top", type=int, default=TOP_K, help="length of each outreach list")
     for dated in (options, command(feature_view, "data")):
         dated.add_argument("--dates", nargs="+", type=date.fromisoformat, help="run dates; by default all")
-    _add_settings(command(monitor, "data"), AlertThresholds)
+    options = command(contact_lists, "data")
+    options.add_argument("rule", choices=["top", "threshold", "budget"])
+    options.add_argument("--top", type=int, default=TOP_K, help="length of each list")
+    options.add_argument("--threshold", type=float, default=HIGH_RISK)
+    options.add_argument("--dollars-per-score", type=float, default=DOLLARS_PER_SCORE, help="sets each run's budget")
+    options = command(monitor, "data")
+    _add_settings(options, AlertThresholds)
+    _add_observed_until(options)
     options = command(merge, "delivery")
     options.add_argument("table", choices=_MERGES)
     options.add_argument("--name", required=True, help="the delivery's name, under which unusable rows are filed")
@@ -196,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=[*_SCORING_STREAMS, *_STREAMS, "labels"])
     options.add_argument("--model", metavar="PATH", help=_MODEL_HELP)
     options.add_argument("--notices", metavar="PATH", help="the folder in which termination notices arrive")
+    _add_observed_until(options)
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--every", help="keep running and poll at this interval, such as '1 minute'")
     command(query, "data").add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
@@ -219,6 +238,11 @@ def _model(spark: SparkSession, source: str) -> RiskModel:
     return models_from_table(read_table(spark, path), name)[0] if name else load_model(spark, path)
 
 
+def _add_observed_until(parser: argparse.ArgumentParser) -> None:
+    explanation = "the last day whose terminations are known; default: %(default)s"
+    parser.add_argument("--observed-until", type=date.fromisoformat, default=CENSOR_DATE, help=explanation)
+
+
 def _add_settings(parser: argparse.ArgumentParser, settings: type) -> None:
     """One option per field of a settings class, typed like its default. Optional fields are whole numbers."""
     special = {

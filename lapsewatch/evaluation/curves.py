@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.evaluation.metrics import TOP_PERCENT, ranked_by_score, top_by_score
+from lapsewatch.evaluation.metrics import TOP_PERCENT, ranked_by_score, score_steps, top_by_score
 from lapsewatch.functions.numbers import lift, quantile_bucket
-from lapsewatch.operators.execution import materialize
-from lapsewatch.operators.ranking import running_totals
 from lapsewatch.operators.selection import quantile_positions, stretches
 
 DECILES = 10
@@ -54,16 +52,13 @@ def lift_table(scored: DataFrame, by: Sequence[str], keys: Sequence[str], bucket
 
 def pr_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score, numbered downwards after an end point numbered 0."""
-    counts = scored.groupBy(*by, "y_prob").agg(F.count("*").alias("n"), F.sum("y_true").alias("positives"))
-    amounts = {"step_no": F.lit(1), "reached": F.col("n"), "caught": F.col("positives")}
-    steps = running_totals(materialize(counts), by, [-F.col("y_prob")], amounts)
     point = F.expr(
         "struct(step_no AS point_no, y_prob AS threshold, caught / reached AS precision_at,"
         " coalesce(try_divide(caught, caught_total), 1D) AS recall_at)"
     )
     end_point = F.expr("struct(0L AS point_no, double(NULL) AS threshold, 1D AS precision_at, 0D AS recall_at)")
     points = F.when(F.col("step_no") == 1, F.array(end_point, point)).otherwise(F.array(point))
-    return steps.select(*by, F.inline(points))
+    return score_steps(scored, by).select(*by, F.inline(points))
 
 
 def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = DECILES) -> DataFrame:

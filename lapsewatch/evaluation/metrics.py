@@ -39,7 +39,7 @@ def usable(scored: DataFrame) -> DataFrame:
 
 def ranked_by_score(scored: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Add `rank` by descending score, and the group's size as `rank_total`."""
-    return with_rank(scored, by, _riskiest_first(keys))
+    return with_rank(scored, by, [-F.col("y_prob"), *keys])
 
 
 def top_by_score(scored: DataFrame, by: Sequence[str], keys: Sequence[str], percent: float = TOP_PERCENT) -> DataFrame:
@@ -53,48 +53,42 @@ def classification_report(
     """Size, base rate, PR-AUC, ROC-AUC, Brier score and top-decile precision and lift per non-empty group.
 
     All of them follow from where the positives stand in the ranking. While positives are few, every row
-    finds its place among them by binary search; beyond `max_broadcast`, all rows are ranked in slices.
-    Either way, a score that is computed on the fly is computed once, or for a positive at most twice.
+    finds its place among them by binary search. Beyond `max_broadcast`, the rows are counted per distinct
+    score and only those counts are sorted. Either way, a score that is computed on the fly is computed
+    once, or for a positive twice.
     """
     rows = scored.select(*by, *keys, "y_true", "y_prob")
-    ordered = _between_positives(rows, by, keys, max_broadcast)
-    if ordered is None:
-        ordered = _ranked_in_slices(rows, by, keys)
-    leads_in_top = F.expr("reached - n") < top_count(F.col("reached_total"), TOP_PERCENT)
-    ties = ordered.groupBy(*by, "y_prob").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(positives) AS positives"),
-        F.expr("sum(squared_error) AS squared_error"),
-        F.expr("max(reached) AS reached"),
-        F.expr("max(caught) AS caught"),
-        F.sum(F.when(leads_in_top, F.col("positives")).otherwise(0)).alias("hits"),
-    )
-    # Products of counts are taken in doubles: on billions of rows they would overflow 64 bits.
-    totals = ties.groupBy(*by).agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(positives) / sum(n) AS base_rate"),
-        F.expr("sum(positives * (caught / reached)) / greatest(sum(positives), 1) AS pr_auc"),
-        F.expr("sum((n - positives) * (caught - positives / 2)) AS ordered_pairs"),
-        F.expr("double(sum(positives)) * sum(n - positives) AS pairs"),
-        F.expr("sum(squared_error) / sum(n) AS brier"),
-        (F.sum("hits") / top_count(F.sum("n"), TOP_PERCENT)).alias("top_decile_rate"),
-    )
-    return (
-        totals.where("n > 0")
-        .withColumn("roc_auc", F.coalesce(F.try_divide("ordered_pairs", "pairs"), F.lit(math.nan)))
-        .select(
-            *by,
-            *CURVE_MEASURES,
-            F.col("top_decile_rate").alias(f"precision_at_{TOP_PERCENT}"),
-            "top_decile_rate",
-            lift(F.col("top_decile_rate"), F.col("base_rate")).alias("lift_at_decile"),
-        )
+    steps = _steps_by_search(rows, by, keys, max_broadcast)
+    if steps is None:
+        rows = materialize(rows)
+        hits = precision_at_k(rows, by, keys, [TOP_PERCENT]).select(*by, "hits")
+        steps = score_steps(rows, by).unionByName(hits, allowMissingColumns=True)
+    top_rate = F.sum("hits") / top_count(F.sum("n"), TOP_PERCENT)
+    return _curve_measures(steps, by, top_rate.alias("top_decile_rate")).select(
+        *by,
+        *CURVE_MEASURES,
+        F.col("top_decile_rate").alias(f"precision_at_{TOP_PERCENT}"),
+        "top_decile_rate",
+        lift(F.col("top_decile_rate"), F.col("base_rate")).alias("lift_at_decile"),
     )
 
 
 def curve_metrics(scored: DataFrame, by: Sequence[str], max_broadcast: int = MAX_BROADCAST_POSITIVES) -> DataFrame:
     """The measures of `classification_report` that break no ties, and so need no keys."""
-    return classification_report(scored, by, [], max_broadcast).select(*by, *CURVE_MEASURES)
+    rows = scored.select(*by, "y_true", "y_prob")
+    steps = _steps_by_search(rows, by, [], max_broadcast)
+    return _curve_measures(score_steps(rows, by) if steps is None else steps, by)
+
+
+def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, numbered downwards as `step_no`, with `n` and `positives`.
+
+    `reached` and `caught` count the rows and positives that score at least as high; `reached_total`
+    and `caught_total` count those of the whole group. `scored` is read once.
+    """
+    counts = materialize(scored.groupBy(*by, "y_prob").agg(*_step_sums()))
+    amounts = {"step_no": F.lit(1), "reached": F.col("n"), "caught": F.col("positives")}
+    return running_totals(counts, by, [-F.col("y_prob")], amounts)
 
 
 def precision_at_k(
@@ -127,12 +121,7 @@ def precision_at_k(
     )
 
 
-def _riskiest_first(keys: Sequence[str]) -> list[Column | str]:
-    return [-F.col("y_prob"), *keys]
-
-
-def _stretch_sums() -> list[Column]:
-    """What is kept of a stretch of consecutive ranks. Unless its rows tie in full, only the first can be positive."""
+def _step_sums() -> list[Column]:
     return [
         F.expr("count(*) AS n"),
         F.expr("sum(y_true) AS positives"),
@@ -140,36 +129,52 @@ def _stretch_sums() -> list[Column]:
     ]
 
 
-def _between_positives(rows: DataFrame, by: Sequence[str], keys: Sequence[str], limit: int) -> DataFrame | None:
-    """At most three stretches per positive, with running totals; None if there are too many positives."""
-    keyed = rows.select("*", group_key(by), F.struct((-F.col("y_prob")).alias("negated"), *keys).alias("_key"))
+def _curve_measures(steps: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """The measures of steps as in `score_steps`. Steps without positives may span several scores."""
+    # Products of counts are taken in doubles: on billions of rows they would overflow 64 bits.
+    ordered_pairs = F.expr("sum((n - positives) * (caught - positives / 2))")
+    pairs = F.expr("double(sum(positives)) * sum(n - positives)")
+    measured = steps.groupBy(*by).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(positives) / sum(n) AS base_rate"),
+        F.expr("sum(positives * (caught / reached)) / greatest(sum(positives), 1) AS pr_auc"),
+        F.coalesce(F.try_divide(ordered_pairs, pairs), F.lit(math.nan)).alias("roc_auc"),
+        F.expr("sum(squared_error) / sum(n) AS brier"),
+        *others,
+    )
+    return measured.where("n > 0")
+
+
+def _steps_by_search(rows: DataFrame, by: Sequence[str], keys: Sequence[str], limit: int) -> DataFrame | None:
+    """A step per score of a positive and per gap between two, with the top decile's `hits` in each.
+
+    None if there are more than `limit` positives.
+    """
+    # Without keys, the search compares bare numbers, which is faster than comparing structs.
+    sort_key = F.struct((-F.col("y_prob")).alias("negated"), *keys) if keys else -F.col("y_prob")
+    keyed = rows.select("*", group_key(by), sort_key.alias("_key"))
     found = sorted_arrays_if_few(keyed.where("y_true = 1"), GROUP, "_key", "_positives", limit)
     if found is None:
         return None
     positives, longest = found
     placed = count_at_most(keyed.join(positives, GROUP, "left"), "_passed", F.col("_key"), F.col("_positives"), longest)
-    # Rows that tie with the positive before or after them stay apart from those strictly in between.
-    tied = "y_true = 1 OR -y_prob IN (get(_positives, _passed - 1).negated, get(_positives, _passed).negated)"
-    sums = placed.groupBy(*by, "_passed", F.expr(f"IF({tied}, y_prob, NULL) AS _tied_score")).agg(
-        F.expr("max(y_prob) AS y_prob"), *_stretch_sums()
-    )
-    so_far = Window.partitionBy(*by).orderBy("_passed", F.desc("y_prob"))
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sums.withColumns(
-        {
-            "reached": F.sum("n").over(so_far),
-            "reached_total": F.sum("n").over(whole),
-            "caught": F.sum("positives").over(so_far),
-        }
-    )
 
+    # From one positive to the next, rows tie with the first, lie strictly between, or tie with the second.
+    neighbours = (F.get("_positives", F.col("_passed") - back) for back in (1, 0))
+    ties = (-F.col("y_prob")).isin(*(positive["negated"] if keys else positive for positive in neighbours))
+    tied_score = F.when(ties | (F.col("y_true") == 1), F.col("y_prob"))
+    parts = placed.groupBy(*by, "_passed", tied_score).agg(F.expr("max(y_prob) AS y_prob"), *_step_sums())
 
-def _ranked_in_slices(rows: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """One stretch per row, or without keys per distinct score, with running totals."""
-    if keys:
-        sums = materialize(rows).selectExpr(
-            "*", "1 AS n", "y_true AS positives", "(y_prob - y_true) * (y_prob - y_true) AS squared_error"
+    # A group now has at most three rows per positive, and only the first rank of each can be a positive.
+    so_far = Window.partitionBy(*by).orderBy("_passed", F.desc("y_prob"))
+    size = F.sum("n").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        parts.withColumns({"reached": F.sum("n").over(so_far), "caught": F.sum("positives").over(so_far)})
+        .withColumn("_top", top_count(size, TOP_PERCENT))
+        .groupBy(*by, "y_prob")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "positives", "squared_error")),
+            *(F.max(name).alias(name) for name in ("reached", "caught")),
+            F.expr("sum(IF(reached - n < _top, positives, 0)) AS hits"),
         )
-    else:
-        sums = materialize(rows.groupBy(*by, "y_prob").agg(*_stretch_sums()))
-    return running_totals(sums, by, _riskiest_first(keys), {"reached": F.col("n"), "caught": F.col("positives")})
+    )

@@ -57,12 +57,13 @@ def training_drift(train: DataFrame, scorable: DataFrame, encoder: Encoder) -> D
     values = train.withColumns(numbers).unpivot([], list(numbers), "feature", "value")
     histogram = materialize(values.groupBy(values.columns).agg(F.count("*").alias("n")))
     bins = {name: F.col(encoded_name(name)) for name in encoder.cat_cols} | {
-        row["feature"]: _bin_of(numbers[row["feature"]], constant_array(row["edges"], "double"))
+        row["feature"]: _bin_of(F.col(row["feature"]), constant_array(row["edges"], "double"))
         for row in collect_bounded(_summaries(histogram, ["feature"]), "features")
     }
 
     def shares(rows: DataFrame, by: Sequence[str], output: str) -> DataFrame:
-        binned = encoder.encode(rows).withColumns(bins).unpivot(list(by), list(bins), "feature", "bin")
+        encoded = encoder.encode(rows.withColumns(numbers))
+        binned = encoded.withColumns(bins).unpivot(list(by), list(bins), "feature", "bin")
         total = F.sum("count").over(Window.partitionBy(*by, "feature"))
         return binned.groupBy(binned.columns).count().select(*binned.columns, (F.col("count") / total).alias(output))
 

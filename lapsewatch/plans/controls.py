@@ -1,8 +1,10 @@
 """Writing the controls around production scoring."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from lapsewatch.domain import RUN_KEY
+from lapsewatch.domain import CENSOR_DATE, RUN_KEY
 from lapsewatch.evaluation.curves import calibration_table
 from lapsewatch.features.encoding import Encoder
 from lapsewatch.features.records import current_scores, current_snapshots, standing_terminations
@@ -34,9 +36,12 @@ def check_completeness(score_log: DataFrame, snapshots: DataFrame, out_dir: str)
     return runs.run_completeness(reconciled, due)
 
 
-def write_cohort_metrics(score_log: DataFrame, notices: DataFrame, out_dir: str) -> DataFrame:
+def write_cohort_metrics(
+    score_log: DataFrame, notices: DataFrame, out_dir: str, observed_until: date = CENSOR_DATE
+) -> DataFrame:
     """Write the quality and the reliability table of every run whose outcomes are known."""
-    cohorts = materialize(runs.matured_cohorts(current_scores(score_log), standing_terminations(notices)))
+    terminations = standing_terminations(notices)
+    cohorts = materialize(runs.matured_cohorts(current_scores(score_log), terminations, observed_until))
     return concurrently(
         score_log.sparkSession,
         lambda: write_table(runs.cohort_metrics(cohorts), table_path(out_dir, "cohort_metrics")),
@@ -50,9 +55,10 @@ def write_monitoring_report(
     notices: DataFrame,
     out_dir: str,
     thresholds: AlertThresholds = AlertThresholds(),
+    observed_until: date = CENSOR_DATE,
 ) -> DataFrame:
     """Replace the report, and the escalation list of its rows with alerts."""
-    report = monitoring_report(score_log, snapshots, notices, thresholds)
+    report = monitoring_report(score_log, snapshots, notices, thresholds, observed_until)
     report = write_table(report, table_path(out_dir, "monitoring_report"))
     write_table(report.where("size(alerts) > 0"), table_path(out_dir, "escalations"))
     return report

@@ -43,12 +43,6 @@ def write_routed_scores(rows: DataFrame, route: str, models: Mapping[str, RiskMo
     return write_table(score_by_route(routed, route, models), out_path)
 
 
-def write_contact_lists(contacts: DataFrame, out_path: str) -> DataFrame:
-    """Write one folder per model and run date. Each list names its run, so it can be handed on by itself."""
-    folders = {"model": F.url_encode("model_name"), "run_date": F.col("as_of_date")}
-    return write_table(contacts.withColumns(folders), out_path, list(folders)).drop(*folders)
-
-
 def run_batch_scoring(
     snapshots: DataFrame,
     models: Sequence[RiskModel],

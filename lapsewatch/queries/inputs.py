@@ -12,6 +12,7 @@ from lapsewatch.features.panel import PanelSettings, build_panel
 from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.models.store import models_from_table
 from lapsewatch.operators.execution import materialize, spread
+from lapsewatch.outreach import with_expected_value
 from lapsewatch.sources.files import fresh_folder
 from lapsewatch.sources.tables import load, read_table, table_path
 
@@ -55,6 +56,11 @@ def current_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(current_scores(spark, data_dir).select(*records.SCORE_KEY, "lapse_risk"))
 
 
+def valued_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    policies, products = load(spark, data_dir, "policies"), load(spark, data_dir, "products")
+    return with_expected_value(current_scores(spark, data_dir), policies, products)
+
+
 def terminations(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.standing_terminations(load(spark, data_dir, "terminations"))
 

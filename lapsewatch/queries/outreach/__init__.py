@@ -3,43 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import outreach
-from lapsewatch.plans.scoring import write_contact_lists
+from lapsewatch.plans import contacts
 from lapsewatch.queries import inputs
-from lapsewatch.sources.tables import load, table_path
+from lapsewatch.sources.tables import load
 
 
 def outreach_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's list of its thousand riskiest policies, with agent and channel."""
-    contacts = outreach.riskiest(inputs.current_risks(spark, data_dir))
-    return _write_lists(outreach.with_contact_route(contacts, load(spark, data_dir, "policies")), out_dir, "top_k")
+    scores, policies = inputs.current_scores(spark, data_dir), load(spark, data_dir, "policies")
+    return contacts.write_top_k(scores, policies, inputs.output_folder(spark, out_dir))
 
 
 def outreach_threshold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's list of all high-risk policies, with agent and channel."""
-    contacts = outreach.above_threshold(inputs.current_scores(spark, data_dir))
-    return _write_lists(outreach.with_contact_route(contacts, load(spark, data_dir, "policies")), out_dir, "high_risk")
+    scores, policies = inputs.current_scores(spark, data_dir), load(spark, data_dir, "policies")
+    return contacts.write_high_risk(scores, policies, inputs.output_folder(spark, out_dir))
 
 
 def outreach_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's list of the most valuable contacts that its budget pays for."""
-    return _write_lists(outreach.within_budget(_valued_scores(spark, data_dir)), out_dir, "budgeted")
+    return contacts.write_budgeted(inputs.valued_scores(spark, data_dir), inputs.output_folder(spark, out_dir))
 
 
 def expected_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, cost and expected value at every risk threshold, with each run's best threshold."""
-    return outreach.expected_value_curve(_valued_scores(spark, data_dir))
+    return outreach.expected_value_curve(inputs.valued_scores(spark, data_dir))
 
 
 def outreach_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lapses that each contact rule would have reached in past runs, and its promised and realised value."""
-    return outreach.backtest_rules(_valued_scores(spark, data_dir), inputs.terminations(spark, data_dir))
-
-
-def _valued_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    policies, products = load(spark, data_dir, "policies"), load(spark, data_dir, "products")
-    return outreach.with_expected_value(inputs.current_scores(spark, data_dir), policies, products)
-
-
-def _write_lists(contacts: DataFrame, out_dir: str | None, kind: str) -> DataFrame:
-    folder = inputs.output_folder(contacts.sparkSession, out_dir)
-    return write_contact_lists(contacts, table_path(folder, f"{kind}_contacts"))
+    return outreach.backtest_rules(inputs.valued_scores(spark, data_dir), inputs.terminations(spark, data_dir))

@@ -7,7 +7,6 @@ Here each line is split by a regular expression in the JVM and read by its own f
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arrays import names_where
 from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.ranking import with_rank
 from lapsewatch.sources.policy_files import in_file_order, parse_field
@@ -41,16 +40,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .where("line_id != header_id AND line_text != ''")
         .withColumn("fields", _fields(F.col("line_text")))
     )
-    texts = data.withColumns(
-        {f"{name}_text": _value(F.expr(f"get(fields, positions[{at}] - 1)")) for at, name in enumerate(POLICY_FIELDS)}
-    )
-    typed = texts.withColumns({name: parse_field(F.col(f"{name}_text"), kind) for name, kind in POLICY_FIELDS.items()})
-    misfits = names_where({name: F.expr(f"{name} IS NULL AND {name}_text IS NOT NULL") for name in POLICY_FIELDS})
+    texts = data.withColumn("texts", F.transform("positions", lambda position: _value(F.get("fields", position - 1))))
+    misfits = [
+        F.when(F.expr(f"{name} IS NULL AND texts[{at}] IS NOT NULL"), name)
+        for at, (name, kind) in enumerate(POLICY_FIELDS.items())
+        if kind != "string"
+    ]
+    typed = _with_typed_fields(texts).withColumn("misfits", F.concat_ws(", ", *misfits))
     reason = (
         F.when(F.col("header_lacks") != "", F.concat(F.lit("header lacks "), "header_lacks"))
         .when(~_is_well_quoted("line_text", "fields"), "broken quoting")
         .when(F.size("fields") != F.col("width"), F.format_string("%d fields, not %d", F.size("fields"), "width"))
-        .when(F.size(misfits) > 0, F.concat(F.lit("bad value for "), F.array_join(misfits, ", ")))
+        .when(F.col("misfits") != "", F.concat(F.lit("bad value for "), "misfits"))
     )
     return typed.withColumn("reason", reason).select(
         "line_id", "file_name", "reason", F.expr("IF(reason IS NULL, NULL, line_text) AS line_text"), *POLICY_FIELDS
@@ -101,6 +102,23 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_typed_fields(lines: DataFrame) -> DataFrame:
+    """Add the policy fields, parsed from their `texts`.
+
+    Fields of one type share a parser. A copy for each would make the generated method too long for the
+    JVM to compile, and parsing more than twice as slow.
+    """
+
+    def parsed(names: list[str], kind: str) -> Column:
+        texts = F.array(*(F.col("texts")[list(POLICY_FIELDS).index(name)] for name in names))
+        return F.transform(texts, lambda text: parse_field(text, kind))
+
+    by_kind = {kind: [name for name in POLICY_FIELDS if POLICY_FIELDS[name] == kind] for kind in POLICY_FIELDS.values()}
+    return lines.withColumns({f"{kind}_values": parsed(names, kind) for kind, names in by_kind.items()}).withColumns(
+        {name: F.col(f"{kind}_values")[at] for kind, names in by_kind.items() for at, name in enumerate(names)}
+    )
+
+
 def _fields(line: Column) -> Column:
     """A line's fields, still quoted, up to the first one whose quoting is broken."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)

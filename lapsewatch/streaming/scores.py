@@ -1,7 +1,7 @@
 """Keeping score distributions and outcome labels current as scores, reruns and notices arrive.
 
-Each batch is upserted, and what depends on the runs or policies in it is derived again from the stored
-winners. A replaced score is thus withdrawn, and a replayed batch changes nothing.
+Each batch is upserted, and what it can have changed is derived again from the stored winners. A replaced
+score is thus withdrawn, and a replayed batch changes nothing.
 """
 
 from datetime import date
@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewatch.domain import CENSOR_DATE, RUN_KEY
 from lapsewatch.features.outcomes import with_outcome
 from lapsewatch.features.records import SCORE_KEY, SCORE_VERSION, is_valid_score, standing
+from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.execution import cached
-from lapsewatch.operators.versions import latest
 from lapsewatch.plans.upserts import merge_scores, notice_table, score_table
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.keyed_table import BY_RUN_DATE, KeyedTable
 from lapsewatch.sources.schemas import TABLES
 from lapsewatch.streaming.runner import Inbox, start
 
@@ -62,18 +62,20 @@ def start_labelling(
     """Keep the outcome of every current score, revising it when a notice arrives, is corrected or rescinded.
 
     A stream-stream join could not take back a label that it has emitted, so both feeds go through one
-    query into stored tables.
+    query into stored tables. A batch writes only its own scores and the labels that its notices change.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         label_table, notices_seen = _label_table(batch.sparkSession, out_dir), notice_table(batch.sparkSession, out_dir)
-        notices_seen.upsert(batch.where("notice_id IS NOT NULL"))
-        policies = batch.select("policy_id").distinct()
-        stored = label_table.read().join(policies, "policy_id", "left_semi").select(*TABLES["score_log"])
-        current = latest(stored.union(batch.where(is_valid_score()).select(stored.columns)), SCORE_KEY, SCORE_VERSION)
-        terminations = standing(notices_seen.read().join(policies, "policy_id", "left_semi"))
-        relabelled = with_outcome(current, terminations, observed_until)
-        with cached(relabelled.withColumn("batch_id", F.lit(batch_id))) as rows:
+        new_notices = batch.where("notice_id IS NOT NULL")
+        candidates = batch.where(is_valid_score()).selectExpr(*TABLES["score_log"], "string(NULL) AS stored_outcome")
+        if notices_seen.upsert(new_notices):
+            notified = broadcast_if_small(new_notices.select("policy_id").distinct())
+            revisited = label_table.read().join(notified, "policy_id", "left_semi")
+            candidates = candidates.union(revisited.select(*TABLES["score_log"], "outcome"))
+        labelled = with_outcome(candidates, standing(notices_seen.read()), observed_until)
+        changed = labelled.where("outcome IS DISTINCT FROM stored_outcome")
+        with cached(changed.withColumn("batch_id", F.lit(batch_id))) as rows:
             label_table.upsert(rows)
 
     score_feed, notice_feed = scores.stream(spark, "score_log"), notices.stream(spark, "terminations")
@@ -100,4 +102,6 @@ def _distribution_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 
 
 def _label_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(out_dir, "labels"), _LABELS, SCORE_KEY, ["batch_id"])
+    """The latest score wins, and of its labels the one given last."""
+    version = [*SCORE_VERSION, "batch_id"]
+    return KeyedTable(spark, files.join(out_dir, "labels"), _LABELS, SCORE_KEY, version, BY_RUN_DATE)

@@ -39,11 +39,13 @@ def test_from_a_raw_export_to_scored_requests(spark, lapsewatch, out, capsys):
 def test_production_commands(spark, lapsewatch, small_tables, tmp_path, out):
     write_file(tmp_path / "out" / "inbox" / "first.parquet", "score_requests", [{"payload": "{}"}])
     lapsewatch("score-snapshots --data {data} --dates 2008-12-31 --top 7 --out {out}")
+    lapsewatch("contact-lists top --top 2 --data {data} --out {out}")
     lapsewatch("merge notices --delivery {data}/terminations.parquet --name all --out {out}")
     lapsewatch("stream answers --inbox {out}/inbox --model {data}/saved_models.parquet#network_v3 --out {out}")
     lapsewatch("query split_summary --data {data} --out {out}")
 
     assert spark.read.parquet(f"{out}/outreach.parquet").count() == 2 * 7
+    assert tuples(spark.read.parquet(f"{out}/top_k_contacts.parquet").select("contact_rank").distinct()) == [(1,), (2,)]
     assert_same_rows(stored_terminations(spark, out), run_sql("termination_upsert", small_tables))
     assert tuples(answers(spark, out), "accepted") == [(False,)]
     assert_same_rows(spark.read.parquet(f"{out}/result.parquet"), run_sql("split_summary", small_tables))

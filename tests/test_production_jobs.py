@@ -8,9 +8,10 @@ from lapsewatch.domain import RUN_KEY
 from lapsewatch.errors import InputError
 from lapsewatch.features.view import Sources
 from lapsewatch.monitoring.report import AlertThresholds
+from lapsewatch.plans.contacts import write_contact_lists
 from lapsewatch.plans.controls import check_completeness, write_monitoring_report
 from lapsewatch.plans.refresh import write_feature_view
-from lapsewatch.plans.scoring import run_batch_scoring, write_contact_lists
+from lapsewatch.plans.scoring import run_batch_scoring
 from lapsewatch.queries import history, inputs, monitoring
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import load, table_path

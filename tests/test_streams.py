@@ -1,6 +1,6 @@
 """Each stream gets the same result from scrambled files, across a restart and a replayed batch."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +12,7 @@ from lapsewatch.sources.tables import load
 from lapsewatch.streaming import payments, requests, scores, snapshots
 from lapsewatch.streaming.runner import Inbox
 from tests.builders import network_model, write_file
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, file_times, run_sql, tuples
 
 # Each job's result, its tables, whether it takes a model, how it starts and how its output is read.
 JOBS = [
@@ -102,3 +102,21 @@ def test_a_band_that_a_rerun_empties_disappears(spark, tmp_path, out):
     deliver({"lapse_risk": 0.25})
     deliver({"lapse_risk": 1.0, "run_id": 2})
     assert tuples(scores.distributions(spark, out), "band", "n", "mean_score", "share") == [(9, 1, 1, 1)]
+
+
+def test_a_new_run_leaves_stored_labels_alone_and_a_notice_revises_them(spark, tmp_path, out):
+    notices, next_run = tmp_path / "notices", date(2007, 9, 30)
+    notices.mkdir()
+    deliver = feed(spark, tmp_path, "score_log", scores.start_labelling, Inbox(str(notices)), out)
+    deliver({"lapse_risk": 0.25})
+    first_run = file_times(join(out, "labels", "data", "part=2007-06-30"))
+    deliver({"lapse_risk": 0.5, "run_id": 2, "as_of_date": next_run})
+    assert first_run and first_run == file_times(join(out, "labels", "data", "part=2007-06-30"))
+
+    write_file(notices / "lapse.parquet", "terminations", [{"effective_date": date(2007, 8, 1)}])
+    deliver({"lapse_risk": 0.9, "run_id": 0})
+    assert tuples(scores.labels(spark, out), "lapse_risk", "outcome") == [(0.25, "lapsed"), (0.5, "already_ended")]
+    rescission = {"notice_id": 2, "cause": "rescinded", "reported_at": datetime(2008, 1, 1)}
+    write_file(notices / "rescission.parquet", "terminations", [rescission])
+    deliver()
+    assert tuples(scores.labels(spark, out), "lapse_risk", "outcome") == [(0.25, "stayed"), (0.5, "stayed")]
