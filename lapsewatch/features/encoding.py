@@ -11,6 +11,7 @@ from lapsewatch.domain import CATEGORIES, MISSING, NUMBERS, UNKNOWN
 from lapsewatch.errors import InputError
 from lapsewatch.functions.arrays import constant_array
 from lapsewatch.functions.numbers import finite, is_finite
+from lapsewatch.functions.text import category
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame
 from lapsewatch.operators.execution import concurrently, materialize
 from lapsewatch.operators.ranking import with_rank
@@ -58,6 +59,18 @@ def category_vocabulary(train: DataFrame, categories: Sequence[str] = CATEGORIES
     )
 
 
+def with_category_ids(rows: DataFrame, vocabulary: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Add `x_cat`, the ids that a stored `category_vocabulary` of any size gives the row's values.
+
+    A column with few values is looked up by broadcast; only one with very many costs a shuffle.
+    """
+    ids = [encoded_name(name) for name in categories]
+    for name, output in zip(categories, ids):
+        own = vocabulary.where(F.col("feature") == name).select("category", "category_id").toDF("_value", output)
+        rows = rows.join(broadcast_if_small(own), category(name) == F.col("_value"), "left").drop("_value")
+    return rows.fillna(0, ids).withColumn("x_cat", F.array(*ids)).drop(*ids)
+
+
 def numeric_moments(train: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
     """Mean and population deviation of each column's finite values. A constant column has deviation 1."""
 

@@ -4,6 +4,7 @@ Each quarter in which a policy was at risk becomes one row, labelled with what h
 horizon after it. The expansion is a narrow `explode`: it needs no join and no shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES, CAUSES, CENSOR_DATE, MARKET_CHANGE, TRAIN_END, VAL_END
 from lapsewatch.errors import InputError
-from lapsewatch.functions.dates import quarters_crossed, time_split
-from lapsewatch.functions.numbers import finite, holds, indicator
+from lapsewatch.functions.dates import months_crossed, quarters_crossed, time_split
+from lapsewatch.functions.numbers import finite, holds, indicator, quotient
 from lapsewatch.operators.selection import stretches, value_at
 from lapsewatch.sources.schemas import require_columns
 
@@ -117,23 +118,28 @@ def survival_base(policies: DataFrame, settings: PanelSettings = PanelSettings()
     )
 
 
-def build_panel(policies: DataFrame, settings: PanelSettings = PanelSettings()) -> DataFrame:
+def build_panel(
+    policies: DataFrame, settings: PanelSettings = PanelSettings(), splits: Sequence[str] = ()
+) -> DataFrame:
     """One row per policy and tenure quarter whose whole horizon was observed.
 
     Rows stop one horizon before the end of observation. An event therefore has one positive row at
     most, whatever the horizon, and policies observed no longer than the horizon have no rows.
+
+    `splits` keeps only those time splits. Unlike a later filter, it spares generating the other quarters.
     """
+    first, last = _tenure_range(settings, splits)
     amounts = ["annual_premium", *([MARKET_CHANGE] if settings.include_djia else [])]
     require_columns(policies, [*_REQUIRED, *amounts], "the policies")
     quarters = (
         with_survival_times(policies, settings)
-        .where("at_risk")
+        .where(F.col("at_risk") & (first <= last))
         .withColumns({name: finite(name) for name in amounts})
-        .withColumn("tenure_qtr", F.explode(F.sequence(F.lit(1), _last_tenure(settings))))
+        .withColumn("tenure_qtr", F.explode(F.sequence(first, last)))
         .withColumn("as_of_date", F.expr("add_months(issue_date, 3 * (tenure_qtr - 1))"))
     )
     ends = F.expr(f"allcause = 1 AND duration_qtr - tenure_qtr BETWEEN 1 AND {settings.horizon_qtrs}")
-    return quarters.select(
+    panel = quarters.select(
         "policy_id",
         "issue_date",
         F.col("tenure_qtr").cast("bigint"),
@@ -146,6 +152,7 @@ def build_panel(policies: DataFrame, settings: PanelSettings = PanelSettings())
         *(indicator(ends & (F.col(cause) == 1)).alias(f"y_{cause}_next") for cause in CAUSES),
         indicator(ends).alias("y_any_next"),
     )
+    return in_split(panel, *splits) if splits else panel
 
 
 def in_split(rows: DataFrame, *splits: str) -> DataFrame:
@@ -153,6 +160,20 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
+def _tenure_range(settings: PanelSettings, splits: Sequence[str]) -> tuple[Column, Column]:
+    """The first and last tenure quarter that can lie in `splits`; without an issue date, all can."""
+
+    def tenure_in_month_of(day: date) -> Column:
+        return quotient(months_crossed(F.col("issue_date"), F.lit(day)), 3).cast("int") + 1
+
+    first, last = F.lit(1), _last_tenure(settings)
+    if splits and "train" not in splits:
+        first = F.greatest(first, tenure_in_month_of(settings.train_end if "val" in splits else settings.val_end))
+    if splits and "test" not in splits:
+        last = F.least(last, tenure_in_month_of(settings.val_end if "val" in splits else settings.train_end))
+    return first, last
+
+
 def _last_tenure(settings: PanelSettings) -> Column:
     observed = F.col("duration_obs_qtr")
     if settings.max_quarters is not None:

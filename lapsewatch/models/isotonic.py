@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.bounded import broadcast_if_small, distinct_values, local_frame
-from lapsewatch.operators.execution import concurrently, materialize
+from lapsewatch.operators.execution import concurrently, materialize, shuffle_width
 from lapsewatch.operators.search import count_at_most
 
 MAP_SCHEMA = "model_name string, scores array<double>, rates array<double>"
@@ -21,11 +21,12 @@ def fit_isotonic(val: DataFrame) -> DataFrame:
     in practice a few dozen per range.
     """
     per_score = val.groupBy("model_name", "y_prob").agg(F.avg("y_true").alias("rate"), F.count("*").alias("n"))
-    counts = materialize(per_score)
+    counts, ranges = materialize(per_score), shuffle_width(val.sparkSession)
 
     def fit(model_name: str) -> dict:
         regression = IsotonicRegression(featuresCol="y_prob", labelCol="rate", weightCol="n")
-        fitted = regression.fit(counts.where(F.col("model_name") == model_name))
+        # MLlib cuts as many ranges as it is given partitions, and a task holds its range in memory.
+        fitted = regression.fit(counts.where(F.col("model_name") == model_name).repartition(ranges, "y_prob"))
         return {"model_name": model_name, "scores": list(fitted.boundaries), "rates": list(fitted.predictions)}
 
     spark = val.sparkSession

@@ -1,7 +1,9 @@
 """Choosing the version of a record that counts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,3 +16,18 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     """
     newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def first_arrivals(stream: DataFrame, record_id: str) -> DataFrame:
+    """Each record of a stream once, however far apart its copies arrive. `record_id` is never null.
+
+    Unlike its batch form, a stream's `dropDuplicates` shuffles every copy to the one task that holds the
+    id. Copies are therefore first dropped within each Arrow batch, which leaves a flood of them a trickle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[record_id], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([record_id])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.domain import BASELINE_MODEL, DEFAULT_TARGET, NETWORK_MODEL, PANEL_KEY
 from lapsewatch.evaluation import approximate, comparison, curves, metrics
-from lapsewatch.features.panel import in_split
 from lapsewatch.plans import validation
 from lapsewatch.queries import inputs
 
@@ -76,10 +75,11 @@ def isotonic_calibration(spark: SparkSession, data_dir: str, out_dir: str | None
 def compare_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the saved baseline and network on the validation and test periods, with the chart tables."""
     models = inputs.saved_models(spark, data_dir, BASELINE_MODEL, NETWORK_MODEL)
-    return validation.compare_models(inputs.panel(spark, data_dir), models, inputs.output_folder(spark, out_dir))
+    held_out = inputs.panel(spark, data_dir, "val", "test")
+    return validation.compare_models(held_out, models, inputs.output_folder(spark, out_dir))
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's scores, discrimination and contact rates by gender, age band and region."""
-    scored = inputs.saved_model(spark, data_dir).score(in_split(inputs.panel(spark, data_dir), "test"))
+    scored = inputs.saved_model(spark, data_dir).score(inputs.panel(spark, data_dir, "test"))
     return comparison.segment_metrics(scored.withColumnRenamed(DEFAULT_TARGET, "y_true"), PANEL_KEY)

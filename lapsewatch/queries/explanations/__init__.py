@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.domain import BASELINE_MODEL, DEFAULT_TARGET, NETWORK_MODEL, SNAPSHOT_KEY
 from lapsewatch.explain import coefficients, dependence, importance, shapley
 from lapsewatch.features import records
-from lapsewatch.features.panel import in_split
 from lapsewatch.models.logistic import fit_logistic
 from lapsewatch.plans import explanations
 from lapsewatch.queries import inputs
@@ -15,7 +14,7 @@ from lapsewatch.sources.tables import load
 
 def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic baseline to convergence and name every coefficient."""
-    model = fit_logistic(in_split(inputs.panel(spark, data_dir), "train"), DEFAULT_TARGET, max_iterations=10_000)
+    model = fit_logistic(inputs.panel(spark, data_dir, "train"), DEFAULT_TARGET, max_iterations=10_000)
     return coefficients.coefficient_table(spark, model)
 
 
@@ -28,24 +27,26 @@ def logreg_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The test PR-AUC that the saved network loses when each feature is shuffled."""
     out_path = join(inputs.output_folder(spark, out_dir), explanations.IMPORTANCE_TABLE)
-    return explanations.write_importance(inputs.panel(spark, data_dir), inputs.saved_model(spark, data_dir), out_path)
+    test = inputs.panel(spark, data_dir, "test")
+    return explanations.write_importance(test, inputs.saved_model(spark, data_dir), out_path)
 
 
 def sampled_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the saved network's importances, on a class-capped sample of the validation period."""
-    val = in_split(inputs.panel(spark, data_dir), "val")
+    val = inputs.panel(spark, data_dir, "val")
     return importance.sampled_permutation_importance(val, inputs.saved_model(spark, data_dir))
 
 
 def driver_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten strongest risk factors of both saved models in one rounded table."""
     models = inputs.saved_models(spark, data_dir, BASELINE_MODEL, NETWORK_MODEL)
-    return explanations.driver_report(inputs.panel(spark, data_dir), *models, inputs.output_folder(spark, out_dir))
+    test = inputs.panel(spark, data_dir, "test")
+    return explanations.driver_report(test, *models, inputs.output_folder(spark, out_dir))
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's mean test score as one feature at a time moves over a grid."""
-    test = in_split(inputs.panel(spark, data_dir), "test")
+    test = inputs.panel(spark, data_dir, "test")
     return dependence.partial_dependence(test, inputs.saved_model(spark, data_dir))
 
 

@@ -21,10 +21,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or fresh_folder(spark, "output")
 
 
-def panel(spark: SparkSession, data_dir: str, include_djia: bool = False) -> DataFrame:
-    """The default panel, expanded on the fly: reading the policies is cheaper than reading it back."""
+def panel(spark: SparkSession, data_dir: str, *splits: str, include_djia: bool = False) -> DataFrame:
+    """The default panel, or the given splits of it, expanded on the fly: that is cheaper than reading it back."""
     policies = load(spark, data_dir, "policies")
-    return build_panel(spread(policies, "policy_id"), PanelSettings(include_djia=include_djia).with_scale_of(policies))
+    settings = PanelSettings(include_djia=include_djia).with_scale_of(policies)
+    return build_panel(spread(policies, "policy_id"), settings, splits)
 
 
 def saved_models(spark: SparkSession, data_dir: str, *names: str) -> list[RiskModel]:

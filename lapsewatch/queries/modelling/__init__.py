@@ -15,12 +15,12 @@ from lapsewatch.sources.tables import table_path
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id of every category value of the training period, with cardinalities and embedding widths."""
-    return encoding.category_vocabulary(in_split(inputs.panel(spark, data_dir), "train"))
+    return encoding.category_vocabulary(inputs.panel(spark, data_dir, "train"))
 
 
 def numeric_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training period's mean and deviation of each number, the market column included."""
-    train = in_split(inputs.panel(spark, data_dir, include_djia=True), "train")
+    train = inputs.panel(spark, data_dir, "train", include_djia=True)
     return encoding.numeric_moments(train, (*NUMBERS, MARKET_CHANGE))
 
 

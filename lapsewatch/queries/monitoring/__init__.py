@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.features.panel import in_split
 from lapsewatch.monitoring import drift, exposure, ledger, quality, runs
 from lapsewatch.plans import controls
 from lapsewatch.queries import inputs
@@ -44,7 +43,7 @@ def feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each of the saved network's features has moved from the training period on each run date."""
-    train, encoder = in_split(inputs.panel(spark, data_dir), "train"), inputs.saved_model(spark, data_dir).encoder
+    train, encoder = inputs.panel(spark, data_dir, "train"), inputs.saved_model(spark, data_dir).encoder
     return drift.training_drift(train, inputs.scorable_snapshots(spark, data_dir), encoder)
 
 

@@ -59,7 +59,7 @@ def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights with which the trainers offset the rarity of each target in the training period."""
-    return profiles.class_weights(panel.in_split(inputs.panel(spark, data_dir), "train"))
+    return profiles.class_weights(inputs.panel(spark, data_dir, "train"))
 
 
 def hazard_table(spark: SparkSession, data_dir: str) -> DataFrame:

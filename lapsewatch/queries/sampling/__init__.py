@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.domain import DEFAULT_TARGET, PANEL_KEY
-from lapsewatch.features.panel import in_split
 from lapsewatch.models.network import NetworkSettings
 from lapsewatch.operators import sampling
 from lapsewatch.queries import inputs
@@ -18,7 +17,7 @@ def permute_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh random order of the training rows for each of two epochs, cut into batches."""
-    train = in_split(inputs.panel(spark, data_dir), "train")
+    train = inputs.panel(spark, data_dir, "train")
     return sampling.epoch_batches(train, PANEL_KEY, epochs=2, batch_size=NetworkSettings.batch_size)
 
 

@@ -23,7 +23,7 @@ def network_test_predictions(spark: SparkSession, data_dir: str, out_dir: str |
     """Write every test row's outcome and its score from the saved network."""
     out_path = join(inputs.output_folder(spark, out_dir), "test_predictions.parquet")
     model = inputs.saved_model(spark, data_dir)
-    return validation.write_test_predictions(inputs.panel(spark, data_dir), model, out_path)
+    return validation.write_test_predictions(inputs.panel(spark, data_dir, "test"), model, out_path)
 
 
 def model_registry_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.errors import InputError
@@ -44,10 +45,7 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read Parquet or CSV by suffix. Without a schema, CSV columns come as text.
-
-    A CSV value may hold line breaks, so each CSV file is read by one task; large tables need many files.
-    """
+    """Read Parquet or CSV by suffix. Without a schema, CSV columns come as text."""
     if not files.exists(spark, path):
         raise InputError(f"There is no table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -55,7 +53,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
         if is_parquet(path):
             return reader.parquet(path)
         # A file with other columns, or a line that does not fit, fails rather than shifting values.
-        return reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path)
+        strict = reader.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+        return strict.csv(path, multiLine=not _can_split_files(spark, path))
     except AnalysisException as error:
         raise InputError(f"The table at {path} is empty or unreadable: {error}") from error
 
@@ -110,6 +109,15 @@ def replace_run_dates(rows: DataFrame, path: str, run_dates: Collection[date]) -
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def _can_split_files(spark: SparkSession, path: str) -> bool:
+    """Whether CSV files are large enough to share among tasks, and no quoted value in them spans lines."""
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.agg(F.count_if(quotes % 2 == 1)).first()[0] == 0
+
+
 def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
     """Overwriting clears the whole path, so it may hold nothing but a table that Spark wrote or began to write."""
     if files.exists(spark, files.join(path, SUCCESS_MARKER)):

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.features.behaviour import cash_cents
 from lapsewatch.operators.execution import cached
+from lapsewatch.operators.versions import first_arrivals
 from lapsewatch.sources import files
 from lapsewatch.sources.keyed_table import KeyedTable
 from lapsewatch.sources.tables import set_aside
@@ -41,7 +42,7 @@ def start_tracking(spark: SparkSession, inbox: Inbox, out_dir: str, every: str |
             with cached(_advance(affected, entries)) as states:
                 table.upsert(states, batch_id)
 
-    new_entries = inbox.stream(spark, "payments").dropDuplicates(["payment_id"])
+    new_entries = first_arrivals(inbox.stream(spark, "payments"), "payment_id")
     return start(spark, new_entries.writeStream.foreachBatch(update), out_dir, every, LARGE_STATE)
 
 

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from lapsewatch.errors import InputError
-from lapsewatch.features.panel import PanelSettings, build_panel, detect_duration_scale, duration_percentile
+from lapsewatch.features.panel import PanelSettings, build_panel, detect_duration_scale, duration_percentile, in_split
 from lapsewatch.features.profiles import split_profile, split_summary
 from lapsewatch.plans.portfolio import build_policy_panel, read_manifest, read_panel
 from lapsewatch.queries import portfolio
+from lapsewatch.sources.tables import load
 from tests.builders import frame, table, write_file
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -115,3 +116,10 @@ def test_an_absent_or_empty_panel_is_reported(spark, tmp_path):
     assert build_policy_panel(spark, write_file(tmp_path / "none.parquet", "policies", []), out_path).isEmpty()
     with pytest.raises(InputError, match="empty"):
         read_panel(spark, out_path)
+
+
+@pytest.mark.parametrize("splits", [["train"], ["val"], ["test"], ["val", "test"], ["train", "val"], ["train", "test"]])
+def test_building_some_splits_gives_the_rows_that_filtering_gives(spark, awkward_tables, splits):
+    policies = load(spark, awkward_tables, "policies")
+    mid_month = PanelSettings(train_end=date(2004, 2, 14), val_end=date(2005, 11, 1), duration_scale=1)
+    assert_same_rows(build_panel(policies, mid_month, splits), in_split(build_panel(policies, mid_month), *splits))
