@@ -6,6 +6,7 @@ travels to executors by value, so they need NumPy but no installed copy of this
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,12 @@ BLOCK_ROWS = 768
 # Inputs beyond this saturate the score anyway, but would overflow into NaN on the way there.
 MAX_INPUT = 1e150
 
+# AdamW's customary settings (Loshchilov and Hutter, 2019).
+MOMENTUM_DECAY = 0.9
+VARIANCE_DECAY = 0.999
+EPSILON = 1e-8
+WEIGHT_DECAY = 0.01
+
 
 class Parameters(NamedTuple):
     """One lookup table per category, and each dense layer's weights (output by input) and biases."""
@@ -37,6 +44,32 @@ class Parameters(NamedTuple):
         return Parameters(*([next(pieces).reshape(array.shape) for array in arrays] for arrays in self))
 
 
+@dataclass
+class AdamW:
+    """Flat weights with the optimiser's moments and step count. Workers' states can be averaged as vectors."""
+
+    weights: np.ndarray
+    momentum: np.ndarray
+    variance: np.ndarray
+    steps: float = 0.0
+
+    @classmethod
+    def from_vector(cls, vector: np.ndarray) -> "AdamW":
+        return cls(*np.split(vector[:-1], 3), steps=float(vector[-1]))
+
+    def to_vector(self) -> np.ndarray:
+        return np.concatenate([self.weights, self.momentum, self.variance, [self.steps]])
+
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        """Update in place, so that views of the weights follow."""
+        self.steps += 1
+        self.momentum += (1 - MOMENTUM_DECAY) * (gradient - self.momentum)
+        self.variance += (1 - VARIANCE_DECAY) * (gradient * gradient - self.variance)
+        scale = np.sqrt(self.variance / (1 - VARIANCE_DECAY**self.steps)) + EPSILON
+        self.weights *= 1 - rate * WEIGHT_DECAY
+        self.weights -= rate / (1 - MOMENTUM_DECAY**self.steps) * self.momentum / scale
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-logits))

@@ -76,6 +76,14 @@ def test_dropout_silences_units_at_its_rate_and_scales_up_the_rest():
     assert activations.mean() == pytest.approx(1, abs=0.02)
 
 
+def test_the_first_optimiser_step_decays_each_weight_and_moves_it_by_the_rate():
+    optimiser = kernels.AdamW(np.array([1.0, -2.0]), np.zeros(2), np.zeros(2))
+    optimiser.step(np.array([300.0, -0.004]), rate=0.1)
+    restored = kernels.AdamW.from_vector(optimiser.to_vector())
+    assert list(restored.weights) == pytest.approx([0.999 - 0.1, -1.998 + 0.1])
+    assert (restored.steps, list(restored.momentum)) == (1, pytest.approx([30, -0.0004]))
+
+
 def test_batches_span_the_matrices_they_arrive_in():
     matrices = np.split(np.arange(11), [2, 2, 9])
     assert [list(batch) for batch in kernels.in_batches(matrices, 4)] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9, 10]]
