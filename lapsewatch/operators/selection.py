@@ -7,8 +7,8 @@ added up where they lie, so for deciles about one row in a hundred is shuffled.
 The cells decide how much work is saved, never the result. A wanted cell that is too large for one
 task, as under a heavy tie, is ranked in slices by `ranking.running_totals`.
 
-Orders are ascending, by a never-null number `value` and then by `keys`. The input is read twice, so
-materialize one that is expensive to compute.
+Orders are ascending, by a number `value` and then by `keys`. The input is read twice, so materialize
+one that is expensive to compute.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,12 +30,15 @@ MAX_CELL_ROWS = 500_000
 
 def top_rows(rows: DataFrame, by: Sequence[str], value: Column, keys: Sequence[str], count: Column) -> DataFrame:
     """The first `count` rows of each group, with their `rank` from 1. `count` may use the group's size `total`."""
-    placed = _with_cells(rows.withColumn("n", F.lit(1)), value)
+    # The other columns travel under names that cannot clash with those used here.
+    carried = {name: f"_carried_{at}" for at, name in enumerate(rows.columns) if name not in (*by, *keys)}
+    placed = _in_cells(rows, [*by, *keys], value, {"n": F.lit(1)} | {new: rows[old] for old, new in carried.items()})
     leading = _cell_totals(placed, by, ["n"]).where(F.col("below") < count)
     cells, is_small = _computed_once(leading)
     inside = _rows_in(placed, cells, by, is_small)
     ranked = _place_within_cells(inside, cells, by, keys)
-    return ranked.where(F.col("upto") <= count).select(*rows.columns, F.col("upto").alias("rank"))
+    top = ranked.where(F.col("upto") <= count).select(*(carried.get(name, name) for name in rows.columns), "upto")
+    return top.toDF(*rows.columns, "rank")
 
 
 def stretches(
@@ -54,7 +57,7 @@ def stretches(
     histogram, give their number as the amount `n`.
     """
     amounts = {"n": F.lit(1), **(amounts or {})}
-    placed = _with_cells(rows.withColumns(amounts), value)
+    placed = _in_cells(rows, [*by, *keys], value, amounts)
     is_wanted = F.array_contains(F.array(*map(_holds_position, positions)), True)
     # The cells between two wanted ones are merged, which leaves a group two rows or so per position.
     merged = (
@@ -92,10 +95,12 @@ def _sums(names: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _with_cells(rows: DataFrame, value: Column) -> DataFrame:
-    """Add `value` and its `_cell`. Each step below keeps the order even when rounded, so cells never overlap."""
-    squeezed = "signum(value) * (1 - 1 / (1 + sqrt(abs(value))))"
-    return rows.withColumn("value", value).withColumn("_cell", F.expr(f"floor({squeezed} * {CELLS_PER_SIGN})"))
+def _in_cells(rows: DataFrame, kept: Sequence[str], value: Column, added: Mapping[str, Column]) -> DataFrame:
+    """The `kept` and `added` columns, with `value` and its `_cell`."""
+    # Every step keeps the order even when rounded, so cells never overlap. NaN goes last, as in a sort.
+    squeezed = "nanvl(signum(value) * (1 - 1 / (1 + sqrt(abs(value)))), 1)"
+    narrow = rows.select(*kept, value.alias("value"), *(column.alias(name) for name, column in added.items()))
+    return narrow.withColumn("_cell", F.expr(f"floor({squeezed} * {CELLS_PER_SIGN})"))
 
 
 def _cell_totals(placed: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:

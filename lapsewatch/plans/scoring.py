@@ -1,8 +1,8 @@
 """Production scoring of request tables and of policy snapshots."""
 
+from bisect import bisect
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,8 +82,11 @@ def run_batch_scoring(
 
     def publish_drift() -> None:
         drift = local_summary(score_drift(_with_prior_runs(history, run_dates)), "scoring runs")
-        publish("distribution", drift.drop("prior_date", "score_psi"))
-        publish("drift", drift.select(*RUN_KEY, "prior_date", "score_psi"))
+        concurrently(
+            spark,
+            lambda: publish("distribution", drift.drop("prior_date", "score_psi")),
+            lambda: publish("drift", drift.select(*RUN_KEY, "prior_date", "score_psi")),
+        )
 
     concurrently(spark, publish_drift, lambda: publish("outreach", riskiest(scores, top_k)))
     publish("audit", _audit(current, scores, stamps))
@@ -113,15 +116,14 @@ def _stamps(models: Sequence[RiskModel]) -> Column:
     )
 
 
-def _with_prior_runs(history: DataFrame, run_dates: Collection[date]) -> DataFrame:
-    """The stored scores of the run dates and of each model's run just before one of them."""
-    runs = collect_bounded(history.select(*RUN_KEY).distinct().orderBy(*RUN_KEY), "scoring runs")
-    priors = {
-        prior["as_of_date"]
-        for prior, run in pairwise(runs)
-        if prior["model_name"] == run["model_name"] and run["as_of_date"] in run_dates
-    }
-    return history.where(F.col("as_of_date").isin([*priors, *run_dates]))
+def _with_prior_runs(history: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The stored scores of the sorted run dates, and of each model's run just before one of them."""
+    day = F.col("as_of_date")
+    earlier = history.where(~day.isin(run_dates) & (day < max(run_dates, default=None)))
+    stored_runs = collect_bounded(earlier.select(*RUN_KEY).distinct().orderBy(day), "scoring runs")
+    # Of a model's stored runs that precede the same run date, the last one stays.
+    priors = {(run["model_name"], bisect(run_dates, run["as_of_date"])): run["as_of_date"] for run in stored_runs}
+    return history.where(day.isin([*priors.values(), *run_dates]))
 
 
 def _audit(current: DataFrame, scores: DataFrame, stamps: Column) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -63,6 +64,13 @@ def test_stretches_tile_the_order_and_isolate_every_wanted_position(spark, rows,
                 assert len(own) == (1 if keys else sum(row[1] == part["value"] for row in order))
 
 
+def test_top_rows_keep_all_columns_and_place_null_and_nan_as_a_sort_does(spark):
+    order = [None, -math.inf, 0.0, math.inf, math.nan]
+    rows = [(x, -at, "a", at) for at, x in enumerate(order)]
+    top = top_rows(frame(spark, "x double, key int, value string, total int", rows), [], F.col("x"), ["key"], F.lit(9))
+    assert tuples(top, "rank", "value", "total") == [(at + 1, "a", at) for at in range(5)]
+
+
 def test_order_statistics_count_repeated_values(spark):
     histogram = frame(spark, "x double, times bigint", [(5.0, 1), (1.0, 3), (2.0, 2)])
     positions = [F.lit(at) for at in range(7)]
