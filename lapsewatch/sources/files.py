@@ -5,7 +5,7 @@ import math
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import Any
 
@@ -71,12 +71,19 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     JSON has no NaN or infinity, so they become the strings that Spark reads back as such doubles.
     """
     text = json.dumps(_plain(document), indent=indent, allow_nan=False) + "\n"
+    write_bytes(spark, path, [text.encode()])
+
+
+def write_bytes(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> str:
+    """Write one file chunk by chunk, replacing an earlier one, and return its path with the scheme spelled out."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        for chunk in chunks:
+            stream.write(chunk)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toString()
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
