@@ -14,12 +14,12 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared checkpoint folder, where they outlive any executor.
 
     Unlike `DataFrame.checkpoint`, Parquet is compact and lets each reader skip columns and rows.
     """
-    path = fresh_folder(rows.sparkSession, "intermediate")
+    path = path or fresh_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

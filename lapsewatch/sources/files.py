@@ -5,7 +5,8 @@ import math
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
@@ -47,6 +48,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, which is made here and removed when the block ends."""
+    path = fresh_folder(spark, "scratch")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
