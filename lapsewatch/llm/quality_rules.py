@@ -25,15 +25,17 @@ class QualityRules:
     """A document needs `min_words`, with at most `max_repeat_percent` of them in repeated runs of `repeat_window`.
 
     Its perplexity must lie in its language's band. `bands` gives a language's lowest and highest
-    perplexity outright. Any other language gets `below` and `above` times the median of its documents that
-    pass the other rules; with fewer than `min_documents` of those, the median of the whole corpus stands in.
+    perplexity outright. Any other language allows from `below` to `above` times the bits per word of its
+    median document among those that pass the other rules. With fewer than `min_documents` of those, the
+    median of the whole corpus stands in. The lower edge is far out because a sound text with a few dozen
+    copies in the corpus is well predicted too.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    below: float = 0.1
-    above: float = 5.0
+    below: float = 0.25
+    above: float = 1.2
     min_documents: int = 10
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
@@ -81,7 +83,7 @@ def perplexity_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
     def edge(side: int, factor: float) -> Column:
         given = (F.when(F.col("lang") == lang, float(band[side])) for lang, band in rules.bands.items())
-        return F.coalesce(*given, F.exp(median) * factor, F.lit((0.0, math.inf)[side]))
+        return F.coalesce(*given, F.exp(median * factor), F.lit((0.0, math.inf)[side]))
 
     # Rounded logarithms have few distinct values, which keeps the exact median's buffer small.
     typical = F.when(~F.col("base_failed"), F.round(F.log("perplexity"), 3))
