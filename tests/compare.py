@@ -18,10 +18,14 @@ from lapsewatch.queries.catalog import expected_sql
 
 def run_sql(name: str, data_dir: str) -> pa.Table:
     """The result of the library's `<name>.sql` over the tables in a folder."""
+    return run_statement(expected_sql(name), data_dir)
+
+
+def run_statement(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return pa.table(database.sql(expected_sql(name)))
+        return pa.table(database.sql(statement))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
