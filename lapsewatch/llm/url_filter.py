@@ -174,7 +174,7 @@ def _publish(entries: DataFrame) -> str:
 def _joined(
     urls: DataFrame, output: str, host: Column, entries: DataFrame, max_labels: int, path_lengths: list[int]
 ) -> DataFrame:
-    parent = F.expr("substring_index(host, '.', depth)").alias("parent")
+    parent = F.expr("substring_index(host, '.', -depth)").alias("parent")
     fitting = (
         urls.select(host.alias("host"), "path")
         .distinct()
