@@ -78,7 +78,7 @@ class Disclosure:
     """When a term gives an entity away.
 
     They co-occur if the term lies within `context_chars` of a mention. The term must do so in at least
-    `min_contexts` differently worded passages, so that copies of one text prove nothing, and must
+    `min_contexts` documents and as many wordings, so that copies of one text prove nothing, and must
     disclose at least `threshold`. Its general form keeps `general_chars` letters. Terms are rewritten in
     the documents that mention any entity, or with `everywhere` in all documents.
     """
@@ -142,9 +142,8 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
     )
     entity_counts = store(
         mentions.groupBy("entity")
-        .agg(F.count_distinct("row").alias("n_entity"), F.count("*").alias("mentions"))
-        .where(F.col("mentions") >= disclosure.min_contexts)
-        .drop("mentions")
+        .agg(F.count_distinct("row").alias("n_entity"))
+        .where(F.col("n_entity") >= disclosure.min_contexts)
     )
     nearby = mentions.join(join_side(entity_counts), "entity").select(
         "entity", "n_entity", "row", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term")
@@ -160,7 +159,7 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
 
     total = documents.count()
     risky = store(
-        pairs.where(F.col("contexts") >= disclosure.min_contexts)
+        pairs.where(F.least("n_both", "contexts") >= disclosure.min_contexts)
         .join(term_counts, "term")
         .withColumn("disclosure", _disclosed(F.col("n_both") / F.col("n_term"), total))
         .where(F.col("disclosure") >= disclosure.threshold)
