@@ -83,8 +83,8 @@ class BigramModel:
         sharded = self.rare.unionByName(lookups, allowMissingColumns=True).repartitionById(self.layout.shards, "shard")
         model_first = sharded.sortWithinPartitions(F.col("texts").isNotNull())
         shares = map_batches(model_first, _answer, "key bigint, tokens bigint, weight bigint")
-        mean = F.sum("weight") / _PER_NAT / F.sum("tokens") + self.unknown_log_probability
-        return shares.groupBy("key").agg(F.exp(-mean).alias("perplexity"))
+        mean = F.try_divide(F.sum("weight"), F.sum("tokens")) / _PER_NAT + self.unknown_log_probability
+        return shares.groupBy("key").agg(F.exp(-mean).alias("perplexity")).dropna()
 
 
 def fit_bigram_model(documents: DataFrame, min_count: int = 3, common_share: float = COMMON_SHARE) -> BigramModel:
