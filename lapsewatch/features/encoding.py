@@ -1,7 +1,7 @@
 """Category ids and standardised numbers, fitted on training rows and applied to any rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES, MISSING, NUMBERS, UNKNOWN
 from lapsewatch.errors import InputError
+from lapsewatch.features import vocabulary
 from lapsewatch.functions.arrays import constant_array
 from lapsewatch.functions.numbers import finite, is_finite
 from lapsewatch.functions.text import category
@@ -20,9 +21,6 @@ from lapsewatch.sources.schemas import require_columns
 MIN_EMBEDDING_WIDTH = 2
 MAX_EMBEDDING_WIDTH = 8
 
-# Up to this many values, scanning an array constant is faster than a hash join.
-MAX_INLINE_VALUES = 128
-
 
 def embedding_width(cardinality: int, max_width: int = MAX_EMBEDDING_WIDTH) -> int:
     """Half a column's number of ids, rounded up and kept within the allowed widths."""
@@ -59,18 +57,6 @@ def category_vocabulary(train: DataFrame, categories: Sequence[str] = CATEGORIES
     )
 
 
-def with_category_ids(rows: DataFrame, vocabulary: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Add `x_cat`, the ids that a stored `category_vocabulary` of any size gives the row's values.
-
-    A column with few values is looked up by broadcast; only one with very many costs a shuffle.
-    """
-    ids = [encoded_name(name) for name in categories]
-    for name, output in zip(categories, ids):
-        own = vocabulary.where(F.col("feature") == name).select("category", "category_id").toDF("_value", output)
-        rows = rows.join(broadcast_if_small(own), category(name) == F.col("_value"), "left").drop("_value")
-    return rows.fillna(0, ids).withColumn("x_cat", F.array(*ids)).drop(*ids)
-
-
 def numeric_moments(train: DataFrame, numbers: Sequence[str] = NUMBERS) -> DataFrame:
     """Mean and population deviation of each column's finite values. A constant column has deviation 1."""
 
@@ -94,11 +80,12 @@ class Encoder:
 
     A value's id is its 1-based position in its column's `cat_values`, and 0 if it is not listed. A null
     is looked up as `null_as`; if that is None, null is a value of its own and is listed last. A number
-    enters as its z-score, and as 0 if it is missing or not finite.
+    enters as its z-score, and as 0 if it is missing or not finite. A column with many values keeps them
+    in a table, so their number has no limit.
     """
 
     cat_cols: Sequence[str]
-    cat_values: Sequence[Sequence[str | None]]
+    cat_values: Sequence[vocabulary.Values]
     num_cols: Sequence[str]
     num_mean: Sequence[float]
     num_std: Sequence[float]
@@ -131,7 +118,7 @@ class Encoder:
         require_columns(train, numbers, "the training rows")
         found, moments = concurrently(
             train.sparkSession,
-            lambda: collect_bounded(values.orderBy(F.asc_nulls_last("category")), "category values"),
+            lambda: vocabulary.numbered(values, categories),
             lambda: collect_bounded(numeric_moments(train, numbers), "numbers") if numbers else [],
         )
         by_name = {row["feature"]: row for row in moments}
@@ -140,7 +127,7 @@ class Encoder:
             raise InputError(f"The training rows have no value for: {', '.join(empty)}")
         return cls(
             cat_cols=list(categories),
-            cat_values=[[row["category"] for row in found if row["feature"] == name] for name in categories],
+            cat_values=found,
             num_cols=list(numbers),
             num_mean=[by_name[name]["num_mean"] for name in numbers],
             num_std=[by_name[name]["num_std"] for name in numbers],
@@ -152,8 +139,10 @@ class Encoder:
         fitted = (record[name] for name in ("cat_cols", "cat_values", "num_cols", "num_mean", "num_std"))
         return cls(*fitted, null_as=record.get("null_as", MISSING))
 
-    def to_record(self) -> dict[str, Any]:
-        return asdict(self)
+    def to_record(self, with_values: bool = True) -> dict[str, Any]:
+        """The fields as plain data. Leave the values out where they are stored as a table."""
+        record = {name: value for name, value in vars(self).items() if name != "cat_values"}
+        return record | {"cat_values": list(map(list, self.cat_values))} if with_values else record
 
     @property
     def features(self) -> list[str]:
@@ -176,18 +165,18 @@ class Encoder:
         return [*(f"{name}_{value}" for name, values in blocks for value in values), *self.num_cols]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `columns` to a table or a stream, without shuffling it."""
+        """Add `columns` to a table or a stream. Only a vocabulary too large to broadcast costs a shuffle."""
         require_columns(rows, self.features, "the rows to encode")
         encoded = {}
         for name, values in zip(self.cat_cols, self.cat_values):
             text = F.col(name).cast("string")
-            if len(values) <= MAX_INLINE_VALUES:
+            if len(values) <= vocabulary.MAX_INLINE_VALUES:
                 position = F.array_position(constant_array(values, "string"), text).cast("int")
+                null_id = values.index(self.null_as) + 1 if self.null_as in values else 0
+                encoded[encoded_name(name)] = F.when(text.isNull(), null_id).otherwise(position)
             else:
-                rows = _join_positions(rows, text, values, encoded_name(name))
-                position = F.coalesce(encoded_name(name), F.lit(0))
-            null_id = values.index(self.null_as) + 1 if self.null_as in values else 0
-            encoded[encoded_name(name)] = F.when(text.isNull(), null_id).otherwise(position)
+                rows = _join_ids(rows, name, F.coalesce(text, F.lit(self.null_as)), values)
+                encoded[encoded_name(name)] = F.coalesce(encoded_name(name), F.lit(0))
         for name, mean, deviation in zip(self.num_cols, self.num_mean, self.num_std):
             number = F.col(name).try_cast("double")
             encoded[encoded_name(name)] = F.when(is_finite(number), (number - mean) / deviation).otherwise(0.0)
@@ -215,8 +204,8 @@ def encoded_name(feature: str) -> str:
     return f"_x_{feature}"
 
 
-def _join_positions(rows: DataFrame, text: Column, values: Sequence[str | None], output: str) -> DataFrame:
-    first_position = {value: position for position, value in reversed(list(enumerate(values, 1)))}
-    records = ({"_value": value, output: position} for value, position in first_position.items())
-    lookup = broadcast_if_small(local_frame(rows.sparkSession, records, f"_value string, `{output}` int"))
-    return rows.join(lookup, text == F.col("_value"), "left").drop("_value")
+def _join_ids(rows: DataFrame, name: str, text: Column, values: vocabulary.Values) -> DataFrame:
+    """A value that a saved list holds twice has its first id."""
+    table = vocabulary.to_table(rows.sparkSession, [name], [values])
+    lookup = table.groupBy(F.col("category").alias("_value")).agg(F.min("category_id").alias(encoded_name(name)))
+    return rows.join(broadcast_if_small(lookup), text.eqNullSafe(F.col("_value")), "left").drop("_value")

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -24,7 +24,7 @@ class RiskModel:
 
     Without embedding tables, a category enters as one indicator per known value; with a single layer
     that is logistic regression. A model with `outcomes` gives a probability for each of them, and one
-    without gives a single risk score.
+    without gives a single risk score. `training` says how it was fitted.
     """
 
     encoder: Encoder
@@ -33,6 +33,7 @@ class RiskModel:
     version: str = "0"
     feature_version: str = "0"
     outcomes: Sequence[str] = ()
+    training: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         fault = self._first_fault()
@@ -51,20 +52,22 @@ class RiskModel:
                 record["model_version"],
                 record["feature_version"],
                 tuple(record.get("outcomes") or ()),
+                record.get("training") or {},
             )
         except ModelError:
             raise
         except (KeyError, TypeError, ValueError) as error:
             raise ModelError(f"Model {record.get('model_name')} is incomplete: {error!r}") from error
 
-    def to_record(self) -> dict[str, Any]:
+    def to_record(self, with_values: bool = True) -> dict[str, Any]:
         tables, weights, biases = ([array.tolist() for array in group] for group in self.parameters)
         return {
             "model_name": self.name,
             "model_version": self.version,
             "feature_version": self.feature_version,
-            **self.encoder.to_record(),
+            **self.encoder.to_record(with_values),
             "outcomes": list(self.outcomes),
+            "training": dict(self.training),
             "layer_sizes": self.layer_sizes,
             "embedding_tables": tables,
             "layer_weights": weights,

@@ -1,6 +1,5 @@
 """Where models are kept: a saved-models table, a single folder, or a versioned registry."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote, unquote
@@ -9,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import ModelError
+from lapsewatch.features import vocabulary
+from lapsewatch.features.contract import FeatureContract
 from lapsewatch.features.encoding import Encoder
 from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.operators.bounded import collect_bounded
 from lapsewatch.sources import files
+from lapsewatch.sources.tables import is_written, read_table, write_table
 
 MODEL_FILE = "model.json"
 ENCODER_FILE = "encoder.json"
-CONTRACT_FILE = "feature_contract.json"
+VOCABULARY_TABLE = "vocabulary.parquet"
 MAX_MODELS = 1_000
 
 
@@ -31,20 +33,22 @@ def models_from_table(saved_models: DataFrame, *names: str) -> list[RiskModel]:
 
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
-    """Write encoder, layer sizes and weights as one JSON file that reloads to the last bit."""
-    files.write_json(spark, files.join(folder, MODEL_FILE), model.to_record(), indent=None)
+    """Write the vocabulary as a table, and then moments, layer sizes and weights as JSON that reloads exactly."""
+    _write_vocabulary(spark, model.encoder, folder)
+    files.write_json(spark, files.join(folder, MODEL_FILE), model.to_record(with_values=False), indent=None)
 
 
 def load_model(spark: SparkSession, folder: str) -> RiskModel:
-    return RiskModel.from_record(_read_artifact(spark, files.join(folder, MODEL_FILE)))
+    return RiskModel.from_record(_read_artifact(spark, folder, MODEL_FILE))
 
 
 def save_encoder(spark: SparkSession, encoder: Encoder, folder: str) -> None:
-    files.write_json(spark, files.join(folder, ENCODER_FILE), encoder.to_record())
+    _write_vocabulary(spark, encoder, folder)
+    files.write_json(spark, files.join(folder, ENCODER_FILE), encoder.to_record(with_values=False))
 
 
 def load_encoder(spark: SparkSession, folder: str) -> Encoder:
-    return Encoder.from_record(_read_artifact(spark, files.join(folder, ENCODER_FILE)))
+    return Encoder.from_record(_read_artifact(spark, folder, ENCODER_FILE))
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ class Registry:
         majors = [version.partition(".")[0] for name in names for version in self.versions(name)]
         return str(1 + max((int(major) for major in majors if major.isdecimal()), default=0))
 
-    def publish(self, model: RiskModel, contract: Mapping[str, Any] | None = None) -> RiskModel:
+    def publish(self, model: RiskModel, contract: FeatureContract | None = None) -> RiskModel:
         """Store a model, with its feature contract if given, and return the copy read back.
 
         Publishing the same model again does nothing; publishing another under its version fails.
@@ -75,7 +79,7 @@ class Registry:
         if files.read_json(self.spark, files.join(folder, MODEL_FILE)) is None:
             # The model file comes last, so whoever can load it finds the contract as well.
             if contract is not None:
-                files.write_json(self.spark, files.join(folder, CONTRACT_FILE), contract)
+                contract.write(folder)
             save_model(self.spark, model, folder)
         stored = load_model(self.spark, folder)
         if stored.to_record() != model.to_record():
@@ -85,12 +89,21 @@ class Registry:
     def load(self, name: str, version: str) -> RiskModel:
         return load_model(self.spark, self.folder(name, version))
 
+    def contract(self, name: str, version: str) -> FeatureContract:
+        return FeatureContract.read(self.spark, self.folder(name, version))
 
-def _read_artifact(spark: SparkSession, path: str) -> dict[str, Any]:
-    record = files.read_json(spark, path)
-    if record is None:
-        raise ModelError(f"{path} is missing or was not written completely.")
-    return record
+
+def _write_vocabulary(spark: SparkSession, encoder: Encoder, folder: str) -> None:
+    write_table(vocabulary.to_table(spark, encoder.cat_cols, encoder.cat_values), files.join(folder, VOCABULARY_TABLE))
+
+
+def _read_artifact(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
+    """A JSON record, with `cat_values` from the vocabulary beside it."""
+    record, table_path = files.read_json(spark, files.join(folder, name)), files.join(folder, VOCABULARY_TABLE)
+    if record is None or not is_written(spark, table_path):
+        raise ModelError(f"{files.join(folder, name)} or its vocabulary is missing or was not written completely.")
+    table = read_table(spark, table_path, vocabulary.VOCABULARY_SCHEMA)
+    return record | {"cat_values": vocabulary.from_table(table, record["cat_cols"])}
 
 
 def _folder_name(text: str) -> str:

@@ -86,7 +86,7 @@ def test_an_unknown_model_is_named(spark, awkward_tables):
 
 def test_published_versions_never_change(spark, out):
     registry, first = Registry(spark, out), network_model("a/b c")
-    assert registry.publish(first, {"columns": {}}).to_record() == first.to_record()
+    assert registry.publish(first).to_record() == first.to_record()
     published = file_times(out)
     registry.publish(first)
     second = registry.publish(linear_model().named(first.name, registry.next_version(first.name), "f"))
