@@ -6,8 +6,8 @@ class InputError(ValueError):
 
 
 class ModelError(ValueError):
-    """A model is missing, incomplete or inconsistent."""
+    """A model is missing, incomplete or inconsistent, or its fit did not converge."""
 
 
 class TooLargeError(RuntimeError):
-    """Something that a job needs to be small, such as a vocabulary, has outgrown its bound."""
+    """Something that a job needs to be small, such as a list of run dates, has outgrown its bound."""

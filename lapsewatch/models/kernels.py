@@ -163,9 +163,14 @@ def _kept_units(shape: tuple[int, int], dropout: float, random: np.random.Genera
 
 
 def logistic_terms(
-    point: np.ndarray, cardinalities: Sequence[int], encoded: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    point: np.ndarray,
+    cardinalities: Sequence[int],
+    encoded: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    whole_hessian: bool = True,
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """A batch's weighted log loss, its gradient, and the upper triangle of its Hessian.
+    """A batch's weighted log loss, its gradient, and the upper triangle or just the diagonal of its Hessian.
 
     `point` has a coefficient per id of each category, then one per number, then the intercept. A product
     with an indicator is a sum per id, so the work per row does not grow with the number of ids.
@@ -179,17 +184,23 @@ def logistic_terms(
     risks = sigmoid(logits)
     misses, curvatures = weights * (risks - labels), weights * risks * (1 - risks)
     curved_numbers = numbers * curvatures
-    gradient, hessian = np.zeros(len(point)), np.zeros((len(point), len(point)))
-    gradient[tail], hessian[tail, tail] = numbers @ misses, np.triu(curved_numbers @ numbers.T)
+    loss = weights @ (np.maximum(logits, 0) - np.log(np.maximum(risks, 1 - risks)) - labels * logits)
+
+    def per_id(values: np.ndarray) -> list[np.ndarray]:
+        return [np.bincount(own, values, size) for own, size in zip(ids, cardinalities)]
+
+    gradient = np.concatenate([*per_id(misses), numbers @ misses])
+    if not whole_hessian:
+        return loss, gradient, np.concatenate([*per_id(curvatures), (curved_numbers * numbers).sum(axis=1)])
+    hessian = np.zeros((len(point), len(point)))
+    hessian[tail, tail] = np.triu(curved_numbers @ numbers.T)
     for first, (block, size) in enumerate(zip(blocks, cardinalities)):
-        gradient[block] = np.bincount(ids[first], misses, size)
         hessian[block, tail] = np.transpose([np.bincount(ids[first], curved, size) for curved in curved_numbers])
         hessian[block, block] = np.diag(hessian[block, -1])
         for second in range(first + 1, len(blocks)):
             pairs = ids[first] * cardinalities[second] + ids[second]
             hessian[block, blocks[second]].flat = np.bincount(pairs, curvatures, size * cardinalities[second])
-    losses = np.maximum(logits, 0) - np.log(np.maximum(risks, 1 - risks)) - labels * logits
-    return weights @ losses, gradient, hessian
+    return loss, gradient, hessian
 
 
 def in_batches(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES, DEFAULT_TARGET, MARKET_CHANGE, NUMBERS, PANEL_KEY
-from lapsewatch.errors import InputError
+from lapsewatch.errors import InputError, ModelError
 from lapsewatch.models.logistic import fit_logistic
 from lapsewatch.models.store import load_model
 from lapsewatch.plans import experiments, training
@@ -46,6 +46,33 @@ def test_both_solvers_cope_with_separable_and_extreme_rows(spark, max_newton_inp
     np.testing.assert_allclose(model.parameters.flat(), expected, atol=1e-4)
 
 
+@pytest.fixture(scope="module")
+def wide_rows():
+    random = np.random.default_rng(3)
+    places, x = random.zipf(1.3, 12_000) % 600, random.normal(size=12_000)
+    events = random.random(12_000) < 1 / (1 + np.exp(2.5 - x - np.sin(places)))
+    return [{"c": str(c), "x": float(value), "y": int(event)} for c, value, event in zip(places, x, events)]
+
+
+def test_a_design_too_wide_for_newton_ends_within_a_thousandth_of_the_minimum(spark, wide_rows):
+    model = fit_logistic(frame(spark, "c string, x double, y int", map(dict.values, wide_rows)), "y", ["c"], ["x"])
+    design, labels = brute_force.design(wide_rows, wide_rows, ["c"], ["x"]), np.array([row["y"] for row in wide_rows])
+
+    def objective(point):
+        weights = len(labels) / 2 / np.bincount(labels)[labels]
+        return weights @ (np.logaddexp(0, design @ point) - labels * (design @ point)) + point[:-1] @ point[:-1] / 2
+
+    assert design.shape[1] > 512 and model.training["solver"] == "L-BFGS"
+    assert objective(model.parameters.flat()) <= 1.001 * objective(brute_force.balanced_logistic(design, labels))
+
+
+@pytest.mark.parametrize("max_newton_inputs", [1000, 0], ids=["newton", "lbfgs"])
+def test_a_fit_that_stops_short_of_the_minimum_fails(spark, wide_rows, max_newton_inputs):
+    train = frame(spark, "c string, x double, y int", map(dict.values, wide_rows))
+    with pytest.raises(ModelError, match="did not converge in 2 "):
+        fit_logistic(train, "y", ["c"], ["x"], max_iterations=2, max_newton_inputs=max_newton_inputs)
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1]])
 def test_training_needs_both_classes(spark, labels):
     with pytest.raises(InputError, match="both classes"):
@@ -99,3 +126,4 @@ def test_the_leakage_check_fits_with_and_without_the_market_column(spark, small_
         numbers = (*NUMBERS, MARKET_CHANGE) if include_djia else NUMBERS
         expected = brute_force.logistic_report(train, split_of(panel, split), DEFAULT_TARGET, CATEGORIES, numbers)
         assert_measures(row, expected, 1e-3)
+    assert metrics["solver"] == "Newton" and 1 < metrics["iterations"] < 20

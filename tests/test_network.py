@@ -114,7 +114,7 @@ def test_early_stopping_runs_no_spare_epoch_and_keeps_the_best(spark, measures,
 
 
 def test_averaged_workers_learn_an_interaction_that_the_baseline_cannot(crossed):
-    trained = fit_crossed(crossed, workers=3, local_steps=20)
+    trained = fit_crossed(crossed, shards=3, local_steps=20)
     assert [(row["train_rows"], row["val_rows"]) for row in trained.history] == [(5000, 1000)] * 2
     held_out = crossed.where("id >= 5000")
     assert roc_auc(trained.model, held_out, "y") > 0.98

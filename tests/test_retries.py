@@ -34,7 +34,7 @@ def test_ranks_and_permutations(steady, flaky):
 
 def test_fitted_models(steady, flaky):
     def weights(rows):
-        network = fit_network(rows, steady, "y", ["id"], [], ["x"], NetworkSettings(epochs=1, workers=2)).model
+        network = fit_network(rows, steady, "y", ["id"], [], ["x"], NetworkSettings(epochs=1, shards=2)).model
         return np.concatenate([model.parameters.flat() for model in (network, fit_logistic(rows, "y", [], ["x"]))])
 
     np.testing.assert_allclose(weights(flaky), weights(steady), atol=1e-12)
