@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.evaluation.metrics import TOP_PERCENT, ranked_by_score, score_steps, top_by_score
+from lapsewatch.evaluation.metrics import TOP_PERCENT, ranked_by_score, score_histogram, score_steps, top_by_score
 from lapsewatch.functions.numbers import lift, quantile_bucket
+from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.selection import quantile_positions, stretches
 
 DECILES = 10
@@ -52,13 +53,18 @@ def lift_table(scored: DataFrame, by: Sequence[str], keys: Sequence[str], bucket
 
 def pr_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score, numbered downwards after an end point numbered 0."""
+    return histogram_pr_curve(materialize(score_histogram(scored, by)), by)
+
+
+def histogram_pr_curve(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`pr_curve` of a stored `score_histogram`."""
     point = F.expr(
         "struct(step_no AS point_no, y_prob AS threshold, caught / reached AS precision_at,"
         " coalesce(try_divide(caught, caught_total), 1D) AS recall_at)"
     )
     end_point = F.expr("struct(0L AS point_no, double(NULL) AS threshold, 1D AS precision_at, 0D AS recall_at)")
     points = F.when(F.col("step_no") == 1, F.array(end_point, point)).otherwise(F.array(point))
-    return score_steps(scored, by).select(*by, F.inline(points))
+    return score_steps(histogram, by).select(*by, F.inline(points))
 
 
 def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = DECILES) -> DataFrame:
@@ -68,8 +74,13 @@ def calibration_table(scored: DataFrame, by: Sequence[str], bins: int = DECILES)
     number of edges strictly below it, so ties stay together and empty bins have no row. That number
     follows from how many rows score lower; the edges themselves are never looked up.
     """
-    amounts = {"positives": F.col("y_true"), "score_sum": F.col("y_prob")}
-    ordered = stretches(scored, by, F.col("y_prob"), quantile_positions(bins), amounts=amounts)
+    return histogram_calibration(scored.withColumns({"n": F.lit(1), "positives": F.col("y_true")}), by, bins)
+
+
+def histogram_calibration(histogram: DataFrame, by: Sequence[str], bins: int = DECILES) -> DataFrame:
+    """`calibration_table` of a stored `score_histogram`."""
+    amounts = {"n": F.col("n"), "positives": F.col("positives"), "score_sum": F.expr("n * y_prob")}
+    ordered = stretches(histogram, by, F.col("y_prob"), quantile_positions(bins), amounts=amounts)
     return ordered.groupBy(*by, (_bucket_of_stretch(bins) - 1).alias("bin_no")).agg(
         F.expr("sum(n) AS n_rows"),
         F.expr("sum(score_sum) / sum(n) AS mean_score"),

@@ -8,22 +8,18 @@ within its group and break ties in rankings.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import GROUP, group_key
 from lapsewatch.functions.numbers import lift, top_count
-from lapsewatch.operators.bounded import sorted_arrays_if_few
-from lapsewatch.operators.execution import materialize
+from lapsewatch.operators.bounded import broadcast_if_small, local_if_small
+from lapsewatch.operators.execution import cached, materialize
 from lapsewatch.operators.ranking import running_totals, with_rank
-from lapsewatch.operators.search import count_at_most
 from lapsewatch.operators.selection import stretches, top_rows, value_at
 
 TOP_PERCENT = 10
 
-# Up to this many positives, about 20 MB of sort keys, are broadcast so that the rows need not be sorted.
-MAX_BROADCAST_POSITIVES = 500_000
-
 REPORT_SCHEMA = (
     "n bigint, base_rate double, pr_auc double, roc_auc double, brier double, "
     "precision_at_10 double, top_decile_rate double, lift_at_decile double"
@@ -47,48 +43,60 @@ def top_by_score(scored: DataFrame, by: Sequence[str], keys: Sequence[str], perc
     return top_rows(scored, by, -F.col("y_prob"), keys, top_count(F.col("total"), percent))
 
 
-def classification_report(
-    scored: DataFrame, by: Sequence[str], keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_POSITIVES
-) -> DataFrame:
+def classification_report(scored: DataFrame, by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Size, base rate, PR-AUC, ROC-AUC, Brier score and top-decile precision and lift per non-empty group.
 
-    All of them follow from where the positives stand in the ranking. While positives are few, every row
-    finds its place among them by binary search. Beyond `max_broadcast`, the rows are counted per distinct
-    score and only those counts are sorted. Either way, a score that is computed on the fly is computed
-    once, or for a positive twice.
+    All of them follow from the running totals of one histogram of the scores. The rows are read again only
+    if the top decile ends inside a tie that holds both outcomes, and then only that tie is ranked by key.
     """
-    rows = scored.select(*by, *keys, "y_true", "y_prob")
-    steps = _steps_by_search(rows, by, keys, max_broadcast)
-    if steps is None:
-        rows = materialize(rows)
-        hits = precision_at_k(rows, by, keys, [TOP_PERCENT]).select(*by, "hits")
-        steps = score_steps(rows, by).unionByName(hits, allowMissingColumns=True)
-    top_rate = F.sum("hits") / top_count(F.sum("n"), TOP_PERCENT)
-    return _curve_measures(steps, by, top_rate.alias("top_decile_rate")).select(
+    top, before = top_count(F.col("reached_total"), TOP_PERCENT), F.expr("reached - n")
+    taken = F.least(F.greatest(top - before, F.lit(0)), "n")
+    is_undecided = taken.between(1, F.col("n") - 1) & F.col("positives").between(1, F.col("n") - 1)
+    with cached(score_histogram(scored, by)) as histogram:
+        report = _measured_once(
+            histogram,
+            by,
+            F.sum(F.when(~is_undecided, F.least(taken, "positives")).otherwise(0)).alias("hits"),
+            F.max(F.when(is_undecided, F.col("y_prob"))).alias("y_prob"),
+            F.max(F.when(is_undecided, taken)).alias("taken"),
+        )
+    ties = report.where("taken IS NOT NULL")
+    if not ties.isEmpty():
+        report = _with_hits_in_ties(report, ties, scored, by, keys)
+    top_rate = F.col("hits") / top_count(F.col("n"), TOP_PERCENT)
+    return report.select(
         *by,
         *CURVE_MEASURES,
-        F.col("top_decile_rate").alias(f"precision_at_{TOP_PERCENT}"),
-        "top_decile_rate",
-        lift(F.col("top_decile_rate"), F.col("base_rate")).alias("lift_at_decile"),
+        top_rate.alias(f"precision_at_{TOP_PERCENT}"),
+        top_rate.alias("top_decile_rate"),
+        lift(top_rate, F.col("base_rate")).alias("lift_at_decile"),
     )
 
 
-def curve_metrics(scored: DataFrame, by: Sequence[str], max_broadcast: int = MAX_BROADCAST_POSITIVES) -> DataFrame:
-    """The measures of `classification_report` that break no ties, and so need no keys."""
-    rows = scored.select(*by, "y_true", "y_prob")
-    steps = _steps_by_search(rows, by, [], max_broadcast)
-    return _curve_measures(score_steps(rows, by) if steps is None else steps, by)
+def curve_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The measures of `classification_report` that break no ties, and so need no keys. `scored` is read once."""
+    with cached(score_histogram(scored, by)) as histogram:
+        return _measured_once(histogram, by)
+
+
+def histogram_metrics(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`curve_metrics` of a stored `score_histogram`."""
+    return _curve_measures(score_steps(histogram, by), by)
+
+
+def score_histogram(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group and distinct score, with its `n` rows and `positives`."""
+    return scored.groupBy(*by, "y_prob").agg(F.expr("count(*) AS n"), F.expr("sum(y_true) AS positives"))
 
 
-def score_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct score, numbered downwards as `step_no`, with `n` and `positives`.
+def score_steps(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A stored or cached `score_histogram`, numbered downwards as `step_no`.
 
     `reached` and `caught` count the rows and positives that score at least as high; `reached_total`
-    and `caught_total` count those of the whole group. `scored` is read once.
+    and `caught_total` count those of the whole group.
     """
-    counts = materialize(scored.groupBy(*by, "y_prob").agg(*_step_sums()))
     amounts = {"step_no": F.lit(1), "reached": F.col("n"), "caught": F.col("positives")}
-    return running_totals(counts, by, [-F.col("y_prob")], amounts)
+    return running_totals(histogram, by, [-F.col("y_prob")], amounts)
 
 
 def precision_at_k(
@@ -121,16 +129,13 @@ def precision_at_k(
     )
 
 
-def _step_sums() -> list[Column]:
-    return [
-        F.expr("count(*) AS n"),
-        F.expr("sum(y_true) AS positives"),
-        F.expr("sum((y_prob - y_true) * (y_prob - y_true)) AS squared_error"),
-    ]
+def _measured_once(histogram: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
+    """One row per group, computed now so that the histogram can be let go."""
+    measured = _curve_measures(score_steps(histogram, by), by, *others)
+    return local_if_small(measured) or materialize(measured)
 
 
 def _curve_measures(steps: DataFrame, by: Sequence[str], *others: Column) -> DataFrame:
-    """The measures of steps as in `score_steps`. Steps without positives may span several scores."""
     # Products of counts are taken in doubles: on billions of rows they would overflow 64 bits.
     ordered_pairs = F.expr("sum((n - positives) * (caught - positives / 2))")
     pairs = F.expr("double(sum(positives)) * sum(n - positives)")
@@ -139,42 +144,20 @@ def _curve_measures(steps: DataFrame, by: Sequence[str], *others: Column) -> Dat
         F.expr("sum(positives) / sum(n) AS base_rate"),
         F.expr("sum(positives * (caught / reached)) / greatest(sum(positives), 1) AS pr_auc"),
         F.coalesce(F.try_divide(ordered_pairs, pairs), F.lit(math.nan)).alias("roc_auc"),
-        F.expr("sum(squared_error) / sum(n) AS brier"),
+        F.expr("sum(positives * (1 - y_prob) * (1 - y_prob) + (n - positives) * y_prob * y_prob) / sum(n) AS brier"),
         *others,
     )
     return measured.where("n > 0")
 
 
-def _steps_by_search(rows: DataFrame, by: Sequence[str], keys: Sequence[str], limit: int) -> DataFrame | None:
-    """A step per score of a positive and per gap between two, with the top decile's `hits` in each.
-
-    None if there are more than `limit` positives.
-    """
-    # Without keys, the search compares bare numbers, which is faster than comparing structs.
-    sort_key = F.struct((-F.col("y_prob")).alias("negated"), *keys) if keys else -F.col("y_prob")
-    keyed = rows.select("*", group_key(by), sort_key.alias("_key"))
-    found = sorted_arrays_if_few(keyed.where("y_true = 1"), GROUP, "_key", "_positives", limit)
-    if found is None:
-        return None
-    positives, longest = found
-    placed = count_at_most(keyed.join(positives, GROUP, "left"), "_passed", F.col("_key"), F.col("_positives"), longest)
-
-    # From one positive to the next, rows tie with the first, lie strictly between, or tie with the second.
-    neighbours = (F.get("_positives", F.col("_passed") - back) for back in (1, 0))
-    ties = (-F.col("y_prob")).isin(*(positive["negated"] if keys else positive for positive in neighbours))
-    tied_score = F.when(ties | (F.col("y_true") == 1), F.col("y_prob"))
-    parts = placed.groupBy(*by, "_passed", tied_score).agg(F.expr("max(y_prob) AS y_prob"), *_step_sums())
-
-    # A group now has at most three rows per positive, and only the first rank of each can be a positive.
-    so_far = Window.partitionBy(*by).orderBy("_passed", F.desc("y_prob"))
-    size = F.sum("n").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return (
-        parts.withColumns({"reached": F.sum("n").over(so_far), "caught": F.sum("positives").over(so_far)})
-        .withColumn("_top", top_count(size, TOP_PERCENT))
-        .groupBy(*by, "y_prob")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n", "positives", "squared_error")),
-            *(F.max(name).alias(name) for name in ("reached", "caught")),
-            F.expr("sum(IF(reached - n < _top, positives, 0)) AS hits"),
-        )
-    )
+def _with_hits_in_ties(
+    report: DataFrame, ties: DataFrame, scored: DataFrame, by: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Add to `hits` the positives among the `taken` lowest keys of each group's tie at `y_prob`."""
+    tie = group_key([*by, "y_prob"])
+    tied = scored.select(*by, *keys, "y_true", tie).join(broadcast_if_small(ties.select(tie, "taken")), GROUP)
+    with cached(tied.drop(GROUP)) as rows:
+        inside = with_rank(rows, by, keys).where("rank <= taken").groupBy(group_key(by))
+        joined = report.select("*", group_key(by)).join(inside.agg(F.sum("y_true").alias("tied")), GROUP, "left")
+        completed = joined.withColumn("hits", F.expr("hits + coalesce(tied, 0)")).drop(GROUP)
+        return local_if_small(completed) or materialize(completed)

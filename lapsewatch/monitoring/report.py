@@ -61,7 +61,7 @@ def monitoring_report(
         lambda: local_summary(score_drift(scores), "runs"),
         lambda: local_summary(feature_psi(current.where(is_scorable())), "runs"),
         lambda: local_summary(run_completeness(reconcile(scores, current, due), due), "runs"),
-        lambda: local_summary(classification_report(materialize(cohorts), RUN_KEY, ["policy_id"]), "runs"),
+        lambda: classification_report(cohorts, RUN_KEY, ["policy_id"]),
     )
     # An exception is open exactly while the current snapshot breaks its rule.
     open_exceptions = F.sum(F.size(names_where(snapshot_faults()))).alias("open_exceptions")

@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,22 +51,6 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataF
     return rows if local is None else F.broadcast(local)
 
 
-def sorted_arrays_if_few(
-    rows: DataFrame, key: str, value: str, output: str, max_rows: int
-) -> tuple[DataFrame, int] | None:
-    """A broadcast table with each key's values as the sorted array `output`, and the longest one's length.
-
-    None if there are more than `max_rows` values in all; no task ever holds more than one beyond that.
-    """
-    probed = rows.select(key, value).limit(max_rows + 1)
-    arrays = probed.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(output))
-    table = arrays.toArrow()
-    lengths = pc.list_value_length(table[output]).to_pylist()
-    if sum(lengths) > max_rows:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(table, arrays.schema)), max(lengths, default=0)
-
-
 def local_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A few records as a DataFrame that lives in the plan and needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

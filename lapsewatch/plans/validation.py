@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import DEFAULT_TARGET, PANEL_KEY
-from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve
-from lapsewatch.evaluation.metrics import curve_metrics
+from lapsewatch.evaluation.curves import calibration_table, histogram_calibration, histogram_pr_curve, lift_table
+from lapsewatch.evaluation.metrics import histogram_metrics, score_histogram
 from lapsewatch.features.panel import in_split
 from lapsewatch.models.isotonic import apply_isotonic, fit_isotonic
 from lapsewatch.models.risk_model import RiskModel
@@ -41,12 +41,13 @@ def compare_models(
     by = ["model_name", "split"]
     named = {model.name: model for model in models}
     scored = materialize(predictions(in_split(panel, "val", "test"), named, target, [*PANEL_KEY, "split"]))
+    histogram = materialize(score_histogram(scored, by))
     return concurrently(
         panel.sparkSession,
-        lambda: write_table(curve_metrics(scored, by), table_path(out_dir, "metrics")),
+        lambda: write_table(histogram_metrics(histogram, by), table_path(out_dir, "metrics")),
         lambda: write_table(lift_table(scored, by, PANEL_KEY), table_path(out_dir, "lift")),
-        lambda: write_table(pr_curve(scored, by), table_path(out_dir, "pr_curves")),
-        lambda: write_table(calibration_table(scored, by), table_path(out_dir, "calibration")),
+        lambda: write_table(histogram_pr_curve(histogram, by), table_path(out_dir, "pr_curves")),
+        lambda: write_table(histogram_calibration(histogram, by), table_path(out_dir, "calibration")),
     )[0]
 
 

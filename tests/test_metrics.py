@@ -5,13 +5,18 @@ import pytest
 
 from lapsewatch.evaluation.approximate import approx_ranking_metrics
 from lapsewatch.evaluation.curves import calibration_table, lift_table, pr_curve, top_fraction
-from lapsewatch.evaluation.metrics import MAX_BROADCAST_POSITIVES, classification_report, curve_metrics, precision_at_k
+from lapsewatch.evaluation.metrics import (
+    classification_report,
+    curve_metrics,
+    histogram_metrics,
+    precision_at_k,
+    score_histogram,
+)
 from lapsewatch.queries import evaluation
+from lapsewatch.sources import files
 from tests import brute_force
 from tests.builders import frame
-from tests.compare import by_key, records, tuples
-
-BOTH_WAYS = pytest.mark.parametrize("max_broadcast", [MAX_BROADCAST_POSITIVES, 0], ids=["searched", "ranked"])
+from tests.compare import by_key, plan_of, records, tuples
 
 
 def scored(spark, groups):
@@ -28,28 +33,37 @@ def example(spark):
     return scored(spark, {"all": ([1, 0, 1, 0, 0, 1, 0, 0, 0, 0], [0.9, 0.8, 0.8, 0.6, 0.5, 0.4, 0.4, 0.3, 0.2, 0.1])})
 
 
-@BOTH_WAYS
-def test_worked_example(example, max_broadcast):
-    report = classification_report(example, [], ["key"], max_broadcast).first()
+def test_worked_example(example):
+    report = classification_report(example, [], ["key"]).first()
     assert list(report) == pytest.approx([10, 0.3, 44 / 63, 17 / 21, 0.196, 1, 1, 10 / 3])
 
 
-@BOTH_WAYS
-def test_reports_match_their_definitions_on_tied_and_one_sided_groups(spark, max_broadcast):
+def test_reports_match_their_definitions_on_tied_and_one_sided_groups(spark):
     random = np.random.default_rng(5)
     groups = {None: ([0, 0], [0.0, -0.0]), "events": ([1, 1, 1], [1, 0.5, 0.5]), "lone": ([1], [0.2])}
     for number in range(60):
         size, levels = random.integers(2, 120), random.choice([1, 3, 20, 10_000])
         groups[str(number)] = (random.random(size) < random.random(), random.integers(levels, size=size) / levels)
     rows = scored(spark, groups)
-    reports = by_key(classification_report(rows, ["grp"], ["key"], max_broadcast), "grp")
-    curves = by_key(curve_metrics(rows, ["grp"], max_broadcast), "grp")
+    reports = by_key(classification_report(rows, ["grp"], ["key"]), "grp")
+    curves = by_key(curve_metrics(rows, ["grp"]), "grp")
     for name, (labels, scores) in groups.items():
         expected = list(brute_force.report(np.array(labels, int), scores).values())
         assert list(reports[name])[1:] == pytest.approx(expected, nan_ok=True)
         assert list(curves[name])[1:] == pytest.approx(expected[:5], nan_ok=True)
 
 
+def test_a_report_writes_nothing_and_gathers_no_rows_in_one_task(spark):
+    rows = spark.range(5000).selectExpr("id", "int(id % 7 = 0) AS y_true", "id % 3 / 3 AS y_prob")
+    stored = files.list_names(spark, files.shared_folder(spark))
+    assert classification_report(rows, [], ["id"]).first().top_decile_rate == 71 / 500
+    assert files.list_names(spark, files.shared_folder(spark)) == stored
+
+    plan = plan_of(histogram_metrics(score_histogram(rows, []), [])).splitlines()
+    gathered = [below for above, below in zip(plan, plan[1:]) if "SinglePartition" in above]
+    assert gathered and all("Aggregate(keys=[]" in line or "Aggregate(keys=[_slice" in line for line in gathered)
+
+
 def test_no_rows_give_no_report(example):
     assert classification_report(example.limit(0), [], ["key"]).isEmpty()
 
