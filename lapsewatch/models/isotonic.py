@@ -1,47 +1,80 @@
-"""Isotonic calibration: per model, the never-falling map from score to event rate of least squared error."""
+"""Isotonic calibration: per group, the never-falling map from score to event rate of least squared error.
 
-from functools import partial
+Adjacent violators may be pooled in any order. So the scores are cut into ranges of bounded size and pooled
+range by range, and the same is done to the resulting blocks until each group fits one range. The blocks of
+a range have strictly rising fractions as rates, so m rows leave at most about m^(2/3) of them.
+"""
 
-from pyspark.ml.regression import IsotonicRegression
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.bounded import broadcast_if_small, distinct_values, local_frame
-from lapsewatch.operators.execution import concurrently, materialize, shuffle_width
+from lapsewatch.evaluation.metrics import score_histogram
+from lapsewatch.functions.numbers import quotient
+from lapsewatch.operators.bounded import broadcast_if_small
+from lapsewatch.operators.execution import materialize
+from lapsewatch.operators.ranking import with_rank
 from lapsewatch.operators.search import count_at_most
 
-MAP_SCHEMA = "model_name string, scores array<double>, rates array<double>"
+RANGE_SIZE = 250_000
+
 
+def fit_isotonic(val: DataFrame, by: Sequence[str] = ("model_name",), range_size: int = RANGE_SIZE) -> DataFrame:
+    """One row per group with the corners of its map: ascending `scores` and their `rates`."""
+    return fit_to_histogram(score_histogram(val, by), by, range_size)
 
-def fit_isotonic(val: DataFrame) -> DataFrame:
-    """One row per `model_name` with the corners of its map: ascending `scores` and their `rates`.
 
-    MLlib pools adjacent violators range by range on the executors and then merges the pooled blocks.
-    Blocks have strictly rising fractions as rates, so m rows leave at most about m^(2/3) of them, and
-    in practice a few dozen per range.
-    """
-    per_score = val.groupBy("model_name", "y_prob").agg(F.avg("y_true").alias("rate"), F.count("*").alias("n"))
-    counts, ranges = materialize(per_score), shuffle_width(val.sparkSession)
+def fit_to_histogram(histogram: DataFrame, by: Sequence[str], range_size: int = RANGE_SIZE) -> DataFrame:
+    """`fit_isotonic` for one row per group and distinct `y_prob`, with `n` and `positives`."""
 
-    def fit(model_name: str) -> dict:
-        regression = IsotonicRegression(featuresCol="y_prob", labelCol="rate", weightCol="n")
-        # MLlib cuts as many ranges as it is given partitions, and a task holds its range in memory.
-        fitted = regression.fit(counts.where(F.col("model_name") == model_name).repartition(ranges, "y_prob"))
-        return {"model_name": model_name, "scores": list(fitted.boundaries), "rates": list(fitted.predictions)}
+    def pool(blocks: pa.Table) -> pa.Table:
+        blocks, pooled = blocks.sort_by("low"), []
+        for last, (n, positives) in enumerate(zip(blocks["n"].to_pylist(), blocks["positives"].to_pylist())):
+            first = last
+            while pooled and pooled[-1][3] * n >= positives * pooled[-1][2]:
+                first, _, earlier_n, earlier_positives = pooled.pop()
+                n, positives = n + earlier_n, positives + earlier_positives
+            pooled.append((first, last, n, positives))
+        first, last, n, positives = map(list, zip(*pooled))
+        starts = {name: blocks[name].take(first) for name in (*by, "low")}
+        return pa.table({**starts, "high": blocks["high"].take(last), "n": n, "positives": positives})
 
-    spark = val.sparkSession
-    maps = concurrently(spark, *(partial(fit, name) for name in distinct_values(counts, "model_name")))
-    return local_frame(spark, maps, MAP_SCHEMA)
+    def largest_group(blocks: DataFrame) -> int:
+        return blocks.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+    blocks = materialize(histogram.selectExpr(*by, "y_prob AS low", "y_prob AS high", "n", "positives"))
+    size = largest_group(blocks)
+    while size > range_size:
+        ranges = with_rank(blocks, by, ["low"]).withColumn("range", quotient(F.col("rank") - 1, range_size))
+        blocks = materialize(ranges.groupBy(*by, "range").applyInArrow(pool, blocks.schema))
+        before, size = size, largest_group(blocks)
+        # Blocks that hardly pool any more are the corners of the map itself, which is one row in the end.
+        if 2 * size > before:
+            range_size *= 2
+    in_order = F.sort_array(F.collect_list(F.expr("struct(low, high, positives / n AS rate)"))).alias("blocks")
+    return (
+        blocks.groupBy(*by)
+        .applyInArrow(pool, blocks.schema)
+        .groupBy(*by)
+        .agg(in_order)
+        .selectExpr(
+            *by,
+            "flatten(transform(blocks, block -> array(block.low, block.high))) AS scores",
+            "flatten(transform(blocks, block -> array(block.rate, block.rate))) AS rates",
+        )
+    )
 
 
-def apply_isotonic(scored: DataFrame, maps: DataFrame) -> DataFrame:
-    """Add `calibrated_prob` to the scores of models that have a map: linear between corners, flat outside."""
+def apply_isotonic(scored: DataFrame, maps: DataFrame, how: str = "inner", score: str = "y_prob") -> DataFrame:
+    """Add `calibrated_prob`: linear between corners, flat outside. A 'left' join keeps groups without a map."""
     longest = maps.agg(F.max(F.size("scores"))).first()[0] or 0
-    mapped = scored.join(broadcast_if_small(maps), "model_name")
-    corners = count_at_most(mapped, "passed", F.col("y_prob"), F.col("scores"), longest).withColumns(
+    mapped = scored.join(broadcast_if_small(maps), maps.drop("scores", "rates").columns, how)
+    corners = count_at_most(mapped, "passed", F.col(score), F.col("scores"), longest).withColumns(
         {"lower": F.expr("greatest(passed - 1, 0)"), "upper": F.expr("least(passed, size(scores) - 1)")}
     )
-    way = "coalesce(try_divide(y_prob - scores[lower], scores[upper] - scores[lower]), 0)"
+    way = f"coalesce(try_divide({score} - scores[lower], scores[upper] - scores[lower]), 0)"
     # `least` keeps rounding from lifting a value past the next corner.
     calibrated = f"least(rates[lower] + (rates[upper] - rates[lower]) * {way}, rates[upper])"
     return corners.select(*scored.columns, F.expr(calibrated).alias("calibrated_prob"))

@@ -7,41 +7,39 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import CENSOR_DATE, RUN_KEY, SNAPSHOT_KEY
 from lapsewatch.features.outcomes import with_outcome
+from lapsewatch.features.records import standing_terminations
 from lapsewatch.functions.dates import horizon_end
 from lapsewatch.functions.numbers import indicator
 from lapsewatch.functions.text import category
-from lapsewatch.models.temperature import apply_temperatures, fit_temperatures
-from lapsewatch.operators.execution import materialize
+from lapsewatch.models.run_calibration import fit_run_maps, with_calibrated_risk
 
 
 def premium_at_risk(
-    scores: DataFrame, scorable: DataFrame, terminations: DataFrame, observed_until: date = CENSOR_DATE
+    scores: DataFrame, scorable: DataFrame, notices: DataFrame, observed_until: date = CENSOR_DATE
 ) -> DataFrame:
     """Per run and product: expected lapses and yearly premium at risk, and the actual figures once known.
 
-    Logged scores are class-weighted and overstate the risk many times over, so each model is first
-    calibrated on its matured runs. For an open run the result is a forecast; for a matured one it shows
-    which quarters and products stray from the model's overall level. A model without both outcomes among
-    its matured runs cannot be calibrated and has no rows.
+    Logged scores are class-weighted and overstate the risk many times over, so each run is first calibrated
+    on the outcomes known by its date. Its expectation is thus a true forecast that later outcomes never
+    move, and `actual_to_expected` shows when a model's level is off. A model's first run has no history,
+    and so no expectation.
     """
-    exposed = scores.select(*RUN_KEY, "policy_id", F.col("lapse_risk").alias("y_prob")).join(
+    exposed = with_calibrated_risk(scores, fit_run_maps(scores, notices)).join(
         scorable.select(*SNAPSHOT_KEY, category("product_code").alias("product_code"), "premium_usd"),
         list(SNAPSHOT_KEY),
     )
     lapsed = F.when(horizon_end("as_of_date") <= observed_until, indicator(F.col("outcome") == "lapsed"))
-    alive = with_outcome(exposed, terminations, observed_until).where("outcome != 'already_ended'")
-    rows = materialize(alive.select(*RUN_KEY, "product_code", "premium_usd", "y_prob", lapsed.alias("y_true")))
-    calibration = fit_temperatures(rows.where("y_true IS NOT NULL")).where("variant = 'temperature_shift'")
     return (
-        apply_temperatures(rows, calibration)
+        with_outcome(exposed, standing_terminations(notices), observed_until)
+        .withColumn("lapsed", lapsed)
         .groupBy(*RUN_KEY, "product_code")
         .agg(
             F.expr("count(*) AS policies"),
             F.expr("sum(premium_usd) AS premium_usd"),
-            F.expr("sum(calibrated_prob) AS expected_lapses"),
-            F.expr("sum(calibrated_prob * premium_usd) AS premium_at_risk"),
-            F.expr("sum(y_true) AS actual_lapses"),
-            F.expr("sum(y_true * premium_usd) AS premium_lapsed"),
+            F.expr("sum(calibrated_risk) AS expected_lapses"),
+            F.expr("sum(calibrated_risk * premium_usd) AS premium_at_risk"),
+            F.expr("sum(lapsed) AS actual_lapses"),
+            F.expr("sum(lapsed * premium_usd) AS premium_lapsed"),
         )
         .withColumn("actual_to_expected", F.try_divide("actual_lapses", "expected_lapses"))
     )

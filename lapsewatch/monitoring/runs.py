@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.domain import CENSOR_DATE, LAPSE_TARGET, RUN_KEY, SNAPSHOT_KEY
 from lapsewatch.evaluation.metrics import HEADLINE_MEASURES, classification_report
 from lapsewatch.features.outcomes import matured
-from lapsewatch.features.records import current_scores, is_in_force, is_valid_score
+from lapsewatch.features.records import current_scores, is_in_force, is_lapse, is_valid_score, standing_terminations
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame, local_summary
 from lapsewatch.operators.search import count_at_most
 
@@ -80,22 +80,30 @@ def cohort_metrics(cohorts: DataFrame) -> DataFrame:
     return levels.join(report, list(RUN_KEY))
 
 
-def reporting_lag(terminations: DataFrame, waiting_days: Sequence[int] = WAITING_DAYS) -> DataFrame:
-    """Per quarter, the share of its standing lapses that had been reported some `days_waited` after its end.
+def reporting_lag(
+    notices: DataFrame, feed_end: date | None = None, waiting_days: Sequence[int] = WAITING_DAYS
+) -> DataFrame:
+    """Per quarter, the share of its standing lapses whose first notice had come some `days_waited` after its end.
 
-    Notices come late, so a cohort measured too early shows too few lapses. The older quarters tell how long
-    to wait; the latest ones look more complete than they are, as their late notices have yet to come.
+    Notices come late, so a cohort measured too early shows too few lapses. `feed_end` is the last day that
+    the feed covers, by default that of its last notice. A wait that reaches beyond it has no figures. Until
+    the longest wait has passed, `is_mature` is false: late notices are still missing, so the shares are too high.
     """
+    reported_on = F.col("reported_at").cast("date")
+    feed_end = F.lit(feed_end or notices.agg(F.max(reported_on)).first()[0]).cast("date")
+    notices = notices.where(reported_on <= feed_end)
+    first_notices = notices.where(is_lapse()).groupBy("policy_id").agg(F.min(reported_on).alias("first_reported"))
     quarter_end = F.last_day(F.add_months(F.trunc("effective_date", "quarter"), 2))
-    lags = terminations.where("is_lapse").groupBy(
-        quarter_end.alias("quarter_end"), F.datediff("reported_at", quarter_end).alias("lag")
-    )
+    lapses = standing_terminations(notices).where("is_lapse").join(first_notices, "policy_id")
+    days_covered = F.datediff(feed_end, "quarter_end")
+    reported = F.when(F.col("days_waited") <= days_covered, F.expr("sum(IF(lag <= days_waited, count, 0))"))
     return (
-        lags.count()
+        lapses.groupBy(quarter_end.alias("quarter_end"), F.datediff("first_reported", quarter_end).alias("lag"))
+        .count()
         .withColumn("days_waited", F.explode(F.lit(list(waiting_days))))
         .groupBy("quarter_end", "days_waited")
-        .agg(F.expr("sum(count) AS lapses"), F.expr("sum(IF(lag <= days_waited, count, 0)) AS reported"))
-        .withColumn("reported_share", F.expr("reported / lapses"))
+        .agg(F.expr("sum(count) AS lapses"), reported.alias("reported"))
+        .withColumns({"reported_share": F.expr("reported / lapses"), "is_mature": days_covered >= max(waiting_days)})
     )
 
 

@@ -81,13 +81,13 @@ def matured_cohort_metrics(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def lapse_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after each quarter its lapses were known, and so how long to wait before measuring a run."""
-    return runs.reporting_lag(inputs.terminations(spark, data_dir))
+    return runs.reporting_lag(load(spark, data_dir, "terminations"))
 
 
 def premium_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected lapses and premium at risk per run and product from calibrated scores, against the actuals."""
-    scores, scorable = inputs.current_scores(spark, data_dir), inputs.scorable_snapshots(spark, data_dir)
-    return exposure.premium_at_risk(scores, scorable, inputs.terminations(spark, data_dir))
+    """Expected lapses and premium at risk per run and product as forecast on its date, against the actuals."""
+    scores, scorable = inputs.current_risks(spark, data_dir), inputs.scorable_snapshots(spark, data_dir)
+    return exposure.premium_at_risk(scores, scorable, load(spark, data_dir, "terminations"))
 
 
 def run_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -93,11 +93,7 @@ def test_blocks_pool_across_partitions(spark):
     scores = random.integers(300, size=900) / 300
     labels = (random.random(900) < 0.5 + 0.4 * np.sin(9 * scores) * scores).astype(int)
     rows = frame(spark, SCORES, [("wavy", "val", *row) for row in zip(labels.tolist(), scores.tolist())])
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        maps = fit_isotonic(rows)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    maps = fit_isotonic(rows, range_size=16)
     fitted = tuples(apply_isotonic(rows, maps).select("y_prob", "calibrated_prob").distinct())
     np.testing.assert_allclose(np.transpose(fitted), isotonic_fit(labels, scores))
 
