@@ -53,7 +53,7 @@ _MODEL_HELP = "a model folder, or TABLE.parquet#NAME for a row of a saved-models
 
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write policies as a raw Parquet or CSV export with fresh ids."""
-    return portfolio.export_policies(read_policies(spark, args.policies), args.out)
+    return portfolio.export_policies(read_policies(spark, args.policies, args.multi_line), args.out)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,8 +63,10 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build the policy-quarter panel and its manifest."""
-    build = portfolio.build_panel_from_csv if args.set_aside_bad_lines else portfolio.build_policy_panel
-    build(spark, args.raw, args.out, _settings(PanelSettings, args))
+    if args.set_aside_bad_lines:
+        portfolio.build_panel_from_csv(spark, args.raw, args.out, _settings(PanelSettings, args))
+    else:
+        portfolio.build_policy_panel(spark, args.raw, args.out, _settings(PanelSettings, args), args.multi_line)
     return portfolio.read_manifest(spark, args.out)
 
 
@@ -178,9 +180,11 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument("--target", default=DEFAULT_TARGET, help="the label column")
         return added
 
-    command(export, "policies")
+    exporting = command(export, "policies")
     command(ingest, "raw")
     options = command(panel, "raw")
+    for reading in (exporting, options):
+        reading.add_argument("--multi-line", action="store_true", help="quoted CSV values may hold line breaks")
     options.add_argument("--set-aside-bad-lines", action="store_true", help="read --raw as untrusted CSV")
     _add_settings(options, PanelSettings)
     command(train_logreg, "panel").add_argument("--include-djia", action="store_true")

@@ -64,10 +64,14 @@ def ingest_policy_csv(spark: SparkSession, raw_path: str, out_dir: str) -> DataF
 
 
 def build_policy_panel(
-    spark: SparkSession, raw_path: str, out_path: str, settings: PanelSettings = PanelSettings()
+    spark: SparkSession,
+    raw_path: str,
+    out_path: str,
+    settings: PanelSettings = PanelSettings(),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Write the panel of a Parquet or CSV policy table with its manifest beside it, and return it as read back."""
-    return _write_panel(read_policies(spark, raw_path), raw_path, out_path, settings)
+    return _write_panel(read_policies(spark, raw_path, multi_line), raw_path, out_path, settings)
 
 
 def build_panel_from_csv(

@@ -47,12 +47,12 @@ def to_raw(policies: DataFrame, order: Sequence[str] = ("policy_id",)) -> DataFr
 
 
 def write_raw(raw: DataFrame, path: str) -> DataFrame:
-    """Write raw policies as Parquet, or as quoted CSV in which non-finite numbers and empty text are NA."""
+    """Write raw policies as Parquet, or as CSV with quoted strings and NA for non-finite numbers and empty text."""
     if is_parquet(path):
         return write_table(raw, path)
     cleaners = {"double": finite, "string": lambda name: F.nullif(name, F.lit(""))}
     cleaned = raw.select(*(cleaners.get(kind, F.col)(f"`{name}`").alias(name) for name, kind in raw.dtypes))
-    return write_table(cleaned, path, quote_all=True)
+    return write_table(cleaned, path, quote_strings=True)
 
 
 def parse_field(text: Column, kind: str) -> Column:
@@ -64,13 +64,13 @@ def parse_field(text: Column, kind: str) -> Column:
     return parse_number(text) if kind == "double" else parse_whole_number(text).try_cast(kind)
 
 
-def read_policies(spark: SparkSession, path: str) -> DataFrame:
+def read_policies(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """The policy fields of a Parquet or CSV table, renamed and typed; other columns are dropped.
 
     A missing id becomes the row's position in the files. The job fails if that number is taken, or if a
-    value does not fit its type; `policy_csv` reports both instead.
+    value does not fit its type; `policy_csv` reports both instead. `multi_line` allows line breaks in values.
     """
-    raw = read_table(spark, path)
+    raw = read_table(spark, path, multi_line=multi_line)
     found = {field_name(column): (F.col(f"`{column}`"), kind) for column, kind in raw.dtypes}
     fields = [_typed(name, *found[name]).alias(name) for name in POLICY_FIELDS if name in found]
     policies = raw.select(fields)

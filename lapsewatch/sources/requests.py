@@ -1,17 +1,18 @@
 """Decoding and checking scoring requests, whose `payload` is a JSON object with the eight features."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import CATEGORIES
 from lapsewatch.functions.arrays import names_where
-from lapsewatch.functions.numbers import holds
-from lapsewatch.functions.text import JSON_NUMBER, parse_number, parse_whole_number
+from lapsewatch.functions.numbers import finite, holds
+from lapsewatch.sources import exact_json
 
 # The required fields, in the order in which faults are listed.
 REQUEST_FIELDS = ("tenure_qtr", *CATEGORIES, "annual_premium")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXTS = ", ".join(f"{name} string" for name in REQUEST_FIELDS)
 
 # The usual payload: only known fields, in any order, each with a short number or an unescaped string as it should be.
 _SPACE = r"[ \t\r\n]*+"
@@ -31,30 +32,22 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     each field that is missing, null or of the wrong kind is a fault. Categories must be strings, seen in
     training or not. The premium must be a finite number and the tenure a whole number from 1; both may
     also come as a string that holds just such a number. Extra fields are ignored.
+
+    Plain payloads, which are nearly all, are parsed in the JVM. Spark's parser rounds some numbers and refuses
+    long or deep ones, so only the other payloads are handed to an exact decoder.
     """
-    # Spark's parsers ignore whatever follows the first complete value. No text after a value can both
-    # close an array and continue an object, so a payload that parses inside each is exactly one value.
-    # One parse gives each field's text; the other gives variants, which keep its JSON type. A plain
-    # payload's shape and types are already known, which spares it the second and dearer parse.
-    unless_plain = F.expr("IF(_is_plain, NULL, payload)")
-    parsed = requests.withColumn("_is_plain", F.col("payload").rlike(_PLAIN_OBJECT)).withColumns(
-        {
-            "_texts": _parse_between("[", F.col("payload"), "]", f"array<{_fields_as('string')}>"),
-            "_variants": _parse_between('{"body":', unless_plain, "}", f"body {_fields_as('variant')}"),
-        }
+    is_plain, payload = F.col("_is_plain"), F.col("payload")
+    parsed = requests.withColumn("_is_plain", holds(payload.rlike(_PLAIN_OBJECT))).withColumns(
+        {"_plain": F.from_json(F.when(is_plain, payload), _TEXTS), "_exact": _exact_texts(F.when(~is_plain, payload))}
     )
+    texts = {name: F.coalesce(f"_plain.{name}", f"_exact.{name}") for name in REQUEST_FIELDS}
     typed = parsed.withColumns(
-        {
-            "tenure_qtr": parse_whole_number(_number_text("tenure_qtr"), JSON_NUMBER),
-            **{name: _string(name) for name in CATEGORIES},
-            "annual_premium": parse_number(_number_text("annual_premium"), JSON_NUMBER),
-        }
+        texts | {"tenure_qtr": texts["tenure_qtr"].try_cast("bigint"), "annual_premium": finite(texts["annual_premium"])}
     )
     failing = {name: F.isnull(name) for name in REQUEST_FIELDS} | {"tenure_qtr": ~holds(F.col("tenure_qtr") >= 1)}
-    is_object = F.expr("_is_plain OR (size(_texts) = 1 AND _variants.body IS NOT NULL)")
-    faults = F.when(is_object, names_where(failing)).otherwise(F.array(F.lit("payload")))
+    faults = F.when(is_plain | F.col("_exact.is_object"), names_where(failing)).otherwise(F.array(F.lit("payload")))
     checked = typed.withColumn("faults", faults).withColumn("is_valid", F.size("faults") == 0)
-    return checked.drop("_is_plain", "_texts", "_variants")
+    return checked.drop("_is_plain", "_plain", "_exact")
 
 
 def valid_requests(decoded: DataFrame) -> DataFrame:
@@ -65,21 +58,20 @@ def rejected_requests(decoded: DataFrame) -> DataFrame:
     return decoded.where("NOT is_valid").select("request_id", "received_at", "caller", "payload", "faults")
 
 
-def _fields_as(kind: str) -> str:
-    return f"struct<{', '.join(f'{name}: {kind}' for name in REQUEST_FIELDS)}>"
-
-
-def _parse_between(opening: str, payload: Column, closing: str, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit(opening), payload, F.lit(closing)), schema, _STRICT_JSON)
-
+def _exact_texts(payload: Column) -> Column:
+    """Whether a payload `is_object`, and the text of each field that is of the right kind."""
+    readers = dict.fromkeys(CATEGORIES, exact_json.string_in)
+    readers |= {"tenure_qtr": exact_json.whole_number_in, "annual_premium": exact_json.number_in}
+    kind = pa.struct({"is_object": pa.bool_(), **dict.fromkeys(REQUEST_FIELDS, pa.string())})
 
-def _string(name: str) -> Column:
-    text, variant = f"get(_texts, 0).{name}", f"_variants.body.{name}"
-    is_string = f"schema_of_variant({variant}) = 'STRING' AND string({variant}) = {text}"
-    return F.expr(f"IF(_is_plain OR ({is_string}), {text}, NULL)")
+    def read(text: str | None) -> dict:
+        tokens = exact_json.members(text) if text else None
+        if tokens is None:
+            return {"is_object": False}
+        return {"is_object": True} | {name: reader(tokens.get(name, "")) for name, reader in readers.items()}
 
+    @F.arrow_udf(f"is_object boolean, {_TEXTS}")
+    def exact_texts(payloads: pa.Array) -> pa.Array:
+        return pa.array(list(map(read, payloads.to_pylist())), kind)
 
-def _number_text(name: str) -> Column:
-    """The digits of a JSON number or string. Unusual ones come from the variant, as the text has been a double."""
-    text, variant = F.get("_texts", 0)[name], F.col(f"_variants.body.{name}")
-    return F.when(F.col("_is_plain"), text).when(text.rlike(JSON_NUMBER), variant.cast("string"))
+    return exact_texts(payload)

@@ -6,7 +6,7 @@ from functools import partial
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,8 +44,14 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return conform(read_table(spark, table_path(data_dir, table)), table)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read Parquet or CSV by suffix. Without a schema, CSV columns come as text."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read Parquet or CSV by suffix. Without a schema, CSV columns come as text.
+
+    CSV files are split among tasks. With `multi_line`, quoted values may hold line breaks, and each file is
+    read by one task. A folder that Spark wrote already has a file per task, and is always read that way.
+    """
     if not files.exists(spark, path):
         raise InputError(f"There is no table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -54,23 +60,28 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
             return reader.parquet(path)
         # A file with other columns, or a line that does not fit, fails rather than shifting values.
         strict = reader.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
-        return strict.csv(path, multiLine=not _can_split_files(spark, path))
+        return strict.csv(path, multiLine=multi_line or files.exists(spark, files.join(path, SUCCESS_MARKER)))
     except AnalysisException as error:
         raise InputError(f"The table at {path} is empty or unreadable: {error}") from error
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), quote_all: bool = False
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), quote_strings: bool = False
 ) -> DataFrame:
-    """Write Parquet or CSV by suffix, replacing an earlier table, and return it as read back."""
+    """Write Parquet or CSV by suffix, replacing an earlier table, and return it as read back.
+
+    With `quote_strings`, an unpartitioned CSV table has all its strings in quotes and nothing else.
+    """
     _refuse_foreign_files(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if is_parquet(path):
         writer.parquet(path)
+    elif quote_strings:
+        _quoted_lines(rows).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     else:
-        writer.options(**CSV_DIALECT, quoteAll=quote_all).csv(path)
+        writer.options(**CSV_DIALECT).csv(path)
     written = read_table(rows.sparkSession, path, rows.schema)
     return written.select(rows.columns) if partition_by else written
 
@@ -109,13 +120,18 @@ def replace_run_dates(rows: DataFrame, path: str, run_dates: Collection[date]) -
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def _can_split_files(spark: SparkSession, path: str) -> bool:
-    """Whether CSV files are large enough to share among tasks, and no quoted value in them spans lines."""
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.agg(F.count_if(quotes % 2 == 1)).first()[0] == 0
+def _quoted_lines(rows: DataFrame) -> DataFrame:
+    """CSV lines, with the header before each task's first. Spark's own writer quotes all types alike."""
+
+    def field(name: str, kind: str) -> Column:
+        text, quote = F.col(f"`{name}`").cast("string"), F.lit('"')
+        spelled = F.concat(quote, F.replace(text, quote, F.lit('""')), quote) if kind == "string" else text
+        return F.coalesce(spelled, F.lit(CSV_DIALECT["nullValue"]))
+
+    header = ",".join(f'"{name}"' for name in rows.columns) + "\n"
+    # The low 33 bits of this id count the rows of a task.
+    lead = F.when(F.monotonically_increasing_id() % 2**33 == 0, header).otherwise("")
+    return rows.select(F.concat(lead, F.concat_ws(",", *(field(*column) for column in rows.dtypes))))
 
 
 def _refuse_foreign_files(spark: SparkSession, path: str) -> None:

@@ -113,6 +113,14 @@ def test_an_export_has_raw_names_and_fresh_ids_and_reads_back_as_policies(spark,
     assert_same_rows(read_policies(spark, csv), exported)
 
 
+def test_an_exported_line_quotes_its_strings_and_nothing_else(spark, out):
+    export_policies(table(spark, "policies", {"living_place": 'The "Hills"'}), join(out, "raw.csv"))
+    assert "".join(part.read_text() for part in Path(out, "raw.csv").glob("part-*")).splitlines() == [
+        HEADER,
+        '1,2000-01-01,NA,"NoRider","Female","Annual","NonSmoker","Middle","The ""Hills""",0.5,0.0,NA,0,0,0,0',
+    ]
+
+
 def test_well_formed_files_get_missing_ids_from_their_row_order(spark, tmp_path):
     path = write_file(tmp_path / "p.parquet", "policies", [{"policy_id": 50}, {"policy_id": None, "djia": 1.0}])
     assert tuples(read_policies(spark, path), "policy_id", "djia") == [(2, 1), (50, 0)]

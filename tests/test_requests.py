@@ -40,6 +40,8 @@ def test_layout_extra_fields_and_unseen_categories_do_not_matter(spark):
         f" \n{json.dumps(dict(reversed(PLAIN_FEATURES.items())), indent=2)}\r\n\t",
         ending_with('"extra": {"a": 1, "a": [null, {}]}, "GENDER": 5, "body": 1'),
         ending_with(f'"memo": "{"x" * 200_000}"'),
+        ending_with(f'"extra": {"7" * 1500}'),
+        ending_with(f'"extra": {"[" * 50_000}{"]" * 50_000}'),
         ending_with('"gender": ""'),
         ending_with('"gender": 5, "gender": "Other"'),
     ]
@@ -54,6 +56,11 @@ def test_layout_extra_fields_and_unseen_categories_do_not_matter(spark):
             {"1": 1, "12.0": 12, "1.2e1": 12, "1E2": 100, '"7"': 7, '"7.00"': 7, "9223372036854775807": 2**63 - 1},
             ["0", "-1", "1.5", "9223372036854775808", "1e30", '" 7"', '"7\\n"', '"07"', '"+7"', "true", "null", "[1]"],
         ),
+        (
+            "tenure_qtr",
+            {"9.223372036854775807e18": 2**63 - 1, "9007199254740993e0": 2**53 + 1, f"1{'0' * 5000}e-5000": 1},
+            ["1.00000000000000000001e0", "9.223372036854775808e18", "1e-999999999", f"1e{'9' * 30}"],
+        ),
         (
             "annual_premium",
             {"-2": -2, "0.30000000000000004": 0.1 + 0.2, '"1e-3"': 0.001, "1e308": 1e308},
