@@ -27,10 +27,15 @@ _ECONOMICS = ("margin_saved", "save_rate", "contact_cost")
 def riskiest(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     """The `k` highest scores of each run with their `contact_rank`; ties go to the lower policy id.
 
-    `scores` is read twice, so it should be a stored or materialized table.
+    Spark cuts a short list in every task before the shuffle. A longer one is selected without sorting the run.
     """
-    top = top_rows(scores, RUN_KEY, -F.col("lapse_risk"), ["policy_id"], F.lit(k))
-    return top.selectExpr(*RUN_KEY, "rank AS contact_rank", "policy_id", "lapse_risk")
+    scores = scores.select(*SCORE_KEY, "lapse_risk")
+    if k <= int(scores.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rank = F.row_number().over(Window.partitionBy(*RUN_KEY).orderBy(F.desc("lapse_risk"), "policy_id"))
+        top = scores.withColumn("rank", rank).where(F.col("rank") <= k)
+    else:
+        top = top_rows(materialize(scores), RUN_KEY, -F.col("lapse_risk"), ["policy_id"], F.lit(k))
+    return top.selectExpr(*RUN_KEY, "bigint(rank) AS contact_rank", "policy_id", "lapse_risk")
 
 
 def above_threshold(scores: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:

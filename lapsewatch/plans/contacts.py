@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch import outreach
 from lapsewatch.domain import HIGH_RISK
-from lapsewatch.features.records import SCORE_KEY
-from lapsewatch.operators.execution import materialize
 from lapsewatch.sources.tables import table_path, write_table
 
 
 def write_top_k(scores: DataFrame, policies: DataFrame, out_dir: str, k: int = outreach.TOP_K) -> DataFrame:
     """For a team with a fixed capacity: each run's `k` riskiest policies, with agent and channel."""
-    contacts = outreach.riskiest(materialize(scores.select(*SCORE_KEY, "lapse_risk")), k)
+    contacts = outreach.riskiest(scores, k)
     return write_contact_lists(outreach.with_contact_route(contacts, policies), table_path(out_dir, "top_k_contacts"))
 
 

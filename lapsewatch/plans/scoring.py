@@ -4,7 +4,7 @@ from bisect import bisect
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import RUN_KEY, SNAPSHOT_KEY
@@ -20,7 +20,7 @@ from lapsewatch.outreach import TOP_K, riskiest
 from lapsewatch.sources import files
 from lapsewatch.sources.requests import decode_requests, rejected_requests, valid_requests
 from lapsewatch.sources.schemas import conform, require_columns
-from lapsewatch.sources.tables import replace_run_dates, write_table, write_tables
+from lapsewatch.sources.tables import read_table, replace_run_dates, table_path, write_table, write_tables
 
 
 def validate_requests(requests: DataFrame, out_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def run_batch_scoring(
     in_run = F.col("as_of_date").isin(run_dates)
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        return replace_run_dates(rows.where(in_run), files.join(out_dir, f"{name}.parquet"), run_dates)
+        return replace_run_dates(rows.where(in_run), table_path(out_dir, name), run_dates)
 
     verdict = F.when(~is_in_force(), "not_in_force").when(is_faulty(), "failing").otherwise("scorable")
     checked = snapshots.where(in_run).withColumns({"verdict": verdict, "reasons": rejection_reasons()})
@@ -81,7 +81,8 @@ def run_batch_scoring(
     scores = history.where(in_run)
 
     def publish_drift() -> None:
-        drift = local_summary(score_drift(_with_prior_runs(history, run_dates)), "scoring runs")
+        compared = history.where(F.col("as_of_date").isin([*_prior_dates(spark, out_dir, run_dates), *run_dates]))
+        drift = local_summary(score_drift(compared), "scoring runs")
         concurrently(
             spark,
             lambda: publish("distribution", drift.drop("prior_date", "score_psi")),
@@ -116,14 +117,17 @@ def _stamps(models: Sequence[RiskModel]) -> Column:
     )
 
 
-def _with_prior_runs(history: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """The stored scores of the sorted run dates, and of each model's run just before one of them."""
-    day = F.col("as_of_date")
-    earlier = history.where(~day.isin(run_dates) & (day < max(run_dates, default=None)))
-    stored_runs = collect_bounded(earlier.select(*RUN_KEY).distinct().orderBy(day), "scoring runs")
+def _prior_dates(spark: SparkSession, out_dir: str, run_dates: Sequence[date]) -> list[date]:
+    """The date of each model's run just before one of the sorted run dates, according to the audit table."""
+    day, audit_path = F.col("as_of_date"), table_path(out_dir, "audit")
+    if not files.exists(spark, audit_path):
+        return []
+    audit = read_table(spark, audit_path, "model_name string, delivered bigint, as_of_date date")
+    earlier = audit.where((F.col("delivered") > 0) & ~day.isin(run_dates) & (day < max(run_dates, default=None)))
+    stored_runs = collect_bounded(earlier.orderBy(day), "scoring runs")
     # Of a model's stored runs that precede the same run date, the last one stays.
     priors = {(run["model_name"], bisect(run_dates, run["as_of_date"])): run["as_of_date"] for run in stored_runs}
-    return history.where(day.isin([*priors.values(), *run_dates]))
+    return list(priors.values())
 
 
 def _audit(current: DataFrame, scores: DataFrame, stamps: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from lapsewatch.features.records import (
 )
 from lapsewatch.operators.execution import concurrently
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import BY_RUN_DATE, KeyedTable
+from lapsewatch.sources.keyed_table import BY_POLICY, BY_RUN_DATE, BY_RUN_DATE_AND_POLICY, KeyedTable
 from lapsewatch.sources.schemas import TABLES, conform
 from lapsewatch.sources.tables import set_aside
 
@@ -30,7 +30,8 @@ def snapshot_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def notice_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Each policy's deciding notice. A rescission stays stored, so that an older notice cannot undo it."""
-    return KeyedTable(spark, files.join(folder, "notices"), TABLES["terminations"], ["policy_id"], NOTICE_VERSION)
+    path = files.join(folder, "notices")
+    return KeyedTable(spark, path, TABLES["terminations"], ["policy_id"], NOTICE_VERSION, BY_POLICY)
 
 
 def stored_terminations(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,8 @@ def stored_terminations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(folder, "scores"), TABLES["score_log"], SCORE_KEY, SCORE_VERSION, BY_RUN_DATE)
+    path = files.join(folder, "scores")
+    return KeyedTable(spark, path, TABLES["score_log"], SCORE_KEY, SCORE_VERSION, BY_RUN_DATE_AND_POLICY)
 
 
 def merge_snapshots(delivery: DataFrame, folder: str, name: str) -> set[str]:

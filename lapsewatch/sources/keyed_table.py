@@ -7,24 +7,30 @@ pile up. There must be one writer at a time.
 """
 
 import itertools
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arrays import constant_array
-from lapsewatch.operators.bounded import collect_bounded, local_frame
+from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, distinct_values, local_frame
 from lapsewatch.operators.versions import latest
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import Schema, ddl
 
 # A partition is the unit of rewriting, not of parallelism: many tasks write each one.
 BY_RUN_DATE = "string(as_of_date)"
+BY_POLICY = "string(pmod(xxhash64(bigint(policy_id)), {buckets}))"
+BY_RUN_DATE_AND_POLICY = f"concat({BY_RUN_DATE}, '_', {BY_POLICY})"
 UNPARTITIONED = "'all'"
 
-# A partition is rewritten once its patches would exceed this number or this share of its rows.
+# How many buckets the policies of a new table are hashed into. A table keeps the number that it began with.
+BUCKETS_SETTING = "spark.lapsewatch.policyBuckets"
+DEFAULT_BUCKETS = 8
+
+# Beyond this number, a partition's patches are merged into one. Beyond this share of its rows, it is rewritten.
 MAX_PATCHES = 16
 MAX_PATCHED_SHARE = 0.1
 
@@ -40,15 +46,20 @@ class KeyedTable:
     version: Sequence[str]
     partitioning: str = UNPARTITIONED
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones. They stay readable through one merge."""
+    def read(self) -> DataFrame:
+        """The current rows. They stay readable through one merge."""
         live = self._state()["live"]
-        if partitions is not None:
-            live = {name: slots for name, slots in live.items() if name in partitions}
         patched = {name: slots for name, slots in live.items() if len(slots) > 1}
         plain = self._scan({name: slots for name, slots in live.items() if name not in patched})
         return plain.union(latest(self._scan(patched), self.keys, self.version)) if patched else plain
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match `wanted`, whose key columns must decide the partition. No other is read."""
+        state, wanted = self._state(), broadcast_if_small(wanted.distinct())
+        touched = set(distinct_values(wanted, self._partition(state))) if state["live"] else ()
+        versions = self._scan({name: slots for name, slots in state["live"].items() if name in touched})
+        return latest(versions.join(wanted, wanted.columns, "left_semi").select(*self.schema), self.keys, self.version)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> set[str]:
         """Merge a delivery into all the partitions that it touches at once, and return their names.
 
@@ -56,7 +67,8 @@ class KeyedTable:
         corrections to a large partition are stored beside it as a patch, so that the work of a merge
         follows the size of the delivery rather than that of the table.
         """
-        state, partition = self._state(), F.expr(self.partitioning).alias("part")
+        state = self._state()
+        partition = self._partition(state)
         sizes = collect_bounded(rows.groupBy(partition).count(), "partitions")
         delivered = {size["part"]: size["count"] for size in sizes}
         if not delivered:
@@ -65,11 +77,9 @@ class KeyedTable:
         for name, count in delivered.items():
             slots = state["live"].get(name, [])
             idle = next(number for number in itertools.count() if all(slot["number"] != number for slot in slots))
-            if _takes_patch(slots, count):
-                live[name] = [*slots, {"number": idle, "rows": count}]
-            else:
-                rewritten[name] = slots
-                live[name] = [{"number": idle, "rows": count + sum(slot["rows"] for slot in slots)}]
+            kept = _slots_kept(slots, count)
+            rewritten[name] = slots[kept:]
+            live[name] = [*slots[:kept], {"number": idle, "rows": count + sum(slot["rows"] for slot in slots[kept:])}]
 
         merged = latest(self._scan(rewritten).unionByName(rows.select(*self.schema)), self.keys, self.version)
         targets = [{"part": name, "slot": slots[-1]["number"]} for name, slots in live.items()]
@@ -78,7 +88,7 @@ class KeyedTable:
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("part", "slot").parquet(files.join(self.path, "data"))
 
-        committed = {"merges": state["merges"] + 1, "batch_id": batch_id, "live": state["live"] | live}
+        committed = state | {"merges": state["merges"] + 1, "batch_id": batch_id, "live": state["live"] | live}
         files.write_json(self.spark, self._state_path(committed["merges"] % 2), committed)
         return set(delivered)
 
@@ -99,15 +109,19 @@ class KeyedTable:
     def _state(self) -> dict[str, Any]:
         """The newer of two state files, which are written in turn so that one is always complete."""
         written = filter(None, (files.read_json(self.spark, self._state_path(turn)) for turn in (0, 1)))
-        return max(written, key=lambda state: state["merges"], default={"merges": 0, "batch_id": None, "live": {}})
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        new = {"merges": 0, "batch_id": None, "buckets": buckets, "live": {}}
+        return max(written, key=lambda state: state["merges"], default=new)
+
+    def _partition(self, state: Mapping[str, Any]) -> Column:
+        return F.expr(self.partitioning.format(buckets=state["buckets"])).alias("part")
 
     def _state_path(self, turn: int) -> str:
         return files.join(self.path, f"state-{turn}.json")
 
 
-def _takes_patch(slots: Sequence[Mapping], count: int) -> bool:
-    """Slots record how many rows were delivered into them, which is close enough to their size."""
-    if not 0 < len(slots) <= MAX_PATCHES:
-        return False
-    base, *patches = (slot["rows"] for slot in slots)
-    return sum(patches) + count <= MAX_PATCHED_SHARE * base
+def _slots_kept(slots: Sequence[Mapping], count: int) -> int:
+    """How many leading slots a delivery leaves alone. Slots count the rows delivered, which is about their size."""
+    if not slots or count + sum(slot["rows"] for slot in slots[1:]) > MAX_PATCHED_SHARE * slots[0]["rows"]:
+        return 0
+    return len(slots) if len(slots) <= MAX_PATCHES else 1

@@ -8,7 +8,7 @@ from lapsewatch.features.behaviour import cash_cents
 from lapsewatch.operators.execution import cached
 from lapsewatch.operators.versions import first_arrivals
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.keyed_table import BY_POLICY, KeyedTable
 from lapsewatch.sources.tables import set_aside
 from lapsewatch.streaming.runner import LARGE_STATE, Inbox, start
 
@@ -38,8 +38,7 @@ def start_tracking(spark: SparkSession, inbox: Inbox, out_dir: str, every: str |
             if table.last_batch() == batch_id:
                 return
             entries = batch.where("policy_id IS NOT NULL")
-            affected = table.read().join(entries.select("policy_id").distinct(), "policy_id", "left_semi")
-            with cached(_advance(affected, entries)) as states:
+            with cached(_advance(table.lookup(entries.select("policy_id")), entries)) as states:
                 table.upsert(states, batch_id)
 
     new_entries = first_arrivals(inbox.stream(spark, "payments"), "payment_id")
@@ -89,4 +88,4 @@ def _advance(states: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _state_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """Every update adds entries, so their number also serves as a state's version."""
-    return KeyedTable(spark, files.join(out_dir, "states"), _STATES, ["policy_id"], ["entries"])
+    return KeyedTable(spark, files.join(out_dir, "states"), _STATES, ["policy_id"], ["entries"], BY_POLICY)

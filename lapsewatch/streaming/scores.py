@@ -1,7 +1,7 @@
 """Keeping score distributions and outcome labels current as scores, reruns and notices arrive.
 
-Each batch is upserted, and what it can have changed is derived again from the stored winners. A replaced
-score is thus withdrawn, and a replayed batch changes nothing.
+A batch looks up only its own policies, in the buckets that hold them. A replaced score is withdrawn, and a
+replayed batch changes nothing.
 """
 
 from datetime import date
@@ -13,21 +13,22 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsewatch.domain import CENSOR_DATE, RUN_KEY
 from lapsewatch.features.outcomes import with_outcome
 from lapsewatch.features.records import SCORE_KEY, SCORE_VERSION, is_valid_score, standing
-from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.execution import cached
+from lapsewatch.operators.versions import latest
 from lapsewatch.plans.upserts import merge_scores, notice_table, score_table
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import BY_RUN_DATE, KeyedTable
+from lapsewatch.sources.keyed_table import BY_POLICY, KeyedTable
 from lapsewatch.sources.schemas import TABLES
 from lapsewatch.streaming.runner import Inbox, start
 
 BANDS = 10
 
 # A run's bands are one row, so a band that reruns have emptied vanishes with the row's next version.
+# Sums are decimals, so that taking a score out again leaves no trace.
 _DISTRIBUTIONS = {
     "model_name": "string",
     "as_of_date": "date",
-    "bands": "array<struct<band: int, n: bigint, mean_score: double>>",
+    "bands": "array<struct<band: int, n: bigint, score_sum: decimal(38, 20)>>",
     "total": "bigint",
     "batch_id": "bigint",
 }
@@ -38,17 +39,21 @@ def start_distributions(spark: SparkSession, inbox: Inbox, out_dir: str, every:
     """Keep the number, mean and share of each run's current scores per tenth of the score range."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        run_dates = merge_scores(batch, out_dir, str(batch_id))
-        runs = _distributions(score_table(batch.sparkSession, out_dir).read(run_dates))
-        with cached(runs.withColumn("batch_id", F.lit(batch_id))) as rows:
-            _distribution_table(rows.sparkSession, out_dir).upsert(rows)
+        totals, valid = _distribution_table(batch.sparkSession, out_dir), batch.where(is_valid_score())
+        # The bands go first, while the replaced scores are still stored. A replay finds them done.
+        if totals.last_batch() != batch_id:
+            before = score_table(batch.sparkSession, out_dir).lookup(valid.select(*SCORE_KEY))
+            after = latest(before.unionByName(valid), SCORE_KEY, SCORE_VERSION)
+            with cached(_moved(totals.read(), before, after).withColumn("batch_id", F.lit(batch_id))) as rows:
+                totals.upsert(rows, batch_id)
+        merge_scores(batch, out_dir, str(batch_id))
 
     return start(spark, inbox.stream(spark, "score_log").writeStream.foreachBatch(update), out_dir, every)
 
 
 def distributions(spark: SparkSession, out_dir: str) -> DataFrame:
     bands = _distribution_table(spark, out_dir).read().select(*RUN_KEY, F.inline("bands"), "total")
-    return bands.withColumn("share", F.expr("n / total")).drop("total")
+    return bands.selectExpr(*RUN_KEY, "band", "n", "double(score_sum) / n AS mean_score", "n / total AS share")
 
 
 def start_labelling(
@@ -70,10 +75,9 @@ def start_labelling(
         new_notices = batch.where("notice_id IS NOT NULL")
         candidates = batch.where(is_valid_score()).selectExpr(*TABLES["score_log"], "string(NULL) AS stored_outcome")
         if notices_seen.upsert(new_notices):
-            notified = broadcast_if_small(new_notices.select("policy_id").distinct())
-            revisited = label_table.read().join(notified, "policy_id", "left_semi")
+            revisited = label_table.lookup(new_notices.select("policy_id"))
             candidates = candidates.union(revisited.select(*TABLES["score_log"], "outcome"))
-        labelled = with_outcome(candidates, standing(notices_seen.read()), observed_until)
+        labelled = with_outcome(candidates, standing(notices_seen.lookup(batch.select("policy_id"))), observed_until)
         changed = labelled.where("outcome IS DISTINCT FROM stored_outcome")
         with cached(changed.withColumn("batch_id", F.lit(batch_id))) as rows:
             label_table.upsert(rows)
@@ -87,13 +91,22 @@ def labels(spark: SparkSession, out_dir: str) -> DataFrame:
     return _label_table(spark, out_dir).read().select(*SCORE_KEY, "lapse_risk", "outcome")
 
 
-def _distributions(scores: DataFrame) -> DataFrame:
-    band = F.least(F.floor(F.col("lapse_risk") * BANDS), F.lit(BANDS - 1)).cast("int")
+def _moved(stored: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored distributions with some scores taken out and others put in."""
+
+    def signed(scores: DataFrame, sign: int) -> DataFrame:
+        band = f"int(least(floor(lapse_risk * {BANDS}), {BANDS - 1}))"
+        return scores.selectExpr(*RUN_KEY, band, str(sign), f"CAST({sign} * lapse_risk AS decimal(38, 20))")
+
     return (
-        scores.groupBy(*RUN_KEY, band.alias("band"))
-        .agg(F.count("*").alias("n"), F.avg("lapse_risk").alias("mean_score"))
+        stored.select(*RUN_KEY, F.inline("bands"))
+        .union(signed(withdrawn, -1))
+        .union(signed(added, 1))
+        .groupBy(*RUN_KEY, "band")
+        .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum"))
+        .where("n > 0")
         .groupBy(*RUN_KEY)
-        .agg(F.collect_list(F.struct("band", "n", "mean_score")).alias("bands"), F.sum("n").alias("total"))
+        .agg(F.collect_list(F.struct("band", "n", "score_sum")).alias("bands"), F.sum("n").alias("total"))
     )
 
 
@@ -104,4 +117,4 @@ def _distribution_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def _label_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     """The latest score wins, and of its labels the one given last."""
     version = [*SCORE_VERSION, "batch_id"]
-    return KeyedTable(spark, files.join(out_dir, "labels"), _LABELS, SCORE_KEY, version, BY_RUN_DATE)
+    return KeyedTable(spark, files.join(out_dir, "labels"), _LABELS, SCORE_KEY, version, BY_POLICY)

@@ -9,7 +9,7 @@ from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.operators.execution import cached, concurrently
 from lapsewatch.operators.versions import latest
 from lapsewatch.sources import files
-from lapsewatch.sources.keyed_table import KeyedTable
+from lapsewatch.sources.keyed_table import BY_POLICY, KeyedTable
 from lapsewatch.sources.tables import set_aside
 from lapsewatch.streaming.runner import Inbox, start
 
@@ -54,4 +54,4 @@ def latest_risks(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _risk_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, files.join(out_dir, "risks"), _RISKS, ["policy_id"], _DECIDING)
+    return KeyedTable(spark, files.join(out_dir, "risks"), _RISKS, ["policy_id"], _DECIDING, BY_POLICY)

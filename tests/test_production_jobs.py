@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -66,6 +67,17 @@ def test_a_rerun_replaces_only_its_own_date_and_compares_with_the_stored_run(spa
     assert tuples(written(spark, out, "drift"), "prior_date", "score_psi") == [(None, None), (RUN_DATE, 0)]
 
 
+def test_a_one_date_run_reads_only_its_own_and_the_prior_date(spark, out):
+    days = [date(2007, 3, 31), RUN_DATE, NEXT_RUN]
+    snapshots = table(spark, "policy_snapshots", *({"as_of_date": day} for day in days))
+    run_batch_scoring(snapshots, [linear_model()], out, days[:2])
+    # The damage is made up for the test: a scan of the oldest date would fail.
+    (oldest,) = Path(table_path(out, "scores"), f"as_of_date={days[0]}").glob("part-*")
+    oldest.write_text("not Parquet")
+    run_batch_scoring(snapshots, [linear_model()], out, days[2:])
+    assert tuples(written(spark, out, "drift"), "prior_date") == [(None,), (days[0],), (days[1],)]
+
+
 def test_nothing_is_scored_if_a_column_is_missing(spark, out):
     with pytest.raises(InputError, match="premium_usd"):
         run_batch_scoring(extract(spark).drop("premium_usd"), [linear_model()], out)

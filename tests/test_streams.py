@@ -108,15 +108,18 @@ def test_a_new_run_leaves_stored_labels_alone_and_a_notice_revises_them(spark, t
     notices, next_run = tmp_path / "notices", date(2007, 9, 30)
     notices.mkdir()
     deliver = feed(spark, tmp_path, "score_log", scores.start_labelling, Inbox(str(notices)), out)
-    deliver({"lapse_risk": 0.25})
-    first_run = file_times(join(out, "labels", "data", "part=2007-06-30"))
+    deliver(*({"policy_id": key, "lapse_risk": 0.25} for key in range(1, 200)))
+    first_run = file_times(join(out, "labels", "data"))
     deliver({"lapse_risk": 0.5, "run_id": 2, "as_of_date": next_run})
-    assert first_run and first_run == file_times(join(out, "labels", "data", "part=2007-06-30"))
+    assert first_run and first_run.items() < file_times(join(out, "labels", "data")).items()
+
+    def labels():
+        return tuples(scores.labels(spark, out).where("policy_id = 1"), "lapse_risk", "outcome")
 
     write_file(notices / "lapse.parquet", "terminations", [{"effective_date": date(2007, 8, 1)}])
     deliver({"lapse_risk": 0.9, "run_id": 0})
-    assert tuples(scores.labels(spark, out), "lapse_risk", "outcome") == [(0.25, "lapsed"), (0.5, "already_ended")]
+    assert labels() == [(0.25, "lapsed"), (0.5, "already_ended")]
     rescission = {"notice_id": 2, "cause": "rescinded", "reported_at": datetime(2008, 1, 1)}
     write_file(notices / "rescission.parquet", "terminations", [rescission])
     deliver()
-    assert tuples(scores.labels(spark, out), "lapse_risk", "outcome") == [(0.25, "stayed"), (0.5, "stayed")]
+    assert labels() == [(0.25, "stayed"), (0.5, "stayed")]

@@ -45,6 +45,19 @@ def test_a_small_correction_rewrites_nothing_and_a_large_one_only_its_partition(
     assert file_times(f"{stored.path}/data/part=1") == second
 
 
+def test_forty_tiny_batches_touch_neither_other_buckets_nor_their_own_base(spark, out):
+    notices = upserts.notice_table(spark, out)
+    notices.upsert(table(spark, "terminations", *({"policy_id": key} for key in range(5000))))
+    base = file_times(f"{notices.path}/data")
+    for number in range(10_000, 10_040):
+        (bucket,) = notices.upsert(table(spark, "terminations", {"policy_id": 7, "notice_id": number}))
+    now = file_times(f"{notices.path}/data")
+    assert base.items() < now.items() and all(f"/part={bucket}/" in str(path) for path in now.keys() - base.keys())
+    found = notices.lookup(frame(spark, "policy_id int", [(7,)]))
+    assert tuples(found, "notice_id") == [(10_039,)] and notices.read().count() == 5000
+    assert len(found.inputFiles()) < 20 and all(f"/part={bucket}/" in path for path in found.inputFiles())
+
+
 def test_a_merge_that_stops_before_its_state_is_complete_changes_nothing(stored, monkeypatch):
     def stop_halfway(spark, path, document):
         Path(path).write_text('{"merges": 9')
