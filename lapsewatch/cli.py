@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.domain import BASELINE_MODEL, CENSOR_DATE, DEFAULT_SEED, DEFAULT_TARGET, HIGH_RISK, NETWORK_MODEL
 from lapsewatch.errors import InputError, ModelError, TooLargeError
-from lapsewatch.explain.coefficients import TOP_COEFFICIENTS
+from lapsewatch.explain.coefficients import TOP_COEFFICIENTS, coefficient_table
 from lapsewatch.explain.importance import REPEATS
 from lapsewatch.features.panel import PanelSettings
 from lapsewatch.models.network import NetworkSettings
@@ -89,7 +89,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def coefficients(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the largest coefficients of a logistic model."""
-    return explanations.write_top_coefficients(spark, _model(spark, args.model), args.out, args.top)
+    return explanations.write_top_coefficients(coefficient_table(spark, _model(spark, args.model)), args.out, args.top)
 
 
 def importance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

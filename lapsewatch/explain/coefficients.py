@@ -9,18 +9,37 @@ from lapsewatch.operators.bounded import local_frame
 
 TOP_COEFFICIENTS = 25
 
+_SAVED = (
+    "model_name string, cat_cols array<string>, cat_values array<array<string>>, num_cols array<string>, "
+    "embedding_tables array<array<array<double>>>, layer_weights array<array<array<double>>>, "
+    "layer_biases array<array<double>>"
+)
+
 
 def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
     """One row per input, in the model's order. Coefficients of numbers are per standard deviation."""
-    if not model.is_linear:
-        raise ModelError(f"Model {model.name} is not linear, so it has no coefficient per input.")
-    intercept = float(model.parameters.biases[0][0])
-    named = zip(model.encoder.indicator_names, model.parameters.weights[0][0].tolist(), strict=True)
-    records = (
-        {"input_no": number, "feature": name, "coef": coef, "abs_coef": abs(coef), "intercept": intercept}
-        for number, (name, coef) in enumerate(named, 1)
+    return saved_coefficients(local_frame(spark, [model.to_record()], _SAVED), model.name)
+
+
+def saved_coefficients(saved_models: DataFrame, name: str) -> DataFrame:
+    """`coefficient_table` for a row of a saved-models table, which stays on the executors."""
+    indicators = "zip_with(cat_cols, cat_values, (col, known) -> transform(known, v -> col || '_' || ifnull(v, 'None')))"
+    model = saved_models.where(F.col("model_name") == name).selectExpr(
+        f"concat(flatten({indicators}), num_cols) AS names",
+        "get(get(layer_weights, 0), 0) AS coefs",
+        "get(get(layer_biases, 0), 0) AS intercept",
+        "size(embedding_tables) = 0 AND size(flatten(layer_weights)) = 1 AS is_linear",
+    )
+    shape = model.selectExpr("is_linear", "size(names) AS n_names", "size(coefs) AS n_coefs").first()
+    if shape is None:
+        raise ModelError(f"There is no saved model named {name}.")
+    if not shape.is_linear:
+        raise ModelError(f"Model {name} is not linear, so it has no coefficient per input.")
+    if shape.n_names != shape.n_coefs:
+        raise ModelError(f"Model {name} has {shape.n_names} inputs but {shape.n_coefs} coefficients.")
+    return model.selectExpr("posexplode(arrays_zip(names, coefs))", "intercept").selectExpr(
+        "pos + 1 AS input_no", "col.names AS feature", "col.coefs AS coef", "abs(col.coefs) AS abs_coef", "intercept"
     )
-    return local_frame(spark, records, "input_no int, feature string, coef double, abs_coef double, intercept double")
 
 
 def top_coefficients(coefficients: DataFrame, top: int = TOP_COEFFICIENTS) -> DataFrame:

@@ -13,6 +13,9 @@ from lapsewatch.operators.execution import shuffle_width
 # Grid values of the numbers, before standardising.
 NUMBER_GRIDS = {"tenure_qtr": (1, 4, 8, 16, 32, 48), "annual_premium": (-1, -0.5, 0, 1, 2, 4)}
 
+# For any other number, in deviations from its mean.
+DEFAULT_GRID = (-2, -1, 0, 1, 2)
+
 _POINT = "struct<feature: string, point_no: int, category: string, grid_value: double, encoded: double>"
 
 
@@ -56,6 +59,6 @@ def _grid_points(encoder: Encoder, number_grids: Mapping[str, Sequence[float]])
     numbers = [
         {"feature": name, "point_no": number, "grid_value": value, "encoded": (value - mean) / deviation}
         for name, mean, deviation in zip(encoder.num_cols, encoder.num_mean, encoder.num_std)
-        for number, value in enumerate(number_grids.get(name, ()), 1)
+        for number, value in enumerate(number_grids.get(name) or [mean + z * deviation for z in DEFAULT_GRID], 1)
     ]
     return categories + numbers

@@ -23,6 +23,9 @@ UNIT_PERCENTILE = 99
 UNIT_THRESHOLD = 5.0
 HUNDREDTHS = 100
 
+# Tenures are generated in blocks, so that no duration makes an array too large for its task.
+QUARTERS_PER_BLOCK = 1024
+
 _MAX_INT = 2**31 - 1
 _REQUIRED = ("policy_id", "issue_date", "duration", *CATEGORIES, "annual_premium", *CAUSES, "allcause")
 
@@ -91,14 +94,16 @@ def with_survival_times(policies: DataFrame, settings: PanelSettings = PanelSett
     """Add the event time `duration_qtr`, the observed time `duration_obs_qtr` and `at_risk`.
 
     A policy without a duration is censored: it was observed from its issue quarter through the quarter
-    of the censor date. It is at risk if it was observed for longer than the horizon.
+    of the censor date. It is at risk if it was observed for longer than the horizon. A duration that does
+    not fit 32 bits fails the job.
     """
     duration = finite("duration")
     scaled = duration * settings.with_scale_of(policies).duration_scale
-    within_int = F.greatest(F.least(scaled, F.lit(_MAX_INT)), F.lit(-_MAX_INT))
+    too_long = F.raise_error(F.format_string("Policy %d lasts %s quarters; check its duration.", "policy_id", scaled))
+    quarters = F.when(F.abs(scaled) > _MAX_INT, too_long).otherwise(F.round(scaled).cast("int"))
     until_censored = quarters_crossed(F.col("issue_date"), F.lit(settings.censor_date)) + 1
     return (
-        policies.withColumn("duration_qtr", F.when(duration.isNotNull(), F.round(within_int).cast("int")))
+        policies.withColumn("duration_qtr", quarters)
         .withColumn("duration_obs_qtr", F.coalesce("duration_qtr", until_censored))
         .withColumn("at_risk", holds(F.col("duration_obs_qtr") > settings.horizon_qtrs))
     )
@@ -135,7 +140,8 @@ def build_panel(
         with_survival_times(policies, settings)
         .where(F.col("at_risk") & (first <= last))
         .withColumns({name: finite(name) for name in amounts})
-        .withColumn("tenure_qtr", F.explode(F.sequence(first, last)))
+        .withColumn("_block", F.explode(F.sequence(first, last, F.lit(QUARTERS_PER_BLOCK))))
+        .withColumn("tenure_qtr", F.explode(F.sequence("_block", F.least(F.col("_block") + QUARTERS_PER_BLOCK - 1, last))))
         .withColumn("as_of_date", F.expr("add_months(issue_date, 3 * (tenure_qtr - 1))"))
     )
     ends = F.expr(f"allcause = 1 AND duration_qtr - tenure_qtr BETWEEN 1 AND {settings.horizon_qtrs}")

@@ -9,7 +9,7 @@ from lapsewatch.models.logistic import fit_logistic
 from lapsewatch.plans import explanations
 from lapsewatch.queries import inputs
 from lapsewatch.sources.files import join
-from lapsewatch.sources.tables import load
+from lapsewatch.sources.tables import load, read_table, table_path
 
 
 def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ def logreg_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def logreg_drivers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The inputs that raise the saved baseline's risk most."""
     out_path = join(inputs.output_folder(spark, out_dir), explanations.COEFFICIENTS_TABLE)
-    return explanations.write_top_coefficients(spark, inputs.saved_model(spark, data_dir, BASELINE_MODEL), out_path)
+    saved = read_table(spark, table_path(data_dir, "saved_models"))
+    return explanations.write_top_coefficients(coefficients.saved_coefficients(saved, BASELINE_MODEL), out_path)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,14 +28,14 @@ def parent(path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and intermediate tables, which every executor can reach.
 
-    A cluster names it in `spark.checkpoint.dir`. Only a local session may leave that unset, and then
+    A cluster names it in `spark.checkpoint.dir`. Only a one-process session may leave that unset, and then
     gets a temporary folder.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lapsewatch-")
     if in_use is None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.domain import BASELINE_MODEL, DEFAULT_TARGET, FEATURES, NETWORK_MODEL, PANEL_KEY
 from lapsewatch.errors import InputError, ModelError
-from lapsewatch.explain.coefficients import coefficient_table
+from lapsewatch.explain.coefficients import coefficient_table, saved_coefficients
 from lapsewatch.explain.dependence import NUMBER_GRIDS, partial_dependence
 from lapsewatch.explain.importance import permutation_importance, sampled_permutation_importance
 from lapsewatch.features.panel import in_split
@@ -104,6 +104,18 @@ def test_a_network_has_no_coefficients(spark):
         coefficient_table(spark, network_model())
 
 
+def test_saved_coefficients_are_listed_on_the_executors_and_must_match_their_names(spark, awkward_tables):
+    saved = spark.read.parquet(f"{awkward_tables}/saved_models.parquet")
+    assert saved_coefficients(saved, BASELINE_MODEL).inputFiles() == saved.inputFiles()
+    with pytest.raises(ModelError, match="17 inputs but 18 coefficients"):
+        saved_coefficients(saved.withColumn("num_cols", F.slice("num_cols", 1, 1)), BASELINE_MODEL)
+
+
+def test_a_number_without_a_grid_gets_one_around_its_mean(spark):
+    found = partial_dependence(table(spark, "policy_snapshots", {}), linear_model(), {}).where("feature = 'tenure_qtr'")
+    assert sorted(row.grid_value for row in found.collect()) == [-8, 3, 14, 25, 36]
+
+
 def test_partial_dependence_is_the_mean_score_with_one_feature_replaced(spark, awkward_tables, panel, saved):
     rows = records(in_split(panel, "test"))
     curve = by_key(explanations.partial_dependence(spark, awkward_tables), "feature", "point_no")

@@ -35,8 +35,9 @@ def test_materialized_rows_lie_in_the_configured_folder(spark):
     assert rows.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         files.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

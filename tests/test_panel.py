@@ -17,7 +17,7 @@ from lapsewatch.plans.portfolio import build_policy_panel, read_manifest, read_p
 from lapsewatch.queries import portfolio
 from lapsewatch.sources.tables import load
 from tests.builders import frame, table, write_file
-from tests.compare import assert_same_rows, run_sql, tuples
+from tests.compare import assert_same_rows, plan_of, run_sql, tuples
 
 SURRENDERED = {"surrender": 1, "allcause": 1}
 
@@ -70,6 +70,17 @@ def test_an_implausible_duration_fails_the_build_if_a_limit_is_set(spark):
         build_panel(policies, PanelSettings(max_quarters=400)).collect()
 
 
+def test_a_duration_beyond_32_bits_fails_instead_of_being_cut(spark):
+    with pytest.raises(SparkRuntimeException, match="Policy 1 lasts 1.0E12 quarters"):
+        build_panel(table(spark, "policies", {"duration": 1e12})).collect()
+
+
+def test_a_very_long_policy_is_expanded_whole_and_block_by_block(spark):
+    long = build_panel(table(spark, "policies", {"duration": 2050.0}))
+    assert tuples(long, "tenure_qtr") == [(tenure,) for tenure in range(1, 2050)]
+    assert plan_of(long).count("Generate") == 2
+
+
 @pytest.mark.parametrize("missing", ["duration", "allcause"])
 def test_a_missing_column_is_named(spark, missing):
     with pytest.raises(InputError, match=missing):
