@@ -16,7 +16,7 @@ from lapsewatch.explain.importance import REPEATS
 from lapsewatch.features.panel import PanelSettings
 from lapsewatch.models.network import NetworkSettings
 from lapsewatch.models.risk_model import RiskModel
-from lapsewatch.models.store import load_model, models_from_table
+from lapsewatch.models.store import Registry, load_model, models_from_table
 from lapsewatch.monitoring.report import AlertThresholds
 from lapsewatch.outreach import DOLLARS_PER_SCORE, TOP_K
 from lapsewatch.plans import (
@@ -24,6 +24,7 @@ from lapsewatch.plans import (
     controls,
     end_to_end,
     explanations,
+    forecast,
     portfolio,
     refresh,
     scoring,
@@ -117,8 +118,24 @@ def score_snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scoring.run_batch_scoring(load(spark, args.data, "policy_snapshots"), models, args.out, args.dates, args.top)
 
 
+def score_view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The production batch run for retrained models, which take the whole feature view."""
+    extracts, sources = load(spark, args.data, "policy_snapshots"), inputs.view_sources(spark, args.data)
+    registry = Registry(spark, args.registry)
+    return scoring.run_view_scoring(extracts, sources, registry, dict(args.use), args.out, args.dates, args.top)
+
+
+def persistency(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast the exits of the policies in force with a saved competing-risks model."""
+    policies, model = read_policies(spark, args.policies), _model(spark, args.model)
+    return forecast.write_forecast(policies, model, args.out, args.observed_until, args.quarters)
+
+
 def contact_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a contact list per scoring run: the riskiest, all above a threshold, or what a budget pays for."""
+    if args.rule == "calibrated":
+        tables = (load(spark, args.data, table) for table in ("terminations", "policies", "products"))
+        return contacts.write_calibrated(inputs.current_risks(spark, args.data), *tables, args.out, args.dollars_per_score)
     if args.rule == "budget":
         return contacts.write_budgeted(inputs.valued_scores(spark, args.data), args.out, args.dollars_per_score)
     current, policies = inputs.current_scores(spark, args.data), load(spark, args.data, "policies")
@@ -200,11 +217,17 @@ def build_parser() -> argparse.ArgumentParser:
     command(score_requests, "requests", "model")
     options = command(score_snapshots, "data")
     options.add_argument("--models", nargs="+", help=f"each {_MODEL_HELP}; by default the two in production")
-    options.add_argument("--top", type=int, default=TOP_K, help="length of each outreach list")
-    for dated in (options, command(feature_view, "data")):
+    retrained = command(score_view, "data", "registry")
+    retrained.add_argument("--use", nargs=2, action="append", required=True, metavar=("NAME", "VERSION"))
+    for scoring_run in (options, retrained):
+        scoring_run.add_argument("--top", type=int, default=TOP_K, help="length of each outreach list")
+    for dated in (options, retrained, command(feature_view, "data")):
         dated.add_argument("--dates", nargs="+", type=date.fromisoformat, help="run dates; by default all")
+    options = command(persistency, "policies", "model")
+    options.add_argument("--quarters", type=int, default=forecast.QUARTERS_AHEAD)
+    _add_observed_until(options)
     options = command(contact_lists, "data")
-    options.add_argument("rule", choices=["top", "threshold", "budget"])
+    options.add_argument("rule", choices=["top", "threshold", "budget", "calibrated"])
     options.add_argument("--top", type=int, default=TOP_K, help="length of each list")
     options.add_argument("--threshold", type=float, default=HIGH_RISK)
     options.add_argument("--dollars-per-score", type=float, default=DOLLARS_PER_SCORE, help="sets each run's budget")

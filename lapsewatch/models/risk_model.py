@@ -94,10 +94,15 @@ class RiskModel:
 
     @property
     def parameters_with_tables(self) -> Parameters:
-        """The parameters, with indicators spelled out as lookup tables."""
+        """Parameters that give the same scores, with a lookup table for every category."""
         if self.parameters.tables:
             return self.parameters
-        return self.parameters._replace(tables=indicator_tables(self.encoder))
+        # An id's vector is its column of the first layer, which then only has to add the vectors up.
+        first, *others = self.parameters.weights
+        *blocks, numbers = np.split(first, np.cumsum(list(map(len, self.encoder.cat_values)), dtype=int), axis=1)
+        tables = [np.vstack([np.zeros(len(first)), block.T]) for block in blocks]
+        adding = np.hstack([*[np.eye(len(first))] * len(blocks), numbers])
+        return Parameters(tables, [adding, *others], self.parameters.biases)
 
     def score(self, rows: DataFrame, output: str = "y_prob") -> DataFrame:
         """Add each row's risk score. Works on tables and streams, and shuffles nothing."""
@@ -174,8 +179,3 @@ class RiskModel:
 def features_of(models: Iterable[RiskModel]) -> list[str]:
     """Every feature that one of the models needs."""
     return list(dict.fromkeys(name for model in models for name in model.encoder.features))
-
-
-def indicator_tables(encoder: Encoder) -> list[np.ndarray]:
-    """Per category, the table that maps an id to its indicators, and id 0 to none."""
-    return [np.eye(cardinality)[:, 1:] for cardinality in encoder.cardinalities]

@@ -11,7 +11,7 @@ from lapsewatch.features.outcomes import with_outcome
 from lapsewatch.features.records import SCORE_KEY
 from lapsewatch.functions.arrays import constant_array
 from lapsewatch.functions.dates import horizon_end
-from lapsewatch.functions.numbers import finite
+from lapsewatch.functions.numbers import finite, holds
 from lapsewatch.operators.bounded import broadcast_if_small
 from lapsewatch.operators.execution import materialize
 from lapsewatch.operators.ranking import running_totals
@@ -49,13 +49,15 @@ def with_contact_route(contacts: DataFrame, policies: DataFrame) -> DataFrame:
     return contacts.join(routes, "policy_id", "left").select(*contacts.columns, "agent_id", "channel")
 
 
-def with_expected_value(scores: DataFrame, policies: DataFrame, products: DataFrame) -> DataFrame:
+def with_expected_value(
+    scores: DataFrame, policies: DataFrame, products: DataFrame, risk: str = "lapse_risk"
+) -> DataFrame:
     """Add the margin that a contact is expected to save, less its cost; null if the product has no price."""
     prices = products.select("product_code", *(finite(name).alias(name) for name in _ECONOMICS))
     return (
         scores.join(policies.select("policy_id", "product_code"), "policy_id", "left")
         .join(broadcast_if_small(prices.dropna().where("contact_cost >= 0")), "product_code", "left")
-        .withColumn("expected_value", F.expr("margin_saved * save_rate * lapse_risk - contact_cost"))
+        .withColumn("expected_value", F.expr(f"margin_saved * save_rate * {risk} - contact_cost"))
     )
 
 
@@ -90,6 +92,28 @@ def within_budget(valued: DataFrame, dollars_per_score: float = DOLLARS_PER_SCOR
     )
 
 
+def contact_decisions(valued: DataFrame, dollars_per_score: float = DOLLARS_PER_SCORE) -> DataFrame:
+    """Add to every row whether it is `contacted`, by the budget rule of `within_budget`.
+
+    Rows of positive expected value also get their `contact_rank` and `cumulative_cost`. Calibrated values often
+    tie, and then the higher `lapse_risk` goes first. `valued` is read several times, so materialize it.
+    """
+    is_worthwhile = holds(F.col("expected_value") > 0)
+    ranked = running_totals(
+        valued.where(is_worthwhile),
+        by=RUN_KEY,
+        order=[-F.col("expected_value"), -F.col("lapse_risk"), "policy_id"],
+        amounts={"contact_rank": F.lit(1), "cumulative_cost": F.col("contact_cost")},
+    )
+    budgets = valued.groupBy(*RUN_KEY).agg((F.count("*") * dollars_per_score).alias("budget"))
+    contacted = holds(F.expr("cumulative_cost <= budget")).alias("contacted")
+    return (
+        ranked.unionByName(valued.where(~is_worthwhile), allowMissingColumns=True)
+        .join(broadcast_if_small(budgets), list(RUN_KEY))
+        .select(*valued.columns, "contact_rank", "cumulative_cost", contacted)
+    )
+
+
 def expected_value_curve(valued: DataFrame) -> DataFrame:
     """What contacting every priced score above each whole-percent threshold costs and earns.
 

@@ -1,18 +1,21 @@
 """Production scoring of request tables and of policy snapshots."""
 
 from bisect import bisect
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.domain import RUN_KEY, SNAPSHOT_KEY
+from lapsewatch.domain import FEATURES, RUN_KEY, SNAPSHOT_KEY
 from lapsewatch.features.records import current_snapshots, is_faulty, is_in_force, rejection_reasons
+from lapsewatch.features.view import Sources, feature_view
 from lapsewatch.functions.arrays import constant_array
 from lapsewatch.models.risk_model import RiskModel, features_of
 from lapsewatch.models.routing import score_by_route
 from lapsewatch.models.scoring import score_with_each
+from lapsewatch.models.store import Registry
 from lapsewatch.monitoring.drift import score_drift
 from lapsewatch.operators.bounded import collect_bounded, distinct_values, local_summary
 from lapsewatch.operators.execution import concurrently, materialize, spread
@@ -55,9 +58,45 @@ def run_batch_scoring(
     `out_dir` gets the tables `scores`, `quarantine`, `outreach`, `distribution`, `drift` and, last,
     `audit`. All are partitioned by run date, and a run replaces only its own dates.
     """
-    spark, snapshots = snapshots.sparkSession, conform(snapshots, "policy_snapshots")
-    features = features_of(models)
+    snapshots, features = conform(snapshots, "policy_snapshots"), features_of(models)
     require_columns(snapshots, features, "policy_snapshots")
+    return _score_and_publish(snapshots, features, lambda scorable: scorable, models, out_dir, run_dates, top_k)
+
+
+def run_view_scoring(
+    snapshots: DataFrame,
+    sources: Sources,
+    registry: Registry,
+    versions: Mapping[str, str],
+    out_dir: str,
+    run_dates: Collection[date] | None = None,
+    top_k: int = TOP_K,
+) -> DataFrame:
+    """Like `run_batch_scoring`, for models of the feature view, given by name and version in a registry.
+
+    Nothing is written unless the view has every column and type of each model's feature contract.
+    """
+    snapshots, sources = conform(snapshots, "policy_snapshots"), sources.for_run_dates(run_dates or ())
+    models = [registry.load(name, version) for name, version in versions.items()]
+    offered = feature_view(snapshots, sources)
+    for name, version in versions.items():
+        registry.contract(name, version).require_in(offered, "the feature view")
+    columns = [*FEATURES, "product_code", "issue_date", "paid_to_date"]
+    enrich = partial(feature_view, sources=sources)
+    return _score_and_publish(snapshots, columns, enrich, models, out_dir, run_dates, top_k)
+
+
+def _score_and_publish(
+    snapshots: DataFrame,
+    columns: Sequence[str],
+    enrich: Callable[[DataFrame], DataFrame],
+    models: Sequence[RiskModel],
+    out_dir: str,
+    run_dates: Collection[date] | None,
+    top_k: int,
+) -> DataFrame:
+    """`enrich` makes the models' features from the key and `columns` of the scorable snapshots."""
+    spark = snapshots.sparkSession
     run_dates = distinct_values(snapshots, "as_of_date") if run_dates is None else sorted(run_dates)
     in_run = F.col("as_of_date").isin(run_dates)
 
@@ -67,14 +106,12 @@ def run_batch_scoring(
     verdict = F.when(~is_in_force(), "not_in_force").when(is_faulty(), "failing").otherwise("scorable")
     checked = snapshots.where(in_run).withColumns({"verdict": verdict, "reasons": rejection_reasons()})
     traced = [*SNAPSHOT_KEY, "snapshot_id", "admin_system", "reasons"]
-    current = materialize(current_snapshots(checked).select(*traced, "extracted_at", "verdict", *features))
+    current = materialize(current_snapshots(checked).select(*traced, "extracted_at", "verdict", *columns))
     failing, unidentified = current.where("verdict = 'failing'"), checked.where("policy_id IS NULL")
     set_aside = failing.select(traced).union(unidentified.select(traced))
 
-    stamps = _stamps(models)
-    scored = score_with_each(
-        current.where("verdict = 'scorable'"), {model.name: model for model in models}, SNAPSHOT_KEY, "lapse_risk"
-    )
+    stamps, scorable = _stamps(models), enrich(current.where("verdict = 'scorable'"))
+    scored = score_with_each(scorable, {model.name: model for model in models}, SNAPSHOT_KEY, "lapse_risk")
     stamp = F.map_from_arrays(stamps["model_name"], stamps)[F.col("model_name")].dropFields("model_name")
     stamped = scored.withColumn("stamp", stamp).select(*scored.columns, "stamp.*")
     history, _ = concurrently(spark, lambda: publish("scores", stamped), lambda: publish("quarantine", set_aside))

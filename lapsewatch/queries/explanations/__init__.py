@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.domain import BASELINE_MODEL, DEFAULT_TARGET, NETWORK_MODEL, SNAPSHOT_KEY
 from lapsewatch.explain import coefficients, dependence, importance, shapley
-from lapsewatch.features import records
+from lapsewatch.features import records, view
 from lapsewatch.models.logistic import fit_logistic
 from lapsewatch.plans import explanations
 from lapsewatch.queries import inputs
@@ -58,6 +58,14 @@ def shapley_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("policy_id", "feature", "as_of_date", "contribution", "lapse_risk", "base_score")
 
 
+def refreshed_model_attributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain both models, and split each policy's score in the latest run among all their features."""
+    registry, versions = inputs.refreshed_models(spark, data_dir, inputs.output_folder(spark, out_dir))
+    run = records.latest_scorable_run(load(spark, data_dir, "policy_snapshots"))
+    rows = view.feature_view(run, inputs.view_sources(spark, data_dir))
+    return explanations.explain_published(rows, registry, versions)
+
+
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the riskiest tenth of the latest run, the three features that raise each policy's score most."""
     rows = records.latest_scorable_run(load(spark, data_dir, "policy_snapshots"))

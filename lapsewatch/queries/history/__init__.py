@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.domain import NETWORK_MODEL, PANEL_KEY
-from lapsewatch.features import behaviour, macro, term, view
+from lapsewatch.features import behaviour, macro, term
 from lapsewatch.models.store import Registry
 from lapsewatch.plans import refresh
 from lapsewatch.queries import inputs
@@ -59,7 +59,7 @@ def production_training_set(spark: SparkSession, data_dir: str, out_dir: str | N
 def training_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retrain baseline and network on the feature view, and compare them with the saved network."""
     out = inputs.output_folder(spark, out_dir)
-    features = view.feature_view(inputs.scorable_snapshots(spark, data_dir), inputs.view_sources(spark, data_dir))
+    features = inputs.feature_view(spark, data_dir)
     terminations, incumbent = inputs.terminations(spark, data_dir), inputs.saved_model(spark, data_dir)
     return refresh.refresh_models(features, terminations, incumbent, Registry(spark, join(out, "registry")), out)
 

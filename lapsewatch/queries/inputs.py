@@ -10,10 +10,11 @@ from lapsewatch.features import records, view
 from lapsewatch.features.outcomes import labelled_history
 from lapsewatch.features.panel import PanelSettings, build_panel
 from lapsewatch.models.risk_model import RiskModel
-from lapsewatch.models.store import models_from_table
+from lapsewatch.models.store import Registry, models_from_table
 from lapsewatch.operators.execution import materialize, spread
 from lapsewatch.outreach import with_expected_value
-from lapsewatch.sources.files import fresh_folder
+from lapsewatch.plans import refresh
+from lapsewatch.sources.files import fresh_folder, join
 from lapsewatch.sources.tables import load, read_table, table_path
 
 
@@ -72,3 +73,14 @@ def labelled_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_sources(spark: SparkSession, data_dir: str) -> view.Sources:
     return view.Sources(*(load(spark, data_dir, source.name) for source in fields(view.Sources)))
+
+
+def feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return view.feature_view(scorable_snapshots(spark, data_dir), view_sources(spark, data_dir))
+
+
+def refreshed_models(spark: SparkSession, data_dir: str, out: str) -> tuple[Registry, dict[str, str]]:
+    """Retrain baseline and network into the registry under `out`; return it and each model's new version."""
+    registry = Registry(spark, join(out, "registry"))
+    rows = refresh.training_rows(feature_view(spark, data_dir), terminations(spark, data_dir))
+    return registry, {name: model.version for name, model in refresh.publish_new_models(rows, registry).items()}

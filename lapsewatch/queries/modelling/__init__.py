@@ -6,11 +6,12 @@ from lapsewatch.domain import MARKET_CHANGE, NUMBERS, PANEL_KEY
 from lapsewatch.features import encoding
 from lapsewatch.features.panel import in_split
 from lapsewatch.models.network import HISTORY_SCHEMA
+from lapsewatch.models.store import Registry
 from lapsewatch.operators.bounded import local_frame
-from lapsewatch.plans import end_to_end, experiments, portfolio, training
+from lapsewatch.plans import end_to_end, experiments, forecast, portfolio, selection, training
 from lapsewatch.queries import inputs
 from lapsewatch.sources.files import join
-from lapsewatch.sources.tables import table_path
+from lapsewatch.sources.tables import load, table_path
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,19 @@ def train_competing_risks(spark: SparkSession, data_dir: str, out_dir: str | Non
     return training.train_competing_risks(inputs.panel(spark, data_dir), inputs.output_folder(spark, out_dir))
 
 
+def persistency_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each in-force policy's chance of surrender, death, another exit or staying over the next eight quarters."""
+    out = inputs.output_folder(spark, out_dir)
+    trained = training.fit_and_save_competing_risks(inputs.panel(spark, data_dir), join(out, "competing_risks"))
+    return forecast.write_forecast(load(spark, data_dir, "policies"), trained.model, out)
+
+
+def model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Try four network settings against the baseline on the validation period, and publish the winner."""
+    out = inputs.output_folder(spark, out_dir)
+    return selection.select_model(inputs.panel(spark, data_dir), Registry(spark, join(out, "registry")), out)
+
+
 def train_tree_challenger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train a random forest and compare it with the logistic baseline on every split."""
     return training.train_tree_challenger(inputs.panel(spark, data_dir), inputs.output_folder(spark, out_dir))

@@ -25,6 +25,13 @@ def outreach_budget(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return contacts.write_budgeted(inputs.valued_scores(spark, data_dir), inputs.output_folder(spark, out_dir))
 
 
+def calibrated_outreach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Calibrate each run on the outcomes known by its date, and decide whom its budget should pay to contact."""
+    tables = (load(spark, data_dir, table) for table in ("terminations", "policies", "products"))
+    scores = inputs.current_risks(spark, data_dir)
+    return contacts.write_calibrated(scores, *tables, inputs.output_folder(spark, out_dir))
+
+
 def expected_value_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, cost and expected value at every risk threshold, with each run's best threshold."""
     return outreach.expected_value_curve(inputs.valued_scores(spark, data_dir))

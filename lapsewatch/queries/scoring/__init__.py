@@ -50,6 +50,13 @@ def batch_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scoring.run_batch_scoring(snapshots, models, inputs.output_folder(spark, out_dir))
 
 
+def refreshed_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain both models, load them from the registry, and score the feature view of every run date."""
+    out, snapshots = inputs.output_folder(spark, out_dir), load(spark, data_dir, "policy_snapshots")
+    registry, versions = inputs.refreshed_models(spark, data_dir, out)
+    return scoring.run_view_scoring(snapshots, inputs.view_sources(spark, data_dir), registry, versions, out)
+
+
 def routed_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score term policies with the term model and all others with the general network."""
     models = dict(zip((TERM, PERMANENT), inputs.saved_models(spark, data_dir, TERM_MODEL, NETWORK_MODEL)))
