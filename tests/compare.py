@@ -37,6 +37,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(actual[name], expected[name], name)
 
 
+def assert_rows(rows: DataFrame, *expected: tuple) -> None:
+    """The sorted rows are the expected ones, numbers up to rounding."""
+    assert tuples(rows) == [pytest.approx(row, abs=1e-9, nan_ok=True) for row in expected]
+
+
 def by_key(rows: DataFrame, *keys: str) -> dict:
     """The rows by their key, which must be unique."""
     collected = rows.collect()

@@ -6,6 +6,7 @@ from lapsewatch.models.isotonic import apply_isotonic, fit_isotonic
 from lapsewatch.models.temperature import fit_temperatures, temperature_report
 from lapsewatch.queries import evaluation, inputs
 from lapsewatch.sources.tables import table_path
+from tests.brute_force import isotonic_fit
 from tests.builders import frame
 from tests.compare import by_key, records, tuples
 
@@ -26,14 +27,6 @@ def log_loss(labels, logits, temperature, shift):
     return np.logaddexp(0, (1 - 2 * labels) * (logits / temperature + shift)).mean()
 
 
-def isotonic_fit(labels, scores):
-    """By the max-min formula: the greatest, over starts, of the least mean over the ends beyond."""
-    distinct, cell = np.unique(scores, return_inverse=True)
-    events, sizes = (np.concatenate([[0], np.cumsum(np.bincount(cell, weights))]) for weights in (labels, None))
-    means = np.subtract.outer(events, events) / np.maximum(np.subtract.outer(sizes, sizes), 1)
-    return distinct, [means[at + 1 :, : at + 1].min(axis=0).max() for at in range(len(distinct))]
-
-
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 def test_no_nearby_parameters_have_a_lower_log_loss(spark, request, tables, out):
     data_dir = request.getfixturevalue(tables)
