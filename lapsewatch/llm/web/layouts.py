@@ -18,7 +18,7 @@ class Layout:
 
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.is_semantic, self.is_named = self.maybe(0.5), self.maybe(0.8)
+        self.is_semantic, self.is_named, self.is_alone = self.maybe(0.5), self.maybe(0.75), self.maybe(0.12)
 
     def html(self) -> str:
         column = self.some(0.15, "menu", "advert", "notice") + self.article() + self.some(0.2, "form", "sidebar", "advert")
@@ -26,9 +26,12 @@ class Layout:
         middle = self.wrapped(self.some(0.25, "sidebar") + column + self.some(0.4, "sidebar"), "div")
         top = self.some(0.3, "notice") + self.some(0.7, "header", "menu") + self.some(0.3, "advert")
         bottom = self.some(0.15, "comments", "form", "advert") + self.some(0.85, "footer") + self.some(0.15, "notice")
-        body = self.article() if self.maybe(0.08) else top + middle + bottom
+        if self.maybe(0.08):
+            middle = _tag("table", "".join(_tag("tr", _tag("td", part)) for part in (top, middle, bottom)))
+            top = bottom = ""
+        body = self.article() if self.is_alone else top + middle + bottom
         body = self.wrapped(body, "form" if self.maybe(0.05) else "div")
-        return body if self.maybe(0.1) else f"<html><head></head><body{self.wrapper_name()}>{body}</body></html>"
+        return body if self.maybe(0.5 if self.is_alone else 0.1) else f"<html><head></head><body{self.wrapper_name()}>{body}</body></html>"
 
     def article(self) -> str:
         title = _tag(self.random.choice(["h1"] * 5 + ["h2"]), self.words(MAIN_LETTER, 1, 12)) * self.maybe(0.85)
@@ -41,7 +44,7 @@ class Layout:
                 blocks.insert(self.random.randint(0, len(blocks)), self.some(0.12, kind))
         body = self.wrapped("".join(blocks), self.random.choice(["div", "section"]))
         content = title + body + self.some(0.15, *filter(self.is_marked, ["footer", "comments"]))
-        if self.maybe(0.07):
+        if self.maybe(0.5 if self.is_alone else 0.1):
             return content
         tag = self.random.choice(["article"] * 4 + ["main"] if self.is_semantic else ["div"] * 4 + ["section", "td"])
         return f"<{tag}{self.name('content')}>{content}</{tag}>"

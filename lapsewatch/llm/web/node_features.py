@@ -103,6 +103,9 @@ class Nodes:
                 *(held[roots] for held in holds),
                 self.is_clutter,
                 in_clutter,
+                *(self.around(self.is_clutter * flags[name]) for name in ("sidebar", "<form>")),
+                self.around(self.is_clutter * (self.within(flags["<article>"] + flags["content"]) == 0)),
+                _ratio(plain[roots], chars[roots]),
                 self.around(np.ones(len(size))),
                 # The subtree's text and its density.
                 chars,
