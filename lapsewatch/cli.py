@@ -135,7 +135,8 @@ def contact_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a contact list per scoring run: the riskiest, all above a threshold, or what a budget pays for."""
     if args.rule == "calibrated":
         tables = (load(spark, args.data, table) for table in ("terminations", "policies", "products"))
-        return contacts.write_calibrated(inputs.current_risks(spark, args.data), *tables, args.out, args.dollars_per_score)
+        risks = inputs.current_risks(spark, args.data)
+        return contacts.write_calibrated(risks, *tables, args.out, args.dollars_per_score)
     if args.rule == "budget":
         return contacts.write_budgeted(inputs.valued_scores(spark, args.data), args.out, args.dollars_per_score)
     current, policies = inputs.current_scores(spark, args.data), load(spark, args.data, "policies")

@@ -23,7 +23,7 @@ def coefficient_table(spark: SparkSession, model: RiskModel) -> DataFrame:
 
 def saved_coefficients(saved_models: DataFrame, name: str) -> DataFrame:
     """`coefficient_table` for a row of a saved-models table, which stays on the executors."""
-    indicators = "zip_with(cat_cols, cat_values, (col, known) -> transform(known, v -> col || '_' || ifnull(v, 'None')))"
+    indicators = "zip_with(cat_cols, cat_values, (c, known) -> transform(known, v -> c || '_' || ifnull(v, 'None')))"
     model = saved_models.where(F.col("model_name") == name).selectExpr(
         f"concat(flatten({indicators}), num_cols) AS names",
         "get(get(layer_weights, 0), 0) AS coefs",

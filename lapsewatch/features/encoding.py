@@ -12,7 +12,6 @@ from lapsewatch.errors import InputError
 from lapsewatch.features import vocabulary
 from lapsewatch.functions.arrays import constant_array
 from lapsewatch.functions.numbers import finite, is_finite
-from lapsewatch.functions.text import category
 from lapsewatch.operators.bounded import broadcast_if_small, collect_bounded, local_frame
 from lapsewatch.operators.execution import concurrently, materialize
 from lapsewatch.operators.ranking import with_rank

@@ -141,7 +141,8 @@ def build_panel(
         .where(F.col("at_risk") & (first <= last))
         .withColumns({name: finite(name) for name in amounts})
         .withColumn("_block", F.explode(F.sequence(first, last, F.lit(QUARTERS_PER_BLOCK))))
-        .withColumn("tenure_qtr", F.explode(F.sequence("_block", F.least(F.col("_block") + QUARTERS_PER_BLOCK - 1, last))))
+        .withColumn("_block_end", F.least(F.col("_block") + QUARTERS_PER_BLOCK - 1, last))
+        .withColumn("tenure_qtr", F.explode(F.sequence("_block", "_block_end")))
         .withColumn("as_of_date", F.expr("add_months(issue_date, 3 * (tenure_qtr - 1))"))
     )
     ends = F.expr(f"allcause = 1 AND duration_qtr - tenure_qtr BETWEEN 1 AND {settings.horizon_qtrs}")

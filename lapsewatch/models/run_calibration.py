@@ -21,7 +21,8 @@ def fit_run_maps(scores: DataFrame, notices: DataFrame) -> DataFrame:
     runs = local_summary(scores.select("model_name", F.col("as_of_date").alias("run_date")).distinct(), "scoring runs")
     run_dates = F.lit(distinct_values(runs, "run_date")).cast("array<date>")
     later_runs = F.filter(run_dates, lambda day: day >= F.col("reported_at").cast("date"))
-    known = standing(latest(notices.withColumn("run_date", F.explode(later_runs)), ["policy_id", "run_date"], NOTICE_VERSION))
+    reported = notices.withColumn("run_date", F.explode(later_runs))
+    known = standing(latest(reported, ["policy_id", "run_date"], NOTICE_VERSION))
 
     # Every score first counts as a policy that stayed. Only the few with a notice are looked at per run.
     stayed = scores.groupBy(*RUN_KEY, "lapse_risk").agg(F.count("*").alias("n"), F.lit(0).alias("positives"))

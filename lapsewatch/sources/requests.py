@@ -42,7 +42,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     )
     texts = {name: F.coalesce(f"_plain.{name}", f"_exact.{name}") for name in REQUEST_FIELDS}
     typed = parsed.withColumns(
-        texts | {"tenure_qtr": texts["tenure_qtr"].try_cast("bigint"), "annual_premium": finite(texts["annual_premium"])}
+        texts
+        | {"tenure_qtr": texts["tenure_qtr"].try_cast("bigint"), "annual_premium": finite(texts["annual_premium"])}
     )
     failing = {name: F.isnull(name) for name in REQUEST_FIELDS} | {"tenure_qtr": ~holds(F.col("tenure_qtr") >= 1)}
     faults = F.when(is_plain | F.col("_exact.is_object"), names_where(failing)).otherwise(F.array(F.lit("payload")))

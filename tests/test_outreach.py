@@ -20,12 +20,14 @@ FIRST_RUN = date(2007, 3, 31)
 def book(spark):
     """Policies 1 to 99. A contact costs 2 dollars and saves 40 if the policy would lapse; for policy 99, 0 and 1."""
     products = [("usual", 80.0, 2.0), ("cheap", 2.0, 0.0)]
-    rows = ({"product_code": code, "margin_saved": usd, "save_rate": 0.5, "contact_cost": cost} for code, usd, cost in products)
-    return table(spark, "policies", *[{"product_code": "usual"}] * 98, {"product_code": "cheap"}), table(spark, "products", *rows)
+    names = ("product_code", "margin_saved", "contact_cost")
+    priced = table(spark, "products", *(dict(zip(names, product), save_rate=0.5) for product in products))
+    return table(spark, "policies", *[{"product_code": "usual"}] * 98, {"product_code": "cheap"}), priced
 
 
 def scores(spark, risks, day=RUN_DATE):
-    return table(spark, "score_log", *({"as_of_date": day, "policy_id": key, "lapse_risk": risks[key]} for key in risks))
+    rows = ({"as_of_date": day, "policy_id": key, "lapse_risk": risk} for key, risk in risks.items())
+    return table(spark, "score_log", *rows)
 
 
 def lapses(policies, effective, reported):
@@ -49,7 +51,8 @@ def test_short_and_long_lists_break_ties_alike(valued, k, expected):
 
 
 def test_a_score_on_a_threshold_is_not_contacted(valued):
-    curve = expected_value_curve(valued).where("threshold_percent IN (0, 24, 25, 50, 75)").drop("model_name", "as_of_date")
+    curve = expected_value_curve(valued).drop("model_name", "as_of_date")
+    curve = curve.where("threshold_percent IN (0, 24, 25, 50, 75)")
     assert tuples(curve) == [
         (0, 4, 6, 1, 64.25, False),
         (24, 4, 6, 1, 64.25, True),
@@ -101,7 +104,8 @@ def test_a_run_is_calibrated_on_what_was_known_on_its_date(spark, two_runs, out)
 @pytest.mark.parametrize(("lapsing", "ratio"), [(range(11, 13), 1), (range(11, 15), 2)])
 def test_later_outcomes_leave_the_expectation_alone_and_show_in_the_ratio(spark, two_runs, lapsing, ratio):
     log = two_runs.where("policy_id < 10").union(scores(spark, dict.fromkeys(range(11, 19), 0.6)))
-    notices = table(spark, "terminations", *KNOWN, *REPORTED_LATER, *lapses(lapsing, date(2007, 8, 1), datetime(2007, 8, 2)))
+    outcomes = lapses(lapsing, date(2007, 8, 1), datetime(2007, 8, 2))
+    notices = table(spark, "terminations", *KNOWN, *REPORTED_LATER, *outcomes)
     scorable = log.selectExpr("policy_id", "as_of_date", "'usual' AS product_code", "100D AS premium_usd")
     found = premium_at_risk(log, scorable, notices)
     assert_rows(
@@ -113,7 +117,8 @@ def test_later_outcomes_leave_the_expectation_alone_and_show_in_the_ratio(spark,
 
 def test_the_query_equals_a_fit_to_each_runs_own_history(spark, awkward_tables):
     notices = records(load(spark, awkward_tables, "terminations"), "reported_at", "notice_id")
-    logged = records(inputs.current_scores(spark, awkward_tables).selectExpr("*", "last_day(add_months(as_of_date, 3)) AS due"))
+    current = inputs.current_scores(spark, awkward_tables)
+    logged = records(current.selectExpr("*", "last_day(add_months(as_of_date, 3)) AS due"))
     decided = records(outreach.calibrated_outreach(spark, awkward_tables))
     assert len(decided) == len(logged) and any(row["calibrated_risk"] for row in decided)
     for (model, day), rows in grouped(decided, "model_name", "as_of_date").items():
@@ -123,7 +128,8 @@ def test_the_query_equals_a_fit_to_each_runs_own_history(spark, awkward_tables):
             notice = deciding.get(score["policy_id"], {"cause": "rescinded"})
             ended = (notice["cause"] != "rescinded" and notice["effective_date"]) or date.max
             if ended > score["as_of_date"]:
-                history.append((ended <= score["due"] and notice["cause"] in ("lapse", "surrender"), score["lapse_risk"]))
+                lapsed = ended <= score["due"] and notice["cause"] in ("lapse", "surrender")
+                history.append((lapsed, score["lapse_risk"]))
         risks = [row["lapse_risk"] for row in rows]
         expected = np.interp(risks, *isotonic_fit(*np.transpose(history))) if history else [None] * len(rows)
         assert [row["calibrated_risk"] for row in rows] == pytest.approx(list(expected))

@@ -40,7 +40,8 @@ def refreshed(spark, small_tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def view(small_tables):
-    return {key: row for key, (row,) in grouped(run_sql("policy_feature_view", small_tables).to_pylist(), *SNAPSHOT_KEY).items()}
+    rows = run_sql("policy_feature_view", small_tables).to_pylist()
+    return {key: row for key, (row,) in grouped(rows, *SNAPSHOT_KEY).items()}
 
 
 def score_view(spark, data_dir, registry, versions, out, run_dates=None):
@@ -51,7 +52,11 @@ def score_view(spark, data_dir, registry, versions, out, run_dates=None):
 def test_published_models_score_the_whole_view_and_one_date_alike(spark, small_tables, refreshed, view, out):
     registry, columns = refreshed[0], (*SNAPSHOT_KEY, "model_name", "lapse_risk", "model_version", "feature_version")
     stored = {name: registry.load(name, version).to_record() for name, version in VERSIONS.items()}
-    expected = [(*key, name, brute_force.score(stored[name], view[key]), "1", "view-1") for key in sorted(view) for name in stored]
+    expected = [
+        (*key, name, brute_force.score(record, view[key]), "1", "view-1")
+        for key in sorted(view)
+        for name, record in stored.items()
+    ]
     assert_rows(score_view(spark, small_tables, registry, VERSIONS, out).select(*columns), *expected)
     rescored = score_view(spark, small_tables, registry, VERSIONS, out, [LAST_RUN])
     assert_rows(rescored.select(*columns), *(row for row in expected if row[1] == LAST_RUN))
@@ -83,7 +88,8 @@ def test_22_attributions_add_up_to_the_score_less_that_of_a_typical_policy(refre
 
 
 def test_the_commonest_value_wins_then_the_first_and_null_last(spark):
-    rows = frame(spark, "a string, b string, c string", [("y", None, None), ("X", "z", None), ("y", "z", "q"), ("X", None, "r")])
+    values = [("y", None, None), ("X", "z", None), ("y", "z", "q"), ("X", None, "r")]
+    rows = frame(spark, "a string, b string, c string", values)
     assert FeatureContract.of(rows, rows.columns, "1").commonest_values() == {"a": "X", "b": "z", "c": None}
 
 
@@ -124,7 +130,8 @@ def test_a_forecast_chains_the_hazards_of_the_policies_in_force(spark, out):
     layer = Parameters([], [np.array([[math.log(2)], [0], [0], [0]])], [np.log([1, 1, 1, 4])])
     model = RiskModel(Encoder([], [], ["tenure_qtr"], [0.0], [1.0]), layer, outcomes=OUTCOMES)
     in_force = [{"issue_date": date(2008, 10, 1), "allcause": flag} for flag in (0, 1)]
-    policies = table(spark, "policies", *in_force, {"duration": 9.0}, {"issue_date": date(2009, 1, 1)}, {"issue_date": None})
+    others = [{"duration": 9.0}, {"issue_date": date(2009, 1, 1)}, {"issue_date": None}]
+    policies = table(spark, "policies", *in_force, *others)
     assert_rows(
         write_forecast(policies, model, out, quarters=2).where("policy_id != 2"),
         (1, 1, 1, 0.25, 0.125, 0.125, 0.5, 0.5, 0.25, 0.125, 0.125),

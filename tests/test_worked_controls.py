@@ -32,7 +32,8 @@ def test_drift_from_training_in_a_category_and_a_number(spark):
     runs = two_runs(spark, "tenure_qtr", [1, 1, 5, 5], [1, 5, 5, 5]).selectExpr("*", "string(tenure_qtr) AS band")
     train = runs.where(runs.as_of_date == RUN_DATE)
     found = training_drift(train, runs, Encoder.for_embeddings(train, ["band"], ["tenure_qtr"]))
-    expected = [(day, name, psi) for day, psi in ((RUN_DATE, 0), (NEXT_RUN, SHIFTED_PSI)) for name in ("band", "tenure_qtr")]
+    per_run = {RUN_DATE: 0, NEXT_RUN: SHIFTED_PSI}
+    expected = [(day, name, psi) for day, psi in per_run.items() for name in ("band", "tenure_qtr")]
     assert_rows(found, *expected)
 
 
@@ -47,7 +48,7 @@ def test_new_and_vanished_categories_show_in_the_mix(spark):
 
 def test_policies_that_swap_leave_and_join_between_runs(spark):
     risks = [(RUN_DATE, 1, 0.9), (RUN_DATE, 2, 0.1), (NEXT_RUN, 2, 0.8), (NEXT_RUN, 3, 0.2)]
-    log = table(spark, "score_log", *({"as_of_date": d, "policy_id": key, "lapse_risk": risk} for d, key, risk in risks))
+    log = table(spark, "score_log", *(dict(zip(("as_of_date", "policy_id", "lapse_risk"), row)) for row in risks))
     moves = tuples(decile_migration(log), "prior_decile_no", "decile_no", "n", "share")
     assert moves == [(0, 10, 1, 1), (1, 0, 1, 1), (10, 1, 1, 1)]
 
@@ -58,12 +59,16 @@ def test_an_extract_passes_with_one_fault_in_a_hundred_but_not_in_99(spark):
     in_a += [{"policy_id": 1, "gender": "new"}]
     rows = [*sound, *({**row, "admin_system": "a"} for row in in_a), {"policy_id": None, "admin_system": "b"}]
     found = quality_gates(table(spark, "policy_snapshots", *rows), network_model().encoder).drop("as_of_date")
-    assert tuples(found) == [("a", 102, 1, 0, 1, 100, 1, 1, 0, 1, 1, True), ("b", 100, 0, 1, 0, 99, 0, 0, 0, 0, 0, False)]
+    assert tuples(found) == [
+        ("a", 102, 1, 0, 1, 100, 1, 1, 0, 1, 1, True),
+        ("b", 100, 0, 1, 0, 99, 0, 0, 0, 0, 0, False),
+    ]
 
 
 def test_the_audit_of_a_run_and_its_partial_rerun(spark):
     corrected, rerun = datetime(2007, 7, 2), datetime(2007, 7, 3)
-    first = [{"policy_id": key, "lapse_risk": risk} for key, risk in ((1, 0.1), (1, 0.1), (2, 0.2), (3, 0.3), (4, -1.0))]
+    risks = [(1, 0.1), (1, 0.1), (2, 0.2), (3, 0.3), (4, -1.0)]
+    first = [{"policy_id": key, "lapse_risk": risk} for key, risk in risks]
     log = table(spark, "score_log", *first, {"policy_id": 3, "lapse_risk": 0.4, "run_id": 2, "scored_at": rerun})
     snapshots = table(spark, "policy_snapshots", {}, *({"policy_id": key, "extracted_at": corrected} for key in (2, 3)))
     found = audit_trail(log, snapshots).drop("as_of_date", "model_name", "model_version", "feature_version")

@@ -46,8 +46,10 @@ def test_an_agents_lapse_counts_through_day_364_as_then_reported(spark):
     counted = [notice(2, 364, 300), notice(3, 0, 0, "surrender"), notice(4, 9, 5), notice(4, 9, -1, "rescinded")]
     others = [notice(5, 365, 300), notice(6, 9, -1), notice(7, 9, 5, "death"), notice(8, -1, 5)]
     others += [notice(9, 9, 5), notice(9, 9, 4, "rescinded")]
-    policies, notices = table(spark, "policies", *[{"agent_id": 70}] * 9), table(spark, "terminations", *counted, *others)
-    assert tuples(agent_features(table(spark, "policy_snapshots", {}), policies, notices)) == [(70, RUN_DATE, 1, 3, 0.75)]
+    policies = table(spark, "policies", *[{"agent_id": 70}] * 9)
+    notices = table(spark, "terminations", *counted, *others)
+    found = agent_features(table(spark, "policy_snapshots", {}), policies, notices)
+    assert tuples(found) == [(70, RUN_DATE, 1, 3, 0.75)]
 
 
 def test_term_features_around_the_end_of_level_premiums(spark):
