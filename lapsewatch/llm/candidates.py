@@ -56,7 +56,7 @@ def across_components(members: DataFrame, minhash: MinHash, cell_size: int, part
         {"cell": cell.otherwise(_cell(F.col("outside"), cell_size)), "outer_cells": outer_cells}
     )
     cells = store(_cells(placed, "outer_cells"))
-    outer = cells.where("cell < outer_cells").select("key", F.col("cell").alias("outer"), F.col("members").alias("left"))
+    outer = cells.where("cell < outer_cells").select("key", "cell", "members").toDF("key", "outer", "left")
     earlier = F.explode(F.sequence(F.lit(0), F.least("cell", "outer_cells") - 1))
     later = cells.where("cell > 0").select("key", earlier.alias("outer"), F.col("members").alias("right"))
     tiles = outer.join(later, ["key", "outer"]).unionByName(outer, allowMissingColumns=True)
@@ -81,7 +81,8 @@ def prefix_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     shingles = map_batches(texts, list_shingles, "node bigint, n bigint, key bigint")
     shared = store(shingles.groupBy("key").agg(F.count("*").alias("size"), F.min("n").alias("least")).where("size > 1"))
     from_commonest = Window.partitionBy("node").orderBy(F.desc("size"), F.desc("key"))
-    ranked = shingles.join(join_side(shared), "key").withColumn("overlap", F.row_number().over(from_commonest).cast("long"))
+    following = F.row_number().over(from_commonest).cast("bigint")
+    ranked = shingles.join(join_side(shared), "key").withColumn("overlap", following)
     n, overlap = F.col("n"), F.col("overlap")
     can_link = _is_enough(overlap, n, F.greatest("least", overlap), minhash)
     return ranked.where(can_link).select("key", "node", "overlap")
@@ -109,9 +110,11 @@ def _propose(tiles: DataFrame, cells: DataFrame, minhash: MinHash, partners: int
 def _compare_tiles(minhash: MinHash, partners: int, batches: Batches) -> Batches:
     for tiles in batches:
         n_left, n_right = (pc.list_value_length(tiles[side]).fill_null(0).to_numpy() for side in ("left", "right"))
-        members = pa.concat_arrays([tiles["left"].flatten(), tiles["right"].flatten().cast(tiles["left"].type.value_type)])
+        left, right = tiles["left"].flatten(), tiles["right"].flatten()
+        members = pa.concat_arrays([left, right.cast(left.type)])
         node, component, n, overlap = (members.field(name).to_numpy() for name in MEMBER[:-1])
-        signatures = np.frombuffer(b"".join(members.field("signature").to_numpy(False)), np.uint8).reshape(len(node), -1)
+        packed = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
+        signatures = np.frombuffer(packed, np.uint8).reshape(len(node), -1)
 
         is_own = np.repeat(n_right == 0, n_left)
         first = np.where(n_right == 0, offsets_of(n_left)[:-1], n_left.sum() + offsets_of(n_right)[:-1])

@@ -153,8 +153,8 @@ def format_conversations(
 
     def loss_spans(segments: Column) -> Column:
         ends = running(F.transform(segments["text"], lambda text: F.length(text)), lambda a, b: a + b)
-        spans = F.zip_with(segments, ends, lambda this, end: F.when(this["loss"], span(end - F.length(this["text"]), end)))
-        return F.array_compact(spans)
+        spans = F.zip_with(segments["text"], ends, lambda text, end: span(end - F.length(text), end))
+        return F.filter(spans, lambda _, at: segments[at]["loss"])
 
     part = quotient(F.col("position"), turns_per_part).alias("part")
     parts = format_turns(turns, template, turns_per_part).groupBy("conv_id", part).agg(

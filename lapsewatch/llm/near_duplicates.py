@@ -38,7 +38,8 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), ce
     texts = id_and_text(documents)
     sketches = store(map_batches(texts, partial(_sketch, minhash), _SKETCHES))
     usable = sketches.where("doc_id IS NOT NULL AND n > 0").withColumnRenamed("doc_id", "node")
-    repeated = usable.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    equal_sets = usable.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("rows"))
+    repeated = equal_sets.where("rows > 1")
     with_first = usable.join(join_side(store(repeated.drop("rows"))), "fingerprint", "left")
     copies = with_first.where("node != first").selectExpr("node AS a", "first AS b").distinct()
     nodes = with_first.where("first IS NULL").union(with_first.where("node = first").distinct())
@@ -99,8 +100,9 @@ def _undecided_buckets(
     buckets: DataFrame, components: DataFrame, texts: DataFrame, minhash: MinHash, cell_size: int
 ) -> DataFrame:
     """The members of buckets that span several components; those of crowded ones regrouped by rare shingles."""
-    spans = _with_components(buckets, components).groupBy("key").agg((F.min("component") < F.max("component")).alias("x"))
-    mixed = buckets.join(join_side(store(spans.where("x").select("key"))), "key", "left_semi")
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    spans = _with_components(buckets, components).groupBy("key").agg(is_mixed)
+    mixed = buckets.join(join_side(store(spans.where("is_mixed").select("key"))), "key", "left_semi")
     is_crowded = F.col("size") > cell_size
     crowd = texts.join(mixed.where(is_crowded).select("node"), "node", "left_semi")
     roomy = mixed.where(~is_crowded).select("key", "node")

@@ -113,7 +113,8 @@ def fit_quality_model(
         .where(F.col("label").isin(0.0, 1.0))
     )
     unambiguous = texts.groupBy("doc_id").count().where("count = 1")
-    drawn = agreed.join(unambiguous, "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id", F.lit(settings.seed)))
+    lot = F.xxhash64("doc_id", F.lit(settings.seed))
+    drawn = agreed.join(unambiguous, "doc_id", "left_semi").withColumn("lot", lot)
     sample = texts.join(join_side(store(drawn.orderBy("lot").limit(settings.max_examples))), "doc_id")
     examples = store(map_batches(sample, partial(_examples, settings), "lot bigint, label double, features array<int>"))
 
@@ -212,7 +213,8 @@ def _fit(features: Sequence[np.ndarray], is_good: np.ndarray, settings: Classifi
 
     if is_good.all() or not is_good.any():
         nothing = np.zeros(2**settings.hash_bits, np.float32)
-        return QualityModel(settings, nothing, nothing, 0.0, float(np.log((is_good.sum() + 1) / ((~is_good).sum() + 1))))
+        odds = (is_good.sum() + 1) / ((~is_good).sum() + 1)
+        return QualityModel(settings, nothing, nothing, 0.0, float(np.log(odds)))
 
     by_class, margins = np.argsort(is_good, kind="stable"), np.zeros(len(features))
     for fold in range(FOLDS):

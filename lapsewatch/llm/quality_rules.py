@@ -1,4 +1,4 @@
-"""Rejecting documents that are too short, repeat themselves, or are far more or less predictable than their language."""
+"""Rejecting documents that are too short, repeat themselves, or are unusually predictable or surprising."""
 
 import math
 from collections.abc import Mapping

@@ -70,7 +70,9 @@ def merge(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     return sum_by_key(np.concatenate(keys), map(np.concatenate, zip(*columns)))
 
 
-def reduce_runs(runs: DataFrame, shards: int, finish: Callable[[np.ndarray, np.ndarray], Batches], schema: str) -> DataFrame:
+def reduce_runs(
+    runs: DataFrame, shards: int, finish: Callable[[np.ndarray, np.ndarray], Batches], schema: str
+) -> DataFrame:
     """Add up each shard's runs by key, in a task of its own, and return what `finish` makes of the totals."""
 
     def add_up(batches: Batches) -> Batches:

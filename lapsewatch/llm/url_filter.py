@@ -62,7 +62,8 @@ def judge_urls(
         judged = judged.withColumn("listed", F.lit(None).cast("struct<key: string>"))
     else:
         bare_host = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*+)?\z", "")
-        judged = _with_best_rule(judged, "listed", bare_host, blocklist.withColumn("verdict", F.lit(BLOCK)), max_index_bytes)
+        blocking = blocklist.withColumn("verdict", F.lit(BLOCK))
+        judged = _with_best_rule(judged, "listed", bare_host, blocking, max_index_bytes)
     by_default = F.when(F.col("listed.key").isNotNull(), BLOCK).otherwise(ALLOW)
     return judged.withColumns(
         {"verdict": F.coalesce("rule.verdict", by_default), "rule": F.col("rule.key"), "listed": F.col("listed.key")}
@@ -148,9 +149,10 @@ def _with_best_rule(urls: DataFrame, output: str, host: Column, rules: DataFrame
 
 def _entries(rules: DataFrame) -> DataFrame:
     """One entry per rule that can fit a URL, and one without a verdict per host."""
+    can_fit = F.col("host").rlike(r"\A[^/?#]+\z") & F.col("path").rlike(r"\A(/|\z)")
     usable = rules.select(
         _lower(F.col("host")).alias("host"), F.ifnull("path", F.lit("")).alias("path"), "verdict"
-    ).where(F.col("host").rlike(r"\A[^/?#]+\z") & F.col("path").rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK))
+    ).where(can_fit & F.col("verdict").isin(ALLOW, BLOCK))
     labels = F.size(F.split("host", r"\.")).alias("labels")
     verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW).alias("verdict")
     distinct = usable.groupBy(F.concat("host", "path").alias("key"), F.length("path").alias("path_length")).agg(verdict)
@@ -175,10 +177,11 @@ def _joined(
     urls: DataFrame, output: str, host: Column, entries: DataFrame, max_labels: int, path_lengths: list[int]
 ) -> DataFrame:
     parent = F.expr("substring_index(host, '.', -depth)").alias("parent")
+    deepest = F.least(F.size(F.split("host", r"\.")), F.lit(max_labels))
     fitting = (
         urls.select(host.alias("host"), "path")
         .distinct()
-        .withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(max_labels)))))
+        .withColumn("depth", F.explode(F.sequence(F.lit(1), deepest)))
         .select("host", "path", parent)
         .join(entries.where("verdict IS NULL").select(F.substr("key", F.lit(2)).alias("parent")), "parent", "left_semi")
         .withColumn("length", F.explode(F.filter(F.lit(path_lengths), lambda length: length <= F.length("path"))))

@@ -50,7 +50,8 @@ def top_inner_products(
     """
     if k < 1:
         raise InputError("k must be at least 1.")
-    is_whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, corpus))
+    kinds = (side.schema["embedding"].dataType.elementType for side in (queries, corpus))
+    is_whole = all(isinstance(kind, IntegralType) for kind in kinds)
     number = "bigint" if is_whole else "double"
     ship_package(corpus.sparkSession)
     sharded, shards = _dealt(corpus, number, shard_values, 1, "shard")
@@ -62,7 +63,7 @@ def top_inner_products(
     def search_tile(tree: pa.Table, block: pa.Table) -> pa.Table:
         return _search(tree, block, k, exclude_own_id)
 
-    best = corpus.sparkSession.range(0).selectExpr("id AS query_id", "1 AS rank", "id AS vec_id", f"{number}(id) AS score")
+    best = local_frame(corpus.sparkSession, [], f"query_id bigint, rank int, vec_id bigint, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     start, stop = 0, 1
     while start < shards:
@@ -84,7 +85,8 @@ def _dealt(rows: DataFrame, number: str, values: int, per_row: int, part: str) -
     """The usable rows as `id` and `vector`, hashed into parts of about `values` numbers, and how many parts."""
     vectors = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast(f"array<{number}>"))
     is_usable = F.forall("embedding", lambda x: holds(F.abs(x.cast("double")) <= MAX_COMPONENT))
-    usable = store(vectors.where(F.col("id").isNotNull() & is_usable).groupBy("id").agg(F.min("embedding").alias("vector")))
+    by_id = vectors.where(F.col("id").isNotNull() & is_usable).groupBy("id")
+    usable = store(by_id.agg(F.min("embedding").alias("vector")))
     size = usable.agg(F.count("*") * (F.max(F.size("vector")) + per_row)).first()[0] or 1
     parts = math.ceil(size / values)
     return usable.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
@@ -101,7 +103,8 @@ def _search(trees: pa.Table, block: pa.Table, k: int, exclude_own_id: bool) -> p
         return block.select(["id", "kth_id", "kth_score"]).rename_columns(["query_id", "vec_id", "score"])[:0]
     tree, ids = pickle.loads(trees["tree"][0].as_buffer()), block["id"].to_numpy()
     worst = -(2**63 - 1) if pa.types.is_integer(block["kth_score"].type) else -math.inf
-    kth_scores, kth_ids = block["kth_score"].fill_null(worst).to_numpy(), block["kth_id"].fill_null(2**63 - 1).to_numpy()
+    kth_scores = block["kth_score"].fill_null(worst).to_numpy()
+    kth_ids = block["kth_id"].fill_null(2**63 - 1).to_numpy()
     best = TopK(k, kth_scores, kth_ids)
     tree.search(_matrix(block["vector"], tree.vectors.shape[1]), best, ids if exclude_own_id else None)
     is_new = (best.ids != kth_ids[:, None]) | (best.scores != kth_scores[:, None])

@@ -62,5 +62,6 @@ def fit_boosted_trees(
 
 def _gains(cells: np.ndarray, nodes: int, residuals: np.ndarray, curvatures: np.ndarray, l2: float) -> np.ndarray:
     """For each node, the fall in loss from splitting it after each bin, up to a constant per node."""
-    g, h = (np.bincount(cells, own, nodes * BINS).reshape(nodes, BINS).cumsum(axis=1) for own in (residuals, curvatures))
+    histograms = (np.bincount(cells, own, nodes * BINS).reshape(nodes, BINS) for own in (residuals, curvatures))
+    g, h = (histogram.cumsum(axis=1) for histogram in histograms)
     return g**2 / (h + l2) + (g[:, -1:] - g) ** 2 / (h[:, -1:] - h + l2)

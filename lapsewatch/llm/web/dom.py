@@ -109,11 +109,11 @@ class _PageReader:
     def open(self, tag: str, attributes: str) -> None:
         stack, is_block = self.stack, tag not in INLINE
         if tag == "br":
-            return self.add_text(" ")
-        if is_block:
+            self.add_text(" ")
+        elif is_block:
             self.at_break = True
         if tag in VOID or (tag in NOT_PROSE and attributes.endswith("/")):
-            return None
+            return
         while is_block and ((around := stack[stack[-1].block].tag) == "p" or around in _ENDED_BY.get(tag, ())):
             self.pop_to(stack[-1].block)
         if tag == "a":
@@ -123,7 +123,7 @@ class _PageReader:
         is_hidden = is_hidden or top.is_hidden or tag in NOT_PROSE
         node = self.forest.add(top.node, tag, names) if (is_block or names) and not is_hidden else top.node
         self.positions[tag].append(len(stack))
-        return stack.append(_Open(tag, node, len(stack) if is_block else top.block, is_hidden, top.is_link or tag == "a"))
+        stack.append(_Open(tag, node, len(stack) if is_block else top.block, is_hidden, top.is_link or tag == "a"))
 
     def close(self, tag: str) -> None:
         """An inline end tag cannot close the block that it is in; any heading closes any other."""

@@ -41,7 +41,8 @@ class Extractor:
         def main_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for html in columns:
                 blocks = text_blocks([pa.record_batch({"text": html})])
-                yield pa.array([text for block in blocks for text in self.texts(block["text"].to_pylist())], pa.string())
+                texts = [text for block in blocks for text in self.texts(block["text"].to_pylist())]
+                yield pa.array(texts, pa.string())
 
         return pages.withColumn("text", main_text(F.col("html").cast("string")))
 
@@ -66,7 +67,8 @@ def fit_extractor(
     lots = pages.select(F.xxhash64("page_id", "html", F.lit(seed)).alias("lot"), F.col("html").cast("string"))
     sample = lots.where(F.pmod("lot", F.lit(max(pages.count(), 1))) < max_pages)
     seeds = pages.sparkSession.range(seed * layouts, (seed + 1) * layouts)
-    examples = map_batches(sample, _crawled_examples, _EXAMPLES).union(map_batches(seeds, _generated_examples, _EXAMPLES))
+    generated = map_batches(seeds, _generated_examples, _EXAMPLES)
+    examples = map_batches(sample, _crawled_examples, _EXAMPLES).union(generated)
     drawn = examples.orderBy("lot").limit(max_nodes).toArrow()
     if not drawn.num_rows:
         raise InputError("No page marks up its article, and no layouts were asked for.")

@@ -21,7 +21,8 @@ class Layout:
         self.is_semantic, self.is_named, self.is_alone = self.maybe(0.5), self.maybe(0.75), self.maybe(0.12)
 
     def html(self) -> str:
-        column = self.some(0.15, "menu", "advert", "notice") + self.article() + self.some(0.2, "form", "sidebar", "advert")
+        column = self.some(0.15, "menu", "advert", "notice") + self.article()
+        column += self.some(0.2, "form", "sidebar", "advert")
         column = self.wrapped(column + self.some(0.4, "comments"), "main" if self.is_semantic else "div")
         middle = self.wrapped(self.some(0.25, "sidebar") + column + self.some(0.4, "sidebar"), "div")
         top = self.some(0.3, "notice") + self.some(0.7, "header", "menu") + self.some(0.3, "advert")
@@ -31,7 +32,8 @@ class Layout:
             top = bottom = ""
         body = self.article() if self.is_alone else top + middle + bottom
         body = self.wrapped(body, "form" if self.maybe(0.05) else "div")
-        return body if self.maybe(0.5 if self.is_alone else 0.1) else f"<html><head></head><body{self.wrapper_name()}>{body}</body></html>"
+        is_fragment = self.maybe(0.5 if self.is_alone else 0.1)
+        return body if is_fragment else f"<html><head></head><body{self.wrapper_name()}>{body}</body></html>"
 
     def article(self) -> str:
         title = _tag(self.random.choice(["h1"] * 5 + ["h2"]), self.words(MAIN_LETTER, 1, 12)) * self.maybe(0.85)

@@ -24,7 +24,8 @@ def digests(turns):
         return hashlib.sha256(text.encode()).hexdigest()
 
     learnt = "".join(text or "" for role, text in turns if role == "assistant")
-    return len(turns), sha256("".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)), len(learnt), sha256(learnt)
+    said = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+    return len(turns), sha256(said), len(learnt), sha256(learnt)
 
 
 def test_markers_in_a_text_are_escaped_and_only_answers_are_learnt(spark):
@@ -59,7 +60,8 @@ def test_hostile_odd_and_long_conversations_are_read_back_exactly(spark):
     def turns(count):
         return [(chance.choice([*INSTRUCTION_TEMPLATE.roles, None, hostile()]), hostile()) for _ in range(count)]
 
-    given = [turns(3000), [("assistant", text) for text in ODD_TEXTS], *(turns(chance.randint(1, 6)) for _ in range(200))]
+    given = [turns(3000), [("assistant", text) for text in ODD_TEXTS]]
+    given += [turns(chance.randint(1, 6)) for _ in range(200)]
     parts = format_conversations(with_clashing_columns(conversations(spark, *given)).repartition(5), turns_per_part=100)
     found = by_key(read_back(parts), "conv_id")
     assert [found[at][1:5] for at in range(len(given))] == list(map(digests, given))
@@ -68,7 +70,7 @@ def test_hostile_odd_and_long_conversations_are_read_back_exactly(spark):
 
 
 def test_ties_repeats_and_null_keys_have_a_fixed_order(spark):
-    in_order = [(-300, "user", "z"), (1, "assistant", "b"), (1, "user", "a"), (1, "user", "a"), (None, "assistant", "c")]
+    in_order = [(-300, "user", "z"), (1, "assistant", "b"), *[(1, "user", "a")] * 2, (None, "assistant", "c")]
     turns = table(spark, [(None, *turn) for turn in reversed(in_order)], SCHEMA)
     assert read_back(format_conversations(turns)).first()[:5] == (None, *digests([turn[1:] for turn in in_order]))
     assert read_back(format_conversations(turns.limit(0))).isEmpty()

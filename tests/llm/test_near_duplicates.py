@@ -21,7 +21,8 @@ def shingles(text):
 
 
 def links(sets):
-    return [(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    pairs = combinations(filter(sets.get, sets), 2)
+    return [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
 
 
 def smallest_reachable(nodes, pairs):

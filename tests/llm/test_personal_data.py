@@ -41,8 +41,8 @@ def expected_spans(text):
 
 
 def test_spans_equal_those_of_the_plain_patterns_on_tangled_text(spark):
-    parts = ["a@b.c", "_d@e.f", "1.2.3.4", "256", "0000000000007", "4111 1111-1111 1111", "+1 (555) 010-0199", "é\U0001f600"]
-    parts += [*"@.-+ (_x19\n"]
+    parts = ["a@b.c", "_d@e.f", "1.2.3.4", "256", "0000000000007", "4111 1111-1111 1111", "+1 (555) 010-0199"]
+    parts += ["é\U0001f600", *"@.-+ (_x19\n"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(1500)] + ODD_TEXTS[:-1]
     found = documents(spark, texts).select("text", entities(F.col("text")).alias("spans")).collect()

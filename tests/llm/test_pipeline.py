@@ -10,13 +10,6 @@ from tests.compare import records, tuples
 from tests.llm.corpus import ODD_TEXTS, edited, table, with_clashing_columns
 
 
-def die_on_first_attempt(batches):
-    for batch in batches:
-        yield batch
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("lost")
-
-
 @pytest.fixture(scope="module")
 def outputs(spark, small_tables):
     """The input and each stage's result, for the sample documents with planted and odd rows."""
@@ -62,8 +55,15 @@ def test_every_copy_of_the_mix_is_packed(outputs):
 
 
 def test_tasks_that_die_halfway_change_nothing(spark, small_tables, outputs):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+
     steady = outputs["quality_classifier"].select("doc_id", "text")
-    kept = corpus_pipeline.keep_one_of_each_group(spark, steady.mapInArrow(die_on_first_attempt, steady.schema), small_tables)
+    flaky = steady.mapInArrow(die_on_first_attempt, steady.schema)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, flaky, small_tables)
     assert tuples(kept, "doc_id") == tuples(outputs["near_duplicates"], "doc_id")
 
 

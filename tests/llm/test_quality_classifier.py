@@ -87,7 +87,8 @@ def test_the_sample_keeps_to_its_bounds(labelled, model):
 
 def test_without_both_classes_every_text_gets_the_prior(spark, labelled):
     texts, labels = labelled
-    assert fit_quality_model(texts, labels.where("quality = 1")).probabilities(pa.array(["a"])) == pytest.approx(41 / 42)
+    one_sided = fit_quality_model(texts, labels.where("quality = 1"))
+    assert one_sided.probabilities(pa.array(["a"])) == pytest.approx(41 / 42)
     unfitted = fit_quality_model(texts.limit(0), labels)
     assert unfitted.probabilities(pa.array(["a"])) == [0.5] and unfitted.score(texts.limit(0)).isEmpty()
 

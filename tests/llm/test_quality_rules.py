@@ -32,7 +32,8 @@ class TextbookModel:
         self.totals, self.reserved, self.min_count = Counter(), Counter(), min_count
         self.continuations = Counter(word for _, word in self.pairs)
         self.pair_discounts, word_discounts = (
-            discounts([Counter(counts.values())[k] for k in (1, 2, 3, 4)]) for counts in (self.pairs, self.continuations)
+            discounts([Counter(counts.values())[k] for k in (1, 2, 3, 4)])
+            for counts in (self.pairs, self.continuations)
         )
         for (context, _), count in self.pairs.items():
             self.totals[context] += count
@@ -96,7 +97,8 @@ def test_statistics_of_odd_repeated_and_very_long_texts(spark):
     run = "a b c d e f g h i"
     on_and_over = [f"{run} x {run} {prose(1, length)}" for length in (41, 40)]
     lines = "a\nb\na\n \n \na\r\n a\n\u00a0\n\u00a0\na #*$%&|<> !"
-    texts = [*ODD_TEXTS, *on_and_over, lines, "z " * 8, "z " * 9, run, run, prose(2, 19), prose(2, 20), prose(3, 600_000)]
+    texts = [*ODD_TEXTS, *on_and_over, lines, "z " * 8, "z " * 9, run, run]
+    texts += [prose(2, length) for length in (19, 20, 600_000)]
     rows = [(at, text, None) for at, text in enumerate(texts)] + [(None, run, "xx")] * 2
     judged = judge_quality(with_clashing_columns(table(spark, rows, SCHEMA)))
     found = tuples(judged, "doc_id", *STATISTICS, "base_failed")

@@ -83,6 +83,7 @@ def test_empty_tables(pages, rules):
 
 
 def test_a_site_is_suspect_for_a_whole_word_in_its_name(spark):
-    urls = ["http://m.Casino-24.example/a", "http://u@ads.news.example:80", "http://essex.example", "http://a.bet", None, ""]
+    urls = ["http://m.Casino-24.example/a", "http://u@ads.news.example:80", "http://essex.example", "http://a.bet"]
+    urls += [None, ""]
     found = suspect_sites(table(spark, zip(urls), "url string"))
     assert tuples(found) == [("ads.news.example", ""), ("casino-24.example", "")]

@@ -49,7 +49,7 @@ def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
 
 def test_odd_vectors_take_no_part_and_short_ones_are_padded(spark):
     usable = [(1, [1.0, 2.5]), (2, [-3.0]), (3, []), (4, [0.0, 0.0, 7.0]), (5, [1.0, 1.0])]
-    odd = [(None, [9.0]), (6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [math.inf]), (5, [2.0, 1.0]), (1, [1.0, 2.5])]
+    odd = [(None, [9.0]), (6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [math.inf]), (5, [2.0, 1.0]), usable[0]]
     rows = table(spark, usable + odd, REAL)
     assert tuples(top_inner_products(rows, rows, 20, True, shard_values=8)) == brute_force(usable, usable, 20)
 

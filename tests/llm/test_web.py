@@ -20,7 +20,7 @@ SECOND = "Officials expect the level to fall by Friday, although more rain is fo
 STORY = f"<h1>River floods</h1><p>{FIRST}</p><p>Not yet.</p><p>{SECOND}</p>"
 MAIN_TEXT = f"River floods {FIRST} Not yet. {SECOND}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport and leisure</a></ul>"
-OPINION = "<p>I have lived here for forty years, and in all that time nobody has repaired the dyke, which says it all.</p>"
+OPINION = "<p>I have lived here for forty years, and in all that time nobody has repaired the dyke. Shameful.</p>"
 
 SITES = {
     "semantic": f"""<body><header><h1>Daily Example</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
@@ -28,10 +28,12 @@ SITES = {
         <aside>{OPINION}{LINKS}</aside><footer><p>All rights reserved.</p></footer>""",
     "named": f"""<div class="cookie-banner">We use cookies to improve your visit. <button>Fine</button></div>
         <div id="top">{LINKS}</div><div class="wrap has-sidebar"><div class="postBody">{STORY}</div>
-        <div class="sidebar">{OPINION}</div></div><div class="comment-list">{OPINION * 4}</div><div id=footer>Imprint</div>""",
+        <div class="sidebar">{OPINION}</div></div><div class="comment-list">{OPINION * 4}</div>
+        <div id=footer>Imprint</div>""",
     "bare": f"<body><div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>Copyright Daily Example</div></body>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/i>Imprint</a> | <a href=/p>Privacy</a></table>",
-    "interrupted": f"""<article><header><h1>River floods</h1></header><p>{FIRST}<div class="ad">Boots, now half price.</div>
+    "interrupted": f"""<article><header><h1>River floods</h1></header><p>{FIRST}
+        <div class="ad">Boots, now half price.</div>
         <p>Not yet.<aside>{OPINION}</aside><p>{SECOND}<form><label>Your address</label><input></form>
         <footer>Filed under weather</footer><div class="comments">{OPINION}</div></article>""",
     "fragment": STORY,
@@ -66,7 +68,8 @@ def test_decoding_finds_the_best_choice_without_contradictions():
     chance = np.random.default_rng(0)
     for _ in range(50):
         parents, logits = [-1, *(int(chance.integers(node)) for node in range(1, 8))], chance.normal(size=8)
-        choices = (kept for kept in product([False, True], repeat=8) if all(kept[parents[at]] >= kept[at] for at in range(1, 8)))
+        choices = product([False, True], repeat=8)
+        choices = (kept for kept in choices if all(kept[parents[at]] >= kept[at] for at in range(1, 8)))
         assert tuple(decode(parents, logits)) == max(choices, key=lambda kept: logits @ kept)
 
 
@@ -92,7 +95,8 @@ def test_accuracy_on_held_out_layouts(extractor):
 def test_odd_rows_and_very_long_or_deep_pages(spark, extractor):
     long = f"<nav>{LINKS}</nav><article>{STORY}{f'<p>{FIRST}' * 20_000}</article>"
     deep = "<div>" * 20_000 + f"<article>{STORY}</article>"
-    cases = [(None, ""), ("", ""), ("<html>", ""), (f"<nav>{LINKS}</nav>", ""), (long, MAIN_TEXT + f" {FIRST}" * 20_000)]
+    cases = [(page, "") for page in (None, "", "<html>", f"<nav>{LINKS}</nav>")]
+    cases += [(long, MAIN_TEXT + f" {FIRST}" * 20_000)]
     cases += [(deep, MAIN_TEXT), (STORY, MAIN_TEXT), (STORY, MAIN_TEXT)]
     pages = with_clashing_columns(table(spark, [(None, page) for page, _ in cases], "page_id bigint, html string"))
     assert tuples(extractor.extract(pages), "text") == sorted((text,) for _, text in cases)
