@@ -78,6 +78,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files in a folder that end in `old`."""
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            file_system, location = _locate(spark, join(folder, name))
+            file_system.rename(location, _locate(spark, join(folder, name.removesuffix(old) + new))[1])
+
+
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write one JSON file, creating folders and replacing an earlier file.
 

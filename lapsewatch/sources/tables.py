@@ -80,6 +80,7 @@ def write_table(
         writer.parquet(path)
     elif quote_strings:
         _quoted_lines(rows).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+        files.change_suffix(rows.sparkSession, path, ".txt", ".csv")
     else:
         writer.options(**CSV_DIALECT).csv(path)
     written = read_table(rows.sparkSession, path, rows.schema)
