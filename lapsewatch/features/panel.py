@@ -136,8 +136,10 @@ def build_panel(
     first, last = _tenure_range(settings, splits)
     amounts = ["annual_premium", *([MARKET_CHANGE] if settings.include_djia else [])]
     require_columns(policies, [*_REQUIRED, *amounts], "the policies")
+    # A negative duration gives no rows whatever its size, so it need not fit 32 bits here.
+    candidates = policies.where(~holds(finite("duration") < 0))
     quarters = (
-        with_survival_times(policies, settings)
+        with_survival_times(candidates, settings.with_scale_of(policies))
         .where(F.col("at_risk") & (first <= last))
         .withColumns({name: finite(name) for name in amounts})
         .withColumn("_block", F.explode(F.sequence(first, last, F.lit(QUARTERS_PER_BLOCK))))
