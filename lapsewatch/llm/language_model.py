@@ -11,9 +11,10 @@ number is bounded, are broadcast.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from lapsewatch.llm.words import Words, text_blocks
 
 SHARD_TEXT_BYTES = 24 * 2**20
 BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_ANSWER = 64
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # An n-gram is broadcast if it makes up this share of its order, so at most twice the inverse are.
@@ -82,9 +84,11 @@ class BigramModel:
         lookups = map_batches(texts.select("key", "text"), partial(_ask, self.layout, common), _LOOKUPS)
         sharded = self.rare.unionByName(lookups, allowMissingColumns=True).repartitionById(self.layout.shards, "shard")
         model_first = sharded.sortWithinPartitions(F.col("texts").isNotNull())
-        shares = map_batches(model_first, _answer, "key bigint, tokens bigint, weight bigint")
-        mean = F.try_divide(F.sum("weight"), F.sum("tokens")) / _PER_NAT + self.unknown_log_probability
-        return shares.groupBy("key").agg(F.exp(-mean).alias("perplexity")).dropna()
+        shares = map_batches(model_first, partial(_answer, self.layout.shards), runs.RUNS)
+        as_rows = partial(_as_rows, ("tokens", "weight"))
+        totals = runs.reduce_runs(shares, self.layout.shards, as_rows, "key bigint, tokens bigint, weight bigint")
+        mean = F.col("weight") / F.col("tokens") / _PER_NAT + self.unknown_log_probability
+        return totals.where("tokens > 0").select("key", F.exp(-mean).alias("perplexity"))
 
 
 def fit_bigram_model(documents: DataFrame, min_count: int = 3, common_share: float = COMMON_SHARE) -> BigramModel:
@@ -104,7 +108,8 @@ def fit_bigram_model(documents: DataFrame, min_count: int = 3, common_share: flo
     summed = runs.reduce_runs(counted, shards, partial(_summarise, shards, min_count), f"{runs.RUNS}, of_words boolean")
     with stored_briefly(summed) as summaries:
         word_columns = ", ".join(f"{name} bigint" for name in ("key", *_WORD_COUNTS))
-        words = store(runs.reduce_runs(summaries.where("of_words"), shards, _as_rows, word_columns))
+        as_rows = partial(_as_rows, _WORD_COUNTS)
+        words = store(runs.reduce_runs(summaries.where("of_words"), shards, as_rows, word_columns))
         bigrams = map_batches(summaries.where("NOT of_words"), _unpacked, "key bigint, count bigint")
         weights, total, unknown = _weights(words, bigrams, min_count)
         with stored_briefly(weights) as entries:
@@ -198,13 +203,13 @@ def _summarise(shards: int, min_count: int, keys: np.ndarray, totals: np.ndarray
         yield dealt.append_column("of_words", pa.repeat(of_words, len(dealt)))
 
 
-def _as_rows(keys: np.ndarray, columns: np.ndarray) -> Batches:
-    yield pa.record_batch({"key": keys.view(np.int64), **dict(zip(_WORD_COUNTS, columns))})
+def _as_rows(names: Sequence[str], keys: np.ndarray, columns: np.ndarray) -> Batches:
+    yield pa.record_batch({"key": keys.view(np.int64), **dict(zip(names, columns))})
 
 
 def _unpacked(batches: Batches) -> Batches:
     for run in (run for batch in batches for run in batch["run"]):
-        yield from _as_rows(*runs.decode_run(run))
+        yield from _as_rows(["count"], *runs.decode_run(run))
 
 
 def _hashed(layout: Layout, entries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -242,17 +247,27 @@ def _ask(layout: Layout, common: Broadcast, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(lookups, schema)
 
 
-def _answer(batches: Batches) -> Batches:
-    """A shard's own run comes first. Lookups follow, and sums that only pass through."""
+def _answer(shards: int, batches: Batches) -> Batches:
+    """One shard's share of each text, as runs that are dealt by the text's key."""
+    shares = _shares(batches)
+    while some := list(islice(shares, BLOCKS_PER_ANSWER)):
+        texts, sums = runs.merge(some)
+        yield runs.deal(texts, sums, scramble(texts) % shards)
+
+
+def _shares(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts with their tokens and weights. The shard's own run comes first; sums made on the spot pass through."""
     known, known_weights = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
         for run, texts, tokens, weights in zip(batch["run"], batch["texts"], batch["tokens"], batch["weights"]):
             if not texts.is_valid:
                 known, (known_weights,) = runs.decode_run(run)
-            elif not run.is_valid:
-                yield pa.record_batch({"key": texts.values, "tokens": tokens.values, "weight": weights.values})
-            else:
+                continue
+            keys = texts.values.to_numpy().view(np.uint64)
+            if run.is_valid:
                 slots, (rows,) = runs.decode_run(run)
                 found, at = find_sorted(known, slots)
-                sums = np.bincount(rows[found], known_weights[at], len(texts)).astype(np.int64)
-                yield pa.record_batch({"key": texts.values, "tokens": np.zeros_like(sums), "weight": sums}).filter(sums != 0)
+                sums = np.bincount(rows[found], known_weights[at], len(keys)).astype(np.int64)
+                yield keys[sums != 0], np.stack([np.zeros_like(sums), sums])[:, sums != 0]
+            else:
+                yield keys, np.stack([tokens.values.to_numpy(), weights.values.to_numpy()])
