@@ -16,7 +16,7 @@ from lapsewatch.functions.numbers import lift, top_count
 from lapsewatch.operators.bounded import broadcast_if_small, local_if_small
 from lapsewatch.operators.execution import cached, materialize
 from lapsewatch.operators.ranking import running_totals, with_rank
-from lapsewatch.operators.selection import stretches, top_rows, value_at
+from lapsewatch.operators.selection import ranked_in_cells, stretches, top_rows, value_at
 
 TOP_PERCENT = 10
 
@@ -58,6 +58,7 @@ def classification_report(scored: DataFrame, by: Sequence[str], keys: Sequence[s
             by,
             F.sum(F.when(~is_undecided, F.least(taken, "positives")).otherwise(0)).alias("hits"),
             F.max(F.when(is_undecided, F.col("y_prob"))).alias("y_prob"),
+            F.max(F.when(is_undecided, F.col("n"))).alias("tied"),
             F.max(F.when(is_undecided, taken)).alias("taken"),
         )
     ties = report.where("taken IS NOT NULL")
@@ -156,8 +157,7 @@ def _with_hits_in_ties(
     """Add to `hits` the positives among the `taken` lowest keys of each group's tie at `y_prob`."""
     tie = group_key([*by, "y_prob"])
     tied = scored.select(*by, *keys, "y_true", tie).join(broadcast_if_small(ties.select(tie, "taken")), GROUP)
-    with cached(tied.drop(GROUP)) as rows:
-        inside = with_rank(rows, by, keys).where("rank <= taken").groupBy(group_key(by))
-        joined = report.select("*", group_key(by)).join(inside.agg(F.sum("y_true").alias("tied")), GROUP, "left")
-        completed = joined.withColumn("hits", F.expr("hits + coalesce(tied, 0)")).drop(GROUP)
-        return local_if_small(completed) or materialize(completed)
+    inside = ranked_in_cells(tied.drop(GROUP), by, keys, ties.selectExpr("tied AS n")).where("rank <= taken")
+    found = inside.groupBy(group_key(by)).agg(F.sum("y_true").alias("found"))
+    joined = report.select("*", group_key(by)).join(broadcast_if_small(found), GROUP, "left")
+    return joined.withColumn("hits", F.expr("hits + coalesce(found, 0)"))

@@ -77,6 +77,12 @@ def stretches(
     return _place_within_cells(inside, wanted, by, keys).select(columns).union(long.select(columns))
 
 
+def ranked_in_cells(rows: DataFrame, by: Sequence[str], keys: Sequence[str], cells: DataFrame) -> DataFrame:
+    """Add `rank` along `keys` where each group is one cell, and `cells` has the size `n` of each."""
+    placed = rows.withColumns({"value": F.lit(0), "below": F.lit(0), "n": F.lit(1)})
+    return _place_within_cells(placed, cells, by, keys).select(*rows.columns, F.col("upto").alias("rank"))
+
+
 def quantile_positions(bins: int) -> list[Column]:
     """For `stretches`: the last position of every one of `bins` equal parts of a group but the final one."""
     return [F.expr(f"(total - 1) * {part} DIV {bins}") for part in range(1, bins)]

@@ -12,6 +12,7 @@ from lapsewatch.evaluation.metrics import (
     precision_at_k,
     score_histogram,
 )
+from lapsewatch.operators import selection
 from lapsewatch.queries import evaluation
 from lapsewatch.sources import files
 from tests import brute_force
@@ -38,7 +39,9 @@ def test_worked_example(example):
     assert list(report) == pytest.approx([10, 0.3, 44 / 63, 17 / 21, 0.196, 1, 1, 10 / 3])
 
 
-def test_reports_match_their_definitions_on_tied_and_one_sided_groups(spark):
+@pytest.mark.parametrize("max_cell_rows", [selection.MAX_CELL_ROWS, 0], ids=["small ties", "huge ties"])
+def test_reports_match_their_definitions_on_tied_and_one_sided_groups(spark, monkeypatch, max_cell_rows):
+    monkeypatch.setattr(selection, "MAX_CELL_ROWS", max_cell_rows)
     random = np.random.default_rng(5)
     groups = {None: ([0, 0], [0.0, -0.0]), "events": ([1, 1, 1], [1, 0.5, 0.5]), "lone": ([1], [0.2])}
     for number in range(60):
