@@ -17,6 +17,8 @@ from lapsewatch.sources import files
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -62,13 +64,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` with a function of this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, whether or not it is installed there.
+
+    Unless the session sets the size of Arrow batches, it is lowered too: Spark's default suits narrow rows,
+    and with whole texts it holds several large buffers per task outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         # Imported from an archive, which `--py-files` has already handed to the executors.

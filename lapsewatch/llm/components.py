@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.cluster import ship_package, store
+from lapsewatch.llm.cluster import prepare_workers, store
 from lapsewatch.llm.vectors import scramble
 from lapsewatch.operators.execution import shuffle_width
 
@@ -36,7 +36,7 @@ def _roots(links: DataFrame, share_size: int, level: int) -> DataFrame:
     def contract(share: pa.Table) -> pa.Table:
         return _union_find(share["a"].to_numpy(), share["b"].to_numpy(), level)
 
-    ship_package(spark)
+    prepare_workers(spark)
     dealt = links.withColumn("share", F.pmod(F.xxhash64("a", "b", F.lit(level)), F.lit(shares)).cast("int"))
     grouped = dealt.repartitionById(min(shares, shuffle_width(spark)), "share").groupBy("share")
     local = store(grouped.applyInArrow(contract, "node bigint, root bigint"))

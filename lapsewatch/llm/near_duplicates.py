@@ -36,15 +36,15 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), ce
     which has the links of all their texts.
     """
     texts = id_and_text(documents)
-    sketches = store(map_batches(texts, partial(_sketch, minhash), _SKETCHES))
+    sketched = map_batches(texts, partial(_sketch, minhash), _SKETCHES)
+    sketches = store(sketched.withColumn("row", F.monotonically_increasing_id()))
     usable = sketches.where("doc_id IS NOT NULL AND n > 0").withColumnRenamed("doc_id", "node")
-    equal_sets = usable.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("rows"))
-    repeated = equal_sets.where("rows > 1")
-    with_first = usable.join(join_side(store(repeated.drop("rows"))), "fingerprint", "left")
-    copies = with_first.where("node != first").selectExpr("node AS a", "first AS b").distinct()
-    nodes = with_first.where("first IS NULL").union(with_first.where("node = first").distinct())
+    equal_sets = usable.groupBy("fingerprint").agg(F.expr("min((node, row)) AS first"), F.expr("count(*) AS rows"))
+    with_first = usable.join(store(equal_sets.where("rows > 1")), "fingerprint")
+    copies = store(with_first.where("row != first.row").selectExpr("row", "node AS a", "first.node AS b"))
+    nodes = usable.join(join_side(copies.select("row")), "row", "left_anti")
 
-    components = _components(nodes, copies, texts.withColumnRenamed("doc_id", "node"), minhash, cell_size)
+    components = _components(nodes, copies.drop("row").distinct(), texts.toDF("node", "text"), minhash, cell_size)
     component = F.coalesce("component", "doc_id")
     return sketches.join(join_side(components), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",

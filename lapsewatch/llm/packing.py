@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import InputError
-from lapsewatch.llm.cluster import ship_package, spare_name, store
+from lapsewatch.llm.cluster import prepare_workers, spare_name, store
 from lapsewatch.operators.execution import shuffle_width
 
 POOL_SIZE = 50_000
@@ -127,7 +127,7 @@ def _repack(placements: DataFrame, capacity: int, pools: int, deal: int) -> Data
             {"item": items, "length": lengths, "sequence_id": sequence_ids, "offset": offsets, "certified": certified}
         )
 
-    ship_package(placements.sparkSession)
+    prepare_workers(placements.sparkSession)
     pooled = placements.withColumn("pool", F.pmod(F.xxhash64("sequence_id", F.lit(deal)), F.lit(pools)).cast("int"))
     tasks = min(pools, shuffle_width(placements.sparkSession))
     return pooled.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, _PLACEMENTS)

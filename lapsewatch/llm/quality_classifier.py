@@ -6,6 +6,8 @@ counts in the two classes. A hinge-loss model is fitted to those vectors by dual
 and others, 2008), and a sigmoid fitted to out-of-fold margins turns its margins into probabilities.
 """
 
+import pickle
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import InputError
-from lapsewatch.llm.cluster import Batches, join_side, map_batches, ship_package, spare_name, store
+from lapsewatch.llm.cluster import Batches, join_side, map_batches, prepare_workers, spare_name, store
 from lapsewatch.llm.vectors import hash_strings, offsets_of, run_starts, scramble
 from lapsewatch.llm.words import Words, id_and_text, text_blocks
 
@@ -38,8 +40,8 @@ _LENGTH_CLASSES = (4, 6, 16, 32)
 class ClassifierSettings:
     """The model has `2 ** hash_bits` weights whatever the corpus, which bounds what is broadcast.
 
-    It is fitted on a uniform sample of whole labelled texts: at most `max_examples` of them, with at most
-    `max_features` distinct n-grams in all. `cost` weighs the hinge loss against the weights' squared length.
+    One task fits it on a uniform sample of whole labelled texts: at most `max_examples` of them, with at
+    most `max_features` distinct n-grams in all. `cost` weighs the hinge loss against the weights' squared length.
     """
 
     word_order: int = 2
@@ -59,7 +61,7 @@ class ClassifierSettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """`ratios` scale a text's indicators to a vector of unit length, whose product with `weights` is its margin."""
+    """A text's margin is the sum of its n-grams' `weights`, over the length of the vector of their `ratios`."""
 
     settings: ClassifierSettings
     ratios: np.ndarray
@@ -72,7 +74,7 @@ class QualityModel:
 
         Null and empty texts have no n-grams and get the score of the intercept. Equal texts score equally.
         """
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         shared = documents.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -92,7 +94,7 @@ class QualityModel:
         rows, features = ngram_indicators(texts, self.settings)
         values = self.ratios[features].astype(np.float64)
         lengths = np.sqrt(np.bincount(rows, values * values, len(texts)))
-        margins = np.bincount(rows, values * self.weights[features], len(texts)) / np.where(lengths > 0, lengths, 1)
+        margins = np.bincount(rows, self.weights[features], len(texts)) / np.where(lengths > 0, lengths, 1)
         return _sigmoid(self.slope * margins + self.intercept)
 
 
@@ -121,10 +123,9 @@ def fit_quality_model(
     # This window holds one number per sampled text, so at most `max_examples`.
     spent = F.sum(F.size("features")).over(Window.orderBy("lot")).alias("spent")
     last_lot = examples.select("lot", spent).where(F.col("spent") <= settings.max_features).agg(F.max("lot")).first()[0]
-    table = examples.where(F.col("lot") <= F.lit(last_lot)).toArrow()
-    order = np.argsort(table["lot"].to_numpy())
-    features = [table["features"][at].values.to_numpy() for at in order]
-    return _fit(features, table["label"].to_numpy()[order] == 1, settings)
+    bounded = examples.where(F.col("lot") <= F.lit(last_lot)).repartition(1)
+    fitted = map_batches(bounded, partial(_fit_sample, settings), "model binary").collect()
+    return pickle.loads(zlib.decompress(fitted[0].model)) if fitted else _fit([], np.zeros(0, bool), settings)
 
 
 def ngram_indicators(texts: pa.Array, settings: ClassifierSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -157,26 +158,26 @@ def log_count_ratios(features: Sequence[np.ndarray], is_good: np.ndarray, width:
 
 
 def dual_coordinate_descent(
-    features: Sequence[np.ndarray], values: Sequence[np.ndarray], is_good: np.ndarray, settings: ClassifierSettings
+    features: Sequence[np.ndarray], ratios: np.ndarray, is_good: np.ndarray, settings: ClassifierSettings
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise `(|w|^2 + b^2) / 2 + cost * sum(hinge loss)`.
+    """Minimise `(|w|^2 + b^2) / 2 + cost * sum(hinge loss)`, and return `w * ratios` and `b`.
 
-    Each step solves for one example's dual variable exactly. It stops when no projected gradient exceeds
-    the tolerance, or after `max_epochs`.
+    An example is its indicators times `ratios`, at unit length. Each step solves for one example's dual
+    variable exactly. It stops when no projected gradient exceeds the tolerance, or after `max_epochs`.
     """
-    weights, bias, duals = np.zeros(2**settings.hash_bits, np.float32), 0.0, [0.0] * len(features)
+    weights, bias, duals, squares = np.zeros_like(ratios), 0.0, [0.0] * len(features), ratios * ratios
     signs = np.where(is_good, 1.0, -1.0).tolist()
-    curvatures = [float(vector @ vector) + 1 for vector in values]
+    lengths = [float(np.sqrt(squares.take(present).sum())) for present in features]
     random = np.random.default_rng(settings.seed)
     for _ in range(settings.max_epochs):
         steepest = 0.0
         for at in random.permutation(len(features)).tolist():
-            current = weights.take(features[at])
-            gradient = signs[at] * (float(current @ values[at]) + bias) - 1
-            dual = min(max(duals[at] - gradient / curvatures[at], 0.0), settings.cost)
+            current, length = weights.take(features[at]), lengths[at] or 1
+            gradient = signs[at] * (float(current.sum()) / length + bias) - 1
+            dual = min(max(duals[at] - gradient / (2 if lengths[at] else 1), 0.0), settings.cost)
             if dual != duals[at]:
                 step = (dual - duals[at]) * signs[at]
-                weights[features[at]] = current + step * values[at]
+                weights[features[at]] = current + step / length * squares.take(features[at])
                 bias, duals[at], steepest = bias + step, dual, max(steepest, abs(gradient))
         if steepest < settings.tolerance:
             break
@@ -200,16 +201,19 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     return shapes
 
 
-def _fit(features: Sequence[np.ndarray], is_good: np.ndarray, settings: ClassifierSettings) -> QualityModel:
-    def unit_vector(ratios: np.ndarray, at: int) -> np.ndarray:
-        values = ratios.take(features[at])
-        return values / (np.linalg.norm(values) or 1)
+def _fit_sample(settings: ClassifierSettings, batches: Batches) -> Batches:
+    rows = (zip(batch["lot"].to_pylist(), batch["label"].to_pylist(), batch["features"]) for batch in batches)
+    examples = sorted((example for some in rows for example in some), key=lambda example: example[0])
+    is_good = np.array([label == 1 for _, label, _ in examples], bool)
+    model = _fit([features.values.to_numpy() for *_, features in examples], is_good, settings)
+    yield pa.record_batch({"model": [zlib.compress(pickle.dumps(model), 1)]})
+
 
+def _fit(features: Sequence[np.ndarray], is_good: np.ndarray, settings: ClassifierSettings) -> QualityModel:
     def fit_on(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         present = [features[at] for at in chosen]
         ratios = log_count_ratios(present, is_good[chosen], 2**settings.hash_bits)
-        values = [unit_vector(ratios, at) for at in chosen]
-        return ratios, *dual_coordinate_descent(present, values, is_good[chosen], settings)
+        return ratios, *dual_coordinate_descent(present, ratios, is_good[chosen], settings)
 
     if is_good.all() or not is_good.any():
         nothing = np.zeros(2**settings.hash_bits, np.float32)
@@ -220,7 +224,7 @@ def _fit(features: Sequence[np.ndarray], is_good: np.ndarray, settings: Classifi
     for fold in range(FOLDS):
         ratios, weights, bias = fit_on(np.delete(by_class, slice(fold, None, FOLDS)))
         for at in by_class[fold::FOLDS]:
-            margins[at] = weights.take(features[at]) @ unit_vector(ratios, at) + bias
+            margins[at] = weights.take(features[at]).sum() / (np.linalg.norm(ratios.take(features[at])) or 1) + bias
     slope, intercept = _fit_sigmoid(margins, is_good)
     ratios, weights, bias = fit_on(by_class)
     return QualityModel(settings, ratios, weights, slope, intercept + slope * bias)

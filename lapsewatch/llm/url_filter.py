@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.cluster import ship_package, spare_name, store
+from lapsewatch.llm.cluster import prepare_workers, spare_name, store
 from lapsewatch.llm.vectors import ranges
 from lapsewatch.sources import files
 
@@ -169,7 +169,7 @@ def _publish(entries: DataFrame) -> str:
         writer.write_table(table.combine_chunks())
     path = files.write_bytes(spark, files.fresh_folder(spark, "digests") + ".arrow", [content.getvalue().to_pybytes()])
     spark.sparkContext.addFile(path)
-    ship_package(spark)
+    prepare_workers(spark)
     return posixpath.basename(path)
 
 

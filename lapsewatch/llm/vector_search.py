@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType
 from lapsewatch.errors import InputError
 from lapsewatch.functions.numbers import holds
 from lapsewatch.llm.ball_tree import BallTree, TopK
-from lapsewatch.llm.cluster import ship_package, store
+from lapsewatch.llm.cluster import prepare_workers, store
 from lapsewatch.llm.vectors import ranges
 from lapsewatch.operators.bounded import local_frame
 from lapsewatch.operators.execution import shuffle_width
@@ -54,7 +54,7 @@ def top_inner_products(
     kinds = (side.schema["embedding"].dataType.elementType for side in (queries, corpus))
     is_whole = all(isinstance(kind, IntegralType) for kind in kinds)
     number = "bigint" if is_whole else "double"
-    ship_package(corpus.sparkSession)
+    prepare_workers(corpus.sparkSession)
     sharded, shards = _dealt(corpus, number, shard_values, 1, "shard")
     blocked, blocks = _dealt(queries, number, block_values, k, "block")
     width = shuffle_width(corpus.sparkSession)

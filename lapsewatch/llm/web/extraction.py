@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import InputError
-from lapsewatch.llm.cluster import Batches, map_batches, ship_package
+from lapsewatch.llm.cluster import Batches, map_batches, prepare_workers
 from lapsewatch.llm.vectors import scramble
 from lapsewatch.llm.web.boosted_trees import BoostedTrees, fit_boosted_trees
 from lapsewatch.llm.web.dom import Forest
@@ -35,7 +35,7 @@ class Extractor:
         text, give empty text. Broken markup is read as far as it goes. Each row stands for itself, so nulls
         in other columns and repeated rows change nothing.
         """
-        ship_package(pages.sparkSession)
+        prepare_workers(pages.sparkSession)
 
         @F.arrow_udf("string")
         def main_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

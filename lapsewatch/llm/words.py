@@ -30,11 +30,17 @@ def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `max_bytes` of text. A longer text comes alone and whole."""
-    for batch in batches:
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch]) if rest else batch
         # Every row counts for something, which bounds the rows of a block as well.
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + 64
-        for rows in portions(sizes, max_bytes):
-            yield batch[rows]
+        *full, last = portions(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 64, max_bytes)
+        yield from (batch[rows] for rows in full)
+        rest = [batch[last]]
+    yield from rest
+    # Workers outlive their tasks, and both allocators would keep the memory of the largest block.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)

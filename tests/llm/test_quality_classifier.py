@@ -47,10 +47,12 @@ def test_ratios_lean_to_the_class_that_has_the_ngram():
 
 def test_descent_reaches_the_minimum_of_the_hinge_objective():
     chance = np.random.default_rng(0)
-    vectors = chance.normal(size=(80, 4)).astype(np.float32)
-    is_good = vectors[:, 0] + chance.normal(size=80) > 0.3
-    settings = ClassifierSettings(hash_bits=2, max_epochs=3000, tolerance=1e-5)
-    found = np.append(*dual_coordinate_descent([np.arange(4)] * 80, list(vectors), is_good, settings))
+    present, ratios = chance.random((80, 4)) < 0.5, np.array([2, -1, 0.5, -0.3])
+    vectors = present * ratios / np.maximum(np.linalg.norm(present * ratios, axis=1, keepdims=True), 1e-9)
+    is_good = vectors[:, 0] + chance.normal(size=80) / 2 > 0.3
+    settings = ClassifierSettings(max_epochs=3000, tolerance=1e-5)
+    weights, bias = dual_coordinate_descent(list(map(np.flatnonzero, present)), ratios, is_good, settings)
+    found = np.append(weights / ratios, bias)
 
     def objective(point):
         margins = np.where(is_good, 1, -1) * (vectors @ point[:4] + point[4])
@@ -64,7 +66,7 @@ def test_the_whole_text_counts_and_odd_rows_get_a_score(spark, model):
     texts = [prose(100, 80), prose(100, 80), shouted(101), late_junk, *ODD_TEXTS]
     given = with_clashing_columns(documents(spark, texts))
     scores = [score for _, score in tuples(model.score(given), "doc_id", "score")]
-    assert scores[0] == scores[1] > 0.9 and scores[2] < 0.3 and scores[3] < 0.5
+    assert scores[0] == scores[1] > 0.9 and scores[2] < 0.3 and scores[3] < queries.QUALITY_THRESHOLD
     assert scores[4] == scores[5] == scores[6] and all(0 <= score <= 1 for score in scores)
     kept = model.keep(given, 0.7)
     assert kept.columns == given.columns
