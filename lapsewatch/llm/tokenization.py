@@ -14,14 +14,16 @@ from tokenizers import Tokenizer
 
 from lapsewatch.errors import InputError, TooLargeError
 from lapsewatch.llm.cluster import Batches, map_batches
-from lapsewatch.llm.vectors import offsets_of, ranges
+from lapsewatch.llm.vectors import find_sorted, hash_strings, offsets_of, ranges
 from lapsewatch.llm.words import Words, id_and_text, text_blocks
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_BYTES = 4
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 MAX_TOKENIZER_BYTES = 128 * 2**20
 
+_PROBE = " It's\tUnseasonably COLD,\n\n12  café."
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, by_word: bool = False
@@ -33,41 +35,87 @@ def token_pieces(
     text gives one piece that holds just `end_id`. Null ids are passed on, and a repeated row is
     tokenized as often as it occurs.
 
-    `by_word` is for tokenizers that split at white space and drop it. Each distinct word is then encoded
-    once and remembered, which gives the same ids several times faster.
+    `by_word` is for tokenizers that lower the case, drop white space, and split there and between letters
+    and punctuation. Each distinct word is then encoded once and remembered, which gives the same ids several
+    times faster. The job fails if a trial shows the tokenizer to be of another kind.
     """
     if max_tokens < 1:
         raise InputError("A piece must hold at least one token.")
     if Path(tokenizer_file).stat().st_size > MAX_TOKENIZER_BYTES:
         raise TooLargeError(f"{tokenizer_file} is too large to be a tokenizer.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = _encoder(definition, 0)
-    if by_word and encode(" It's\tcold,\n\n1  2") != b"".join(map(encode, ["It's", "cold,", "1", "2"])):
-        raise InputError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word.")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     return map_batches(id_and_text(documents), partial(_pieces, shared, max_tokens, end_id, by_word), PIECES)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, cache_size: int) -> Callable[[str], bytes]:
-    """Kept for the life of a Python worker, so that later tasks find the words of earlier ones."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _Encoder:
+    """A tokenizer that remembers the ids of the words that it has seen most often, in flat arrays."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.merge_letters = self.tokenizer.model.tokenize
+        self.stops = {stop: self.text(stop) for stop in ".,"}
+        self.known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        # The known words' sorted hashes and, in that order, their rows in `known` and how many blocks had them.
+        self.hashes, self.rows, self.uses = np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.int32)
+
+    def text(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Normalising and splitting take most of the tokenizer's time, and plain letters need neither."""
+        stop = self.stops.get(word[-1], b"")
+        letters = word[:-1] if stop else word
+        if letters.isascii() and letters.isalpha():
+            return array("I", [token.id for token in self.merge_letters(letters.lower())]).tobytes() + stop
+        return self.text(word)
+
+    def texts(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self.text, texts.to_pylist()), pa.binary())
+
+    def words(self, distinct: pa.Array) -> pa.Array:
+        if len(self.hashes) > CACHED_WORDS:
+            self.forget_rarer_half()
+        hashes = hash_strings(distinct)
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], distinct.take(order).cast(pa.string())
+        is_known, at = find_sorted(self.hashes, hashes)
+        rows = np.zeros(len(words), np.int32)
+        rows[is_known] = self.rows[at]
+        self.uses[at] += 1
+        is_known[is_known] = pc.equal(self.known["word"].take(self.rows[at]), words.filter(is_known))
+
+        new, places = words.filter(~is_known), np.searchsorted(self.hashes, hashes[~is_known])
+        rows[~is_known] = len(self.known) + np.arange(len(new))
+        ids = pa.array(list(map(self.word, new.to_numpy(zero_copy_only=False))), pa.binary())
+        self.known = pa.concat_batches([self.known, pa.record_batch({"word": new, "ids": ids})])
+        self.hashes = np.insert(self.hashes, places, hashes[~is_known])
+        self.rows, self.uses = np.insert(self.rows, places, rows[~is_known]), np.insert(self.uses, places, 1)
+        return self.known["ids"].take(rows[np.argsort(order)])
+
+    def forget_rarer_half(self) -> None:
+        kept = np.sort(np.argpartition(self.uses, len(self.uses) // 2)[len(self.uses) // 2 :])
+        self.known = self.known.take(self.rows[kept])
+        self.hashes, self.uses = self.hashes[kept], self.uses[kept] // 2
+        self.rows = np.arange(len(kept), dtype=np.int32)
 
-    @lru_cache(maxsize=cache_size)
-    def encode(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    return encode
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """Kept for the life of a worker, so that later tasks find the words of earlier ones."""
+    return _Encoder(definition)
 
 
 def _pieces(definition: Broadcast, max_tokens: int, end_id: int, by_word: bool, batches: Batches) -> Batches:
-    encode = _encoder(definition.value, CACHED_WORDS if by_word else 0)
+    encoder = _encoder(definition.value)
+    if by_word and encoder.text(_PROBE) != b"".join(map(encoder.word, _PROBE.split())):
+        raise InputError("The tokenizer encodes white space or case, so it cannot be applied word by word.")
     for block in text_blocks(batches):
         texts = block["text"].fill_null("")
         units = Words.of(texts) if by_word else Words(texts, np.arange(len(texts)), np.ones(len(texts), np.int64))
-        ids, totals = _token_ids(units, encode, end_id)
+        ids, totals = _token_ids(units, encoder.words if by_word else encoder.texts, end_id)
         counts = -(-totals // max_tokens)
         rows, piece = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
         lengths = np.minimum(totals[rows] - piece * max_tokens, max_tokens)
@@ -83,9 +131,8 @@ def _pieces(definition: Broadcast, max_tokens: int, end_id: int, by_word: bool,
         )
 
 
-def _token_ids(units: Words, encode: Callable[[str], bytes], end_id: int) -> tuple[pa.Buffer, np.ndarray]:
+def _token_ids(units: Words, encode: Callable[[pa.Array], pa.Array], end_id: int) -> tuple[pa.Buffer, np.ndarray]:
     """The ids of all texts end to end, and how many each text has."""
-    vocabulary = units.vocabulary.to_numpy(zero_copy_only=False)
-    encoded = pa.array([*map(encode, vocabulary), array("I", [end_id]).tobytes()], pa.binary())
-    in_order = encoded.take(np.insert(units.codes, units.offsets[1:], len(vocabulary)))
+    encoded = pa.concat_arrays([encode(units.vocabulary), pa.array([array("I", [end_id]).tobytes()])])
+    in_order = encoded.take(np.insert(units.codes, units.offsets[1:], len(units.vocabulary)))
     return in_order.buffers()[2], units.totals(pc.binary_length(encoded).to_numpy()[units.codes]) // ID_BYTES + 1

@@ -3,17 +3,21 @@ import random
 import zlib
 from array import array
 from itertools import accumulate, permutations
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from lapsewatch.errors import InputError
-from lapsewatch.llm import queries
+from lapsewatch.llm import queries, tokenization
 from lapsewatch.llm.packing import best_fit_decreasing, lower_bound, pack, sequences
 from lapsewatch.llm.tokenization import token_pieces
+from lapsewatch.llm.vectors import hash_strings
 from tests.compare import grouped, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -56,8 +60,18 @@ def test_pieces_hold_the_tokenizers_ids_for_whole_odd_texts(spark, name, by_word
 
 
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word(spark):
-    with pytest.raises(InputError, match="white space"):
-        token_pieces(documents(spark, ["a"]), tokenizer_file("byte_bpe_50k.json"), 64, 1, by_word=True)
+    with pytest.raises(PythonException, match="white space"):
+        token_pieces(documents(spark, ["a"]), tokenizer_file("byte_bpe_50k.json"), 64, 1, by_word=True).collect()
+
+
+def test_remembered_words_stay_right_when_hashes_collide_and_the_memory_fills(monkeypatch):
+    monkeypatch.setattr(tokenization, "CACHED_WORDS", 150)
+    monkeypatch.setattr(tokenization, "hash_strings", lambda words: hash_strings(words) % 300)
+    encoder = tokenization._Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    for seed in range(20):
+        words = pa.array([*prose(seed, 200).split(), "Ka.", "lo,", ".", "é.", "ka.,"]).unique()
+        assert encoder.words(words).equals(encoder.texts(words))
+        assert len(encoder.known) < 400
 
 
 @given(st.lists(st.integers(0, 20), max_size=7))
