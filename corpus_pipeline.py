@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before kept. Its result is written as
 Parquet to the shared checkpoint folder and read again, so no stage is ever computed twice. All stages but the
-last return the columns that they were given. Odd rows fare as each operator's docstring says.
+last return the columns that they were given, extra ones included. Every stage reads whole texts, and turns an
+empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,28 +17,43 @@ from lapsewatch.llm.quality_classifier import fit_quality_model
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the `labels` table, scores under the threshold. Null text scores as empty."""
+    """Drop what a classifier, fitted to the `labels` table, scores under the threshold.
+
+    Only the text counts, so repeated rows fare alike. Null text scores as empty; a score on the threshold stays.
+    """
     return fit_quality_model(docs, queries.table(spark, sf_dir, "labels")).keep(docs, queries.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the smallest id of each group of near duplicates.
+
+    One row of a repeated id stays. Rows without an id or without words are nobody's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite personal data and the terms that reveal it. Every row stays, and `n_chars` follows the new text."""
+    """Rewrite personal data and the terms that reveal it.
+
+    Every row stays, repeated or not, and `n_chars` follows the new text. Null text stays null.
+    """
     cleaned = sanitise(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources have their target weights. A copy keeps its `doc_id`."""
+    """Repeat and thin documents until the sources have their target weights.
+
+    A copy keeps its `doc_id`. Null is a source of its own, null text has no words, and repeated rows fare alike.
+    """
     return queries.training_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and give each piece its place in a sequence."""
+    """Tokenize every row, copies included, and give each piece its place in a sequence.
+
+    Null or empty text is one piece with just the end token. Null ids are passed on.
+    """
     return queries.packing_plan(docs)
 
 
