@@ -30,7 +30,8 @@ class BoostedTrees:
 def fit_boosted_trees(
     inputs: np.ndarray,
     labels: np.ndarray,
-    trees: int = 60,
+    weights: np.ndarray | float = 1.0,
+    trees: int = 100,
     depth: int = 6,
     learning_rate: float = 0.3,
     l2: float = 1.0,
@@ -45,7 +46,7 @@ def fit_boosted_trees(
     random = np.random.default_rng(seed)
     for tree in range(trees):
         predicted = 0.5 + 0.5 * np.tanh(logits / 2)
-        residuals, curvatures = labels - predicted, predicted * (1 - predicted)
+        residuals, curvatures = weights * (labels - predicted), weights * predicted * (1 - predicted)
         offered = random.permutation(len(inputs))[: max(1, round(feature_share * len(inputs)))]
         node = np.zeros(len(labels), np.intp)
         for width in 2 ** np.arange(depth):

@@ -21,7 +21,7 @@ from lapsewatch.llm.web.layouts import MAIN_LETTER, Layout
 from lapsewatch.llm.web.node_features import Nodes
 from lapsewatch.llm.words import text_blocks
 
-_EXAMPLES = "lot bigint, features array<float>, is_main boolean"
+_EXAMPLES = "lot bigint, features array<float>, is_main boolean, weight double"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Extractor:
 
 
 def fit_extractor(
-    pages: DataFrame, max_pages: int = 300, layouts: int = 1000, max_nodes: int = 60_000, seed: int = 0
+    pages: DataFrame, max_pages: int = 300, layouts: int = 3000, max_nodes: int = 60_000, seed: int = 0
 ) -> Extractor:
     """Fit the trees without hand-made labels, on at most `max_nodes` nodes drawn from two kinds of pages.
 
@@ -73,7 +73,8 @@ def fit_extractor(
     if not drawn.num_rows:
         raise InputError("No page marks up its article, and no layouts were asked for.")
     inputs = drawn["features"].combine_chunks().flatten().to_numpy().reshape(drawn.num_rows, -1).T
-    return Extractor(fit_boosted_trees(np.ascontiguousarray(inputs), drawn["is_main"].to_numpy(), seed=seed))
+    labels, weights = drawn["is_main"].to_numpy(), drawn["weight"].to_numpy()
+    return Extractor(fit_boosted_trees(np.ascontiguousarray(inputs), labels, weights / weights.mean(), seed=seed))
 
 
 def decode(parents: Sequence[int], logits: np.ndarray) -> list[bool]:
@@ -95,16 +96,16 @@ def _crawled_examples(batches: Batches) -> Batches:
 
 
 def _generated_examples(batches: Batches) -> Batches:
-    for batch in batches:
-        nodes = Nodes(Forest.parse(Layout(seed).html() for seed in batch["id"].to_pylist()))
+    for seeds in (some for batch in batches for some in np.array_split(batch["id"].to_numpy(), len(batch) // 200 + 1)):
+        nodes = Nodes(Forest.parse(Layout(seed).html() for seed in seeds.tolist()))
         is_main_text = nodes.of_texts([MAIN_LETTER in text for text in nodes.forest.texts.values()])
-        yield _examples(nodes, is_main_text, batch["id"].to_numpy())
+        yield _examples(nodes, is_main_text, seeds)
 
 
 def _examples(nodes: Nodes, is_main_text: np.ndarray, page_lots: np.ndarray) -> pa.RecordBatch:
-    """The nodes with text on the pages whose main text is known."""
-    is_main, features = nodes.within(is_main_text) > 0, nodes.features()
+    """The nodes with text on the pages whose main text is known. A mistake counts more on a long text."""
+    is_main, chars, features = nodes.within(is_main_text) > 0, nodes.within(nodes.own_chars), nodes.features()
     lots = scramble(scramble(page_lots)[np.cumsum(nodes.is_root) - 1] + (nodes.index - nodes.roots).astype(np.uint64))
     listed = pa.ListArray.from_arrays(np.arange(0, features.size + 1, len(features)), features.T.ravel())
-    examples = pa.record_batch({"lot": lots.view(np.int64), "features": listed, "is_main": is_main})
-    return examples.filter(is_main[nodes.roots] & (nodes.within(nodes.own_chars) > 0))
+    columns = {"lot": lots.view(np.int64), "features": listed, "is_main": is_main, "weight": np.cbrt(chars)}
+    return pa.record_batch(columns).filter(is_main[nodes.roots] & (chars > 0))

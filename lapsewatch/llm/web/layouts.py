@@ -11,6 +11,7 @@ from lapsewatch.llm.web.node_features import NAME_WORDS
 MAIN_LETTER, CLUTTER_LETTER = "m", "c"
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_PARAGRAPH_FORMS = (*["<p>{}</p>"] * 3, "<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</section>", "{}<br>")
 
 
 class Layout:
@@ -18,7 +19,7 @@ class Layout:
 
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.is_semantic, self.is_named, self.is_alone = self.maybe(0.5), self.maybe(0.75), self.maybe(0.12)
+        self.is_semantic, self.is_named, self.is_alone = self.maybe(0.4), self.maybe(0.65), self.maybe(0.1)
 
     def html(self) -> str:
         column = self.some(0.15, "menu", "advert", "notice") + self.article()
@@ -40,7 +41,7 @@ class Layout:
         if title and self.maybe(0.2):
             title += _tag("p", self.words(MAIN_LETTER, 3, 25)) * self.maybe(0.4)
             title = _tag("header", title) if self.is_semantic else f'<div class="entry-header">{title}</div>'
-        blocks = [self.paragraph(MAIN_LETTER)] + [self.block() for _ in range(int(self.random.expovariate(0.25)))]
+        blocks = self.like_blocks() if self.maybe(0.45) else self.mixed_blocks()
         for kind in ("advert", "advert", "form", "sidebar", "notice", "menu"):
             if self.is_marked(kind):
                 blocks.insert(self.random.randint(0, len(blocks)), self.some(0.12, kind))
@@ -48,9 +49,17 @@ class Layout:
         content = title + body + self.some(0.15, *filter(self.is_marked, ["footer", "comments"]))
         if self.maybe(0.5 if self.is_alone else 0.1):
             return content
-        tag = self.random.choice(["article"] * 4 + ["main"] if self.is_semantic else ["div"] * 4 + ["section", "td"])
+        tag = self.random.choice(["article"] * 2 + ["main"] if self.is_semantic else ["div"] * 4 + ["section", "td"])
         return f"<{tag}{self.name('content')}>{content}</{tag}>"
 
+    def like_blocks(self) -> list[str]:
+        """Paragraphs of very different lengths, all marked up in the same one of several ways."""
+        form = self.random.choice(_PARAGRAPH_FORMS)
+        return [form.format(self.prose(MAIN_LETTER, self.random.choice([4, 30, 150]))) for _ in self.times(1, 18)]
+
+    def mixed_blocks(self) -> list[str]:
+        return [self.paragraph(MAIN_LETTER)] + [self.block() for _ in range(int(self.random.expovariate(0.2)))]
+
     def block(self) -> str:
         def short() -> str:
             return self.words(MAIN_LETTER, 1, 10)
@@ -79,12 +88,15 @@ class Layout:
         if kind == "menu":
             content = self.links() if self.maybe(0.9) or not self.is_marked(kind) else line(8)
         elif kind == "header":
-            content = _tag(self.random.choice(["h1", "div", "a", "p"]), self.words(CLUTTER_LETTER, 1, 4))
+            tags = ["h1", "div", "a", "p"] if self.is_marked(kind) else ["div", "a"]
+            content = _tag(self.random.choice(tags), self.words(CLUTTER_LETTER, 1, 4))
             content += line(20) * self.maybe(0.3) + self.some(0.5, "menu")
         elif kind == "comments":
             tag = self.random.choice(["div", "li", "article" if self.is_semantic else "div"])
             name = self.name(kind) * self.maybe(0.7)
-            by = _tag(self.random.choice(["b", "div", "h4"]), self.words(CLUTTER_LETTER, 1, 3)) * self.maybe(0.7)
+            by = _tag(self.random.choice(["a", "b", "div", "h4"]), self.words(CLUTTER_LETTER, 1, 3))
+            # With neither a name nor an author, a comment would be the same as a paragraph but for its label.
+            by *= not self.is_named or self.maybe(0.7)
             content = heading + "".join(f"<{tag}{name}>{by}{line(150)}</{tag}>" for _ in self.times(1, 6))
         elif kind in ("sidebar", "footer"):
             most = 100 if self.is_marked(kind) else 25

@@ -91,6 +91,13 @@ class Nodes:
         children = np.bincount(parents, ~self.is_root, len(parents))
         paragraphs = np.bincount(parents, flags["paragraph"], len(parents))
         chars_before, titles_before = offsets_of(self.own_chars)[:-1], offsets_of(flags["<h1>"])[:-1]
+        # A text takes after its element, and that after the block around it.
+        blocks = np.where(flags["text"], parents[parents], parents)
+        titles = np.bincount(parents, flags["<h1>"], len(parents))
+        # Comments open with a short name, and an article with its title.
+        next_text = np.minimum.accumulate(np.where(flags["text"], self.index, self.index[-1])[::-1])[::-1]
+        opening = self.own_chars[next_text]
+        titled = self.around(flags["<h1>"][parents[next_text]])
         holds = [self.within(flags[name] * (in_clutter == 0)) for name in _LANDMARKS]
         return np.array(
             [
@@ -117,6 +124,9 @@ class Nodes:
                 children,
                 paragraphs,
                 # Siblings and position.
+                *(of_block[blocks] for of_block in (titles, paragraphs, plain_share, link_density)),
+                *(opening[relative] for relative in (self.index, blocks, parents[blocks])),
+                titled,
                 children[parents],
                 paragraphs[parents],
                 link_density[parents],
