@@ -31,6 +31,7 @@ from lapsewatch.llm.words import Words, text_blocks
 
 SHARD_TEXT_BYTES = 24 * 2**20
 BLOCK_BYTES = 4 * 2**20
+BLOCKS_PER_COUNT = 16
 BLOCKS_PER_ANSWER = 64
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -184,8 +185,9 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bigrams(shards: int, batches: Batches) -> Batches:
-    for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
-        keys, counts = np.unique(_bigrams(block["text"])[0], return_counts=True)
+    bigrams = (_bigrams(block["text"])[0] for block in text_blocks(batches))
+    while some := list(islice(bigrams, BLOCKS_PER_COUNT)):
+        keys, counts = np.unique(np.concatenate(some), return_counts=True)
         yield runs.deal(keys, [counts], scramble(keys) % shards)
 
 
