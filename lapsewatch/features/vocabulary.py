@@ -19,7 +19,7 @@ MAX_INLINE_VALUES = 128
 
 @dataclass(frozen=True, eq=False)
 class TabledValues:
-    """A column's many values, left in their table. Only iterating brings them to the driver, in id order."""
+    """A column's many values, left in their table. Only iterating fetches them, in id order."""
 
     rows: DataFrame
     size: int

@@ -7,7 +7,6 @@ from lapsewatch.domain import MISSING
 from lapsewatch.functions.numbers import finite
 
 DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-JSON_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -21,17 +20,17 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def parse_number(text: Column, pattern: str = DECIMAL_NUMBER) -> Column:
-    """A finite double written as `pattern` demands."""
-    return F.when(text.rlike(pattern), finite(text))
+def parse_number(text: Column) -> Column:
+    """A finite double in decimal or exponent notation."""
+    return F.when(text.rlike(DECIMAL_NUMBER), finite(text))
 
 
-def parse_whole_number(text: Column, pattern: str = DECIMAL_NUMBER) -> Column:
+def parse_whole_number(text: Column) -> Column:
     """A whole number that fits 64 bits, in any spelling: 12, 12.0 and 1.2e1 all count."""
     truncated = text.try_cast("decimal(38, 18)").try_cast("bigint")
     # The casts drop fractions silently; nothing was dropped if the significant digits survive.
     nothing_lost = _significant_digits(text) == _significant_digits(truncated.cast("string"))
-    return F.when(text.rlike(pattern), F.coalesce(text.try_cast("bigint"), F.when(nothing_lost, truncated)))
+    return F.when(text.rlike(DECIMAL_NUMBER), F.coalesce(text.try_cast("bigint"), F.when(nothing_lost, truncated)))
 
 
 def _significant_digits(number: Column) -> Column:
