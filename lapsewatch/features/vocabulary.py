@@ -47,12 +47,12 @@ def numbered(pairs: DataFrame, features: Sequence[str]) -> list[Values]:
 
 def from_table(table: DataFrame, features: Sequence[str]) -> list[Values]:
     """Each feature's values: a list if they are few, and otherwise their part of the table."""
-    leading = table.where(F.col("category_id") <= MAX_INLINE_VALUES).orderBy("category_id")
-    rows = collect_bounded(leading, "leading category values", MAX_INLINE_VALUES * len(features))
+    leading = table.where(F.col("category_id") <= MAX_INLINE_VALUES + 1).orderBy("category_id")
+    rows = collect_bounded(leading, "leading category values", (MAX_INLINE_VALUES + 1) * len(features))
 
     def values_of(name: str) -> Values:
         own = [row for row in rows if row["feature"] == name]
-        if own and own[0]["n_values"] > len(own):
+        if len(own) > MAX_INLINE_VALUES:
             return TabledValues(table.where(F.col("feature") == name), own[0]["n_values"])
         return [row["category"] for row in own]
 
