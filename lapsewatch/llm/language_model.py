@@ -1,9 +1,11 @@
-"""A word bigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""A word n-gram model of any order with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Every bigram of the corpus is counted. The model is then written so that the log probability of a text is a
-plain sum of one weight per word and one per bigram, with 0 for those that it does not hold:
+Every n-gram of the corpus is counted. For a word w after the context h, with h' for h without its first word:
 
-    log P(w | v) = log backoff(v) + log P(w) + log(1 + discounted count(v, w) / (reserved(v) * P(w)))
+    log P(w | h) = log backoff(h) + log P(w | h') + log(1 + own share(h, w) / (backoff(h) * P(w | h')))
+
+The last term is the n-gram's boost, and its weight is its boost plus its own log backoff. Unrolled, the log
+probability of a text is the plain sum of its n-grams' weights, with 0 for those that the model does not hold.
 
 So the model can lie in sorted hash arrays on any number of shards and grow with the corpus. Each shard adds
 up its share of a text on its own, and a frequent context is no hot spot. Only the commonest n-grams, whose
@@ -12,13 +14,13 @@ number is bounded, are broadcast.
 
 import math
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +28,18 @@ from pyspark.sql import functions as F
 from lapsewatch.errors import InputError
 from lapsewatch.llm import sorted_runs as runs
 from lapsewatch.llm.cluster import Batches, map_batches, store, stored_briefly
-from lapsewatch.llm.vectors import find_sorted, hash_strings, scramble
-from lapsewatch.llm.words import Words, text_blocks
+from lapsewatch.llm.ngram_counts import ABSENT, Counts, counted_ngrams, ngram_keys
+from lapsewatch.llm.vectors import find_sorted, scramble
+from lapsewatch.llm.words import text_blocks
 
 SHARD_TEXT_BYTES = 24 * 2**20
-BLOCK_BYTES = 4 * 2**20
-BLOCKS_PER_COUNT = 16
 BLOCKS_PER_ANSWER = 64
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# An n-gram is broadcast if it makes up this share of its order, so at most twice the inverse are.
+# A block's text times the model's order, which is how many n-grams each word asks for.
+ASKING_BYTES = 8 * 2**20
+
+# An n-gram is broadcast if it makes up this share of its length, so at most the inverse of each length are.
 COMMON_SHARE = 2.0**-20
 
 # Hashes keep this many bits more than the model's size needs: one lookup in 2**14 hits a wrong entry, at most.
@@ -44,12 +48,6 @@ SPARE_BITS = 14
 # Weights are integers in this unit, so their sums do not depend on the order of addition.
 _PER_NAT = 2**16
 
-# The id of what precedes and follows a text. Other words have 32-bit hashes, and a bigram's key joins two ids.
-_BOUNDARY = 1
-_WORD_IDS = 2**32
-
-# Per word: its occurrences, its distinct followers, those seen once to four times, and its distinct predecessors.
-_WORD_COUNTS = ("count", "followers", "n1", "n2", "n3", "n4", "predecessors")
 _LOOKUPS = f"{runs.RUNS}, texts array<bigint>, tokens array<bigint>, weights array<bigint>"
 
 
@@ -68,9 +66,10 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class BigramModel:
+class NgramModel:
     """`common` holds the sorted hashes and weights that every task gets; `rare` has such a run for each shard."""
 
+    order: int
     layout: Layout
     common: tuple[np.ndarray, np.ndarray]
     rare: DataFrame
@@ -82,44 +81,42 @@ class BigramModel:
         Texts without words give no row. Rows with the same key are scored as one longer sample.
         """
         common = texts.sparkSession.sparkContext.broadcast(self.common)
-        lookups = map_batches(texts.select("key", "text"), partial(_ask, self.layout, common), _LOOKUPS)
+        lookups = map_batches(texts.select("key", "text"), partial(_ask, self.order, self.layout, common), _LOOKUPS)
         sharded = self.rare.unionByName(lookups, allowMissingColumns=True).repartitionById(self.layout.shards, "shard")
         model_first = sharded.sortWithinPartitions(F.col("texts").isNotNull())
         shares = map_batches(model_first, partial(_answer, self.layout.shards), runs.RUNS)
-        as_rows = partial(_as_rows, ("tokens", "weight"))
-        totals = runs.reduce_runs(shares, self.layout.shards, as_rows, "key bigint, tokens bigint, weight bigint")
+        totals = runs.reduce_runs(shares, self.layout.shards, _as_rows, "key bigint, tokens bigint, weight bigint")
         mean = F.col("weight") / F.col("tokens") / _PER_NAT + self.unknown_log_probability
         return totals.where("tokens > 0").select("key", F.exp(-mean).alias("perplexity"))
 
 
-def fit_bigram_model(documents: DataFrame, min_count: int = 3, common_share: float = COMMON_SHARE) -> BigramModel:
-    """Count all words and bigrams of `text`, in lower case and without closing punctuation.
+def fit_ngram_model(
+    documents: DataFrame, order: int = 2, min_count: int = 3, common_share: float = COMMON_SHARE
+) -> NgramModel:
+    """Count all n-grams of `text` of up to `order` words, in lower case and without closing punctuation.
 
-    N-grams seen fewer than `min_count` times still shape the discounts and the word probabilities, but hand
-    their whole count to the lower order. Otherwise any text of the corpus would be likely for being in it.
-    Without words, the model holds nothing and finds every text certain.
+    N-grams seen fewer than `min_count` times still shape the discounts and the lower orders, but hand their
+    whole count down. Otherwise any text of the corpus would be likely for being in it. Each further order
+    costs a pass over the texts and a shuffle larger than they are. Null texts have no words, and repeated
+    rows count each time. Without words, the model holds nothing and finds every text certain.
     """
-    if not 1 <= min_count <= 5:
-        raise InputError("min_count must lie within 1..5.")
+    if order < 2 or min_count < 1:
+        raise InputError("The order must be at least 2, and min_count at least 1.")
     texts = documents.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(math.ceil(size / SHARD_TEXT_BYTES), 2 * documents.sparkSession.sparkContext.defaultParallelism)
-
-    counted = map_batches(texts, partial(_count_bigrams, shards), runs.RUNS)
-    summed = runs.reduce_runs(counted, shards, partial(_summarise, shards, min_count), f"{runs.RUNS}, of_words boolean")
-    with stored_briefly(summed) as summaries:
-        word_columns = ", ".join(f"{name} bigint" for name in ("key", *_WORD_COUNTS))
-        as_rows = partial(_as_rows, _WORD_COUNTS)
-        words = store(runs.reduce_runs(summaries.where("of_words"), shards, as_rows, word_columns))
-        bigrams = map_batches(summaries.where("NOT of_words"), _unpacked, "key bigint, count bigint")
-        weights, total, unknown = _weights(words, bigrams, min_count)
-        with stored_briefly(weights) as entries:
-            layout = Layout(min(max(entries.count().bit_length() + SPARE_BITS, 36), 64), shards)
-            is_common = F.col("count") >= total * common_share
-            common = _hashed(layout, entries.where(is_common).select("key", "weight").toArrow())
-            dealt = map_batches(entries.where(~is_common), partial(_deal_entries, layout), runs.RUNS)
-            rare = store(runs.reduce_runs(dealt, shards, partial(_as_run, layout), runs.RUNS))
-    return BigramModel(layout, common, rare, math.log(unknown))
+    # From trigrams on, nearly every n-gram is distinct and carries two more keys.
+    load = size * (1 if order == 2 else 4)
+    shards = max(math.ceil(load / SHARD_TEXT_BYTES), 2 * documents.sparkSession.sparkContext.defaultParallelism)
+
+    with counted_ngrams(texts, order, min_count, shards) as counts, ExitStack() as tables:
+        unknown = _unknown_probability(counts[0])
+        entries = tables.enter_context(stored_briefly(_weights(counts, unknown, tables)))
+        layout = Layout(min(max(entries.count().bit_length() + SPARE_BITS, 36), 64), shards)
+        is_common = F.col("count") >= counts[0].occurrences * common_share
+        common = _hashed(layout, entries.where(is_common).select("key", "weight").toArrow())
+        dealt = map_batches(entries.where(~is_common), partial(_deal_entries, layout), runs.RUNS)
+        rare = store(runs.reduce_runs(dealt, shards, partial(_as_run, layout), runs.RUNS))
+    return NgramModel(order, layout, common, rare, math.log(unknown))
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -131,87 +128,48 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def _weights(words: DataFrame, bigrams: DataFrame, min_count: int) -> tuple[DataFrame, int, float]:
-    """The `key`, `count` and `weight` of all kept n-grams, the corpus length, and an unknown word's probability."""
-
-    def discount(count: Column, amounts: Sequence[float]) -> Column:
-        return F.when(count == 1, amounts[0]).when(count == 2, amounts[1]).otherwise(amounts[2])
-
-    def total(value: Column | str) -> Column:
-        return F.ifnull(F.sum(value), F.lit(0))
-
-    predecessors, is_kept, seen = F.col("predecessors"), F.col("count") >= min_count, (1, 2, 3, 4)
-    corpus = words.agg(
-        F.array(*(total(f"n{k}") for k in seen)).alias("bigram_counts"),
-        F.array(*(F.count_if(predecessors == k) for k in seen)).alias("word_counts"),
-        F.array(*(F.count_if(is_kept & (F.least(predecessors, F.lit(3)) == k)) for k in (1, 2, 3))).alias("kept"),
-        total(F.when(~is_kept, predecessors)).alias("pruned"),
-        total(predecessors).alias("bigrams"),
-        total("count").alias("length"),
-        F.count("*").alias("words"),
-    ).first()
-    for_bigrams, for_words = discounts(corpus.bigram_counts), discounts(corpus.word_counts)
-    spread = corpus.pruned + sum(amount * kept for amount, kept in zip(for_words, corpus.kept))
-    unknown = spread / corpus.bigrams / (corpus.words + 1) if corpus.words else 1.0
-
-    beyond_four = F.col("followers") - sum(F.col(f"n{k}") for k in seen)
-    reserved = sum(F.col(f"n{k}") * (k if k < min_count else for_bigrams[min(k, 3) - 1]) for k in seen)
-    kept = words.where(is_kept).select(
-        "key",
-        "count",
-        (reserved + beyond_four * for_bigrams[2]).alias("reserved"),
-        ((predecessors - discount(predecessors, for_words)) / corpus.bigrams + unknown).alias("probability"),
-    )
-    boosted = (
-        bigrams.withColumns({"v": F.shiftrightunsigned("key", 32), "w": F.col("key").bitwiseAND(_WORD_IDS - 1)})
-        .join(kept.selectExpr("key AS v", "reserved"), "v")
-        .join(kept.selectExpr("key AS w", "probability"), "w")
-    )
-    count, backed_off = F.col("count"), F.col("reserved") * F.col("probability")
-    entries = kept.select("key", "count", F.log(backed_off / count / unknown).alias("nats")).union(
-        boosted.select("key", "count", F.log1p((count - discount(count, for_bigrams)) / backed_off))
-    )
-    weight = F.rint(F.col("nats") * _PER_NAT).cast("bigint").alias("weight")
-    return entries.select("key", "count", weight), corpus.length, unknown
+def _discounted(counts: Counts) -> Column:
+    """What a kept n-gram retains of its adjusted count."""
+    return F.col("adjusted") - F.lit(list(discounts(counts.counts_of_counts)))[F.least("adjusted", F.lit(3)) - 1]
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all bigrams, text by text, and how many each text has."""
-    words = Words.of(texts)
-    hashes = hash_strings(pc.ascii_rtrim(pc.utf8_lower(words.vocabulary), ".,;:"))
-    ids = np.maximum(hashes >> 32, _BOUNDARY + 1)[words.codes]
-    ids = np.insert(ids, words.offsets[1:][words.counts > 0], _BOUNDARY)
-    return np.roll(ids, 1) << 32 | ids, words.counts + (words.counts > 0)
+def _retained(counts: Counts) -> Column:
+    """The sum of `_discounted`, from integer sums so that the order of addition plays no part."""
+    amounts = enumerate(discounts(counts.counts_of_counts), 1)
+    return F.sum("adjusted") - sum(F.count_if(F.least("adjusted", F.lit(3)) == k) * amount for k, amount in amounts)
 
 
-def _count_bigrams(shards: int, batches: Batches) -> Batches:
-    bigrams = (_bigrams(block["text"])[0] for block in text_blocks(batches))
-    while some := list(islice(bigrams, BLOCKS_PER_COUNT)):
-        keys, counts = np.unique(np.concatenate(some), return_counts=True)
-        yield runs.deal(keys, [counts], scramble(keys) % shards)
+def _unknown_probability(words: Counts) -> float:
+    """What the words give up is spread evenly over all of them and one that was never seen."""
+    retained = words.kept.agg(_retained(words)).first()[0] or 0
+    return (1 - retained / max(words.adjusted, 1)) / (words.distinct + 1)
 
 
-def _summarise(shards: int, min_count: int, keys: np.ndarray, totals: np.ndarray) -> Batches:
-    """One shard's kept bigrams, and what all its bigrams add to the counts of their two words."""
-    counts = totals[0]
-    as_first = runs.sum_by_key(keys >> 32, [counts, counts > 0, *(counts == k for k in (1, 2, 3, 4))])
-    seconds, predecessors = np.unique(keys % _WORD_IDS, return_counts=True)
-    for of_words, ids, columns in (
-        (True, as_first[0], [*as_first[1], np.zeros(len(as_first[0]), bool)]),
-        (True, seconds, [*np.zeros((len(_WORD_COUNTS) - 1, len(seconds)), bool), predecessors]),
-        (False, keys[counts >= min_count], [counts[counts >= min_count]]),
-    ):
-        dealt = runs.deal(ids, columns, ids * shards // _WORD_IDS if of_words else np.zeros(len(ids), int))
-        yield dealt.append_column("of_words", pa.repeat(of_words, len(dealt)))
+def _weights(counts: Sequence[Counts], unknown: float, tables: ExitStack) -> DataFrame:
+    """The `key`, `count` and `weight` of all kept n-grams. The context and suffix of a kept one are kept too."""
 
+    def interpolated(ngrams: DataFrame, share: Column, backed_off: Column) -> DataFrame:
+        return ngrams.withColumns({"probability": share + backed_off, "nats": F.log1p(share / backed_off)})
 
-def _as_rows(names: Sequence[str], keys: np.ndarray, columns: np.ndarray) -> Batches:
-    yield pa.record_batch({"key": keys.view(np.int64), **dict(zip(names, columns))})
+    words, *higher = counts
+    ngrams, finished = interpolated(words.kept, _discounted(words) / max(words.adjusted, 1), F.lit(unknown)), []
+    for longer in higher:
+        retained = longer.kept.groupBy(F.col("context").alias("key")).agg(_retained(longer).alias("retained"))
+        backoff = F.ifnull(1 - F.try_divide("retained", "followers"), F.lit(1.0))
+        ngrams = ngrams.join(retained, "key", "left").withColumn("backoff", backoff)
+        ngrams = ngrams.selectExpr("key", "count", "followers", "probability", "backoff", "nats + ln(backoff) AS nats")
+        shorter = tables.enter_context(stored_briefly(ngrams))
+        finished.append(shorter)
+        contexts = shorter.selectExpr("key AS context", "followers AS total", "backoff")
+        suffixes = shorter.selectExpr("key AS suffix", "probability AS lower")
+        with_parts = longer.kept.join(contexts, "context").join(suffixes, "suffix")
+        ngrams = interpolated(with_parts, _discounted(longer) / F.col("total"), F.col("backoff") * F.col("lower"))
+    weight = F.rint(F.col("nats") * _PER_NAT).cast("bigint").alias("weight")
+    return reduce(DataFrame.union, (level.select("key", "count", weight) for level in (*finished, ngrams)))
 
 
-def _unpacked(batches: Batches) -> Batches:
-    for run in (run for batch in batches for run in batch["run"]):
-        yield from _as_rows(["count"], *runs.decode_run(run))
+def _as_rows(texts: np.ndarray, sums: np.ndarray) -> Batches:
+    yield pa.record_batch({"key": texts.view(np.int64), "tokens": sums[0], "weight": sums[1]})
 
 
 def _hashed(layout: Layout, entries: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -227,17 +185,14 @@ def _as_run(layout: Layout, slots: np.ndarray, weights: np.ndarray) -> Batches:
     yield runs.deal(slots, weights, layout.shard(slots))
 
 
-def _ask(layout: Layout, common: Broadcast, batches: Batches) -> Batches:
+def _ask(order: int, layout: Layout, common: Broadcast, batches: Batches) -> Batches:
     """Sum the common n-grams of each text on the spot, and ask the shards for the others."""
     known, (known_weights,) = common.value
     longs = pa.list_(pa.int64())
     schema = pa.schema({"shard": pa.int32(), "run": runs.ARROW_RUN, "texts": longs, "tokens": longs, "weights": longs})
-    for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
+    for block in text_blocks(batches, max_bytes=ASKING_BYTES // order):
         texts = block["key"].to_numpy()
-        keys, tokens = _bigrams(block["text"])
-        slots = layout.slot(np.concatenate([keys, keys % _WORD_IDS]))
-        order = np.argsort(slots)
-        slots, rows = slots[order], np.tile(np.repeat(np.arange(len(block), dtype=np.int32), tokens), 2)[order]
+        slots, rows, tokens = _sorted_slots(block["text"], order, layout)
         found, at = find_sorted(known, slots)
         weights = np.bincount(rows[found], known_weights[at], len(block)).astype(np.int64)
         lookups = [{"shard": int(texts[0]) % layout.shards, "texts": texts, "tokens": tokens, "weights": weights}]
@@ -249,6 +204,16 @@ def _ask(layout: Layout, common: Broadcast, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(lookups, schema)
 
 
+def _sorted_slots(texts: pa.Array, order: int, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all n-grams in ascending order, the text that each is from, and each text's tokens."""
+    keys, tokens = ngram_keys(texts, order)
+    keys = np.concatenate(keys)
+    rows = np.tile(np.repeat(np.arange(len(texts), dtype=np.int32), tokens), order)[keys != ABSENT]
+    keys = layout.slot(keys[keys != ABSENT])
+    ascending = np.argsort(keys)
+    return keys[ascending], rows[ascending], tokens
+
+
 def _answer(shards: int, batches: Batches) -> Batches:
     """One shard's share of each text, as runs that are dealt by the text's key."""
     shares = _shares(batches)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.cluster import Batches, join_side, map_batches, store
-from lapsewatch.llm.language_model import BigramModel, fit_bigram_model
+from lapsewatch.llm.language_model import NgramModel, fit_ngram_model
 from lapsewatch.llm.vectors import find_sorted, run_starts
 from lapsewatch.llm.words import Words, text_blocks
 
@@ -38,16 +38,17 @@ class QualityRules:
     above: float = 1.2
     min_documents: int = 10
     bands: Mapping[str, tuple[float, float]] = field(default_factory=dict)
+    order: int = 2
 
 
 def judge_quality(
-    documents: DataFrame, rules: QualityRules = QualityRules(), model: BigramModel | None = None
+    documents: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None
 ) -> DataFrame:
     """Per row: `doc_id`, its statistics, `base_failed`, `kept`, and its `lang`, `perplexity`, `lowest` and `highest`.
 
     The statistics are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
     earlier one) and `n_repeat_words`. `base_failed` is the verdict of length and repetition alone. Without a
-    `model`, one is fitted to the documents themselves.
+    `model`, one of the rules' `order` is fitted to the documents themselves.
 
     Null and empty texts count 0 everywhere, have no perplexity and are not kept. Null is a language of its
     own. Every row is judged, also a repeated one or one without an id. A perplexity on a band's edge is inside.
@@ -55,7 +56,7 @@ def judge_quality(
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string")
     ).withColumn("key", F.xxhash64("doc_id", "text"))
-    perplexities = store((model or fit_bigram_model(texts)).perplexities(texts))
+    perplexities = store((model or fit_ngram_model(texts, rules.order)).perplexities(texts))
     columns = "doc_id bigint, lang string, key bigint, " + ", ".join(f"{name} bigint" for name in STATISTICS)
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)

@@ -5,6 +5,7 @@ block of texts has for one shard: ascending keys as differences, and integer col
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,21 +58,25 @@ def deal(keys: np.ndarray, columns: Sequence[np.ndarray], shards: np.ndarray) ->
     return pa.record_batch({"shard": pa.array(list(runs), pa.int32()), "run": pa.array(list(runs.values()), ARROW_RUN)})
 
 
-def sum_by_key(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, with each column's totals."""
+def sum_by_key(keys: np.ndarray, columns: Iterable[np.ndarray], labels: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with each column's totals.
+
+    The first `labels` columns describe their key and are not added: each entry holds the key's own value, or 0.
+    """
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(run_starts(keys))
-    return keys[starts], np.stack([np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns])
+    folds = zip(chain(repeat(np.bitwise_or, labels), repeat(np.add)), columns)
+    return keys[starts], np.stack([fold.reduceat(column[order], starts, dtype=np.int64) for fold, column in folds])
 
 
-def merge(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def merge(parts: Sequence[tuple[np.ndarray, np.ndarray]], labels: int = 0) -> tuple[np.ndarray, np.ndarray]:
     keys, columns = zip(*parts)
-    return sum_by_key(np.concatenate(keys), map(np.concatenate, zip(*columns)))
+    return sum_by_key(np.concatenate(keys), map(np.concatenate, zip(*columns)), labels)
 
 
 def reduce_runs(
-    runs: DataFrame, shards: int, finish: Callable[[np.ndarray, np.ndarray], Batches], schema: str
+    runs: DataFrame, shards: int, finish: Callable[[np.ndarray, np.ndarray], Batches], schema: str, labels: int = 0
 ) -> DataFrame:
     """Add up each shard's runs by key, in a task of its own, and return what `finish` makes of the totals."""
 
@@ -81,9 +86,9 @@ def reduce_runs(
             parts.append(decode_run(run))
             waiting += parts[-1][1].size
             if waiting > _VALUES_BETWEEN_MERGES:
-                parts, waiting = [merge(parts)], 0
+                parts, waiting = [merge(parts, labels)], 0
         if parts:
-            parts = [merge(parts)]
+            parts = [merge(parts, labels)]
             yield from finish(*parts.pop())
 
     return map_batches(runs.repartitionById(shards, "shard"), add_up, schema)

@@ -1,16 +1,16 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapsewatch.errors import InputError
 from lapsewatch.llm import queries, sorted_runs
-from lapsewatch.llm.language_model import FALLBACK_DISCOUNTS, discounts, fit_bigram_model
+from lapsewatch.llm.language_model import FALLBACK_DISCOUNTS, discounts, fit_ngram_model
 from lapsewatch.llm.quality_rules import STATISTICS, QualityRules, judge_quality
 from tests.compare import by_key, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
@@ -19,43 +19,39 @@ SCHEMA = "doc_id bigint, text string, lang string"
 EDGE = None
 
 
-def bigrams_of(text):
+def ngrams_of(text, order):
+    """The longest n-gram that ends at each word, and at the end of the text."""
     words = [word.lower().rstrip(".,;:") for word in words_of(text)]
-    return list(pairwise([EDGE, *words, EDGE])) if words else []
+    tokens = (EDGE, *words, EDGE) if words else ()
+    return [tokens[max(0, end - order) : end] for end in range(2, len(tokens) + 1)]
 
 
 class TextbookModel:
     """Interpolated modified Kneser-Ney, straight from its definition."""
 
-    def __init__(self, texts, min_count):
-        self.pairs = Counter(pair for text in texts for pair in bigrams_of(text))
-        self.totals, self.reserved, self.min_count = Counter(), Counter(), min_count
-        self.continuations = Counter(word for _, word in self.pairs)
-        self.pair_discounts, word_discounts = (
-            discounts([Counter(counts.values())[k] for k in (1, 2, 3, 4)])
-            for counts in (self.pairs, self.continuations)
-        )
-        for (context, _), count in self.pairs.items():
-            self.totals[context] += count
-            self.reserved[context] += count - self.discounted(count)
-        self.own_mass = {
-            word: count - word_discounts[min(count, 3) - 1]
-            for word, count in self.continuations.items()
-            if self.totals[word] >= min_count
-        }
-        self.spread = (len(self.pairs) - sum(self.own_mass.values())) / (len(self.totals) + 1)
-
-    def discounted(self, count):
-        return count - self.pair_discounts[min(count, 3) - 1] if count >= self.min_count else 0
-
-    def probability(self, context, word):
-        alone = (self.own_mass.get(word, 0) + self.spread) / len(self.pairs)
+    def __init__(self, texts, order, min_count):
+        longest = [ngram for text in texts for ngram in ngrams_of(text, order)]
+        seen = Counter(ngram[start:] for ngram in longest for start in range(len(ngram)))
+        adjusted = Counter(longest) + Counter(ngram[1:] for ngram in seen if len(ngram) > 1)
+        census = Counter((len(ngram), count) for ngram, count in adjusted.items())
+        amounts = {n: discounts([census[n, k] for k in (1, 2, 3, 4)]) for n in range(1, order + 1)}
+        self.order, self.words = order, [ngram[0] for ngram in seen if len(ngram) == 1]
+        self.own, self.totals, self.reserved = Counter(), Counter(), Counter()
+        for ngram, count in adjusted.items():
+            self.own[ngram] = count - amounts[len(ngram)][min(count, 3) - 1] if seen[ngram] >= min_count else 0
+            self.totals[ngram[:-1]] += count
+            self.reserved[ngram[:-1]] += count - self.own[ngram]
+
+    def probability(self, *ngram):
+        if not ngram:
+            return 1 / (len(self.words) + 1)
+        context, lower = ngram[:-1], self.probability(*ngram[1:])
         if context not in self.totals:
-            return alone
-        return (self.discounted(self.pairs[context, word]) + self.reserved[context] * alone) / self.totals[context]
+            return lower
+        return (self.own[ngram] + self.reserved[context] * lower) / self.totals[context]
 
     def perplexity(self, text):
-        return math.exp(-np.mean([math.log(self.probability(*pair)) for pair in bigrams_of(text)]))
+        return math.exp(-np.mean([math.log(self.probability(*ngram)) for ngram in ngrams_of(text, self.order)]))
 
 
 def statistics(text):
@@ -69,6 +65,7 @@ def statistics(text):
 
 
 @given(st.lists(st.tuples(st.integers(0, 2**64 - 1), st.integers(-(2**63), 2**63 - 1)), min_size=1))
+@settings(deadline=None)
 def test_a_run_comes_back_unchanged(entries):
     keys, values = map(list, zip(*sorted(entries)))
     run = sorted_runs.encode_run(np.array(keys, np.uint64), [np.array(values, np.int64)])
@@ -81,14 +78,29 @@ def test_discounts_follow_from_the_counts_of_counts():
     assert discounts([100, 0, 20, 10]) == discounts([100, 1, 90, 10]) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize(("min_count", "common_share"), [(1, 2.0), (3, 0.002), (5, 0.0)])
-def test_perplexities_equal_the_textbook_models_wherever_an_ngram_is_kept(spark, min_count, common_share):
-    corpus = [prose(seed, 5 * seed) for seed in range(60)] + ["Ka lo. KA lo, ka", None]
-    textbook = TextbookModel(corpus, min_count)
-    assert sum(textbook.probability("ka", word) for word in [*textbook.totals, "unseen"]) == pytest.approx(1)
+def test_labels_are_carried_along_while_counts_add_up():
+    keys, columns = np.array([7, 3, 7, 7], np.uint64), np.array([[-5, 9, 0, -5], [1, 2, 3, 4]])
+    assert sorted_runs.sum_by_key(keys, columns, labels=1)[1].tolist() == [[9, -5], [2, 8]]
+
+
+@pytest.mark.parametrize("options", [{"order": 1}, {"min_count": 0}])
+def test_impossible_models_are_refused(spark, options):
+    with pytest.raises(InputError):
+        fit_ngram_model(documents(spark, []), **options)
+
+
+@pytest.mark.parametrize(
+    ("order", "min_count", "common_share"), [(2, 1, 2.0), (2, 3, 0.002), (2, 5, 0.0), (3, 1, 0.002), (5, 3, 0.0004)]
+)
+def test_perplexities_equal_the_textbook_models_wherever_an_ngram_is_kept(spark, order, min_count, common_share):
+    corpus = [prose(seed, 5 * seed) for seed in range(60)] + ["Ka lo. KA lo, ka", None, "ka", "ka", "ka"]
+    corpus += [f"{prose(seed, seed % 3)} {prose(seed % 4, 12)} {prose(seed, 2)}" for seed in range(20)]
+    textbook = TextbookModel(corpus, order, min_count)
+    for context in (["ka"], [EDGE], words_of(prose(1, order - 1))):
+        assert sum(textbook.probability(*context, word) for word in [*textbook.words, "unseen"]) == pytest.approx(1)
 
     texts = [*corpus, prose(99, 300), "never seen ka lo"]
-    model = fit_bigram_model(documents(spark, corpus).repartition(3), min_count, common_share)
+    model = fit_ngram_model(documents(spark, corpus).repartition(3), order, min_count, common_share)
     found = dict(tuples(model.perplexities(documents(spark, texts).toDF("key", "text"))))
     assert found == pytest.approx({at: textbook.perplexity(text) for at, text in enumerate(texts) if text}, rel=1e-4)
 
@@ -122,9 +134,10 @@ def test_each_language_has_an_upper_and_a_lower_band_of_its_own(spark):
     assert tuples(judged.where("NOT kept"), "doc_id") == [(200,), (201,), (202,)]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None, None)]])
-def test_a_corpus_without_words(spark, rows):
-    assert tuples(judge_quality(table(spark, rows, SCHEMA)), "kept", "perplexity") == [(False, None)] * len(rows)
+@pytest.mark.parametrize(("rows", "order"), [([], 2), ([(1, None, None)], 2), ([(1, " ", None)], 3)])
+def test_a_corpus_without_words(spark, rows, order):
+    judged = judge_quality(table(spark, rows, SCHEMA), QualityRules(order=order))
+    assert tuples(judged, "kept", "perplexity") == [(False, None)] * len(rows)
 
 
 def test_the_query_measures_all_documents_and_keeps_the_good_ones(spark, medium_tables):
