@@ -13,11 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.candidates import across_components, closest_in_cells, prefix_buckets
-from lapsewatch.llm.cluster import Batches, join_side, map_batches, store
+from lapsewatch.llm.cluster import Batches, join_side, map_batches, spare_name, store
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.minhash import MinHash, fingerprint
 from lapsewatch.llm.words import id_and_text, text_blocks
@@ -55,15 +55,23 @@ def near_duplicate_groups(documents: DataFrame, minhash: MinHash = MinHash(), ce
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns, and one row of a repeated id."""
+    """Keep the document with the smallest id of each group, with all its columns.
+
+    Of rows that share an id, the one with the least text stays, null last; a hash of the whole row decides
+    between equal texts. So neither the order of the table nor a retried task changes the result.
+    """
     by_id = near_duplicate_groups(documents, minhash).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = store(by_id.where("NOT kept OR count > 1").drop("count"))
     untouched = documents.join(join_side(affected), "doc_id", "left_anti").select(documents["*"])
     repeated = affected.where("kept")
     if repeated.isEmpty():
         return untouched
-    singled = documents.join(join_side(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return untouched.unionByName(singled)
+    place = spare_name(documents, "place")
+    preferred = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.xxhash64(F.to_json(F.struct("*"))))
+    rivals = documents.join(join_side(repeated), "doc_id", "left_semi")
+    # Spark applies this limit before the shuffle too, so each task sends one row of an id at most.
+    singled = rivals.withColumn(place, F.row_number().over(preferred)).where(F.col(place) == 1)
+    return untouched.unionByName(singled.drop(place))
 
 
 def _components(nodes: DataFrame, copies: DataFrame, texts: DataFrame, minhash: MinHash, cell_size: int) -> DataFrame:

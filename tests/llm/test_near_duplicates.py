@@ -11,7 +11,7 @@ from lapsewatch.llm.candidates import prefix_buckets
 from lapsewatch.llm.components import connected_components
 from lapsewatch.llm.minhash import MinHash
 from lapsewatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.compare import grouped, records, tuples
+from tests.compare import grouped, plan_of, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, with_clashing_columns, words_of
 
 
@@ -102,10 +102,20 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(5, text), (5, text), (7, edited(text, 1, 1)), (None, text), (None, text), (8, None), (9, None)]
     given = with_clashing_columns(table(spark, rows, "doc_id bigint, text string").select("text", "doc_id"))
     kept = drop_near_duplicates(given)
-    assert kept.columns == given.columns
+    assert kept.columns == given.columns and "1, Partial" in plan_of(kept)
     assert tuples(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (None, None, 5, 8, 9)]
 
 
+def test_the_same_row_of_a_repeated_id_stays_in_any_order(spark):
+    rows = [(1, None, "p"), (1, "b", "q"), (1, "a", "r"), (1, "a", "s")]
+    forwards, backwards = (
+        drop_near_duplicates(table(spark, given, "doc_id bigint, text string, source string").coalesce(1))
+        for given in (rows, rows[::-1])
+    )
+    (kept,) = tuples(forwards)
+    assert kept[:2] == (1, "a") and tuples(backwards) == [kept]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
