@@ -1,10 +1,16 @@
+import numpy as np
 import pytest
 
 from lapsewatch.cli import main
-from lapsewatch.models.store import load_model
+from lapsewatch.features.contract import FeatureContract
+from lapsewatch.features.encoding import Encoder
+from lapsewatch.models.competing_risks import OUTCOMES
+from lapsewatch.models.kernels import Parameters
+from lapsewatch.models.risk_model import RiskModel
+from lapsewatch.models.store import Registry, load_model, save_model
 from lapsewatch.plans.upserts import stored_terminations
 from lapsewatch.streaming.requests import answers
-from tests.builders import write_file
+from tests.builders import frame, linear_model, write_file
 from tests.compare import assert_same_rows, run_sql, tuples
 
 
@@ -51,6 +57,30 @@ def test_production_commands(spark, lapsewatch, small_tables, tmp_path, out):
     assert_same_rows(spark.read.parquet(f"{out}/result.parquet"), run_sql("split_summary", small_tables))
 
 
+def test_scoring_the_feature_view_with_a_published_model(spark, lapsewatch, out):
+    trained_on = frame(spark, "calls bigint", [])
+    Registry(spark, f"{out}/registry").publish(linear_model(), FeatureContract.of(trained_on, ["calls"], "view-1"))
+    lapsewatch("score-view --data {data} --registry {out}/registry --use linear 1.0 --dates 2008-12-31 --out {out}")
+    ((expected, delivered),) = tuples(spark.read.parquet(f"{out}/audit.parquet"), "expected", "delivered")
+    assert expected == delivered > 0
+
+
+def test_forecasting_with_a_saved_model(spark, lapsewatch, out):
+    all_equally_likely = Parameters([], [np.zeros((4, 1))], [np.zeros(4)])
+    model = RiskModel(Encoder([], [], ["tenure_qtr"], [0.0], [1.0]), all_equally_likely, outcomes=OUTCOMES)
+    save_model(spark, model, f"{out}/model")
+    lapsewatch("persistency --policies {data}/policies.parquet --model {out}/model --quarters 2 --out {out}")
+    totals = spark.read.parquet(f"{out}/portfolio_forecast.parquet")
+    in_force = dict(tuples(totals, "quarters_ahead", "expected_in_force"))
+    assert in_force[1] > 0 and in_force == {1: in_force[1], 2: pytest.approx(in_force[1] / 4)}
+
+
+def test_calibrated_contact_lists_keep_to_the_given_budget(spark, lapsewatch, out):
+    lapsewatch("contact-lists calibrated --data {data} --dollars-per-score 0 --out {out}")
+    decisions = spark.read.parquet(f"{out}/decisions.parquet")
+    assert not decisions.where("calibrated_risk > 0").isEmpty() and decisions.where("contacted").isEmpty()
+
+
 def test_a_missing_input_gives_a_message_and_a_failure_code(spark, out, capsys):
     assert main(["train-logreg", "--panel", f"{out}/absent.parquet", "--out", out]) == 1
     assert "no table at" in capsys.readouterr().err
