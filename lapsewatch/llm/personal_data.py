@@ -79,20 +79,20 @@ class Disclosure:
 
     They co-occur if the term lies within `context_chars` of a mention. The term must do so in at least
     `min_contexts` documents and as many wordings, so that copies of one text prove nothing, and must
-    disclose at least `threshold`. Its general form keeps `general_chars` letters. Terms are rewritten in
-    the documents that mention any entity, or with `everywhere` in all documents.
+    disclose at least `threshold`. Its general form keeps `general_chars` letters.
     """
 
     threshold: float = 0.9
     context_chars: int = 80
     min_contexts: int = 3
     general_chars: int = 1
-    everywhere: bool = False
 
 
 def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure(), spans: str | None = None) -> DataFrame:
     """Replace entities in `text` by `[EMAIL]`, `[IP]`, `[CARD]` and `[PHONE]`, and rewrite revealing terms.
 
+    A revealing term is rewritten in every document, whether or not that document mentions an entity.
+
     If `spans` names a column, it receives what was found in the original text: `start`, `end`, `value`,
     `kind` and `replacement`, ordered by kind and then by start. Entities of different kinds may overlap;
     terms come last and overlap nothing.
@@ -104,9 +104,8 @@ def sanitise(documents: DataFrame, disclosure: Disclosure = Disclosure(), spans:
     revealing = revealing_terms(documents, disclosure).select("term", "replacement")
     # The key only fetches terms to look for in the text itself, so a collision does no harm.
     key = F.xxhash64("doc_id", text)
-    in_scope = documents if disclosure.everywhere else documents.where(F.size(entities(text)) > 0)
     present = (
-        in_scope.select(key.alias("key"), F.explode(_terms(text)).alias("term"))
+        documents.select(key.alias("key"), F.explode(_terms(_blanked(text, entities(text)))).alias("term"))
         .join(join_side(revealing), "term")
         .groupBy("key")
         .agg(F.to_json(F.map_from_entries(F.collect_set(F.struct("term", "replacement")))).alias("terms"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.personal_data import Disclosure, entities, revealing_terms, sanitise
+from lapsewatch.llm.personal_data import entities, revealing_terms, sanitise
 from tests.compare import by_key, plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -89,17 +89,22 @@ def test_disclosure_is_mutual_information_over_information_content(letters):
     assert tuples(revealing_terms(letters)) == [("kazimar", pytest.approx(shared), "k***"), ("quorla", 1, "[REDACTED]")]
 
 
-@pytest.mark.parametrize("everywhere", [False, True])
-def test_revealing_terms_are_rewritten_and_clean_documents_left_alone(letters, everywhere):
+def test_revealing_terms_are_rewritten_and_clean_documents_left_alone(letters):
     before = dict(tuples(letters))
-    after = by_key(sanitise(letters, Disclosure(everywhere=everywhere), spans="spans"), "doc_id")
+    after = by_key(sanitise(letters, spans="spans"), "doc_id")
     assert after[0].text == before[0].replace("Quorla Kazimar, k@b.example", "[REDACTED] k***, [EMAIL]")
     assert [before[0][span.start : span.end] for span in after[0].spans] == ["k@b.example", "Quorla", "Kazimar"]
-    assert after[9].text == ("k*** was here" if everywhere else before[9])
+    assert after[9].text == "k*** was here"
+    assert [(span.kind, span.start, span.end) for span in after[9].spans] == [("term", 0, 7)]
     assert after[10].text == "Xanthe [EMAIL]"
     assert all(after[at].text == before[at] and not after[at].spans for at in range(15, 75))
 
 
+def test_a_revealing_term_is_found_where_it_touches_an_entity(spark, letters):
+    touching = table(spark, [(-1, "Quorla192.0.2.1")], "doc_id bigint, text string")
+    assert tuples(sanitise(letters.union(touching)).where("doc_id = -1"), "text") == [("[REDACTED][IP]",)]
+
+
 def test_the_query_reports_every_documents_spans(spark, small_tables):
     found = by_key(queries.personal_data_spans(spark, small_tables), "doc_id")
     assert any(row.spans for row in found.values())
