@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.cluster import join_side, spare_name, store
-from lapsewatch.llm.spans import cut, fixed_width, let, matches, rewrite, span
+from lapsewatch.llm.spans import let, matches, rewrite, span
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -77,13 +77,12 @@ KINDS = (
 class Disclosure:
     """When a term gives an entity away.
 
-    They co-occur if the term lies within `context_chars` of a mention. The term must do so in at least
-    `min_contexts` documents and as many wordings, so that copies of one text prove nothing, and must
-    disclose at least `threshold`. Its general form keeps `general_chars` letters.
+    They co-occur if one document holds both, however far apart. They must do so in at least `min_contexts`
+    differently worded documents, so that copies of one text prove nothing, and the term must disclose at
+    least `threshold`. Its general form keeps `general_chars` letters.
     """
 
     threshold: float = 0.9
-    context_chars: int = 80
     min_contexts: int = 3
     general_chars: int = 1
 
@@ -135,35 +134,53 @@ def entities(text: Column) -> Column:
 def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Each lower-case `term` over the threshold, its highest `disclosure` of any entity, and its `replacement`."""
     text = F.col("text").cast("string")
-    mentions = store(
+    total = documents.count()
+    mentioning = store(
         documents.select(F.monotonically_increasing_id().alias("row"), text.alias("text"))
-        .select("row", F.inline(let(entities(text), lambda base: _mentions(text, base, disclosure.context_chars))))
+        .select("row", F.inline(let(entities(text), lambda base: _contents(text, base))))
     )
+    mentions = mentioning.select("row", "wording", F.explode("entities").alias("entity"))
+    contexts = F.count_distinct("wording").alias("contexts")
+    is_varied = F.col("contexts") >= disclosure.min_contexts
     entity_counts = store(
-        mentions.groupBy("entity")
-        .agg(F.count_distinct("row").alias("n_entity"))
-        .where(F.col("n_entity") >= disclosure.min_contexts)
-    )
-    nearby = mentions.join(join_side(entity_counts), "entity").select(
-        "entity", "n_entity", "row", F.xxhash64("terms").alias("wording"), F.explode("terms").alias("term")
-    )
-    general = F.left("term", F.lit(disclosure.general_chars)).alias("general")
-    pairs = store(
-        nearby.groupBy("entity", "n_entity", "term", general).agg(
-            F.count_distinct("row").alias("n_both"), F.count_distinct("wording").alias("contexts")
-        )
+        mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), contexts).where(is_varied).drop("contexts")
     )
+    recurring = store(mentions.join(join_side(entity_counts), "entity"))
+    rows = store(recurring.groupBy("row").agg(F.max("n_entity").alias("n_commonest")))
+    beside = mentioning.join(join_side(rows), "row").select("row", "n_commonest", F.explode("terms").alias("term"))
     unprotected = documents.select(F.explode(_terms(_blanked(text, entities(text)))).alias("term"))
     term_counts = store(unprotected.groupBy("term").agg(F.count("*").alias("n_term")))
 
-    total = documents.count()
-    risky = store(
-        pairs.where(F.least("n_both", "contexts") >= disclosure.min_contexts)
+    # A pair shares no more documents than either side has. If even that many fall short, it need not be counted.
+    could_reveal = _disclosed(F.least("n_entity", "n_term") / F.col("n_term"), total) >= disclosure.threshold
+    # A term's best case is an entity that shares as many documents with it as any can, and is in no others.
+    best_case = beside.groupBy("term").agg(F.least(F.count("*"), F.max("n_commonest")).alias("n_entity"))
+    candidates = store(
+        best_case.where(F.col("n_entity") >= disclosure.min_contexts)
         .join(term_counts, "term")
+        .where(could_reveal)
+        .select("term", "n_term")
+    )
+    general = F.left("term", F.lit(disclosure.general_chars)).alias("general")
+    risky = store(
+        beside.join(join_side(candidates), "term")
+        .join(join_side(recurring), "row")
+        .where(could_reveal)
+        .groupBy("entity", "n_entity", "term", "n_term", general)
+        .agg(F.count("*").alias("n_both"), contexts)
         .withColumn("disclosure", _disclosed(F.col("n_both") / F.col("n_term"), total))
-        .where(F.col("disclosure") >= disclosure.threshold)
+        .where(is_varied & (F.col("disclosure") >= disclosure.threshold))
+    )
+
+    # A general form stands for all terms that begin with it, so the harmless ones count here too.
+    revealed = store(recurring.join(join_side(store(risky.select("entity").distinct())), "entity"))
+    general_both = (
+        beside.groupBy("row", general)
+        .agg(F.count("*").alias("n_terms"))
+        .join(join_side(revealed), "row")
+        .groupBy("entity", "general")
+        .agg(F.sum("n_terms").alias("general_both"))
     )
-    general_both = pairs.groupBy("entity", "general").agg(F.sum("n_both").alias("general_both"))
     general_counts = store(term_counts.groupBy(general).agg(F.sum("n_term").alias("n_general")))
     still_reveals = _disclosed(F.col("general_both") / F.col("n_general"), total) >= disclosure.threshold
     must_go = F.max(still_reveals) | (F.col("term") == F.col("general"))
@@ -185,7 +202,11 @@ def _disclosed(given_term: Column, total: int) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(_folded(text), F.lit(_TERM), 0))
+    return F.array_distinct(_words(text))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_folded(text), F.lit(_TERM), 0)
 
 
 def _folded(text: Column) -> Column:
@@ -197,19 +218,18 @@ def _blanked(text: Column, spans: Column) -> Column:
     return rewrite(text, spans, lambda this: F.repeat(F.lit(" "), this["end"] - this["start"]))
 
 
-def _mentions(text: Column, base: Column, reach: int) -> Column:
-    """For each span, a digest of its `entity` and the whole `terms` within `reach` of it."""
+def _contents(text: Column, base: Column) -> Column:
+    """If there are spans, one entry: digests of the distinct `entities` and of the `wording`, and all `terms`."""
 
-    def mention(wide: Column, this: Column) -> Column:
+    def entity(this: Column) -> Column:
         identity = F.coalesce(*(F.when(this["kind"] == kind.name, kind.identity(this["value"])) for kind in KINDS))
-        # The window is one wider on each side, and terms that touch its edges are dropped.
-        window = cut(wide, this["start"], this["end"] + 2 * (reach + 1))
-        terms = _terms(F.regexp_replace(window, rf"\A{_TERM}|(?<!{_LETTER}){_TERM}+\z", ""))
-        return F.struct(F.unhex(F.md5(F.concat(this["kind"], identity))).alias("entity"), terms.alias("terms"))
-
-    margin = F.lit(" " * (reach + 1))
-    padded = fixed_width(F.concat(margin, _blanked(text, base), margin))
-    return F.when(F.size(base) > 0, let(padded, lambda wide: F.transform(base, lambda this: mention(wide, this))))
+        return F.unhex(F.md5(F.concat(this["kind"], identity)))
+
+    def entry(words: Column) -> Column:
+        mentioned = F.array_distinct(F.transform(base, entity)).alias("entities")
+        return F.struct(mentioned, F.xxhash64(words).alias("wording"), F.array_distinct(words).alias("terms"))
+
+    return F.when(F.size(base) > 0, F.array(let(_words(_blanked(text, base)), entry)))
 
 
 def _term_spans(text: Column, base: Column, replacements: Column) -> Column:

@@ -4,12 +4,13 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.personal_data import entities, revealing_terms, sanitise
+from lapsewatch.llm.personal_data import Disclosure, entities, revealing_terms, sanitise
 from tests.compare import by_key, plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
@@ -105,6 +106,46 @@ def test_a_revealing_term_is_found_where_it_touches_an_entity(spark, letters):
     assert tuples(sanitise(letters.union(touching)).where("doc_id = -1"), "text") == [("[REDACTED][IP]",)]
 
 
+def test_a_name_reveals_an_address_from_afar_and_from_a_fixed_signature(spark):
+    signature = f"{prose(0, 40)} Xanthe x@b.example"
+    texts = [f"Quorla {prose(seed, 200)} q@b.example" for seed in range(1, 4)]
+    texts += [f"{prose(seed, 30)} {signature}" for seed in range(4, 7)]
+    texts += [prose(seed, 2000) for seed in range(20, 80)]
+    found = revealing_terms(documents(spark, texts))
+    assert tuples(found) == [("quorla", 1, "[REDACTED]"), ("xanthe", 1, "[REDACTED]")]
+
+
+@pytest.mark.parametrize("rule", [Disclosure(), Disclosure(threshold=0.6, min_contexts=2, general_chars=4)])
+def test_revealing_terms_equal_those_from_counting_every_pair(spark, rule):
+    chance = random.Random(2)
+    addresses = [f"a{at}@b.example" for at in range(12)]
+    corpus = [
+        (prose(seed, 60), set(chance.choices(addresses, [2**-at for at in range(12)], k=chance.randint(0, 3))))
+        for seed in range(150)
+    ]
+    corpus += corpus[:20] * 2
+    n_term = Counter(term for text, _ in corpus for term in set(text.split()))
+    highest, removed = {}, set()
+    for address in addresses:
+        texts = [text for text, mentioned in corpus if address in mentioned]
+        n_both = Counter(term for text in texts for term in set(text.split()))
+        for term, contexts in Counter(term for text in set(texts) for term in set(text.split())).items():
+            content = -math.log(len(texts) / (len(corpus) + 1))
+            share = 1 + math.log(n_both[term] / n_term[term]) / content
+            if contexts >= rule.min_contexts and share >= rule.threshold:
+                highest[term] = max(share, highest.get(term, 0))
+                alike = [other for other in n_term if other[: rule.general_chars] == term[: rule.general_chars]]
+                given = sum(n_both[other] for other in alike) / sum(n_term[other] for other in alike)
+                if len(term) <= rule.general_chars or 1 + math.log(given) / content >= rule.threshold:
+                    removed.add(term)
+
+    found = revealing_terms(documents(spark, [" ".join([text, *mentioned]) for text, mentioned in corpus]), rule)
+    assert highest and tuples(found) == [
+        (term, pytest.approx(share), "[REDACTED]" if term in removed else f"{term[: rule.general_chars]}***")
+        for term, share in sorted(highest.items())
+    ]
+
+
 def test_the_query_reports_every_documents_spans(spark, small_tables):
     found = by_key(queries.personal_data_spans(spark, small_tables), "doc_id")
     assert any(row.spans for row in found.values())
