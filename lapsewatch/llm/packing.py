@@ -2,9 +2,11 @@
 
 Pieces are dealt into pools of bounded size, and each pool is packed by best-fit decreasing. A lower bound
 from dual feasible functions then certifies the pool: if it is met, no packing of those pieces is shorter.
-Pools that leave a gap keep their full sequences and exchange the others, and the new pools are packed again.
+Pools that leave a gap keep their full sequences and exchange the others, and the new pools are packed again
+for as long as that saves sequences.
 """
 
+import itertools
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -19,19 +21,24 @@ from lapsewatch.llm.cluster import prepare_workers, spare_name, store
 from lapsewatch.operators.execution import shuffle_width
 
 POOL_SIZE = 50_000
-MAX_EXCHANGES = 4
 STAIRCASE_STEPS = 20
 
+# Deals are by chance, so one exchange that saves nothing does not show that the next will not.
+PATIENCE = 4
+
 _PLACEMENTS = "item bigint, length bigint, sequence_id bigint, offset bigint, certified boolean"
 
 
-def pack(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE, max_exchanges: int = MAX_EXCHANGES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE, max_exchanges: int | None = None) -> DataFrame:
     """Place every row, by its `length`, in a sequence of at most `capacity`.
 
     Adds or replaces `sequence_id`, `offset` (gapless from 0) and `certified`, which says that the sequence
     is full or lies in a pool that meets its lower bound. Other columns are carried along. Repeated rows are
     separate pieces, equal lengths go in table order, a null length counts as 0, and an empty table stays
     empty. A length outside 0..capacity is an error. A task holds about `pool_size` pieces at a time.
+
+    Exchanges go on until all pieces are certified, the rest fit one pool, or `PATIENCE` in a row have saved no
+    sequence. Their number has no limit unless `max_exchanges` sets one.
     """
     pieces = pieces.drop("sequence_id", "offset", "certified")
     item = spare_name(pieces, "item")
@@ -44,13 +51,17 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = POOL_SIZE, max_excha
     if misfits:
         raise InputError(f"{misfits:,} pieces have a length outside 0..{capacity}.")
 
-    settled = unsettled.limit(0)
-    for deal in range(max_exchanges + 1):
+    # A sequence is named after the piece that opened it.
+    opens, is_unsettled = F.col("item") == F.col("sequence_id"), ~F.col("certified")
+    settled, dealt, last_saving = unsettled.limit(0), count, 0
+    for deal in itertools.count():
         pools = max(1, math.ceil(count / pool_size))
         placed = store(_repack(unsettled, capacity, pools, deal))
         settled, unsettled = settled.union(placed.where("certified")), placed.where("NOT certified")
+        used, left, count = placed.agg(*map(F.count_if, (opens, opens & is_unsettled, is_unsettled))).first()
+        dealt, last_saving = left, deal if used < dealt else last_saving
         # A single pool has nobody to exchange with.
-        if pools == 1 or not (count := unsettled.count()):
+        if pools == 1 or not count or deal - last_saving == PATIENCE or deal == max_exchanges:
             break
     placements = settled.union(unsettled).drop("length").withColumnRenamed("item", item)
     return numbered.join(placements, item).drop(item)
