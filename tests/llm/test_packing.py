@@ -102,6 +102,23 @@ def test_pools_with_a_gap_exchange_pieces_and_get_shorter(spark):
     assert count_valid_sequences(exchanged, 100) < count_valid_sequences(alone, 100)
 
 
+def test_exchanges_go_on_while_they_save_sequences(spark):
+    chance = random.Random(1)
+    pieces = table(spark, [(chance.randint(820, 2048),) for _ in range(3000)], "length int")
+    limited, unlimited = pack(pieces, 4096, pool_size=60, max_exchanges=4), pack(pieces, 4096, pool_size=60)
+    assert tuples(unlimited, "length") == tuples(pieces)
+    assert count_valid_sequences(unlimited, 4096) < count_valid_sequences(limited, 4096)
+
+
+def test_exchanges_end_when_pools_keep_missing_their_bound(spark):
+    chance = random.Random(1)
+    pieces = table(spark, [(chance.choice((41, 29, 29)),) for _ in range(600)], "length int")
+    packed = pack(pieces, 100, pool_size=200)
+    assert packed.where("NOT certified").count() > 200
+    assert tuples(packed, "length") == tuples(pieces)
+    assert count_valid_sequences(packed, 100) < 600 / 2
+
+
 def test_only_a_packing_that_meets_its_bound_is_certified(spark):
     def certificates(lengths):
         return {row.certified for row in pack(table(spark, zip(lengths), "length int"), 10).collect()}
