@@ -28,7 +28,9 @@ def fit_run_maps(scores: DataFrame, notices: DataFrame) -> DataFrame:
     stayed = scores.groupBy(*RUN_KEY, "lapse_risk").agg(F.count("*").alias("n"), F.lit(0).alias("positives"))
     had_ended = F.col("effective_date") <= F.col("as_of_date")
     lapsed = ~had_ended & F.col("is_lapse") & (F.col("effective_date") <= horizon_end("as_of_date"))
-    corrections = scores.join(known, "policy_id").select(
+    # Spark sizes `known` by its files, as if there were one run, and would broadcast it.
+    ended = scores.join(known.hint("merge"), "policy_id").where(had_ended | lapsed)
+    corrections = ended.select(
         *RUN_KEY, "lapse_risk", (-indicator(had_ended)).alias("n"), indicator(lapsed).alias("positives"), "run_date"
     )
     histogram = (

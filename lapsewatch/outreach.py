@@ -54,8 +54,10 @@ def with_expected_value(
 ) -> DataFrame:
     """Add the margin that a contact is expected to save, less its cost; null if the product has no price."""
     prices = products.select("product_code", *(finite(name).alias(name) for name in _ECONOMICS))
+    # Two columns of millions of policies look small enough to broadcast, going by their share of the files.
+    held = policies.select("policy_id", "product_code").hint("merge")
     return (
-        scores.join(policies.select("policy_id", "product_code"), "policy_id", "left")
+        scores.join(held, "policy_id", "left")
         .join(broadcast_if_small(prices.dropna().where("contact_cost >= 0")), "product_code", "left")
         .withColumn("expected_value", F.expr(f"margin_saved * save_rate * {risk} - contact_cost"))
     )
