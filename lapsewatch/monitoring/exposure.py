@@ -24,13 +24,13 @@ def premium_at_risk(
     move, and `actual_to_expected` shows when a model's level is off. A model's first run has no history,
     and so no expectation.
     """
-    exposed = with_calibrated_risk(scores, fit_run_maps(scores, notices)).join(
-        scorable.select(*SNAPSHOT_KEY, category("product_code").alias("product_code"), "premium_usd"),
-        list(SNAPSHOT_KEY),
-    )
+    # Both grow with the book, however small their share of the files makes them look.
+    premiums = scorable.select(*SNAPSHOT_KEY, category("product_code").alias("product_code"), "premium_usd")
+    premiums, terminations = premiums.hint("merge"), standing_terminations(notices).hint("merge")
+    exposed = with_calibrated_risk(scores, fit_run_maps(scores, notices)).join(premiums, list(SNAPSHOT_KEY))
     lapsed = F.when(horizon_end("as_of_date") <= observed_until, indicator(F.col("outcome") == "lapsed"))
     return (
-        with_outcome(exposed, standing_terminations(notices), observed_until)
+        with_outcome(exposed, terminations, observed_until)
         .withColumn("lapsed", lapsed)
         .groupBy(*RUN_KEY, "product_code")
         .agg(
