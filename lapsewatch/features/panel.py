@@ -15,6 +15,7 @@ from lapsewatch.domain import CATEGORIES, CAUSES, CENSOR_DATE, MARKET_CHANGE, TR
 from lapsewatch.errors import InputError
 from lapsewatch.functions.dates import months_crossed, quarters_crossed, time_split
 from lapsewatch.functions.numbers import finite, holds, indicator, quotient
+from lapsewatch.operators.execution import spread
 from lapsewatch.operators.selection import stretches, value_at
 from lapsewatch.sources.schemas import require_columns
 
@@ -26,6 +27,9 @@ HUNDREDTHS = 100
 # Tenures are generated in blocks, so that no duration makes an array too large for its task.
 QUARTERS_PER_BLOCK = 1024
 
+# A policy takes a few bytes in its file but becomes dozens of rows, so this is about a million rows per task.
+POLICIES_PER_TASK = 40_000
+
 _MAX_INT = 2**31 - 1
 _REQUIRED = ("policy_id", "issue_date", "duration", *CATEGORIES, "annual_premium", *CAUSES, "allcause")
 
@@ -123,6 +127,11 @@ def survival_base(policies: DataFrame, settings: PanelSettings = PanelSettings()
     )
 
 
+def spread_policies(policies: DataFrame) -> DataFrame:
+    """A scan of policies in enough tasks that each one's part of the panel stays small, whatever the book's size."""
+    return spread(policies, "policy_id", rows_per_task=POLICIES_PER_TASK)
+
+
 def build_panel(
     policies: DataFrame, settings: PanelSettings = PanelSettings(), splits: Sequence[str] = ()
 ) -> DataFrame:

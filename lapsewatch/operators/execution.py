@@ -1,5 +1,6 @@
 """Reusing intermediate results and keeping the cluster busy."""
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,14 +46,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_SETTING)), context.defaultParallelism)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, rows_per_task: int | None = None) -> DataFrame:
     """Give every core a share of an input with few partitions, ahead of heavy work per row.
 
-    An input that is already wide enough, as any large one is, is not shuffled. Meant for scans and
-    materialized rows: counting the partitions of any other plan would run its shuffles.
+    Give `rows_per_task` if the rows are about to multiply, as the size of their files then says little about
+    the work. An input that is already wide enough is not shuffled. Meant for scans and materialized rows:
+    counting the partitions of any other plan would run its shuffles.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, *keys)
+    waves = math.ceil(rows.count() / (rows_per_task * cores)) if rows_per_task else 1
+    tasks = cores * max(waves, 1)
+    return rows if 2 * rows.rdd.getNumPartitions() > tasks else rows.repartition(tasks, *keys)
 
 
 @contextmanager

@@ -8,10 +8,10 @@ from lapsewatch.domain import NETWORK_MODEL
 from lapsewatch.evaluation.metrics import usable
 from lapsewatch.features import records, view
 from lapsewatch.features.outcomes import labelled_history
-from lapsewatch.features.panel import PanelSettings, build_panel
+from lapsewatch.features.panel import PanelSettings, build_panel, spread_policies
 from lapsewatch.models.risk_model import RiskModel
 from lapsewatch.models.store import Registry, models_from_table
-from lapsewatch.operators.execution import materialize, spread
+from lapsewatch.operators.execution import materialize
 from lapsewatch.outreach import with_expected_value
 from lapsewatch.plans import refresh
 from lapsewatch.sources.files import fresh_folder, join
@@ -26,7 +26,7 @@ def panel(spark: SparkSession, data_dir: str, *splits: str, include_djia: bool =
     """The default panel, or the given splits of it, expanded on the fly: that is cheaper than reading it back."""
     policies = load(spark, data_dir, "policies")
     settings = PanelSettings(include_djia=include_djia).with_scale_of(policies)
-    return build_panel(spread(policies, "policy_id"), settings, splits)
+    return build_panel(spread_policies(policies), settings, splits)
 
 
 def saved_models(spark: SparkSession, data_dir: str, *names: str) -> list[RiskModel]:
