@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.domain import MARKET_CHANGE, TARGETS
-from lapsewatch.features.panel import PanelSettings, build_panel
+from lapsewatch.features.panel import PanelSettings, build_panel, spread_policies
 from lapsewatch.features.profiles import split_summary
 from lapsewatch.operators.bounded import collect_bounded
 from lapsewatch.operators.execution import concurrently, materialize, spread
@@ -114,7 +114,7 @@ def _write_panel(policies: DataFrame, raw_path: str, out_path: str, settings: Pa
     settings = settings.with_scale_of(policies)
     # Most readers want one split, and partitioning lets them skip the others.
     partition_by = ["split"] if is_parquet(out_path) else []
-    panel = write_table(build_panel(spread(policies, "policy_id"), settings), out_path, partition_by)
+    panel = write_table(build_panel(spread_policies(policies), settings), out_path, partition_by)
     counts = collect_bounded(split_summary(panel).orderBy("split"), "splits")
     manifest = {"raw_path": raw_path, "out_path": out_path, **asdict(settings), "split_counts": counts}
     files.write_json(panel.sparkSession, files.join(files.parent(out_path), MANIFEST_FILE), manifest)
