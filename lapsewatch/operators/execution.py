@@ -9,11 +9,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.sources.files import fresh_folder, shared_folder
+from lapsewatch.sources.files import fresh_folder, shared_folder, total_bytes
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Ids, dates and codes compress to as little as a twentieth of the memory that they take in a sort or an
+# aggregation. Spark's own task sizes, 128 MB of files and 64 MB of shuffle, would be gigabytes there.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+FILE_BYTES_PER_PARTITION = 4 * 2**20
+
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a table in the shared checkpoint folder, where they outlive any executor.
@@ -46,6 +55,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SHUFFLE_SETTING)), context.defaultParallelism)
 
 
+def size_tasks(spark: SparkSession, table_path: str) -> None:
+    """Make a larger table mean more tasks rather than larger ones. Task sizes that the session has set stay.
+
+    Adaptive execution merges small shuffle partitions but does not split large ones, so their initial number
+    is raised where the table needs more. Spark reads all this when a job runs, so it stays set in the session.
+    """
+    for name, size in TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+    needed = math.ceil(total_bytes(spark, table_path) / FILE_BYTES_PER_PARTITION)
+    if needed > int(spark.conf.get(INITIAL_PARTITIONS_SETTING, None) or spark.conf.get(SHUFFLE_SETTING)):
+        spark.conf.set(INITIAL_PARTITIONS_SETTING, needed)
+
+
 def spread(rows: DataFrame, *keys: str, rows_per_task: int | None = None) -> DataFrame:
     """Give every core a share of an input with few partitions, ahead of heavy work per row.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.errors import InputError
 from lapsewatch.operators.bounded import distinct_values
-from lapsewatch.operators.execution import concurrently
+from lapsewatch.operators.execution import concurrently, size_tasks
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import conform
 
@@ -40,8 +40,14 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table from a folder of `<table>.parquet`, checked against its declared schema."""
-    return conform(read_table(spark, table_path(data_dir, table)), table)
+    """An input table from a folder of `<table>.parquet`, checked against its declared schema.
+
+    The session's tasks are sized for it; see `size_tasks`.
+    """
+    path = table_path(data_dir, table)
+    rows = conform(read_table(spark, path), table)
+    size_tasks(spark, path)
+    return rows
 
 
 def read_table(
