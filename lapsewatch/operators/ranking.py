@@ -11,6 +11,7 @@ materialize one that is expensive to compute.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,8 @@ from lapsewatch.operators.search import count_at_most
 Order = Sequence[Column | str]
 
 MAX_SLICES = 2**15
-SAMPLES_PER_SLICE = 64
+ROWS_PER_SLICE = 1_000_000
+SAMPLES_PER_SLICE, MIN_SAMPLES_PER_SLICE = 64, 8
 MAX_SAMPLES = 2**18
 
 
@@ -48,7 +50,10 @@ def running_totals(
     `slice_no` spares the sampling pass where the caller can number `slice_count` balanced slices along
     `order`.
     """
-    sliced = _with_sampled_slices(rows, order) if slice_no is None else rows.withColumn("_slice", slice_no)
+    if slice_no is None:
+        sliced, slices = _with_sampled_slices(rows, order)
+    else:
+        sliced, slices = rows.withColumn("_slice", slice_no), slice_count(rows)
     sliced = sliced.withColumns({**amounts, "_is_row": F.lit(True)})
     openings = _opening_balances(sliced, by, list(amounts))
     if keep is not None:
@@ -60,7 +65,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # One slice per task: hashing would give some tasks several slices and others none.
-    dealt = sliced.unionByName(openings, allowMissingColumns=True).repartitionById(slice_count(rows), "_slice")
+    dealt = sliced.unionByName(openings, allowMissingColumns=True).repartitionById(slices, "_slice")
     summed = dealt.withColumns(
         {name: F.sum(name).over(so_far) for name in amounts}
         | {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in amounts}
@@ -103,20 +108,28 @@ def _leading_slices(sliced: DataFrame, openings: DataFrame, by: Sequence[str]) -
     return sliced.select("*", place).join(places, GROUP, "left_semi").drop(GROUP), local or openings
 
 
-def _with_sampled_slices(rows: DataFrame, order: Order) -> DataFrame:
-    names = [f"k{position}" for position in range(len(order))]
-    keys = rows.select(*order).toDF(*names)
-    slices = slice_count(rows)
-    slots = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
+def _with_sampled_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The rows with their `_slice`, and the number of slices, which grows with the rows."""
+    keys = rows.select(*order).toDF(*(f"k{position}" for position in range(len(order))))
+    sampled = _sample(keys, slice_count(rows))
+    needed = math.ceil(sum(slot["rows"] for slot in sampled) / ROWS_PER_SLICE)
+    slices = min(max(slice_count(rows), needed), MAX_SLICES)
+    if slices > max(slice_count(rows), len(sampled) // MIN_SAMPLES_PER_SLICE):
+        sampled = _sample(keys, slices)
+    cuts = [json.loads(sampled[len(sampled) * at // slices]["key"]) for at in range(1, slices) if sampled]
+    key = F.struct(*order).cast(keys.schema.toNullable())
+    return count_at_most(rows, "_slice", key, constant_array(cuts, keys.schema), len(cuts)), slices
+
+
+def _sample(keys: DataFrame, slices: int) -> list[dict]:
+    """Enough of the keys to cut so many slices, in order: each `key` as JSON, and the `rows` that it stands for."""
+    names, slots = keys.columns, min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES)
     # The key with the least hash in each hash slot: a uniform sample of fixed size, in one pass.
     sample = (
         keys.withColumn("_hash", F.xxhash64(*names))
         .groupBy(F.expr(f"pmod(_hash, {slots})"))
-        .agg(*(F.expr(f"min_by({name}, _hash) AS {name}") for name in names))
+        .agg(F.count("*").alias("rows"), *(F.expr(f"min_by({name}, _hash) AS {name}") for name in names))
         .orderBy(*names)
-        .select(F.to_json(F.struct(*names)).alias("key"))
+        .select(F.to_json(F.struct(*names)).alias("key"), "rows")
     )
-    sampled = collect_bounded(sample, "sampled sort keys", slots)
-    cuts = [json.loads(sampled[len(sampled) * at // slices]["key"]) for at in range(1, slices) if sampled]
-    key = F.struct(*order).cast(keys.schema.toNullable())
-    return count_at_most(rows, "_slice", key, constant_array(cuts, keys.schema), len(cuts))
+    return collect_bounded(sample, "sampled sort keys", slots)
