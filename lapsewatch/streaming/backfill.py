@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.execution import size_tasks
 from lapsewatch.sources.tables import is_written, read_table
 from lapsewatch.streaming.runner import Inbox
 
@@ -27,6 +28,7 @@ def as_inbox(spark: SparkSession, table_path: str, staging_folder: str, steps: i
     `staging_folder`, as a file is the least that a batch can take.
     """
     history = read_table(spark, table_path)
+    size_tasks(spark, table_path)
     n_files = len(history.inputFiles())
     if n_files >= steps:
         return Inbox(table_path, math.ceil(n_files / steps))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lapsewatch.operators.execution import SHUFFLE_SETTING, shuffle_width
+from lapsewatch.operators.execution import INITIAL_PARTITIONS_SETTING, SHUFFLE_SETTING, shuffle_width
 from lapsewatch.sources import files
 from lapsewatch.sources.schemas import TABLES, ddl
 
@@ -53,7 +53,10 @@ def start(
     `conf` applies to this job alone, and only where the session has no setting of its own.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    wanted = {SHUFFLE_SETTING: str(shuffle_width(spark)), **(conf or {})}
+    # Only state needs a fixed width. Other shuffles start wide, and adaptive execution fits them to each batch.
+    width = shuffle_width(spark)
+    initial = max(width, int(spark.conf.get(SHUFFLE_SETTING)))
+    wanted = {SHUFFLE_SETTING: str(width), INITIAL_PARTITIONS_SETTING: str(initial), **(conf or {})}
     unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings as it starts.
     for name, value in unset.items():
