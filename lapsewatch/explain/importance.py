@@ -16,7 +16,7 @@ from lapsewatch.sources.schemas import require_columns
 REPEATS = 3
 IMPORTANCE_COLUMNS = ("feature", "driver_rank", "pr_auc_drop_mean", "pr_auc_drop_std", "baseline_pr_auc")
 
-_UNSHUFFLED = -1
+_UNSHUFFLED = 0
 
 
 def permutation_importance(
@@ -58,16 +58,15 @@ def _importance(
         raise InputError("Permutation importance needs at least one repeat.")
     columns = model.encoder.columns
     encoded = model.encoder.encode(rows).select(*keys, *columns, F.col(target).alias("y_true"))
-    variant = ["shuffled", "repeat"]
-    scored = _shuffled_variants(encoded, columns, keys, repeats, seed).withColumn("y_prob", model.risk())
-    measured = curve_metrics(scored, variant)
+    scored = _scored_variants(_with_donors(encoded, columns, keys, repeats, seed), model, repeats)
+    measured = curve_metrics(scored, ["variant"]).withColumn("shuffled", F.expr(f"int((variant - 1) DIV {repeats})"))
 
     # From here on there is one row per feature and repeat.
-    baseline = F.max(F.when(F.col("shuffled") == _UNSHUFFLED, F.col("pr_auc"))).over(Window.partitionBy())
+    baseline = F.max(F.when(F.col("variant") == _UNSHUFFLED, F.col("pr_auc"))).over(Window.partitionBy())
     drop = F.expr("baseline_pr_auc - pr_auc")
     summary = (
         measured.withColumn("baseline_pr_auc", baseline)
-        .where(F.col("shuffled") != _UNSHUFFLED)
+        .where(F.col("variant") != _UNSHUFFLED)
         .groupBy(F.get(F.lit(model.encoder.features), "shuffled").alias("feature"))
         .agg(
             F.avg(drop).alias("pr_auc_drop_mean"),
@@ -81,10 +80,8 @@ def _importance(
     return summary.withColumn("driver_rank", rank).select(*IMPORTANCE_COLUMNS, "sample_rows", "sample_positives")
 
 
-def _shuffled_variants(
-    encoded: DataFrame, columns: Sequence[str], keys: Sequence[str], repeats: int, seed: int
-) -> DataFrame:
-    """Each row once as it is, and once per repeat and column with that column taken from another row.
+def _with_donors(encoded: DataFrame, columns: Sequence[str], keys: Sequence[str], repeats: int, seed: int) -> DataFrame:
+    """Each row's own values as `v0_<position>`, and per repeat those of another row as `v<repeat>_<position>`.
 
     The rows are put in `repeats` + 1 independent random orders, and those of equal rank meet: the one
     from order 0 receives and the others donate. Each repeat is thus a uniform permutation of all rows.
@@ -105,13 +102,14 @@ def _shuffled_variants(
             ),
         )
     )
-    pairs = [(_UNSHUFFLED, 0), *((at, repeat) for at in range(len(columns)) for repeat in range(1, repeats + 1))]
-    variants = ", ".join(f"struct({shuffled} AS shuffled, {repeat} AS repeat)" for shuffled, repeat in pairs)
+    return materialize(seated)
 
-    def value_of(position: int) -> str:
-        donated = " ".join(f"WHEN {repeat} THEN v{repeat}_{position}" for repeat in range(1, repeats + 1))
-        return f"IF(shuffled = {position}, CASE repeat {donated} END, v0_{position})"
 
-    return materialize(seated).selectExpr("*", f"inline(array({variants}))").selectExpr(
-        "shuffled", "repeat", "y_true", *(f"{value_of(at)} AS `{name}`" for at, name in enumerate(columns))
-    )
+def _scored_variants(seated: DataFrame, model: RiskModel, repeats: int) -> DataFrame:
+    """Each row's score as it is, as `variant` 0, and then per feature and repeat with that feature shuffled.
+
+    A row reaches the model once, together with its donors, and only its scores multiply.
+    """
+    positions = range(len(model.encoder.columns))
+    risks = model.swapped_risks(*([f"v{repeat}_{at}" for at in positions] for repeat in range(repeats + 1)))
+    return seated.select("y_true", F.posexplode(risks).alias("variant", "y_prob"))

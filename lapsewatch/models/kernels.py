@@ -139,6 +139,27 @@ def predict(parameters: Parameters, encoded: np.ndarray) -> np.ndarray:
     return predict_dense(parameters, dense_inputs(parameters.tables, encoded.clip(-MAX_INPUT, MAX_INPUT)))
 
 
+def predict_swaps(parameters: Parameters, encoded: np.ndarray, donors: Sequence[np.ndarray]) -> np.ndarray:
+    """Per row, its risk as it is, and then for each column and donor with that column taken from the donor.
+
+    A value that the row has itself, or that an earlier donor gave it, is not scored again.
+    """
+    risks = [predict(parameters, encoded)[:, 0]]
+    for column in range(encoded.shape[1]):
+        tried = [(encoded[:, column], risks[0])]
+        for donor in donors:
+            values, risk, is_new = donor[:, column], np.empty(len(encoded)), np.ones(len(encoded), bool)
+            for earlier_values, earlier_risk in tried:
+                is_repeat = values == earlier_values
+                risk, is_new = np.where(is_repeat, earlier_risk, risk), is_new & ~is_repeat
+            swapped = encoded[is_new]
+            swapped[:, column] = values[is_new]
+            risk[is_new] = predict(parameters, swapped)[:, 0]
+            tried.append((values, risk))
+            risks.append(risk)
+    return np.column_stack(risks)
+
+
 def loss_gradient(
     parameters: Parameters,
     encoded: np.ndarray,

@@ -110,8 +110,7 @@ class RiskModel:
 
     def risk(self) -> Column:
         """On encoded rows: the risk score. A linear model stays in the JVM; a network uses Arrow batches."""
-        if self.outcomes:
-            raise ModelError(f"Model {self.name} predicts several outcomes, not a single risk.")
+        self._require_single_risk()
         if self.is_linear:
             return sigmoid(self._linear_logit())
         parameters = self.parameters_with_tables
@@ -122,6 +121,19 @@ class RiskModel:
 
         return network_risk(*self.encoder.columns)
 
+    def swapped_risks(self, own: Sequence[str], *donors: Sequence[str]) -> Column:
+        """An array of the risk for the encoded columns `own`, and then with each taken in turn from each donor."""
+        self._require_single_risk()
+        parameters, n_records = self.parameters_with_tables, 1 + len(donors)
+
+        @F.arrow_udf("array<double>")
+        def risks_with_swaps(*encoded: pa.Array) -> pa.Array:
+            receiving, *donating = np.hsplit(np.column_stack(encoded), n_records)
+            risks = kernels.predict_swaps(parameters, np.ascontiguousarray(receiving), donating)
+            return pa.ListArray.from_arrays(np.arange(0, risks.size + 1, risks.shape[1]), risks.ravel())
+
+        return risks_with_swaps(*own, *(name for donor in donors for name in donor))
+
     def outcome_probabilities(self) -> Column:
         """On encoded rows: a struct with the probability `p_<outcome>` of each outcome."""
         parameters, names = self.parameters_with_tables, [f"p_{outcome}" for outcome in self.outcomes]
@@ -143,6 +155,10 @@ class RiskModel:
         ]
         return F.concat(*vectors, self.encoder.number_vector())
 
+    def _require_single_risk(self) -> None:
+        if self.outcomes:
+            raise ModelError(f"Model {self.name} predicts several outcomes, not a single risk.")
+
     def _linear_logit(self) -> Column:
         blocks = np.split(self.parameters.weights[0][0], np.cumsum(self.feature_widths)[:-1])
         logit = F.lit(0.0)
