@@ -32,7 +32,8 @@ def category_values(rows: DataFrame, categories: Sequence[str], null_as: str | N
     if not categories:
         return local_frame(rows.sparkSession, [], "feature string, category string")
     texts = rows.selectExpr(*(f"string(`{name}`) AS `{name}`" for name in categories))
-    pairs = texts.unpivot([], list(categories), "feature", "category")
+    # Whole rows first: that takes one lookup per row instead of one per column.
+    pairs = texts.distinct().unpivot([], list(categories), "feature", "category")
     return (pairs if null_as is None else pairs.fillna(null_as, "category")).distinct()
 
 

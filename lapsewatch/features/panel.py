@@ -151,6 +151,9 @@ def build_panel(
         with_survival_times(candidates, settings.with_scale_of(policies))
         .where(F.col("at_risk") & (first <= last))
         .withColumns({name: finite(name) for name in amounts})
+        # Calendar arithmetic is slow, so it is done per policy, and a quarter's year and split follow from its tenure.
+        .withColumns({"_issue_year": F.year("issue_date"), "_issue_quarter": F.quarter("issue_date")})
+        .withColumns({"_train_end": _tenure_on(settings.train_end), "_val_end": _tenure_on(settings.val_end)})
         .withColumn("_block", F.explode(F.sequence(first, last, F.lit(QUARTERS_PER_BLOCK))))
         .withColumn("_block_end", F.least(F.col("_block") + QUARTERS_PER_BLOCK - 1, last))
         .withColumn("tenure_qtr", F.explode(F.sequence("_block", "_block_end")))
@@ -164,9 +167,9 @@ def build_panel(
         "as_of_date",
         *CATEGORIES,
         *amounts,
-        F.year("as_of_date").cast("bigint").alias("as_of_year"),
-        F.quarter("as_of_date").cast("bigint").alias("as_of_quarter"),
-        time_split(F.col("as_of_date"), settings.train_end, settings.val_end).alias("split"),
+        F.expr("_issue_year + (_issue_quarter + tenure_qtr - 2) DIV 4").alias("as_of_year"),
+        F.expr("bigint((_issue_quarter + tenure_qtr - 2) % 4 + 1)").alias("as_of_quarter"),
+        time_split(F.col("tenure_qtr"), F.col("_train_end"), F.col("_val_end")).alias("split"),
         *(indicator(ends & (F.col(cause) == 1)).alias(f"y_{cause}_next") for cause in CAUSES),
         indicator(ends).alias("y_any_next"),
     )
@@ -192,6 +195,12 @@ def _tenure_range(settings: PanelSettings, splits: Sequence[str]) -> tuple[Colum
     return first, last
 
 
+def _tenure_on(day: date) -> Column:
+    """The last tenure quarter that is dated `day` or earlier; below 1 for a policy issued later."""
+    quarters = quotient(months_crossed(F.col("issue_date"), F.lit(day)), 3).cast("int")
+    return quarters + (F.add_months("issue_date", 3 * quarters) <= day).cast("int")
+
+
 def _last_tenure(settings: PanelSettings) -> Column:
     observed = F.col("duration_obs_qtr")
     if settings.max_quarters is not None:

@@ -34,6 +34,6 @@ def hour_start(moment: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(moment), F.month(moment), F.day(moment), F.hour(moment), zero, zero)
 
 
-def time_split(as_of: Column, train_end: date = TRAIN_END, val_end: date = VAL_END) -> Column:
+def time_split(as_of: Column, train_end: date | Column = TRAIN_END, val_end: date | Column = VAL_END) -> Column:
     """'train' through `train_end`, 'val' through `val_end`, and 'test' for later and null dates."""
     return F.when(as_of <= train_end, "train").when(as_of <= val_end, "val").otherwise("test")

@@ -4,6 +4,7 @@ An encoded matrix has one column of ids per category, followed by the standardis
 travels to executors by value, so they need NumPy but no installed copy of this package.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -237,29 +238,47 @@ def logistic_terms(
     starts = np.cumsum([0, *cardinalities])
     *blocks, tail = (slice(start, end) for start, end in zip(starts, [*starts[1:], None]))
 
-    logits = point[tail] @ numbers + sum(point[block].take(own) for block, own in zip(blocks, ids))
+    ids, combination_of = _combinations(ids, cardinalities)
+    by_ids = sum((point[block].take(own) for block, own in zip(blocks, ids)), np.zeros(ids.shape[1]))
+    logits = point[tail] @ numbers + by_ids.take(combination_of)
     risks = sigmoid(logits)
     misses, curvatures = weights * (risks - labels), weights * risks * (1 - risks)
     curved_numbers = numbers * curvatures
     loss = weights @ (np.maximum(logits, 0) - np.log(np.maximum(risks, 1 - risks)) - labels * logits)
 
     def per_id(values: np.ndarray) -> list[np.ndarray]:
-        return [np.bincount(own, values, size) for own, size in zip(ids, cardinalities)]
+        combined = np.bincount(combination_of, values)
+        return [np.bincount(own, combined, size) for own, size in zip(ids, cardinalities)]
 
     gradient = np.concatenate([*per_id(misses), numbers @ misses])
     if not whole_hessian:
         return loss, gradient, np.concatenate([*per_id(curvatures), (curved_numbers * numbers).sum(axis=1)])
     hessian = np.zeros((len(point), len(point)))
     hessian[tail, tail] = np.triu(curved_numbers @ numbers.T)
+    curved_sums = [np.bincount(combination_of, curved) for curved in curved_numbers]
     for first, (block, size) in enumerate(zip(blocks, cardinalities)):
-        hessian[block, tail] = np.transpose([np.bincount(ids[first], curved, size) for curved in curved_numbers])
+        hessian[block, tail] = np.transpose([np.bincount(ids[first], curved, size) for curved in curved_sums])
         hessian[block, block] = np.diag(hessian[block, -1])
         for second in range(first + 1, len(blocks)):
             pairs = ids[first] * cardinalities[second] + ids[second]
-            hessian[block, blocks[second]].flat = np.bincount(pairs, curvatures, size * cardinalities[second])
+            hessian[block, blocks[second]].flat = np.bincount(pairs, curved_sums[-1], size * cardinalities[second])
     return loss, gradient, hessian
 
 
+def _combinations(ids: np.ndarray, cardinalities: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The combinations of ids that occur, and which one each row has, so that sums per id can start from theirs.
+
+    Where more combinations are possible than there are rows, each row stands for itself.
+    """
+    if not 1 < math.prod(cardinalities) <= ids.shape[1]:
+        return ids, np.arange(ids.shape[1])
+    cells = 0
+    for own, size in zip(ids, cardinalities):
+        cells = cells * size + own
+    occurs = np.bincount(cells) > 0
+    return np.array(np.unravel_index(np.flatnonzero(occurs), cardinalities)), (occurs.cumsum() - 1).take(cells)
+
+
 def in_batches(matrices: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """Recut a stream of matrices into batches of `size` rows; only the last can be shorter."""
     rest = None
